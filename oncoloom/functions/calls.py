@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from oncoloom.functions.text import translate_value
+
 PASS = "PASS"
 # Impact tiers, most severe first.
 IMPACTS = ["HIGH", "MODERATE", "LOW", "MODIFIER"]
@@ -42,7 +44,5 @@ def has_usable_purity() -> Column:
 
 def severity_rank(impact: Column) -> Column:
     """0 for the most severe tier, counting up; ``len(IMPACTS)`` for anything unlisted or null."""
-    rank = F.when(impact == IMPACTS[0], 0)
-    for position, tier in enumerate(IMPACTS[1:], start=1):
-        rank = rank.when(impact == tier, position)
-    return rank.otherwise(len(IMPACTS))
+    ranks = {tier: rank for rank, tier in enumerate(IMPACTS)}
+    return F.coalesce(translate_value(impact, ranks), F.lit(len(IMPACTS)))

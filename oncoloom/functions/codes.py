@@ -38,4 +38,4 @@ def purity_fraction(cell: Column | str) -> Column:
     """Tumour purity typed as ``0.45``, ``45%`` or ``45``, as a fraction; null if unreadable."""
     text = strip(cell)
     number = parse_number(F.regexp_replace(text, r"%\z", ""))
-    return F.when(text.endswith("%"), number / 100).otherwise(as_fraction(number)).cast("float")
+    return as_fraction(number, is_percent=text.endswith("%")).cast("float")

@@ -1,22 +1,25 @@
 """Dates typed in many layouts.
 
-Layouts are matched with regular expressions rather than ``to_date`` patterns, whose leniency
-depends on session settings. In a layout ``{Y}`` is a four-digit year, ``{YY}`` a two-digit year,
-``{M}`` and ``{D}`` have one or two digits, and ``{Month}`` is an English month name.
+Layouts are regular expressions rather than ``to_date`` patterns, whose leniency depends on session
+settings. The first layout that fits says which token is the year, month and day, and one cast then
+checks the calendar. In a layout ``{Y}`` is a four-digit year and ``{YY}`` a two-digit one, ``{M}``
+and ``{D}`` have one or two digits, ``{Month}`` is an English name and ``{Quarter}`` is Q1 to Q4.
 """
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from oncoloom.functions.text import collapse_space, whole
+from oncoloom.functions.text import collapse_space, translate_value, whole
 
 MONTHS = (
     "january february march april may june july august september october november december"
 ).split()
+MONTH_NAME = "(?i:" + "|".join(f"{name[:3]}(?:{name[3:]})?" for name in MONTHS) + ")"
 
-# The accepted layouts. The first that gives a real date wins, so day-first beats month-first.
+# The accepted layouts, by preference: a date is month-first only if it cannot be day-first.
 EXACT_LAYOUTS = (
     "{Y}-{M}-{D}",
     "{Y}/{M}/{D}",
@@ -30,101 +33,82 @@ EXACT_LAYOUTS = (
     "{D}-{Month}-{Y}",
 )
 
-# Looser layouts for recovery, by how precisely they fix the date.
+# Layouts for the output of ``bare_tokens``, by how precisely they fix the date.
 LOOSE_LAYOUTS = {
     "day": (
-        "{Y}{gap}{M}{gap}{D}",
-        "{D}{gap}{M}{gap}{Y}",
-        "{M}{gap}{D}{gap}{Y}",
-        r"(?=\d{{8}}){Y}{M}{D}",
-        "{D}{gap}?{Month}{gap}?{Y}",
-        "{Month}{gap}?{D}{gap}{Y}",
-        "{Y}{gap}{Month}{gap}{D}",
-        "{D}{gap}{M}{gap}{YY}",
-        "{M}{gap}{D}{gap}{YY}",
-        "{D}{gap}?{Month}{gap}?{YY}",
-        "{Month}{gap}?{D}{gap}{YY}",
+        "{Y} {M} {D}",
+        "{D} {M} {Y}",
+        "{M} {D} {Y}",
+        "{D} {Month} {Y}",
+        "{Month} {D} {Y}",
+        "{Y} {Month} {D}",
+        "{D} {M} {YY}",
+        "{M} {D} {YY}",
+        "{D} {Month} {YY}",
+        "{Month} {D} {YY}",
     ),
-    "month": ("{Month}{gap}?{Y}", "{Y}{gap}{Month}", "{Y}{gap}{M}", "{M}{gap}{Y}"),
-    "quarter": ("[Qq]{Q}{gap}{Y}", "{Y}{gap}?[Qq]{Q}"),
+    "month": ("{Month} {Y}", "{Y} {Month}", "{M} {Y}", "{Y} {M}"),
+    "quarter": ("{Quarter} {Y}", "{Y} {Quarter}"),
     "year": ("(?=19|20){Y}",),
 }
 
-_PARTS = {
-    "Y": r"(?<year>(?!0000)\d{4})",
-    "YY": r"'?(?<year>\d{2})",
-    "M": r"(?<month>\d{1,2})",
-    "D": r"(?<day>\d{1,2})",
-    "Month": "(?i:" + "|".join(f"{name[:3]}(?:{name[3:]})?" for name in MONTHS) + ")",
-    "Q": "[1-4]",
-    "gap": "(?:[-/., ]{1,3})",
-}
+_YEARS = {"Y": r"(?!0000)\d{4}", "YY": r"\d{2}"}
+_MONTHS = {"M": "(?:0?[1-9]|1[0-2])", "Month": MONTH_NAME, "Quarter": "[Qq][1-4]"}
+_DAYS = {"D": r"\d{1,2}"}
 
-# Words around a date that do not change it: a weekday, a time of day, an ordinal suffix,
-# "of", and the last letter of "Sept".
-_DECORATION = "(?i)" + "|".join(
-    (
-        r"\A(?:mon|tue|wed|thu|fri|sat|sun)[a-z]*[.,]* ",
-        r"(?:,? (?:at )?|(?<=\d)T)\d{1,2}:\d{2}[\d:.]*(?: ?[ap]m)?(?: ?(?:z|utc|[+-][\d:]+))?\z",
-        r"(?<=\d)(?:st|nd|rd|th)\b",
-        r" of\b",
-        r"(?<=sep)t(?![a-z])",
-    )
-)
+_MONTH_NUMBERS = {name[:3]: str(number) for number, name in enumerate(MONTHS, start=1)}
+_MONTH_NUMBERS |= {"q1": "1", "q2": "4", "q3": "7", "q4": "10"}
 
 # Two-digit years from here on lie in the 1900s, as in POSIX.
 _CENTURY_PIVOT = "69"
 
-
-def _month_template(text: Column, layout: str) -> Column:
-    if "{M}" in layout:
-        return F.lit("${month}")
-    if "{Month}" in layout:
-        abbreviations = F.split(F.lit(" ".join(name[:3] for name in MONTHS)), " ")
-        abbreviation = F.lower(F.regexp_extract(text, "[A-Za-z]{3}", 0))
-        return F.array_position(abbreviations, abbreviation).cast("string")
-    if "{Q}" in layout:
-        quarter = F.regexp_extract(text, "[Qq]([1-4])", 1).try_cast("int")
-        return (quarter * 3 - 2).cast("string")
-    return F.lit("1")
-
-
-def _year_template(text: Column, layout: str) -> Column:
-    if "{YY}" in layout:
-        last_century = F.right(text, F.lit(2)) >= _CENTURY_PIVOT
-        return F.when(last_century, "19${year}").otherwise("20${year}")
-    return F.lit("${year}")
+# Words around a date that do not change it: a weekday, a time of day, an ordinal suffix,
+# "of", and the last letter of "Sept".
+_DECORATIONS = (
+    r"\A(?:mon|tue|wed|thu|fri|sat|sun)[a-z]*[.,]* ",
+    r"(?:,? (?:at )?|(?<=\d)T)\d{1,2}:\d{2}[\d:.]*(?: ?[ap]m)?(?: ?(?:z|utc|[+-][\d:]+))?\z",
+    r"(?<=\d)(?:st|nd|rd|th)\b",
+    r" of\b",
+    r"(?<=sep)t(?![a-z])",
+)
+_TOKEN_BOUNDARY = r"[-/.,' ]++|(?<=\d)(?=[A-Za-z])|(?<=[A-Za-z]{3})(?=\d)"
 
 
-def _read_layout(text: Column, layout: str) -> Column:
-    """Rewrite text in this layout as an ISO date and let the cast check the calendar."""
-    pattern = whole(layout.format(**_PARTS))
-    template = F.concat_ws(
-        "-",
-        _year_template(text, layout),
-        _month_template(text, layout),
-        F.lit("${day}" if "{D}" in layout else "1"),
-    )
-    return F.when(text.rlike(pattern), F.regexp_replace(text, pattern, template).try_cast("date"))
+def fits(text: Column, layouts: Sequence[str]) -> Column:
+    """Whether the whole text has one of the layouts."""
+    return text.rlike(whole("|".join(layouts).format(**_YEARS, **_MONTHS, **_DAYS)))
 
 
-def _read_any(text: Column, layouts: Sequence[str]) -> Column:
-    return F.coalesce(*[_read_layout(text, layout) for layout in layouts])
+def _token_positions(layout: str) -> Column:
+    """Which tokens of a layout are its year, month and day; -1 for a part that it lacks."""
+    tokens = re.findall(r"{(\w+)}", layout)
+    positions = [
+        next((position for position, token in enumerate(tokens) if token in part), -1)
+        for part in (_YEARS, _MONTHS, _DAYS)
+    ]
+    return F.expr(f"array{tuple(positions)}")
 
 
 def parse_date(cell: Column | str, layouts: Sequence[str] = EXACT_LAYOUTS) -> Column:
-    """The date by the first layout that fits the whole cell and the calendar, else null."""
-    return _read_any(collapse_space(cell), layouts)
-
-
-def without_decoration(cell: Column | str) -> Column:
-    """The cell without weekday, time of day and ordinal suffixes."""
-    return F.regexp_replace(collapse_space(cell), _DECORATION, "")
-
-
-def period_starts(text: Column) -> dict[str, Column]:
-    """For each precision, the first day of the period that the text names, or null.
+    """The date by the first layout that fits the whole cell; null if none does or no such day exists.
 
-    Missing parts never come from today's date, so a cell reads the same on every day.
+    A part that the layout lacks is 1. It never comes from today's date, so results do not drift.
     """
-    return {precision: _read_any(text, layouts) for precision, layouts in LOOSE_LAYOUTS.items()}
+    text = collapse_space(cell)
+    tokens = F.regexp_extract_all(text, F.lit("[A-Za-z0-9]+"), 0)
+    positions = F.coalesce(*[F.when(fits(text, [one]), _token_positions(one)) for one in layouts])
+    year, month, day = (F.get(tokens, F.get(positions, part)) for part in range(3))
+    if any("{YY}" in layout for layout in layouts):
+        century = F.when(F.length(year) > 2, "").when(year >= _CENTURY_PIVOT, "19").otherwise("20")
+        year = F.concat(century, year)
+    month = F.coalesce(translate_value(F.lower(F.left(month, F.lit(3))), _MONTH_NUMBERS), month)
+    first, dash = F.lit("1"), F.lit("-")
+    iso_date = F.concat(year, dash, F.coalesce(month, first), dash, F.coalesce(day, first))
+    return iso_date.try_cast("date")
+
+
+def bare_tokens(cell: Column | str) -> Column:
+    """The cell without weekday, time of day or ordinals, and with single spaces as separators."""
+    text = F.regexp_replace(collapse_space(cell), "(?i)" + "|".join(_DECORATIONS), "")
+    text = F.regexp_replace(text, whole(r"(\d{4})(\d{2})(\d{2})"), "$1 $2 $3")
+    return F.trim(F.regexp_replace(text, _TOKEN_BOUNDARY, " "))

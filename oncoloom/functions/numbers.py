@@ -30,12 +30,12 @@ def parse_number(text: Column | str) -> Column:
     return _parse(text, _NUMBER, "double")
 
 
-def as_fraction(value: Column) -> Column:
-    """Read a value above 1 as a percentage.
+def as_fraction(value: Column, is_percent: Column | bool = False) -> Column:
+    """Read a value as a percentage if it is known to be one or is above 1.
 
-    The unit is guessed value by value, so 0.8 per cent stays 0.8. Nothing is clamped.
+    The unit is guessed value by value, so an unmarked 0.8 per cent stays 0.8. Nothing is clamped.
     """
-    return value / F.when(value > 1, 100.0).otherwise(1.0)
+    return value / F.when((value > 1) | is_percent, 100.0).otherwise(1.0)
 
 
 def is_fraction(name: str) -> Column:

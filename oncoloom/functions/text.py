@@ -51,6 +51,7 @@ def whole(pattern: str) -> str:
     return rf"\A(?:{pattern})\z"
 
 
-def translate_value(key: Column, table: Mapping[str, object]) -> Column:
-    """Look the key up in a small fixed table; null if it is not listed."""
-    return F.try_element_at(F.create_map(*[F.lit(x) for item in table.items() for x in item]), key)
+def translate_value(key: Column, table: Mapping[str, str | int]) -> Column:
+    """Look the key up in a small fixed table of plain words; null if it is not listed."""
+    entries = ", ".join(f"{word!r}, {value!r}" for word, value in table.items())
+    return F.try_element_at(F.expr(f"map({entries})"), key)

@@ -14,28 +14,29 @@ from oncoloom.functions.text import ANY_PADDING, PADDING_CLASS, empty_to_null
 CONSEQUENCE_FIELDS = ["gene", "consequence", "impact", "hgvsc", "hgvsp", "exon", "mane_select"]
 
 _KEY = f"(?:{ANY_PADDING}[^;={PADDING_CLASS}]++)*+"
-_ABSENT = "?"
+# From a semicolon, over any blank entries, to the end of the next key and its padding.
+_ENTRY_START = f";[;{PADDING_CLASS}]*+({_KEY}){ANY_PADDING}"
 
 
 def index_info(info: Column) -> Column:
-    """Rewrite INFO so that each entry starts with ``;KEY<tab>``, its key stripped.
+    """INFO as an array, last entry first: what follows a key, then ``;`` and that key, stripped.
 
-    A column of a VCF record cannot hold a tab, so this mark is found by plain text search
-    and never inside a value. Blank entries get no mark.
+    A column of a VCF record cannot hold a tab, which makes tabs safe marks to split on.
     """
-    entries = F.concat(F.lit(_ABSENT + ";"), info)
-    return F.regexp_replace(entries, f";{ANY_PADDING}(?=[^;])({_KEY}){ANY_PADDING}", ";$1\t")
+    # The closing semicolon gives every record one blank last entry, which the slice drops.
+    marked = F.regexp_replace(F.concat(F.lit(";"), info, F.lit(";")), _ENTRY_START, "\t;$1\t")
+    return F.slice(F.reverse(F.split(marked, "\t")), 3, 2**30)
 
 
 def info_keys(indexed: Column | str) -> Column:
     """The distinct keys of an indexed INFO column."""
-    return F.array_distinct(F.regexp_extract_all(indexed, F.lit(r";([^;\t]*+)\t"), 1))
+    keys = F.regexp_extract_all(F.array_join(indexed, "\t"), F.lit(r";([^\t]*+)"), 1)
+    return F.array_distinct(keys)
 
 
 def info_entry(indexed: Column, key: Column) -> Column:
-    """What follows the last occurrence of a key, for ``entry_value`` and ``entry_is_flag``."""
-    mark = F.concat(F.lit(";"), key, F.lit("\t"))
-    return F.substring_index(F.call_function("substring_index", indexed, mark, F.lit(-1)), ";", 1)
+    """What follows the last occurrence of a key: ``=value``, nothing for a flag, null if absent."""
+    return F.get(indexed, F.array_position(indexed, F.concat(F.lit(";"), key)).cast("int") - 2)
 
 
 def entry_is_flag(entry: Column) -> Column:
@@ -43,14 +44,22 @@ def entry_is_flag(entry: Column) -> Column:
     return entry == ""
 
 
+def ends_as_flag(info: Column, key: str) -> Column:
+    """Whether the last occurrence of a key in a raw INFO column stands alone."""
+    occurrence = f"{ANY_PADDING}{key}{ANY_PADDING}"
+    is_last_and_bare = rf"(?s)(?:\A|;){occurrence}(?![^;])(?!.*;{occurrence}(?![^;=]))"
+    # The first, quicker search clears nearly every record.
+    return info.rlike(f"{key}(?!=)") & info.rlike(is_last_and_bare)
+
+
 def entry_value(entry: Column) -> Column:
     """The text after ``=``, verbatim; null for a flag or an absent key."""
-    return F.when(entry.startswith("="), F.substr(entry, F.lit(2)))
+    return F.when(entry != "", F.substr(entry, F.lit(2)))
 
 
 def entry_is_set(entry: Column) -> Column:
-    """Whether the key is a flag or has any value that is not empty, even ``0``."""
-    return ~entry.isin(_ABSENT, "=")
+    """Whether the key is a flag or has any value that is not empty, even ``0``; never null."""
+    return F.coalesce(entry != "=", F.lit(False))
 
 
 def split_consequence(annotation: Column | str) -> Column:
@@ -66,6 +75,11 @@ def consequence_fields(pieces: Column | str) -> dict[str, Column]:
     }
 
 
+def count_pieces(column: Column) -> Column:
+    """The number of colon-separated pieces in the FORMAT or sample column, empty ones included."""
+    return F.octet_length(column) - F.octet_length(F.replace(column, F.lit(":"))) + 1
+
+
 def split_backwards(column: Column) -> Column:
     """The colon-separated pieces of the FORMAT or sample column, last piece first."""
     return F.reverse(F.split(column, ":"))

@@ -1,6 +1,5 @@
 """The production flow: validate, quarantine, load, then judge each delivery's quality."""
 
-import logging
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -9,7 +8,7 @@ from pyspark.sql.types import LongType, StringType
 
 from oncoloom.functions.numbers import is_fraction
 from oncoloom.functions.paths import is_manifest
-from oncoloom.jobs.ingest import Delivery
+from oncoloom.jobs.ingest import Delivery, Directories, IngestResult, inspect_directories
 from oncoloom.jobs.logbook import Logbook
 from oncoloom.operators.relational import lookup, stack, tally
 from oncoloom.schema import FILE_KEY, LINE_KEY, schema_of
@@ -17,8 +16,6 @@ from oncoloom.sources.parquet import ParquetTable
 from oncoloom.sources.store import CuratedStore, utc_now
 from oncoloom.workspace import materialize, run_together
 
-logger = logging.getLogger(__name__)
-
 QUARANTINE = schema_of(
     dir_path=StringType(),
     file_name=StringType(),
@@ -55,7 +52,7 @@ def _validated(delivery: Delivery) -> Delivery:
 def _quarantine(delivery: Delivery, store: CuratedStore) -> None:
     files = delivery.outcomes.where("status = 'quarantined'")
     reasons = files.select(*FILE_KEY, "reason")
-    lines = lookup(delivery.landing.read_vcfs(files, lambda lines: lines), reasons, FILE_KEY)
+    lines = lookup(delivery.landing.read_vcfs(files), reasons, FILE_KEY)
     rows = stack(reasons.withColumn("line_no", F.lit(0)), lines)
     quarantine_table(store).create().insert_absent(rows)
 
@@ -85,8 +82,8 @@ def _verdicts(delivery: Delivery, new_samples: DataFrame, new_calls: DataFrame)
     )
 
 
-def release(delivery: Delivery, store: CuratedStore) -> DataFrame:
-    """Load a delivery with validation and return a verdict per directory.
+def release(delivery: Delivery, store: CuratedStore) -> IngestResult:
+    """Load a delivery with validation. The report ``verdicts`` passes or fails each directory.
 
     A file with a fatal line or an incomplete header is copied to the rejected area and offers
     no calls. A directory fails if a row it added has a purity or allele fraction outside 0 to 1;
@@ -106,9 +103,22 @@ def release(delivery: Delivery, store: CuratedStore) -> DataFrame:
     store.add_calls(new_calls, load_time)
 
     logbook = Logbook(store)
-    verdicts = logbook.record(
-        load_time, files=delivery.file_log(), verdicts=_verdicts(delivery, new_samples, new_calls)
-    )["verdicts"]
-    if n_failed := verdicts.where("NOT passed").count():
-        logger.error("%d deliveries failed their checks; see %s", n_failed, logbook.path("verdicts"))
-    return verdicts
+    verdicts = _verdicts(delivery, new_samples, new_calls)
+    reports = logbook.record(load_time, files=delivery.file_log(), verdicts=verdicts)
+    n_failed = logbook.alert("verdicts", reports["verdicts"].where("NOT passed"))
+    return IngestResult(load_time, reports, succeeded=n_failed == 0)
+
+
+def release_directories(
+    store: CuratedStore, directories: Directories, root: str | None = None
+) -> IngestResult:
+    """``release`` for batch directories of real files, with all the reports of a plain ingest."""
+    delivery, refused = inspect_directories(store.spark, directories, root)
+    result = release(delivery, store)
+    logbook = Logbook(store)
+    others = {name: rows for name, rows in delivery.reports().items() if name not in result.reports}
+    reports = logbook.record(result.load_time, refused_directories=refused, **others)
+    n_refused = logbook.alert("refused_directories", reports["refused_directories"])
+    return IngestResult(
+        result.load_time, result.reports | reports, succeeded=result.succeeded and n_refused == 0
+    )

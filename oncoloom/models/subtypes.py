@@ -31,9 +31,9 @@ def assign_subtypes(
 
     indicators = f"transform(sequence(1, {n_genes}), rank -> double(array_contains(profile, rank)))"
     features = array_to_vector(F.expr(indicators))
-    model = KMeans(k=n_subtypes, weightCol="count", seed=seed).fit(
-        profiles.withColumn("features", features)
-    )
+    # The default solver fails when there are fewer distinct profiles than subtypes.
+    clustering = KMeans(k=n_subtypes, weightCol="count", solver="row", seed=seed)
+    model = clustering.fit(profiles.withColumn("features", features))
     return model.transform(runs.withColumn("features", features)).selectExpr(
         *RUN_KEY, "n_genes", "prediction + 1 AS subtype"
     )

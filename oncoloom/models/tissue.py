@@ -1,16 +1,8 @@
 """Predict a tumour's tissue of origin from its mutations, with multinomial naive Bayes."""
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import (
-    ElementwiseProduct,
-    HashingTF,
-    Normalizer,
-    StringIndexer,
-    VectorAssembler,
-)
+from pyspark.ml.feature import CountVectorizer, Interaction, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +12,6 @@ from oncoloom.operators.profiles import SUBSTITUTION_CLASSES, substitution_class
 from oncoloom.schema import RUN_KEY
 from oncoloom.workspace import materialize
 
-_N_GENE_BUCKETS = 1 << 15
 # How many observations a run's altered genes and its spectrum count as. Fixed weights keep
 # a hypermutated tumour from drowning the others, in training and in its own prediction.
 _GENE_WEIGHT = 4.0
@@ -45,18 +36,15 @@ def _evidence(variants: DataFrame) -> DataFrame:
     )
 
 
-def _featurizer() -> PipelineModel:
-    weights = Vectors.dense([_GENE_WEIGHT] * _N_GENE_BUCKETS)
-    parts = ["weighted_genes", "hotspot_genes", *SUBSTITUTION_CLASSES]
-    return PipelineModel(
-        [
-            HashingTF(inputCol="altered", outputCol="genes", numFeatures=_N_GENE_BUCKETS),
-            Normalizer(inputCol="genes", outputCol="unit_genes"),
-            ElementwiseProduct(scalingVec=weights, inputCol="unit_genes", outputCol=parts[0]),
-            HashingTF(inputCol="hotspots", outputCol=parts[1], numFeatures=_N_GENE_BUCKETS),
-            VectorAssembler(inputCols=parts, outputCol="features"),
-        ]
-    )
+def _with_features(runs: DataFrame) -> DataFrame:
+    """Add ``features``, over the genes that are altered in the training rows."""
+    genes = CountVectorizer(inputCol="altered", outputCol="genes").fit(runs.where(is_training()))
+    runs = genes.transform(runs)
+    runs = genes.transform(runs, {genes.inputCol: "hotspots", genes.outputCol: "hotspot_genes"})
+    runs = runs.withColumn("gene_weight", _GENE_WEIGHT / F.sqrt(F.size("altered") + 1))
+    runs = Interaction(inputCols=["gene_weight", "genes"], outputCol="altered_genes").transform(runs)
+    parts = ["altered_genes", "hotspot_genes", *SUBSTITUTION_CLASSES]
+    return VectorAssembler(inputCols=parts, outputCol="features").transform(runs)
 
 
 def predict_tissue(samples: DataFrame, variants: DataFrame) -> DataFrame:
@@ -73,7 +61,7 @@ def predict_tissue(samples: DataFrame, variants: DataFrame) -> DataFrame:
         return runs.selectExpr(
             *labelled.columns, "string(NULL) AS predicted_tissue", "double(NULL) AS confidence"
         )
-    runs = _featurizer().transform(runs)
+    runs = _with_features(runs)
     model = NaiveBayes().fit(tissues.transform(runs.where(is_training())))
     return model.transform(runs).select(
         *labelled.columns,

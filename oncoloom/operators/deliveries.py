@@ -53,6 +53,16 @@ def inventory(files: DataFrame) -> DataFrame:
     )
 
 
+def refused_directories(requested: DataFrame, files: DataFrame) -> DataFrame:
+    """The requested directories that cannot be ingested, each with its ``error``."""
+    found = files.select("dir_path", *named(n_files=F.lit(1), n_manifests=is_manifest().cast("int")))
+    return (
+        tally(["dir_path"], requested, found)
+        .where("n_manifests = 0")
+        .selectExpr("dir_path", "if(n_files = 0, 'missing_or_empty', 'no_manifest') AS error")
+    )
+
+
 def reconcile(files: DataFrame, manifest_rows: DataFrame) -> DataFrame:
     """Sample ids with a file but no manifest row, or the reverse. Any file counts as delivered."""
     delivered = files.where(is_vcf()).select("dir_path", sample_of_file())

@@ -4,13 +4,15 @@ Input rows carry ``dir_path``, ``row_no`` and the manifest's cells as typed.
 """
 
 from functools import cache
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oncoloom.functions import codes, dates
-from oncoloom.functions.text import is_blank, null_to_empty
-from oncoloom.operators.relational import computed_once, first_per_key, lookup, named
+from oncoloom.functions.text import is_blank, null_to_empty, translate_value
+from oncoloom.operators.evaluation import computed_once, fence
+from oncoloom.operators.relational import first_per_key, lookup
 from oncoloom.schema import ROW_KEY, RUN_KEY, SAMPLE_ATTRIBUTES, SAMPLE_FIELDS
 
 MANIFEST_KEY = ["dir_path", *RUN_KEY]
@@ -48,7 +50,7 @@ def _scored_rows(rows: DataFrame) -> DataFrame:
     """Every row cleaned, with the two measures that rank rows of one key."""
     was_percent = null_to_empty("tumor_purity").contains("%").alias("was_percent")
     filled = " + ".join(f"if(string({name}) <> '', 1, 0)" for name in SAMPLE_FIELDS)
-    cleaned = rows.select(*ROW_KEY, *_cleaned(SAMPLE_FIELDS), was_percent)
+    cleaned = fence(rows.select(*ROW_KEY, *_cleaned(SAMPLE_FIELDS), was_percent))
     return cleaned.withColumn("completeness", F.expr(filled))
 
 
@@ -95,16 +97,14 @@ def duplicate_keys(rows: DataFrame) -> DataFrame:
 
 def unparsed_values(rows: DataFrame) -> DataFrame:
     """The dates, purities and sex codes that were filled in but clean to null, as typed."""
-    cells = [
-        F.struct(
-            F.lit(name).alias("field"),
-            F.col(name).alias("raw_value"),
-            _cleaning_rules()[name].isNull().alias("lost"),
-        )
-        for name in _FALLIBLE_FIELDS
-    ]
-    by_field = rows.select(*ROW_KEY, F.inline(F.array(*cells)))
-    return by_field.where(F.col("lost") & ~is_blank("raw_value")).drop("lost")
+    typed = F.struct(*_FALLIBLE_FIELDS).alias("typed")
+    lost = [f"if({name} IS NULL, typed.{name}, NULL) AS {name}" for name in _FALLIBLE_FIELDS]
+    return (
+        fence(rows.select(*ROW_KEY, typed, *_cleaned(_FALLIBLE_FIELDS)))
+        .selectExpr(*ROW_KEY, *lost)
+        .unpivot(ROW_KEY, _FALLIBLE_FIELDS, "field", "raw_value")
+        .where(~is_blank("raw_value"))
+    )
 
 
 def recover_dates(rows: DataFrame) -> DataFrame:
@@ -114,21 +114,23 @@ def recover_dates(rows: DataFrame) -> DataFrame:
     whether that is a day, month, quarter or year. Cells that name no real date, such as
     ``tbd`` or ``31/02/2026``, are listed with ``recovered`` false.
     """
-    cells = rows.where(~is_blank("collection_date") & _cleaning_rules()["collection_date"].isNull())
-    cells = cells.select(*ROW_KEY, F.col("collection_date").alias("raw_value"))
-    cells = computed_once(cells, text=dates.without_decoration("raw_value"))
-    starts = dates.period_starts(F.col("text"))
-    start = F.coalesce(*starts)
-    period_ends = [F.add_months(name, n) - 1 for name, n in _MONTHS_IN_PERIOD.items()]
-    return cells.withColumns(starts).select(
-        *ROW_KEY,
-        "raw_value",
-        *named(
-            collection_date=start,
-            latest_date=F.coalesce("day", *period_ends),
-            precision=F.coalesce(*[F.when(F.isnotnull(name), name) for name in starts]),
-            recovered=start.isNotNull(),
-        ),
+    cells = rows.select(*ROW_KEY, "collection_date").where(~is_blank("collection_date"))
+    cells = computed_once(cells, exact=_cleaning_rules()["collection_date"]).where("exact IS NULL")
+    cells = fence(cells.withColumn("text", dates.bare_tokens("collection_date")))
+    layouts = dates.LOOSE_LAYOUTS
+    precision = F.coalesce(*[F.when(dates.fits(F.col("text"), layouts[p]), p) for p in layouts])
+    n_months = translate_value(F.col("precision"), _MONTHS_IN_PERIOD)
+    return (
+        cells.withColumn("start", dates.parse_date("text", list(chain(*layouts.values()))))
+        .withColumn("precision", F.when(F.isnotnull("start"), precision))
+        .select(
+            *ROW_KEY,
+            F.col("collection_date").alias("raw_value"),
+            F.col("start").alias("collection_date"),
+            F.coalesce(F.add_months("start", n_months) - 1, "start").alias("latest_date"),
+            "precision",
+            F.isnotnull("start").alias("recovered"),
+        )
     )
 
 

@@ -88,12 +88,3 @@ def tally(key: Sequence[str], *frames: DataFrame) -> DataFrame:
 def named(**columns: Column) -> list[Column]:
     """The columns under the given names, for ``select``, ``agg`` or ``struct``."""
     return [column.alias(name) for name, column in columns.items()]
-
-
-def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add costly columns that later filters use.
-
-    Catalyst pushes a filter below a projection by pasting the projected expressions into it,
-    once per mention. It cannot do so with the output of a generator, here of a single row.
-    """
-    return rows.select("*", F.inline(F.array(F.struct(*named(**columns)))))

@@ -77,8 +77,9 @@ def frequent_mutations(variants: DataFrame, min_share: float = 0.001) -> DataFra
     partly_merged = items.groupBy("merger").agg(
         F.expr(f"approx_top_k_accumulate(item, {n_tracked}) AS sketch"), F.count("*").alias("n")
     )
-    merged = partly_merged.selectExpr(
-        f"approx_top_k_combine(sketch, {n_tracked}) AS sketch", "sum(n) AS n_calls"
+    # Grouping by a constant gives no row for an empty table, where there is nothing to combine.
+    merged = partly_merged.groupBy(F.lit("all")).agg(
+        F.expr(f"approx_top_k_combine(sketch, {n_tracked}) AS sketch"), F.sum("n").alias("n_calls")
     )
     return (
         merged.selectExpr("n_calls", f"inline(approx_top_k_estimate(sketch, {n_reported}))")

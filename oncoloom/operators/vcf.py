@@ -3,8 +3,11 @@
 Input rows are lines: ``dir_path``, ``file_name``, ``line_no`` and ``line``. Each line is judged
 and decoded where it was read. Only the names of failed files are shuffled, so a file of any
 size is spread over as many tasks as its lines are.
+
+Expressions that take no arguments are cached, because building them takes hundreds of JVM calls.
 """
 
+from collections.abc import Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +17,8 @@ from oncoloom.functions import vcf
 from oncoloom.functions.calls import severity_rank
 from oncoloom.functions.numbers import as_fraction, parse_integer, parse_number
 from oncoloom.functions.paths import batch_of_directory, sample_of_file
-from oncoloom.operators.relational import broadcast_if_small, computed_once, lookup, named
+from oncoloom.operators.evaluation import computed_once, fence
+from oncoloom.operators.relational import broadcast_if_small, lookup, named
 from oncoloom.schema import FILE_KEY, LINE_KEY, VARIANT_FIELDS
 
 # The columns of a single-sample VCF record, in order.
@@ -23,94 +27,93 @@ COLUMNS = ["CHROM", "POS", "ID", "REF", "ALT", "QUAL", "FILTER", "INFO", "FORMAT
 # Faults that discredit the whole file. The others cost only their line.
 FATAL_REASONS = ["encoding", "bare_csq", "bad_pos"]
 
-# The stored fields that come from INFO, where their key is their name in capitals.
-_INFO_FIELDS = ["caller", "max_pop_af", "hotspot", "ccf", "gnomad_af_popmax"]
-ANNOTATION_FIELDS = [*_INFO_FIELDS, *vcf.CONSEQUENCE_FIELDS]
+ANNOTATION_FIELDS = [
+    *["caller", "max_pop_af", "hotspot", "ccf", "gnomad_af_popmax"],
+    *vcf.CONSEQUENCE_FIELDS,
+]
 GENOTYPE_FIELDS = ["gt", "ad_ref", "ad_alt", "dp", "vaf"]
 
-_UNDECODABLE = "\N{REPLACEMENT CHARACTER}"
-
 
+@cache
 def is_data_line() -> Column:
     """Whether the line is neither empty nor a header line, wherever it stands."""
     line = F.col("line")
     return (line != "") & ~line.startswith("#")
 
 
+@cache
 def is_undecodable() -> Column:
     """Whether the line held bytes that were not UTF-8."""
-    return F.col("line").contains(_UNDECODABLE)
+    return F.col("line").contains("\N{REPLACEMENT CHARACTER}")
 
 
+@cache
 def is_fatal() -> Column:
     """Whether a classified line fails its file; null for a sound line."""
     return F.col("reason").isin(FATAL_REASONS)
 
 
-@cache
 def cell(name: str) -> Column:
     """One of the ``COLUMNS`` of a classified line, as text."""
     return F.get("cells", COLUMNS.index(name))
 
 
-@cache
-def _parts() -> dict[str, Column]:
-    return {
-        "info": vcf.index_info(cell("INFO")),
-        "format_keys": vcf.split_backwards(cell("FORMAT")),
-        "format_values": vcf.split_backwards(cell("SAMPLE")),
-        "pos": parse_integer(cell("POS"), "bigint"),
-    }
+def sample_value(key: str) -> Column:
+    """The text that a sound record gives for a FORMAT key; null if it has no such key."""
+    return vcf.format_value("format_keys", "format_values", key)
 
 
-@cache
 def _entry(key: str) -> Column:
     return vcf.info_entry(F.col("info"), F.lit(key))
 
 
-@cache
-def sample_value(key: str) -> Column:
-    """The text that a classified line gives for a FORMAT key; null if it has no such key."""
-    return vcf.format_value("format_keys", "format_values", key)
-
-
 @cache
 def _reason() -> Column:
     return (
         F.when(is_undecodable(), "encoding")
         .when(~is_data_line(), None)
         .when(F.size("cells") != len(COLUMNS), "column_count")
-        .when(vcf.entry_is_flag(_entry("CSQ")), "bare_csq")
-        .when(F.size("format_keys") != F.size("format_values"), "format_length")
-        .when(F.isnull("pos"), "bad_pos")
+        .when(vcf.ends_as_flag(cell("INFO"), "CSQ"), "bare_csq")
+        .when(vcf.count_pieces(cell("FORMAT")) != vcf.count_pieces(cell("SAMPLE")), "format_length")
+        .when(parse_integer(cell("POS"), "bigint").isNull(), "bad_pos")
     )
 
 
 @cache
 def fault_sizes() -> list[Column]:
     """``n_expected`` and ``n_found`` of a classified line with too few or too many pieces."""
-    wrong_columns = F.col("reason") == "column_count"
-    wrong_format = F.col("reason") == "format_length"
-    return named(
-        n_expected=F.when(wrong_columns, len(COLUMNS)).when(wrong_format, F.size("format_keys")),
-        n_found=F.when(wrong_columns, F.size("cells")).when(wrong_format, F.size("format_values")),
-    )
+
+    def size(of_line: Column | int, colon_separated: str) -> Column:
+        n_pieces = vcf.count_pieces(cell(colon_separated))
+        reason = F.col("reason")
+        return F.when(reason == "column_count", of_line).when(reason == "format_length", n_pieces)
+
+    return named(n_expected=size(len(COLUMNS), "FORMAT"), n_found=size(F.size("cells"), "SAMPLE"))
 
 
 def classify(lines: DataFrame) -> DataFrame:
     """Split each line and add ``reason``: its first fault, or null. Works on streams too."""
-    split = computed_once(lines, cells=F.split("line", "\t"))
-    return computed_once(split, **_parts()).withColumn("reason", _reason())
+    return computed_once(computed_once(lines, cells=F.split("line", "\t")), reason=_reason())
 
 
 def faulty_lines(lines: DataFrame) -> DataFrame:
     """The classified lines that have a fault."""
-    return classify(lines.where(is_data_line() | is_undecodable())).where(F.isnotnull("reason"))
+    return classify(lines.where(is_data_line() | is_undecodable())).where("reason IS NOT NULL")
+
+
+@cache
+def _searchable_columns() -> dict[str, Column]:
+    return {
+        "info": vcf.index_info(cell("INFO")),
+        "format_keys": vcf.split_backwards(cell("FORMAT")),
+        "format_values": vcf.split_backwards(cell("SAMPLE")),
+    }
 
 
 def sound_records(lines: DataFrame) -> DataFrame:
     """The classified data lines without a fault of their own, whatever else is in their file."""
-    return classify(lines.where(is_data_line())).where(F.isnull("reason"))
+    sound = classify(lines.where(is_data_line())).where("reason IS NULL")
+    return fence(sound.drop("reason")).withColumns(_searchable_columns())
 
 
 def accepted_records(lines: DataFrame) -> DataFrame:
@@ -124,54 +127,78 @@ def accepted_records(lines: DataFrame) -> DataFrame:
 
 
 @cache
-def _shared_values() -> dict[str, Column]:
-    """Values that more than one field, or one field more than once, depends on."""
-    depths = F.split(sample_value("AD"), ",", 2)
+def _compound_values() -> dict[str, Column]:
+    """The values that hold several fields, split."""
     return {
-        **{f"{name}_entry": _entry(name.upper()) for name in _INFO_FIELDS},
         "consequence_pieces": vcf.split_consequence(vcf.entry_value(_entry("CSQ"))),
-        "ref_reads": parse_integer(F.get(depths, 0)),
-        "alt_reads": parse_integer(F.get(depths, 1)),
-        "raw_vaf": parse_number(sample_value("VAF")),
+        "depths": F.split(sample_value("AD"), ",", 2),
     }
 
 
 @cache
-def _decoding_rules() -> dict[str, Column]:
-    def info_number(name: str) -> Column:
-        return parse_number(vcf.entry_value(F.col(f"{name}_entry"))).cast("float")
-
-    rules = {
+def _field_texts() -> dict[str, Column]:
+    """Where the text of each field stands in a record."""
+    texts = {
         "sample_id": sample_of_file(),
         "batch_id": batch_of_directory(),
         "chrom": cell("CHROM"),
-        "pos": F.col("pos"),
-        "vcf_id": F.nullif(cell("ID"), F.lit(".")),
+        "pos": cell("POS"),
+        "vcf_id": cell("ID"),
         "ref": cell("REF"),
         "alt": cell("ALT"),
-        "qual": parse_number(cell("QUAL")).cast("float"),
+        "qual": cell("QUAL"),
         "filter": cell("FILTER"),
-        "caller": vcf.entry_value(F.col("caller_entry")),
-        "max_pop_af": info_number("max_pop_af"),
-        "hotspot": vcf.entry_is_set(F.col("hotspot_entry")),
-        "ccf": info_number("ccf"),
-        "gnomad_af_popmax": info_number("gnomad_af_popmax"),
+        "caller": _entry("CALLER"),
+        "max_pop_af": _entry("MAX_POP_AF"),
+        "hotspot": _entry("HOTSPOT"),
+        "ccf": _entry("CCF"),
+        "gnomad_af_popmax": _entry("GNOMAD_AF_POPMAX"),
         **vcf.consequence_fields("consequence_pieces"),
         "gt": sample_value("GT"),
-        "ad_ref": F.when(F.isnotnull("alt_reads"), F.col("ref_reads")),
-        "ad_alt": F.when(F.isnotnull("ref_reads"), F.col("alt_reads")),
-        "dp": parse_integer(sample_value("DP")),
-        "vaf": as_fraction(F.col("raw_vaf")).cast("float"),
+        "ad_ref": F.get("depths", 0),
+        "ad_alt": F.get("depths", 1),
+        "dp": sample_value("DP"),
+        "vaf": sample_value("VAF"),
     }
-    return {name: rule.alias(name) for name, rule in rules.items()}
+    return dict(zip(texts, named(**texts)))
+
+
+@cache
+def _field_values() -> dict[str, Column]:
+    """How the text of a field becomes its value. Fields that are not listed stay verbatim."""
+    frequencies = ["max_pop_af", "ccf", "gnomad_af_popmax"]
+    return {
+        "pos": parse_integer("pos", "bigint"),
+        "vcf_id": F.nullif("vcf_id", F.lit(".")),
+        "qual": parse_number("qual").cast("float"),
+        "caller": vcf.entry_value(F.col("caller")),
+        "hotspot": vcf.entry_is_set(F.col("hotspot")),
+        **{name: parse_number(vcf.entry_value(F.col(name))).cast("float") for name in frequencies},
+        "ad_ref": parse_integer("ad_ref"),
+        "ad_alt": parse_integer("ad_alt"),
+        "dp": parse_integer("dp"),
+        "vaf": as_fraction(parse_number("vaf")).cast("float"),
+    }
+
+
+@cache
+def _both_depths_or_neither() -> dict[str, Column]:
+    has_both = F.isnotnull("ad_ref") & F.isnotnull("ad_alt")
+    return {name: F.when(has_both, F.col(name)) for name in ("ad_ref", "ad_alt")}
 
 
 def decode(
-    records: DataFrame, fields: list[str] = VARIANT_FIELDS, keep: list[str] = LINE_KEY
+    records: DataFrame, fields: Sequence[str] = VARIANT_FIELDS, keep: Sequence[str] = LINE_KEY
 ) -> DataFrame:
-    """The columns ``keep`` of each sound record, followed by its typed ``fields``."""
-    rules = _decoding_rules()
-    return records.withColumns(_shared_values()).select(*keep, *[rules[name] for name in fields])
+    """The columns ``keep`` of each sound record, followed by its typed ``fields``.
+
+    Name only the fields that are needed: those dropped afterwards have been cut out already.
+    """
+    texts = [_field_texts()[name] for name in fields]
+    rows = fence(records.withColumns(_compound_values()).select(*keep, *texts))
+    for step in (_field_values(), _both_depths_or_neither()):
+        rows = rows.withColumns({name: value for name, value in step.items() if name in fields})
+    return rows
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
@@ -182,9 +209,8 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
 
 def info_entries(records: DataFrame) -> DataFrame:
     """One row per record and INFO key, known to the curated schema or not."""
-    keyed = records.select(*LINE_KEY, "info", F.explode(vcf.info_keys("info")).alias("info_key"))
     entry = vcf.info_entry(F.col("info"), F.col("info_key"))
-    return keyed.select(
+    return records.withColumn("info_key", F.explode(vcf.info_keys("info"))).select(
         *LINE_KEY,
         "info_key",
         *named(info_value=vcf.entry_value(entry), is_flag=vcf.entry_is_flag(entry)),
@@ -199,12 +225,11 @@ def all_consequences(records: DataFrame) -> DataFrame:
         return F.when(annotation != "", severity_rank(impact))
 
     annotations = F.split(vcf.entry_value(_entry("CSQ")), ",")
-    ranked = computed_once(records, annotations=annotations).select(
-        *LINE_KEY, "annotations", F.transform("annotations", rank).alias("ranks")
-    )
-    entries = ranked.select(
+    # A lone entry, the usual case, wins without being ranked.
+    ranks = F.when(F.size("annotations") > 1, F.transform("annotations", rank))
+    entries = computed_once(computed_once(records, annotations=annotations), ranks=ranks).select(
         *LINE_KEY,
-        F.array_position("ranks", F.array_min("ranks")).alias("worst_no"),
+        F.expr("coalesce(array_position(ranks, array_min(ranks)), 1) AS worst_no"),
         F.posexplode("annotations").alias("position", "annotation"),
     )
     entries = entries.where("annotation <> ''").withColumns(

@@ -8,13 +8,8 @@ from oncoloom.functions.paths import batch_of_directory, is_vcf
 from oncoloom.functions.text import null_to_empty
 from oncoloom.functions.vcf import info_keys
 from oncoloom.operators import vcf
-from oncoloom.operators.relational import (
-    broadcast_if_small,
-    computed_once,
-    lookup,
-    named,
-    stack,
-)
+from oncoloom.operators.evaluation import computed_once
+from oncoloom.operators.relational import broadcast_if_small, lookup, named, stack
 from oncoloom.schema import CALL_KEY, FILE_KEY, LINE_KEY
 
 # How the two mandatory header lines start.

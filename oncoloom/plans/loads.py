@@ -71,7 +71,7 @@ def ingest_validated_release(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine malformed files, load the rest, and pass or fail each directory."""
     data = Dataset(spark, folder)
     store = data.working_store("samples", "variants")
-    return release(Delivery.inspect(data.landing_files, data.landing), store)
+    return release(Delivery.inspect(data.landing_files, data.landing), store).reports["verdicts"]
 
 
 def ingest_then_gene_carriers(spark: SparkSession, folder: str, gene: str = "KRAS") -> DataFrame:

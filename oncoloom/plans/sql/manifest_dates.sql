@@ -7,12 +7,12 @@ WITH cells AS (
 ), parsed AS (
     SELECT *, CASE
         WHEN cell LIKE '%0000%' THEN NULL
-        WHEN cell ~ '\d{4}([-/]\d\d?){2}' THEN try_strptime(cell, ['%Y-%m-%d', '%Y/%m/%d'])
-        WHEN cell ~ '(\d\d?[-/.]){2}\d{4}'
+        WHEN regexp_full_match(cell, '\d{4}([-/]\d\d?){2}') THEN try_strptime(cell, ['%Y-%m-%d', '%Y/%m/%d'])
+        WHEN regexp_full_match(cell, '(\d\d?[-/.]){2}\d{4}')
             THEN try_strptime(cell, ['%d/%m/%Y', '%m/%d/%Y', '%d-%m-%Y', '%m-%d-%Y', '%d.%m.%Y'])
-        WHEN cell ~ '[A-Za-z]+ \d\d?,? \d{4}'
+        WHEN regexp_full_match(cell, '[A-Za-z]+ \d\d?,? \d{4}')
             THEN try_strptime(replace(cell, ',', ''), ['%b %d %Y', '%B %d %Y'])
-        WHEN cell ~ '\d\d?( [A-Za-z]+ |-[A-Za-z]+-)\d{4}'
+        WHEN regexp_full_match(cell, '\d\d?( [A-Za-z]+ |-[A-Za-z]+-)\d{4}')
             THEN try_strptime(replace(cell, '-', ' '), ['%d %b %Y', '%d %B %Y'])
     END::DATE AS collection_date
     FROM cells

@@ -11,3 +11,4 @@ SELECT dir_path, sample_id, batch_id, field,
             WHEN new_value IS NULL THEN 'cleared' ELSE 'changed' END AS change
 FROM delivered JOIN kept USING (sample_id, batch_id, field)
 WHERE new_value IS DISTINCT FROM old_value
+  AND (field, new_value, old_value) IS DISTINCT FROM ('tumor_purity', '-nan', 'nan')

@@ -4,8 +4,8 @@ WITH pieces AS (
     FROM (SELECT *, regexp_extract_all(notes, '[$space]+|[^$space]+') || [''] AS parts FROM samples)
     WHERE notes IS NOT NULL
 ), judged AS (
-    SELECT *, piece ~ '(Dr|Prof|Mr|Mrs|Ms)\.?' AS is_title,
-           piece ~ '[^$space]+' AND (regexp_matches(piece, '[0-9@]')
+    SELECT *, regexp_full_match(piece, '(Dr|Prof|Mr|Mrs|Ms)\.?') AS is_title,
+           regexp_full_match(piece, '[^$space]+') AND (regexp_matches(piece, '[0-9@]')
                OR lag(is_title, 2, false) OVER note OR lag(is_title, 4, false) OVER note) AS masked
     FROM pieces
     WINDOW note AS (PARTITION BY sample_id, batch_id ORDER BY place)

@@ -1,6 +1,5 @@
 """The content of landed files, whether they are real files or were captured in tables."""
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -8,14 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oncoloom.functions.paths import batch_of_directory, is_vcf, sample_of_file
+from oncoloom.operators.deliveries import inspect_lines
 from oncoloom.operators.manifest_csv import parse_manifests
 from oncoloom.operators.relational import broadcast_if_small, lookup
 from oncoloom.operators.vcf import is_data_line
 from oncoloom.schema import FILE_KEY, LINE_KEY
 from oncoloom.sources.files import list_files, read_lines, read_texts
 
-LineParser = Callable[[DataFrame], DataFrame]
-
 
 class Landing(Protocol):
     """Opens the files that a DataFrame names by ``dir_path``, ``file_name`` and ``size_bytes``."""
@@ -23,8 +21,11 @@ class Landing(Protocol):
     def read_manifests(self, files: DataFrame) -> DataFrame:
         """The records of these manifests, cells as typed."""
 
-    def read_vcfs(self, files: DataFrame, parse: LineParser) -> DataFrame:
-        """``parse`` applied to the lines of these files. It must keep files apart."""
+    def read_vcfs(self, files: DataFrame) -> DataFrame:
+        """The numbered lines of these files."""
+
+    def inspect_vcfs(self, files: DataFrame) -> DataFrame:
+        """The findings of ``deliveries.inspect_lines`` for these files."""
 
 
 @dataclass(frozen=True)
@@ -41,13 +42,17 @@ class LandingFolder:
         """The records of these manifests, each file bound by its own header."""
         return parse_manifests(read_texts(files, self.root).withColumnRenamed("text", "csv_text"))
 
-    def read_vcfs(self, files: DataFrame, parse: LineParser) -> DataFrame:
-        """``parse`` applied to the lines of these files; no other file is opened."""
-        return parse(read_lines(files, self.root))
+    def read_vcfs(self, files: DataFrame) -> DataFrame:
+        """The numbered lines of these files; no other file is opened."""
+        return read_lines(files, self.root)
+
+    def inspect_vcfs(self, files: DataFrame) -> DataFrame:
+        """The counts and faults of these files."""
+        return inspect_lines(self.read_vcfs(files))
 
     def scan_data_lines(self, directories: DataFrame) -> DataFrame:
         """The numbered data lines of all VCF files in the directories, with the run of each."""
-        lines = read_lines(self.list_files(directories).where(is_vcf()), self.root)
+        lines = self.read_vcfs(self.list_files(directories).where(is_vcf()))
         without_mark = F.regexp_replace("line", r"\A\x{FEFF}", "")
         line = F.when(F.col("line_no") == 1, without_mark).otherwise(F.col("line"))
         n_columns = (F.regexp_count("line", F.lit("\t")) + 1).alias("n_columns")
@@ -69,11 +74,11 @@ class LandingTables:
         """The captured records of these manifests."""
         return lookup(self.manifest_rows, files.select("dir_path"), ["dir_path"], "left_semi")
 
-    def read_vcfs(self, files: DataFrame, parse: LineParser) -> DataFrame:
-        """``parse`` applied to the captured lines of these files.
-
-        The files are chosen after parsing, so that a parser that condenses lines does so before
-        any shuffle. Catalyst moves the choice down to the scan when it is a broadcast.
-        """
+    def read_vcfs(self, files: DataFrame) -> DataFrame:
+        """The captured lines of these files."""
         chosen = broadcast_if_small(files.select(*FILE_KEY))
-        return lookup(parse(self.vcf_lines), chosen, FILE_KEY, "left_semi")
+        return lookup(self.vcf_lines, chosen, FILE_KEY, "left_semi")
+
+    def inspect_vcfs(self, files: DataFrame) -> DataFrame:
+        """The counts and faults of these files. Condensing comes first, so no line is shuffled."""
+        return lookup(inspect_lines(self.vcf_lines), files.select(*FILE_KEY), FILE_KEY, "left_semi")

@@ -18,6 +18,9 @@ class ParquetTable:
     The schema is applied on reading, so a nullable column can be added without rewriting
     anything: older files read as null there. Partition columns must be text and part of the key.
     Keys stay unique as long as one job at a time writes.
+
+    Set ``gather_folders`` where one write fills many folders. It costs a shuffle, which brings
+    each folder's rows together into few files yet splits a large folder over many tasks.
     """
 
     spark: SparkSession
@@ -26,6 +29,7 @@ class ParquetTable:
     key: Sequence[str]
     partition_by: Sequence[str] = ()
     sort_by: Sequence[str] = ()
+    gather_folders: bool = False
 
     def create(self) -> "ParquetTable":
         """Make the table, empty, unless its folder exists."""
@@ -45,9 +49,9 @@ class ParquetTable:
     def append(self, rows: DataFrame) -> None:
         """Add rows without checking keys. Missing columns are null and others are dropped."""
         rows = self._conformed(rows)
-        if self.partition_by:
-            # Gathers each folder's rows into few files, yet splits a large folder over many tasks.
+        if self.gather_folders:
             rows = rows.hint("rebalance", *self.partition_by)
+        if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
         rows.write.mode("append").partitionBy(*self.partition_by).parquet(self.path)
 
