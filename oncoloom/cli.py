@@ -13,7 +13,7 @@ from oncoloom.catalog import named_queries
 from oncoloom.jobs.ingest import IngestResult, ingest_directories
 from oncoloom.jobs.release import release_directories
 from oncoloom.session import build_session
-from oncoloom.sources.store import CuratedStore
+from oncoloom.sources.store import CuratedStore, loaded_at
 
 
 def _assignment(text: str) -> tuple[str, str]:
@@ -23,9 +23,14 @@ def _assignment(text: str) -> tuple[str, str]:
     return name, value
 
 
-def _print_reports(result: IngestResult) -> None:
+def _load(job: Callable[..., IngestResult], options: argparse.Namespace) -> int:
+    store = CuratedStore(build_session(), options.store)
+    result = job(store, options.directories, loose_dates=options.loose_dates)
+    for name, table in store.tables.items():
+        print(f"{name}: {table.read().where(loaded_at(result.load_time)).count()} rows added")
     for name, rows in result.reports.items():
-        print(f"{name}: {rows.count()} rows")
+        print(f"log/{name}: {rows.count()} rows")
+    return 0 if result.succeeded else 1
 
 
 def _deliver(rows: DataFrame, options: argparse.Namespace) -> int:
@@ -38,16 +43,12 @@ def _deliver(rows: DataFrame, options: argparse.Namespace) -> int:
 
 def _ingest(options: argparse.Namespace) -> int:
     """Load batch directories. Exits with 1 if one is missing or has no manifest."""
-    result = ingest_directories(CuratedStore(build_session(), options.store), options.directories)
-    _print_reports(result)
-    return 0 if result.succeeded else 1
+    return _load(ingest_directories, options)
 
 
 def _release(options: argparse.Namespace) -> int:
     """Load batch directories with validation. Exits with 1 if one is refused or fails a check."""
-    result = release_directories(CuratedStore(build_session(), options.store), options.directories)
-    _print_reports(result)
-    return 0 if result.succeeded else 1
+    return _load(release_directories, options)
 
 
 def _sql(options: argparse.Namespace) -> int:
@@ -94,6 +95,9 @@ def _parser() -> argparse.ArgumentParser:
         uses_store.add_argument("--store", required=True, help="folder of the curated store")
     for loads in (ingest, release):
         loads.add_argument("directories", nargs="+", metavar="DIRECTORY")
+        loads.add_argument(
+            "--loose-dates", action="store_true", help="accept two-digit years, times and the like"
+        )
     source = sql.add_mutually_exclusive_group(required=True)
     source.add_argument("text", nargs="?", help="the SQL; :name marks a parameter")
     source.add_argument("--file", type=Path, help="read the SQL from this file")

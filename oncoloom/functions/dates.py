@@ -90,7 +90,7 @@ def _token_positions(layout: str) -> Column:
 
 
 def parse_date(cell: Column | str, layouts: Sequence[str] = EXACT_LAYOUTS) -> Column:
-    """The date by the first layout that fits the whole cell; null if none does or no such day exists.
+    """The date by the first layout that fits the whole cell; null unless that is a real day.
 
     A part that the layout lacks is 1. It never comes from today's date, so results do not drift.
     """

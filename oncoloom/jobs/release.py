@@ -46,7 +46,7 @@ def _validated(delivery: Delivery) -> Delivery:
             "n_skipped_lines": F.expr("if(reason IS NULL, n_skipped_lines, 0)"),
         }
     )
-    return replace(delivery, outcomes=materialize(outcomes))
+    return replace(delivery, outcomes=outcomes)
 
 
 def _quarantine(delivery: Delivery, store: CuratedStore) -> None:
@@ -110,10 +110,13 @@ def release(delivery: Delivery, store: CuratedStore) -> IngestResult:
 
 
 def release_directories(
-    store: CuratedStore, directories: Directories, root: str | None = None
+    store: CuratedStore,
+    directories: Directories,
+    root: str | None = None,
+    loose_dates: bool = False,
 ) -> IngestResult:
     """``release`` for batch directories of real files, with all the reports of a plain ingest."""
-    delivery, refused = inspect_directories(store.spark, directories, root)
+    delivery, refused = inspect_directories(store.spark, directories, root, loose_dates)
     result = release(delivery, store)
     logbook = Logbook(store)
     others = {name: rows for name, rows in delivery.reports().items() if name not in result.reports}

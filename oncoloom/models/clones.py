@@ -68,7 +68,8 @@ def _settle_across_tasks(values: DataFrame, min_calls: int) -> DataFrame:
     while not runs.where("NOT state.settled").isEmpty():
         low = lookup(values, runs, RUN_KEY).where(F.col("vaf") <= _midpoint(F.col("state")))
         following = _sides(F.sum("count"), F.expr("sum(vaf * count)"), F.max("state.n_low"))
-        runs = materialize(low.groupBy(*RUN_KEY, "n_calls", "vaf_sum").agg(following.alias("state")))
+        per_run = low.groupBy(*RUN_KEY, "n_calls", "vaf_sum")
+        runs = materialize(per_run.agg(following.alias("state")))
     return runs
 
 
@@ -91,6 +92,5 @@ def split_clones(
     if not large.isEmpty():
         spread_out = lookup(values, large, RUN_KEY, "left_semi")
         runs = runs.unionByName(_settle_across_tasks(spread_out, min_calls))
-    return runs.selectExpr(
-        *RUN_KEY, "state.n_low", "n_calls - state.n_low AS n_high", "state.low_vaf", "state.high_vaf"
-    )
+    n_high = "n_calls - state.n_low AS n_high"
+    return runs.selectExpr(*RUN_KEY, "state.n_low", n_high, "state.low_vaf", "state.high_vaf")

@@ -107,5 +107,6 @@ def fit_signatures(spectrum: DataFrame, n_signatures: int = 3, seed: int = 0) ->
         F.get(F.lit(by_signature.tolist()), "position").alias(name)
         for name, by_signature in zip(SUBSTITUTION_CLASSES, signatures.T)
     ]
-    explained = runs.select(*RUN_KEY, F.posexplode(exposures("counts")).alias("position", "exposure"))
+    per_signature = F.posexplode(exposures("counts")).alias("position", "exposure")
+    explained = runs.select(*RUN_KEY, per_signature)
     return explained.select(*RUN_KEY, F.expr("position + 1 AS signature"), "exposure", *weights)

@@ -19,7 +19,10 @@ _SPECTRUM_WEIGHT = 10
 
 
 def _evidence(variants: DataFrame) -> DataFrame:
-    """Per run, its altered genes, its genes hit at a hotspot, and its substitution spectrum."""
+    """Per run, its altered genes, its genes hit at a hotspot, and its substitution spectrum.
+
+    The sets are bounded by the genes of the genome, however many calls a run has.
+    """
     spectrum = [
         F.expr(f"{_SPECTRUM_WEIGHT} * count_if(change = '{name}') / (count(change) + 1) AS {name}")
         for name in SUBSTITUTION_CLASSES
@@ -42,8 +45,8 @@ def _with_features(runs: DataFrame) -> DataFrame:
     runs = genes.transform(runs)
     runs = genes.transform(runs, {genes.inputCol: "hotspots", genes.outputCol: "hotspot_genes"})
     runs = runs.withColumn("gene_weight", _GENE_WEIGHT / F.sqrt(F.size("altered") + 1))
-    runs = Interaction(inputCols=["gene_weight", "genes"], outputCol="altered_genes").transform(runs)
-    parts = ["altered_genes", "hotspot_genes", *SUBSTITUTION_CLASSES]
+    runs = Interaction(inputCols=["gene_weight", "genes"], outputCol="weighted").transform(runs)
+    parts = ["weighted", "hotspot_genes", *SUBSTITUTION_CLASSES]
     return VectorAssembler(inputCols=parts, outputCol="features").transform(runs)
 
 

@@ -103,6 +103,7 @@ def gene_tissue_enrichment(samples: DataFrame, variants: DataFrame) -> DataFrame
     The cohort is the runs that have a tissue and at least one call.
     """
     altered_gene = F.when(is_altering(), F.col("gene"))
+    # A run's set is bounded by the genes of the genome, however many calls it has.
     runs = variants.groupBy(*RUN_KEY).agg(F.collect_set(altered_gene).alias("genes"))
     cohort = samples.where(F.isnotnull("tissue")).join(runs, RUN_KEY)
     # Each run also counts under a null gene, which gives the size of its tissue in the same pass.

@@ -55,9 +55,9 @@ def inventory(files: DataFrame) -> DataFrame:
 
 def refused_directories(requested: DataFrame, files: DataFrame) -> DataFrame:
     """The requested directories that cannot be ingested, each with its ``error``."""
-    found = files.select("dir_path", *named(n_files=F.lit(1), n_manifests=is_manifest().cast("int")))
+    counts = named(n_files=F.lit(1), n_manifests=is_manifest().cast("int"))
     return (
-        tally(["dir_path"], requested, found)
+        tally(["dir_path"], requested, files.select("dir_path", *counts))
         .where("n_manifests = 0")
         .selectExpr("dir_path", "if(n_files = 0, 'missing_or_empty', 'no_manifest') AS error")
     )
@@ -79,12 +79,12 @@ def reconcile(files: DataFrame, manifest_rows: DataFrame) -> DataFrame:
 def gate_files(files: DataFrame, manifest_rows: DataFrame) -> DataFrame:
     """The VCF files with their ``sample_id`` and a ``refusal``, null for those worth opening."""
     manifests = files.where(is_manifest()).selectExpr("dir_path", "true AS has_manifest")
-    listed = listed_samples(manifest_rows).distinct().withColumn("is_listed", F.lit(True))
+    listed = listed_samples(manifest_rows).distinct().withColumn("listed", F.lit(True))
     gated = files.where(is_vcf()).select("*", sample_of_file())
     gated = lookup(gated, manifests, ["dir_path"], "left")
     gated = lookup(gated, listed, SAMPLE_IN_DIRECTORY, "left")
-    refusal = F.when(F.isnull("has_manifest"), "no_manifest").when(F.isnull("is_listed"), "unlisted")
-    return gated.withColumn("refusal", refusal).drop("has_manifest", "is_listed")
+    refusal = F.when(F.isnull("has_manifest"), "no_manifest").when(F.isnull("listed"), "unlisted")
+    return gated.withColumn("refusal", refusal).drop("has_manifest", "listed")
 
 
 def inspect_lines(lines: DataFrame) -> DataFrame:

@@ -15,8 +15,8 @@ def _edit_patterns(spellings: DataFrame) -> DataFrame:
     Two spellings are one edit apart exactly if they share a pattern, so neighbours are found by
     grouping, without comparing spellings. A tab is the wildcard, since no spelling holds one.
     """
-    n_kept, n_hidden = "int(place div 2)", "place % 2"
-    pattern = f"concat(left(spelling, {n_kept}), chr(9), substr(spelling, {n_kept} + {n_hidden} + 1))"
+    # Even places are the gaps around letters, and odd places are the letters.
+    pattern = "left(spelling, place div 2) || chr(9) || substr(spelling, (place + 1) div 2 + 1)"
     places = spellings.selectExpr("*", "explode(sequence(0, 2 * length(spelling))) AS place")
     return places.selectExpr("spelling", "n_rows", f"unhex(sha2({pattern}, 256)) AS pattern")
 

@@ -1,7 +1,5 @@
 """Gene-level views of a cohort: prevalence by disease, the alteration matrix, and clonality."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,9 +17,9 @@ from oncoloom.operators.relational import lookup, named
 from oncoloom.schema import RUN_KEY
 
 
-def altered_genes(variants: DataFrame, unit: Sequence[str] = RUN_KEY) -> DataFrame:
-    """One row for each gene in which a unit, by default a run, has a protein-altering call."""
-    return variants.where(is_altering() & has_gene()).select(*unit, "gene").distinct()
+def altered_genes(variants: DataFrame) -> DataFrame:
+    """One row for each gene in which a run has a protein-altering call."""
+    return variants.where(is_altering() & has_gene()).select(*RUN_KEY, "gene").distinct()
 
 
 def commonest_genes(rows: DataFrame, n_genes: int) -> Column:
@@ -35,7 +33,7 @@ def top_genes_per_disease_group(
 ) -> DataFrame:
     """The genes altered in the most QC-passing specimens of each disease group."""
     runs = samples.where(passed_qc() & F.isnotnull("disease_group"))
-    group_sizes = runs.groupBy("disease_group").agg(F.count_distinct("sample_id").alias("n_samples"))
+    sizes = runs.groupBy("disease_group").agg(F.count_distinct("sample_id").alias("n_samples"))
     by_prevalence = Window.partitionBy("disease_group").orderBy(F.desc("n_mutated"), "gene")
     leading = (
         lookup(variants.where(is_altering() & has_gene()), runs, RUN_KEY)
@@ -44,7 +42,7 @@ def top_genes_per_disease_group(
         .withColumn("gene_rank", F.row_number().over(by_prevalence))
         .where(F.col("gene_rank") <= n_genes)
     )
-    return leading.join(group_sizes, "disease_group").selectExpr(
+    return leading.join(sizes, "disease_group").selectExpr(
         "disease_group",
         "gene",
         "gene_rank",
@@ -63,10 +61,11 @@ def alteration_matrix(samples: DataFrame, variants: DataFrame, n_genes: int = 20
     chosen = commonest_genes(mutated, n_genes)
     # Calls outside the matrix share rank 0, which only records that the run has data.
     gene_rank = F.coalesce(F.when(is_pass(), F.array_position(chosen, F.col("gene"))), F.lit(0))
-    cells = variants.groupBy(*RUN_KEY, gene_rank.cast("int").alias("gene_rank")).agg(
-        F.struct(*named(n_calls=F.count("*"), worst=F.min(severity_rank(F.col("impact"))))).alias(
-            "cell"
-        )
+    cell = F.struct(*named(n_calls=F.count("*"), worst=F.min(severity_rank(F.col("impact")))))
+    cells = (
+        variants.withColumn("gene_rank", gene_rank.cast("int"))
+        .groupBy(*RUN_KEY, "gene_rank")
+        .agg(cell.alias("cell"))
     )
     runs = cells.groupBy(*RUN_KEY).agg(
         F.map_from_entries(F.collect_list(F.struct("gene_rank", "cell"))).alias("cells")

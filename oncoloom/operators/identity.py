@@ -28,7 +28,8 @@ def identity_conflicts(samples: DataFrame) -> DataFrame:
     flags = ["sex_mismatch", "patient_conflict", "patient_sex_conflict"]
     specimens = _ambiguous(samples, "sample_id", "patient_id", "patient_conflict")
     patients = _ambiguous(samples, "patient_id", "sex_inferred", "patient_sex_conflict")
-    runs = samples.selectExpr(*RUN_KEY, "patient_id", "sex_reported <> sex_inferred AS sex_mismatch")
+    mismatch = "sex_reported <> sex_inferred AS sex_mismatch"
+    runs = samples.selectExpr(*RUN_KEY, "patient_id", mismatch)
     runs = lookup(lookup(runs, specimens, ["sample_id"], "left"), patients, ["patient_id"], "left")
     return runs.fillna(False, flags).where(" OR ".join(flags))
 

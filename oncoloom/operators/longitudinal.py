@@ -1,100 +1,82 @@
 """How the mutations of a specimen or a patient change from one occasion to the next.
 
-Calls are partitioned by subject *and* mutation, so a window holds one row per occasion,
-however many calls the subject has.
+Subjects seen only once are dropped before their calls are compared. The other calls are
+partitioned by subject *and* mutation, so a window holds one row per batch or date, however many
+calls the subject has.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from oncoloom.functions.calls import is_pass
-from oncoloom.operators.relational import lookup, named
+from oncoloom.functions.numbers import zero_if_null
+from oncoloom.operators.relational import lookup
 from oncoloom.schema import MUTATION_KEY, RUN_KEY
+from oncoloom.workspace import materialize
 
 
-def _with_last_sighting(
-    sightings: DataFrame, subject: str, occasion: str, *carried: str
-) -> DataFrame:
-    """Add ``last_<column>``: the occasion and carried values of the mutation's previous row."""
-    history = Window.partitionBy("pos", subject, "chrom", "ref", "alt").orderBy(occasion)
-    return sightings.withColumns(
-        {f"last_{name}": F.lag(name).over(history) for name in (occasion, *carried)}
+def _repeated(occasions: DataFrame, subject: str, occasion: str) -> DataFrame:
+    """The occasions of subjects that have several, each with the ``previous`` one."""
+    in_order = Window.partitionBy(subject).orderBy(occasion)
+    return (
+        occasions.withColumn("previous", F.lag(occasion).over(in_order))
+        .withColumn("next", F.lead(occasion).over(in_order))
+        .where("previous IS NOT NULL OR next IS NOT NULL")
+        .drop("next")
     )
 
 
-def _with_previous_occasion(counts: DataFrame, subject: str, occasion: str) -> DataFrame:
-    """Add ``previous``, the subject's occasion just before, to several rows per occasion."""
-    in_order = Window.partitionBy(subject).orderBy(occasion)
-    before = Window.partitionBy(subject).orderBy("occasion_no").rangeBetween(-1, -1)
-    numbered = counts.withColumn("occasion_no", F.dense_rank().over(in_order))
-    return numbered.withColumn("previous", F.max(occasion).over(before))
+def _sightings_of_mutation(subject: str, occasion: str) -> WindowSpec:
+    return Window.partitionBy("pos", subject, "chrom", "ref", "alt").orderBy(occasion)
 
 
 def resequencing_concordance(variants: DataFrame) -> DataFrame:
     """Compare the PASS calls of each run with those of the specimen's previous batch."""
     calls = variants.where(is_pass())
-    repeated = calls.groupBy("sample_id").agg(F.count_distinct("batch_id").alias("n_batches"))
-    calls = lookup(calls, repeated.where("n_batches > 1"), ["sample_id"], "left_semi")
+    n_previous = F.lag("n_calls").over(Window.partitionBy("sample_id").orderBy("batch_id"))
+    sizes = calls.groupBy(*RUN_KEY).agg(F.count("*").alias("n_calls"))
+    runs = materialize(_repeated(sizes, *RUN_KEY).withColumn("n_previous", n_previous))
 
-    vaf_gap = F.expr("abs(double(vaf) - double(last_vaf))")
-    counts = (
-        _with_last_sighting(calls, "sample_id", "batch_id", "vaf")
-        .groupBy(*RUN_KEY, "last_batch_id")
-        .agg(*named(n=F.count("*"), gap_sum=F.sum(vaf_gap), n_gaps=F.count(vaf_gap)))
+    history, vaf = _sightings_of_mutation(*RUN_KEY), F.col("vaf").cast("double")
+    shared = (
+        lookup(calls, runs.select(*RUN_KEY, "previous"), RUN_KEY)
+        .withColumn("last_seen", F.lag("batch_id").over(history))
+        .withColumn("vaf_gap", F.abs(vaf - F.lag("vaf").over(history)))
+        .where("last_seen = previous")
+        .groupBy(*RUN_KEY)
+        .agg(F.count("*").alias("n_shared"), F.avg("vaf_gap").alias("mean_vaf_gap"))
     )
-    shared = "FILTER (WHERE last_batch_id = previous)"
-    runs = (
-        _with_previous_occasion(counts, "sample_id", "batch_id")
-        .groupBy(*RUN_KEY, "previous")
-        .agg(
-            F.sum("n").alias("n_calls"),
-            F.expr(f"coalesce(sum(n) {shared}, 0) AS n_shared"),
-            F.expr(f"try_divide(sum(gap_sum) {shared}, sum(n_gaps) {shared}) AS mean_vaf_gap"),
-        )
-    )
-    n_previous = F.lag("n_calls").over(Window.partitionBy("sample_id").orderBy("batch_id"))
-    return (
-        runs.withColumn("n_previous", n_previous)
-        .where(F.isnotnull("previous"))
-        .selectExpr(
-            *RUN_KEY,
-            "previous AS previous_batch_id",
-            "n_shared",
-            "n_previous - n_shared AS n_lost",
-            "n_calls - n_shared AS n_gained",
-            "n_shared / (n_calls + n_previous - n_shared) AS jaccard",
-            "mean_vaf_gap",
-        )
+    compared = runs.where(F.isnotnull("previous")).join(shared, RUN_KEY, "left")
+    return compared.withColumns(zero_if_null("n_shared")).selectExpr(
+        *RUN_KEY,
+        "previous AS previous_batch_id",
+        "n_shared",
+        "n_previous - n_shared AS n_lost",
+        "n_calls - n_shared AS n_gained",
+        "n_shared / (n_calls + n_previous - n_shared) AS jaccard",
+        "mean_vaf_gap",
     )
 
 
 def patient_timeline(samples: DataFrame, variants: DataFrame) -> DataFrame:
     """For patients sampled on several dates, the PASS mutations new, kept and lost at each."""
     visit = ["patient_id", "collection_date"]
-    dated_runs = samples.select(*RUN_KEY, *visit).dropna(subset=visit)
-    sightings = lookup(variants.where(is_pass()), dated_runs, RUN_KEY)
-    sightings = sightings.select(*visit, *MUTATION_KEY).distinct()
-    counts = _with_last_sighting(sightings, *visit).groupBy(*visit, "last_collection_date").count()
+    calls = variants.where(is_pass())
+    dated = samples.select(*RUN_KEY, *visit).dropna(subset=visit)
+    runs = dated.join(calls.select(*RUN_KEY).distinct(), RUN_KEY)
+    runs = materialize(lookup(runs, _repeated(runs.select(*visit).distinct(), *visit), visit))
+
     visits = (
-        _with_previous_occasion(counts, *visit)
-        .groupBy(*visit, "previous")
+        lookup(calls, runs, RUN_KEY)
+        .select(*visit, "previous", *MUTATION_KEY)
+        .distinct()
+        .withColumn("last_seen", F.lag("collection_date").over(_sightings_of_mutation(*visit)))
+        .groupBy(*visit, F.datediff("collection_date", "previous").alias("days_since_previous"))
         .agg(
-            F.sum("count").alias("n_mutations"),
-            F.expr("sum(if(last_collection_date IS NULL, count, 0)) AS n_new"),
-            F.expr("sum(if(last_collection_date = previous, count, 0)) AS n_kept"),
-        )
-    )
-    patient = Window.partitionBy("patient_id")
-    n_previous = F.lag("n_mutations", 1, 0).over(patient.orderBy("collection_date"))
-    return (
-        visits.withColumns({"n_visits": F.count("*").over(patient), "n_previous": n_previous})
-        .where("n_visits > 1")
-        .selectExpr(
-            *visit,
-            "datediff(collection_date, previous) AS days_since_previous",
-            "n_mutations",
-            "n_new",
-            "n_kept",
-            "n_previous - n_kept AS n_lost",
+            F.count("*").alias("n_mutations"),
+            F.count_if(F.isnull("last_seen")).alias("n_new"),
+            F.count_if(F.expr("last_seen = previous")).alias("n_kept"),
         )
     )
+    in_order = Window.partitionBy("patient_id").orderBy("collection_date")
+    return visits.withColumn("n_lost", F.lag("n_mutations", 1, 0).over(in_order) - F.col("n_kept"))

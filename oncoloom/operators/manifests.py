@@ -10,10 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oncoloom.functions import codes, dates
+from oncoloom.functions.paths import batch_of_directory
 from oncoloom.functions.text import is_blank, null_to_empty, translate_value
 from oncoloom.operators.evaluation import computed_once, fence
 from oncoloom.operators.relational import first_per_key, lookup
-from oncoloom.schema import ROW_KEY, RUN_KEY, SAMPLE_ATTRIBUTES, SAMPLE_FIELDS
+from oncoloom.schema import ROW_KEY, RUN_KEY, SAMPLE_FIELDS
 
 MANIFEST_KEY = ["dir_path", *RUN_KEY]
 
@@ -134,16 +135,22 @@ def recover_dates(rows: DataFrame) -> DataFrame:
     )
 
 
-def ignored_corrections(cleaned: DataFrame, samples: DataFrame) -> DataFrame:
-    """The fields in which a re-delivered sample differs from the store, which never updates."""
-    stored = samples.select(*RUN_KEY, F.struct(*SAMPLE_ATTRIBUTES).alias("stored"))
-    changes = [
-        f"""CASE WHEN stored.{name} <=> {name} THEN NULL
-                 WHEN stored.{name} IS NULL THEN 'filled'
-                 WHEN {name} IS NULL THEN 'cleared'
-                 ELSE 'changed' END AS {name}"""
-        for name in SAMPLE_ATTRIBUTES
-    ]
-    compared = lookup(cleaned, stored, RUN_KEY).selectExpr(*MANIFEST_KEY, *changes)
-    by_field = compared.unpivot(MANIFEST_KEY, SAMPLE_ATTRIBUTES, "field", "change")
-    return by_field.where(F.isnotnull("change"))
+def with_loose_dates(rows: DataFrame) -> DataFrame:
+    """The rows with each loosely typed date that names a single day rewritten as an ISO date.
+
+    Cleaning then accepts two-digit years, times of day and the like. Partial dates stay as typed.
+    """
+    tokens = fence(rows.withColumn("tokens", dates.bare_tokens("collection_date")))
+    day = dates.parse_date("tokens", dates.LOOSE_LAYOUTS["day"]).cast("string")
+    rewritten = tokens.withColumn("collection_date", F.coalesce(day, "collection_date"))
+    return fence(rewritten.drop("tokens"))
+
+
+def batch_mismatches(rows: DataFrame) -> DataFrame:
+    """The samples whose manifest names only other batches than that of their directory.
+
+    Their calls are stored under the directory's name, so joins to the sample will lose them.
+    """
+    keys = distinct_keys(rows).withColumn("directory_batch_id", batch_of_directory())
+    agreeing = keys.where("batch_id = directory_batch_id").select("dir_path", "sample_id")
+    return lookup(keys, agreeing, agreeing.columns, "left_anti")

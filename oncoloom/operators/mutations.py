@@ -6,30 +6,27 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from oncoloom.functions.calls import is_pass, is_single_base
-from oncoloom.operators.relational import lookup
+from oncoloom.operators.relational import broadcast_if_small, lookup, without_rare_keys
 from oncoloom.schema import CALL_KEY, MUTATION_KEY, RUN_KEY
 
 # Clusters are first sought within regions of 2**20 bases, which bounds every window.
 _REGION_BITS = 20
 
 
-def recurrent_mutations(samples: DataFrame, variants: DataFrame, min_patients: int = 3) -> DataFrame:
+def recurrent_mutations(
+    samples: DataFrame, variants: DataFrame, min_patients: int = 3
+) -> DataFrame:
     """The PASS mutations that several patients share, and whether each is a known hotspot."""
-    runs = samples.where(F.isnotnull("patient_id"))
-    # Numbers only, so this step is a hash aggregate; choosing the gene later needs a sort.
-    per_patient = (
-        lookup(variants.where(is_pass()), runs, RUN_KEY)
-        .groupBy(*MUTATION_KEY, "patient_id", "tissue", "gene")
-        .agg(F.count("*").alias("n_calls"), F.count_if("hotspot").alias("n_hotspot"))
-    )
+    calls = without_rare_keys(variants.where(is_pass()), MUTATION_KEY, min_rows=min_patients)
     return (
-        per_patient.groupBy(*MUTATION_KEY)
+        lookup(calls, samples.where(F.isnotnull("patient_id")), RUN_KEY)
+        .groupBy(*MUTATION_KEY)
         .agg(
             F.min("gene").alias("gene"),
             F.count_distinct("patient_id").alias("n_patients"),
-            F.sum("n_calls").alias("n_calls"),
+            F.count("*").alias("n_calls"),
             F.count_distinct("tissue").alias("n_tissues"),
-            (F.sum("n_hotspot") > 0).alias("known_hotspot"),
+            (F.count_if("hotspot") > 0).alias("known_hotspot"),
         )
         .where(F.col("n_patients") >= min_patients)
     )
@@ -37,17 +34,16 @@ def recurrent_mutations(samples: DataFrame, variants: DataFrame, min_patients: i
 
 def likely_germline_calls(variants: DataFrame, common_above: float = 0.01) -> DataFrame:
     """The PASS calls that are common in the population, with how the cohort sees the mutation."""
-    is_suspect = is_pass() & (F.col("max_pop_af") > common_above)
-    per_sample = variants.groupBy(*MUTATION_KEY, "sample_id").agg(
-        F.bool_or(F.col("filter") == "germline_risk").alias("flagged"),
-        F.bool_or(is_suspect).alias("suspect"),
-    )
-    in_cohort = per_sample.groupBy(*MUTATION_KEY).agg(
-        F.count("*").alias("n_samples"),
-        F.count_if("flagged").alias("n_flagged"),
-        F.bool_or("suspect").alias("suspect"),
+    suspects = variants.where(is_pass() & (F.col("max_pop_af") > common_above))
+    suspected = broadcast_if_small(suspects.select(*MUTATION_KEY).distinct())
+    in_cohort = (
+        lookup(variants, suspected, MUTATION_KEY, "left_semi")
+        .groupBy(*MUTATION_KEY, "sample_id")
+        .agg(F.bool_or(F.col("filter") == "germline_risk").alias("flagged"))
+        .groupBy(*MUTATION_KEY)
+        .agg(F.count("*").alias("n_samples"), F.count_if("flagged").alias("n_flagged"))
     )
-    return lookup(variants.where(is_suspect), in_cohort.where("suspect"), MUTATION_KEY).select(
+    return lookup(suspects, in_cohort, MUTATION_KEY).select(
         *CALL_KEY, "gene", "max_pop_af", "gnomad_af_popmax", "vaf", "n_samples", "n_flagged"
     )
 

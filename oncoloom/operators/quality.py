@@ -38,7 +38,8 @@ def _profile_columns(table: DataFrame, columns: list[str], **measures: str) -> D
     """A row per batch and column. A measure is an SQL aggregate with ``{0}`` for the column."""
 
     def profile(column: str) -> str:
-        values = [f"{measure.format(f'`{column}`')} AS {name}" for name, measure in measures.items()]
+        quoted = f"`{column}`"
+        values = [f"{measure.format(quoted)} AS {name}" for name, measure in measures.items()]
         return f"struct('{column}' AS column_name, {', '.join(values)})"
 
     profiles = F.array(*[F.expr(profile(column)) for column in columns]).alias("profiles")
@@ -157,7 +158,8 @@ def batch_trend(samples: DataFrame, variants: DataFrame) -> DataFrame:
             F.expr("max(median) AS median_dp"),
         )
     )
-    previous = F.lag("median_dp").over(Window.partitionBy("sequencing_platform").orderBy("batch_id"))
+    in_order = Window.partitionBy("sequencing_platform").orderBy("batch_id")
+    previous = F.lag("median_dp").over(in_order)
     return batches.withColumn("median_dp_change", F.col("median_dp") - previous)
 
 

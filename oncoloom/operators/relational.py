@@ -6,11 +6,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from oncoloom.workspace import materialize
+from oncoloom.workspace import materialize, shuffle_width
 
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 _BYTES_PER_HASHED_ROW = 64
 
+MAX_PRUNING_VALUES = 100
 TILE_ROWS = 256
 
 
@@ -37,6 +38,12 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "in
     return joined.drop(*renamed.values())
 
 
+def is_small(table: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> bool:
+    """Whether a table of keys is small enough to broadcast. This reads the table."""
+    row_bytes = F.octet_length(F.concat_ws("", *table.columns)) + _BYTES_PER_HASHED_ROW
+    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= limit_bytes
+
+
 def broadcast_if_small(table: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
     """Compute a table of keys, measure it, and mark it for broadcast only if it is small.
 
@@ -44,9 +51,29 @@ def broadcast_if_small(table: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTE
     the join. Beyond the limit the table is returned unmarked and the join shuffles.
     """
     table = materialize(table)
-    row_bytes = F.octet_length(F.concat_ws("", *table.columns)) + _BYTES_PER_HASHED_ROW
-    size_bytes = table.agg(F.sum(row_bytes)).first()[0] or 0
-    return F.broadcast(table) if size_bytes <= limit_bytes else table
+    return F.broadcast(table) if is_small(table, limit_bytes) else table
+
+
+def pruned(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Let the scan of ``rows`` skip whatever lacks the values in the one column of ``wanted``.
+
+    This only prepares for a join: with more than a few values the rows come back unfiltered.
+    """
+    values = [value for (value,) in wanted.distinct().take(MAX_PRUNING_VALUES + 1)]
+    if len(values) > MAX_PRUNING_VALUES:
+        return rows
+    return rows.where(F.col(wanted.columns[0]).isin(values))
+
+
+def without_rare_keys(rows: DataFrame, key: Sequence[str], min_rows: int) -> DataFrame:
+    """Drop nearly all rows whose key occurs fewer than ``min_rows`` times, and no others.
+
+    This spares a costly grouping most of its input when few keys repeat. A first pass shuffles
+    only a hash of each key, so a collision lets a rare key through and the caller must recount.
+    """
+    hashed = rows.withColumn("_hash", F.xxhash64(*key))
+    repeated = hashed.groupBy("_hash").count().where(F.col("count") >= min_rows).select("_hash")
+    return lookup(hashed, broadcast_if_small(repeated), ["_hash"], "left_semi").drop("_hash")
 
 
 def tiled_join(
@@ -61,7 +88,7 @@ def tiled_join(
     n_tiles = left.groupBy(*key).agg(F.ceil(F.count("*") / tile_rows).alias("_n_tiles"))
     own_tile = F.pmod(F.xxhash64(*left.columns), F.col("_n_tiles"))
     every_tile = F.explode(F.expr("sequence(0, _n_tiles - 1)"))
-    n_tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_tasks = shuffle_width(left.sparkSession)
 
     def tiled(side: DataFrame, tile: Column) -> DataFrame:
         placed = lookup(side, n_tiles, key).withColumn("_tile", tile).drop("_n_tiles")

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from oncoloom.functions.calls import is_pass
-from oncoloom.operators.relational import lookup, stack, tiled_join
+from oncoloom.operators.relational import lookup, named, stack, tiled_join
 from oncoloom.schema import MUTATION_KEY, RUN_KEY
 from oncoloom.workspace import materialize
 
@@ -29,8 +29,9 @@ _COUPLES = """flatten(transform(tokens, (token, i) ->
 
 def _profiled_runs(calls: DataFrame, min_mutations: int) -> DataFrame:
     """Each run's ``size`` and ``profile``, a 128-bit fingerprint of its set of mutations."""
-    halves = [F.bit_xor(F.xxhash64(F.lit(name), *MUTATION_KEY)).alias(name) for name in ("hi", "lo")]
-    runs = calls.groupBy(*RUN_KEY).agg(F.count("*").alias("size"), F.struct(*halves).alias("profile"))
+    halves = {salt: F.bit_xor(F.xxhash64(F.lit(salt), *MUTATION_KEY)) for salt in ("high", "low")}
+    profile = F.struct(*named(**halves))
+    runs = calls.groupBy(*RUN_KEY).agg(*named(size=F.count("*"), profile=profile))
     return runs.where(F.col("size") >= min_mutations)
 
 

@@ -19,7 +19,7 @@ from oncoloom.functions.numbers import as_fraction, parse_integer, parse_number
 from oncoloom.functions.paths import batch_of_directory, sample_of_file
 from oncoloom.operators.evaluation import computed_once, fence
 from oncoloom.operators.relational import broadcast_if_small, lookup, named
-from oncoloom.schema import FILE_KEY, LINE_KEY, VARIANT_FIELDS
+from oncoloom.schema import FILE_KEY, LINE_KEY, MUTATION_KEY, VARIANT_FIELDS
 
 # The columns of a single-sample VCF record, in order.
 COLUMNS = ["CHROM", "POS", "ID", "REF", "ALT", "QUAL", "FILTER", "INFO", "FORMAT", "SAMPLE"]
@@ -240,3 +240,29 @@ def all_consequences(records: DataFrame) -> DataFrame:
         "entry_no",
         *named(**vcf.consequence_fields("pieces"), most_severe=F.expr("entry_no = worst_no")),
     )
+
+
+def split_alleles(records: DataFrame) -> DataFrame:
+    """One row per comma-separated ALT allele, numbered from 1, with its own supporting reads.
+
+    The depths are null unless AD has one value for the normal allele and one per changed allele.
+    """
+    sites = records.select(
+        *LINE_KEY,
+        *named(
+            chrom=cell("CHROM"),
+            pos=parse_integer(cell("POS"), "bigint"),
+            ref=cell("REF"),
+            alleles=F.split(cell("ALT"), ","),
+            depths=F.split(sample_value("AD"), ","),
+        ),
+    )
+    depths = F.when(F.size("depths") == F.size("alleles") + 1, F.col("depths"))
+    allele_no = F.col("position") + 1
+    return sites.select("*", F.posexplode("alleles").alias("position", "alt")).select(
+        *LINE_KEY,
+        *named(allele_no=allele_no, n_alleles=F.size("alleles")),
+        *MUTATION_KEY,
+        parse_integer(F.get(depths, 0)).alias("ad_ref"),
+        parse_integer(F.get(depths, allele_no)).alias("ad_alt"),
+    )

@@ -1,16 +1,18 @@
-"""Reports on VCF files as delivered: headers, fields in use, repeated calls and VAF units."""
+"""Reports on VCF files as delivered: headers, fields, repeated calls, units and controls."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from oncoloom.functions.calls import is_pass
 from oncoloom.functions.numbers import is_finite, parse_number
-from oncoloom.functions.paths import batch_of_directory, is_vcf
+from oncoloom.functions.paths import batch_of_directory, is_vcf, sample_of_file
 from oncoloom.functions.text import null_to_empty
 from oncoloom.functions.vcf import info_keys
 from oncoloom.operators import vcf
 from oncoloom.operators.evaluation import computed_once
-from oncoloom.operators.relational import broadcast_if_small, lookup, named, stack
-from oncoloom.schema import CALL_KEY, FILE_KEY, LINE_KEY
+from oncoloom.operators.relational import lookup, named, stack, without_rare_keys
+from oncoloom.schema import CALL_KEY, FILE_KEY, LINE_KEY, MUTATION_KEY
+from oncoloom.workspace import materialize
 
 # How the two mandatory header lines start.
 FORMAT_LINE = "##fileformat=VCFv4"
@@ -45,16 +47,10 @@ def validate_headers(files: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def duplicate_calls(records: DataFrame) -> DataFrame:
-    """The calls delivered more than once, how many versions each has, and the line that wins.
-
-    Few calls repeat, so a first pass shuffles only a hash of each key, and whole lines travel
-    just for the hashes seen twice. A hash collision costs work but never changes the result.
-    """
+    """The calls delivered more than once, how many versions each has, and the line that wins."""
     calls = vcf.decode(records, CALL_KEY, keep=[*LINE_KEY, "line"])
-    calls = calls.withColumn("key_hash", F.xxhash64(*CALL_KEY))
-    repeated = calls.groupBy("key_hash").count().where("count > 1").select("key_hash")
     groups = (
-        lookup(calls, broadcast_if_small(repeated), ["key_hash"], "left_semi")
+        without_rare_keys(calls, CALL_KEY, min_rows=2)
         .groupBy(*CALL_KEY)
         .agg(
             F.count("*").alias("n_lines"),
@@ -133,3 +129,28 @@ def vaf_unit_audit(records: DataFrame) -> DataFrame:
             "n_misread": F.when(in_percent, F.col("n_up_to_one")).otherwise(F.col("n_above_one")),
         }
     ).drop("n_up_to_one")
+
+
+def control_concordance(lines: DataFrame, control_id: str) -> DataFrame:
+    """Compare each file of a control sample, which labs sequence in every batch, with the rest.
+
+    The consensus is the PASS mutations found in more than half of the control's decodable files.
+    A low ``recall`` of them points to a weak run, and many ``n_extra`` to contamination.
+    """
+    records = vcf.accepted_records(lines.where(sample_of_file() == control_id))
+    calls = vcf.decode(records, [*MUTATION_KEY, "filter"], keep=FILE_KEY)
+    mutation = F.when(is_pass(), F.struct(*MUTATION_KEY)).alias("mutation")
+    sightings = materialize(calls.select(*FILE_KEY, mutation).distinct())
+    n_files = sightings.select(*FILE_KEY).distinct().count()
+    votes = sightings.where(F.isnotnull("mutation")).groupBy("mutation").count()
+    consensus = materialize(votes.where(2 * F.col("count") > n_files).toDF("mutation", "n_votes"))
+    return (
+        lookup(sightings, consensus, ["mutation"], "left")
+        .groupBy(*FILE_KEY)
+        .agg(
+            F.count("n_votes").alias("n_found"),
+            (consensus.count() - F.count("n_votes")).alias("n_missed"),
+            (F.count("mutation") - F.count("n_votes")).alias("n_extra"),
+        )
+        .withColumn("recall", F.expr("try_divide(n_found, n_found + n_missed)"))
+    )

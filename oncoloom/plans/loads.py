@@ -1,15 +1,20 @@
 """Loads of a captured landing area, run on a working copy of the store."""
 
+from collections.abc import Callable
+from typing import TypeVar
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oncoloom.jobs.ingest import Delivery, batch_names
+from oncoloom.jobs.ingest import Delivery
 from oncoloom.jobs.release import release
 from oncoloom.operators import deliveries, load_audit, manifests, vcf
 from oncoloom.schema import CALL_KEY, LOAD_TIME
 from oncoloom.sources.dataset import Dataset
-from oncoloom.sources.store import loaded_at, utc_now
-from oncoloom.workspace import materialize
+from oncoloom.sources.store import CuratedStore, loaded_at, utc_now
+from oncoloom.workspace import materialize, run_together
+
+Offer = TypeVar("Offer")
 
 GENE_CARRIERS_SQL = """
     SELECT sample_id, tissue, diagnosis, round(double(tumor_purity), 2) AS tumor_purity,
@@ -20,6 +25,18 @@ GENE_CARRIERS_SQL = """
 """
 
 
+def _copy_store_while(
+    data: Dataset, prepare: Callable[[], Offer], tables: tuple[str, ...] = ("samples", "variants")
+) -> tuple[CuratedStore, Offer]:
+    """A working copy of the tables, made while the input of the load is being prepared."""
+    store, offer = run_together(data.spark, lambda: data.working_store(*tables), prepare)
+    return store, offer
+
+
+def _inspect_all(data: Dataset) -> Delivery:
+    return Delivery.inspect(data.landing_files, data.landing)
+
+
 def load_samples(spark: SparkSession, folder: str) -> DataFrame:
     """Insert the cleaned manifest rows that are absent; return the table, marking the new rows."""
     data = Dataset(spark, folder)
@@ -32,36 +49,39 @@ def load_samples(spark: SparkSession, folder: str) -> DataFrame:
 def load_variants(spark: SparkSession, folder: str) -> DataFrame:
     """Insert the decoded calls that are absent, whatever the manifests say; return those rows."""
     data = Dataset(spark, folder)
-    store = data.working_store("variants")
-    offered = vcf.decode(vcf.accepted_records(data.vcf_lines))
+    store, offered = _copy_store_while(
+        data, lambda: vcf.decode(vcf.accepted_records(data.vcf_lines)), tables=("variants",)
+    )
     load_time = utc_now()
-    store.add_calls(store.new_calls(offered, batch_names(data.vcf_lines)), load_time)
+    store.add_calls(store.new_calls(offered, data.vcf_lines), load_time)
     return store.variants.read().where(loaded_at(load_time)).drop(LOAD_TIME)
 
 
 def ingest_rerun(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest twice and measure, per table and batch, that loads only add and a repeat adds none."""
     data = Dataset(spark, folder)
-    store = data.working_store("samples", "variants")
+    store, delivery = _copy_store_while(data, lambda: _inspect_all(data))
 
     def snapshot() -> DataFrame:
         stored = {name: table.read() for name, table in store.tables.items()}
         return materialize(load_audit.snapshot(stored))
 
-    snapshots = {"n_before": snapshot()}
-    for moment in ("n_after_first", "n_after_second"):
-        Delivery.inspect(data.landing_files, data.landing).load(store)
-        snapshots[moment] = snapshot()
-    return load_audit.compare_snapshots(**snapshots)
+    before = snapshot()
+    delivery.load(store)
+    after_first, inspected_again = run_together(spark, snapshot, lambda: _inspect_all(data))
+    inspected_again.load(store)
+    return load_audit.compare_snapshots(
+        n_before=before, n_after_first=after_first, n_after_second=snapshot()
+    )
 
 
 def ingest_late_files(spark: SparkSession, folder: str, grace_hours: int = 24) -> DataFrame:
     """Ingest the files that came on time, then all files; return the calls each load added."""
     data = Dataset(spark, folder)
-    store = data.working_store("samples", "variants")
     on_time = deliveries.without_late_files(data.landing_files, grace_hours)
-    first = Delivery.inspect(on_time, data.landing).load(store)
-    second = Delivery.inspect(data.landing_files, data.landing).load(store)
+    store, punctual = _copy_store_while(data, lambda: Delivery.inspect(on_time, data.landing))
+    first, complete = run_together(spark, lambda: punctual.load(store), lambda: _inspect_all(data))
+    second = complete.load(store)
     load_no = F.when(loaded_at(first), 1).otherwise(2).alias("load_no")
     added = store.variants.read().where(loaded_at(first) | loaded_at(second))
     return added.select(*CALL_KEY, load_no, "qual", "filter", "vaf")
@@ -70,13 +90,13 @@ def ingest_late_files(spark: SparkSession, folder: str, grace_hours: int = 24) -
 def ingest_validated_release(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine malformed files, load the rest, and pass or fail each directory."""
     data = Dataset(spark, folder)
-    store = data.working_store("samples", "variants")
-    return release(Delivery.inspect(data.landing_files, data.landing), store).reports["verdicts"]
+    store, delivery = _copy_store_while(data, lambda: _inspect_all(data))
+    return release(delivery, store).reports["verdicts"]
 
 
 def ingest_then_gene_carriers(spark: SparkSession, folder: str, gene: str = "KRAS") -> DataFrame:
     """Ingest into an empty store, then ask it in SQL who carries a variant in a gene."""
     data = Dataset(spark, folder)
     store = data.working_store()
-    Delivery.inspect(data.landing_files, data.landing).load(store)
+    _inspect_all(data).load(store)
     return store.sql(GENE_CARRIERS_SQL, {"gene": gene})

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from oncoloom.operators import manifest_csv, manifests
+from oncoloom.operators import corrections, manifest_csv, manifests
 from oncoloom.sources.dataset import Dataset
 
 
@@ -44,7 +44,12 @@ def manifest_unparsed_values(spark: SparkSession, folder: str) -> DataFrame:
 def manifest_ignored_corrections(spark: SparkSession, folder: str) -> DataFrame:
     """The re-delivered fields that differ from the store, which a load would ignore."""
     data = Dataset(spark, folder)
-    return manifests.ignored_corrections(manifests.clean(data.manifest_rows), data.samples)
+    return corrections.sample_corrections(manifests.clean(data.manifest_rows), data.samples)
+
+
+def manifest_batch_mismatches(spark: SparkSession, folder: str) -> DataFrame:
+    """The samples filed under another batch than their directory, whose calls joins will lose."""
+    return manifests.batch_mismatches(Dataset(spark, folder).manifest_rows)
 
 
 def manifest_header_drift(spark: SparkSession, folder: str) -> DataFrame:

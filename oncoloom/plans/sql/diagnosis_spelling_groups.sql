@@ -1,12 +1,14 @@
 -- Spellings mapped to their common form. Edits are compared by code point, not by byte.
 WITH RECURSIVE spellings AS (
-    SELECT regexp_replace(regexp_replace(lower(diagnosis), $padded), '[$space]+', ' ', 'g') AS spelling,
+    SELECT regexp_replace(regexp_replace(lower(diagnosis), $padded), '[$space]+', ' ', 'g')
+               AS spelling,
            count(*) AS n_rows
     FROM samples
     WHERE spelling <> ''
     GROUP BY ALL
 ), shortened AS (
-    SELECT *, [left(spelling, i) || substr(spelling, i + 2) FOR i IN range(length(spelling))] AS cuts
+    SELECT *,
+           [left(spelling, i) || substr(spelling, i + 2) FOR i IN range(length(spelling))] AS cuts
     FROM spellings
 ), parents AS (
     SELECT a.spelling AS canonical, first(b.spelling ORDER BY b.n_rows DESC, b.spelling) AS parent
@@ -21,6 +23,7 @@ WITH RECURSIVE spellings AS (
     FROM paths JOIN parents USING (canonical)
     WHERE parent <> canonical
 )
-SELECT spelling, n_rows, canonical, n_steps, sum(n_rows) OVER (PARTITION BY canonical)::BIGINT AS group_rows
+SELECT spelling, n_rows, canonical, n_steps,
+       sum(n_rows) OVER (PARTITION BY canonical)::BIGINT AS group_rows
 FROM paths JOIN parents USING (canonical)
 WHERE parent = canonical

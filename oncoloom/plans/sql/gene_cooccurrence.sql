@@ -9,6 +9,7 @@ WITH genes AS (
 SELECT a.gene AS gene_a, b.gene AS gene_b, len(list_intersect(a.carriers, b.carriers)) AS n_both,
        len(a.carriers) - n_both AS n_a_only, len(b.carriers) - n_both AS n_b_only,
        a.n_cohort - n_both - n_a_only - n_b_only AS n_neither,
-       (2 * n_both + 1) * (2 * n_neither + 1) / ((2 * n_a_only + 1) * (2 * n_b_only + 1)) AS odds_ratio
+       (2 * n_both + 1) * (2 * n_neither + 1) / ((2 * n_a_only + 1) * (2 * n_b_only + 1))
+           AS odds_ratio
 FROM genes a JOIN genes b ON a.gene < b.gene
 WHERE 50 * len(a.carriers) >= a.n_cohort AND 50 * len(b.carriers) >= b.n_cohort

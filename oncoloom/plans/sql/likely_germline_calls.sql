@@ -5,7 +5,8 @@ WITH cohort AS (
     FROM variants v
     GROUP BY ALL
 )
-SELECT sample_id, batch_id, chrom, pos, ref, alt, gene, max_pop_af, gnomad_af_popmax, vaf, n_samples,
+SELECT sample_id, batch_id, chrom, pos, ref, alt, gene, max_pop_af, gnomad_af_popmax, vaf,
+       n_samples,
        n_flagged
 FROM pass_calls JOIN cohort USING (chrom, pos, ref, alt)
 WHERE max_pop_af::DOUBLE > 0.01::DOUBLE

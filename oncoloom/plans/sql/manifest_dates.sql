@@ -7,7 +7,8 @@ WITH cells AS (
 ), parsed AS (
     SELECT *, CASE
         WHEN cell LIKE '%0000%' THEN NULL
-        WHEN regexp_full_match(cell, '\d{4}([-/]\d\d?){2}') THEN try_strptime(cell, ['%Y-%m-%d', '%Y/%m/%d'])
+        WHEN regexp_full_match(cell, '\d{4}([-/]\d\d?){2}')
+            THEN try_strptime(cell, ['%Y-%m-%d', '%Y/%m/%d'])
         WHEN regexp_full_match(cell, '(\d\d?[-/.]){2}\d{4}')
             THEN try_strptime(cell, ['%d/%m/%Y', '%m/%d/%Y', '%d-%m-%Y', '%m-%d-%Y', '%d.%m.%Y'])
         WHEN regexp_full_match(cell, '[A-Za-z]+ \d\d?,? \d{4}')

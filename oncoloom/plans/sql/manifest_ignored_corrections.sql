@@ -1,7 +1,8 @@
 -- Re-delivered fields that differ from the stored ones.
 WITH delivered AS (
     FROM (SELECT COLUMNS(* EXCLUDE (row_no))::VARCHAR FROM manifest_clean)
-    UNPIVOT INCLUDE NULLS (new_value FOR field IN (COLUMNS(* EXCLUDE (dir_path, sample_id, batch_id))))
+    UNPIVOT INCLUDE NULLS (new_value FOR field
+        IN (COLUMNS(* EXCLUDE (dir_path, sample_id, batch_id))))
 ), kept AS (
     FROM (SELECT COLUMNS(* EXCLUDE (ingested_at))::VARCHAR FROM samples)
     UNPIVOT INCLUDE NULLS (old_value FOR field IN (COLUMNS(* EXCLUDE (sample_id, batch_id))))

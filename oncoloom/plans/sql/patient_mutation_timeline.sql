@@ -14,6 +14,7 @@ WITH visits AS (
     QUALIFY count(*) OVER (PARTITION BY patient_id) > 1
 )
 SELECT patient_id, collection_date, (collection_date - previous_date)::INT AS days_since_previous,
-       len(mutations) AS n_mutations, n_mutations - len(list_intersect(mutations, earlier)) AS n_new,
+       len(mutations) AS n_mutations,
+       n_mutations - len(list_intersect(mutations, earlier)) AS n_new,
        len(list_intersect(mutations, previous)) AS n_kept, len(previous) - n_kept AS n_lost
 FROM histories

@@ -4,4 +4,5 @@ SELECT sample_id, batch_id, chrom, pos, ref, alt, vaf, dp,
        coalesce(isnan(vaf) OR abs(vaf::DOUBLE - read_vaf) > 0.05::DOUBLE, false) AS vaf_conflict,
        coalesce(dp < ad_ref::BIGINT + ad_alt, false) AS depth_conflict
 FROM variants
-WHERE ad_ref >= 0 AND ad_alt >= 0 AND ad_ref::BIGINT + ad_alt > 0 AND (vaf_conflict OR depth_conflict)
+WHERE ad_ref >= 0 AND ad_alt >= 0 AND ad_ref::BIGINT + ad_alt > 0
+    AND (vaf_conflict OR depth_conflict)

@@ -7,7 +7,8 @@ WITH chosen AS (
     QUALIFY gene_rank <= 20
 ), grid AS (
     SELECT s.sample_id, s.batch_id, gene, gene_rank,
-           EXISTS (FROM variants WHERE sample_id = s.sample_id AND batch_id = s.batch_id) AS has_data
+           EXISTS (FROM variants WHERE sample_id = s.sample_id AND batch_id = s.batch_id)
+               AS has_data
     FROM samples s, chosen
 )
 SELECT sample_id, batch_id, gene, gene_rank, count(pos) AS n_calls,

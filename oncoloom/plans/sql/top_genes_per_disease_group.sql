@@ -10,7 +10,8 @@ WITH runs AS (
     GROUP BY ALL
 )
 SELECT disease_group, gene,
-       row_number() OVER (PARTITION BY disease_group ORDER BY n_mutated DESC, gene)::INT AS gene_rank,
+       row_number() OVER (PARTITION BY disease_group ORDER BY n_mutated DESC, gene)::INT
+           AS gene_rank,
        n_mutated, n_samples, n_mutated / n_samples AS prevalence
 FROM counts
 QUALIFY gene_rank <= 10

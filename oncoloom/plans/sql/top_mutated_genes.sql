@@ -1,2 +1,3 @@
 -- The ten genes with the most calls.
-SELECT gene, count(*) AS n_variants FROM variants GROUP BY ALL ORDER BY n_variants DESC, gene LIMIT 10
+SELECT gene, count(*) AS n_variants FROM variants GROUP BY ALL ORDER BY n_variants DESC,
+       gene LIMIT 10

@@ -12,6 +12,7 @@ SELECT dir_path, file_name, line_no, entry_no, nullif(csq[1], '') AS gene,
        nullif(csq[5], '') AS hgvsp, nullif(csq[6], '') AS exon, nullif(csq[7], '') AS mane_select,
        row_number() OVER (
            PARTITION BY dir_path, file_name, line_no
-           ORDER BY list_position(['HIGH', 'MODERATE', 'LOW', 'MODIFIER'], csq[3]) NULLS LAST, entry_no
+           ORDER BY list_position(['HIGH', 'MODERATE', 'LOW', 'MODIFIER'], csq[3]) NULLS LAST,
+           entry_no
        ) = 1 AS most_severe
 FROM pieces

@@ -1,6 +1,8 @@
 -- The typed INFO and consequence fields of each accepted line.
 WITH entries AS (
-    SELECT *, try_cast(regexp_extract(regexp_replace(info_value, $padded), $number) AS DOUBLE) AS number
+    SELECT *,
+           try_cast(regexp_extract(regexp_replace(info_value, $padded), $number) AS DOUBLE)
+               AS number
     FROM accepted_lines LEFT JOIN vcf_info_entries USING (dir_path, file_name, line_no)
 ), fields AS (
     SELECT dir_path, file_name, line_no,

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from oncoloom.operators import vcf, vcf_reports
+from oncoloom.operators import corrections, vcf, vcf_reports
 from oncoloom.sources.dataset import Dataset
 
 
@@ -35,6 +35,11 @@ def vcf_all_consequences(spark: SparkSession, folder: str) -> DataFrame:
     return vcf.all_consequences(_records(spark, folder))
 
 
+def vcf_split_alleles(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per changed allele of each record, with the read depths that decoding gives up."""
+    return vcf.split_alleles(_records(spark, folder))
+
+
 def vcf_rejected_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every malformed line, with its reason and whether it fails the whole file."""
     return vcf.rejected_lines(Dataset(spark, folder).vcf_lines)
@@ -59,3 +64,16 @@ def vcf_field_registry(spark: SparkSession, folder: str) -> DataFrame:
 def vcf_vaf_unit_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each file writes VAF as a fraction or in per cent, and what gets misread."""
     return vcf_reports.vaf_unit_audit(_records(spark, folder))
+
+
+def vcf_ignored_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """The fields of re-delivered calls that differ from the store, which a load would ignore."""
+    decoded = vcf.decode(_records(spark, folder))
+    return corrections.call_corrections(decoded, Dataset(spark, folder).variants)
+
+
+def vcf_control_concordance(
+    spark: SparkSession, folder: str, control_id: str = "S-00000000"
+) -> DataFrame:
+    """How well each file of the control sample agrees with the consensus of all its files."""
+    return vcf_reports.control_concordance(Dataset(spark, folder).vcf_lines, control_id)

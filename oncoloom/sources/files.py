@@ -18,12 +18,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from oncoloom.schema import FILE_KEY
+from oncoloom.workspace import shuffle_width
 
 BLOCK_BYTES = 16 * 1024 * 1024
 
 _URI = re.compile(r"(?P<scheme>[a-z][a-z0-9+.-]*):(?://(?P<host>[^/]*))?(?P<path>/.*)", re.DOTALL)
 # Hadoop's names for schemes that Arrow spells differently.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+_NOT_UTF8 = b"\xff"
+_FILE_COLUMNS = "dir_path string, file_name string"
 
 
 class Storage:
@@ -45,17 +48,10 @@ class Storage:
         system, base = self._connections[origin]
         return system, base.rstrip("/") + uri["path"]
 
-    def read_block(self, dir_path: str, file_name: str, start: int, length: int) -> bytes:
-        """The whole lines of a file that begin within a range of bytes."""
-        system, path = self.resolve(dir_path, file_name)
-        with io.BufferedReader(system.open_input_file(path)) as file:
-            if start > 0:
-                file.seek(start - 1)
-                length -= len(file.readline()) - 1
-            if length <= 0:
-                return b""
-            block = file.read(length)
-            return block if block.endswith(b"\n") else block + file.readline()
+    def open(self, file: dict) -> io.BufferedReader:
+        """Open the file that a row names by ``dir_path`` and ``file_name``."""
+        system, path = self.resolve(file["dir_path"], file["file_name"])
+        return io.BufferedReader(system.open_input_file(path))
 
 
 def _in_tasks(
@@ -67,22 +63,26 @@ def _in_tasks(
         storage = Storage(root)
         for batch in batches:
             pending, n_pending_chars = [], 0
-            for item in batch.to_pylist():
-                for row in visit(storage, item):
-                    pending.append(row)
-                    n_pending_chars += sum(len(v) for v in row.values() if isinstance(v, str))
-                    if n_pending_chars >= BLOCK_BYTES:
-                        yield pa.RecordBatch.from_pylist(pending)
-                        pending, n_pending_chars = [], 0
+            for row in (row for item in batch.to_pylist() for row in visit(storage, item)):
+                pending.append(row)
+                n_pending_chars += sum(len(cell) for cell in row.values() if isinstance(cell, str))
+                if n_pending_chars >= BLOCK_BYTES:
+                    yield pa.RecordBatch.from_pylist(pending)
+                    pending, n_pending_chars = [], 0
             if pending:
                 yield pa.RecordBatch.from_pylist(pending)
 
     # A fixed task count: adaptive execution would see a few bytes of names and merge the tasks.
-    spark = work.sparkSession
-    n_tasks = max(
-        spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))
-    )
-    return work.repartition(n_tasks, *work.columns).mapInArrow(visit_all, schema)
+    n_tasks = shuffle_width(work.sparkSession)
+    return work.repartition(n_tasks, F.xxhash64(*work.columns)).mapInArrow(visit_all, schema)
+
+
+def _entries(storage: Storage, directory: dict) -> Iterator[dict]:
+    system, path = storage.resolve(directory["dir_path"])
+    if system.get_file_info(path).type == fs.FileType.Directory:
+        for entry in system.get_file_info(fs.FileSelector(path)):
+            if entry.is_file:
+                yield {**directory, "file_name": entry.base_name, "size_bytes": entry.size}
 
 
 def list_files(directories: DataFrame, root: str | None = None) -> DataFrame:
@@ -90,27 +90,66 @@ def list_files(directories: DataFrame, root: str | None = None) -> DataFrame:
 
     A directory that does not exist has no rows.
     """
+    distinct = directories.select("dir_path").distinct()
+    return _in_tasks(distinct, _entries, f"{_FILE_COLUMNS}, size_bytes bigint", root)
 
-    def entries(storage: Storage, directory: dict) -> Iterator[dict]:
-        system, path = storage.resolve(directory["dir_path"])
-        if system.get_file_info(path).type == fs.FileType.Directory:
-            for entry in system.get_file_info(fs.FileSelector(path)):
-                if entry.is_file:
-                    yield {**directory, "file_name": entry.base_name, "size_bytes": entry.size}
 
-    schema = "dir_path string, file_name string, size_bytes bigint"
-    return _in_tasks(directories.select("dir_path").distinct(), entries, schema, root)
+def _whole_text(storage: Storage, file: dict) -> Iterator[dict]:
+    with storage.open(file) as stream:
+        yield {**file, "text": stream.read().decode(errors="replace")}
 
 
 def read_texts(files: DataFrame, root: str | None = None) -> DataFrame:
-    """``dir_path`` and the whole ``text`` of each file, for formats that cannot be split."""
+    """The whole ``text`` of each file, for formats that cannot be split."""
+    return _in_tasks(files.select(*FILE_KEY), _whole_text, f"{_FILE_COLUMNS}, text string", root)
+
+
+def _read_block(storage: Storage, block: dict) -> bytes:
+    """The whole lines that begin from ``start`` and before ``end``, which may be open."""
+    try:
+        stream = storage.open(block)
+    except (FileNotFoundError, PermissionError):
+        # A retry cannot help, so the file is made to fail alone rather than with the whole job.
+        return _NOT_UTF8 if block["start"] == 0 else b""
+    with stream:
+        if block["start"] > 0:
+            stream.seek(block["start"] - 1)
+            stream.readline()
+        if block["end"] is None:
+            return stream.read()
+        data = stream.read(max(0, block["end"] - stream.tell()))
+        return data + stream.readline() if data and not data.endswith(b"\n") else data
+
+
+def _line_count(storage: Storage, block: dict) -> Iterator[dict]:
+    yield {**block, "n_lines": _read_block(storage, block).count(b"\n")}
+
 
-    def content(storage: Storage, file: dict) -> Iterator[dict]:
-        system, path = storage.resolve(file["dir_path"], file["file_name"])
-        with system.open_input_file(path) as stream:
-            yield {"dir_path": file["dir_path"], "text": stream.read().decode(errors="replace")}
+def _block_text(storage: Storage, block: dict) -> Iterator[dict]:
+    if data := _read_block(storage, block):
+        text = data.replace(b"\r\n", b"\n").removesuffix(b"\n").decode(errors="replace")
+        yield {name: block[name] for name in (*FILE_KEY, "first_line_no")} | {"text": text}
 
-    return _in_tasks(files.select(*FILE_KEY), content, "dir_path string, text string", root)
+
+def _numbered_blocks(files: DataFrame, root: str | None, block_bytes: int) -> DataFrame:
+    """The byte ranges of each file with the number of their first line.
+
+    Only a file of several blocks is opened here, to count the lines before each later block.
+    """
+    first = files.selectExpr(*FILE_KEY, "size_bytes", "0L AS start", "1L AS first_line_no")
+    cuts = f"explode(sequence({block_bytes}L, size_bytes - 1, {block_bytes})) AS end"
+    before_cuts = (
+        files.where(F.col("size_bytes") > block_bytes)
+        .selectExpr(*FILE_KEY, "size_bytes", cuts)
+        .withColumn("start", F.col("end") - block_bytes)
+    )
+    schema = f"{_FILE_COLUMNS}, size_bytes bigint, end bigint, start bigint, n_lines bigint"
+    n_lines_so_far = F.sum("n_lines").over(Window.partitionBy(*FILE_KEY).orderBy("end"))
+    later = _in_tasks(before_cuts, _line_count, schema, root).select(
+        *FILE_KEY, "size_bytes", "end", n_lines_so_far + 1
+    )
+    end = F.col("start") + block_bytes
+    return first.union(later).withColumn("end", F.when(end < F.col("size_bytes"), end))
 
 
 def read_lines(
@@ -118,32 +157,12 @@ def read_lines(
 ) -> DataFrame:
     """``dir_path``, ``file_name``, ``line_no`` from 1 and ``line`` of every line of the files.
 
-    Lines end with LF or CRLF, and bytes that are not UTF-8 become U+FFFD. A file larger than
-    ``block_bytes`` is read by several tasks. The lines of its blocks are counted first, so each
-    task knows where its numbering starts and no line is ever shuffled.
+    Lines end with LF or CRLF. Bytes that are not UTF-8 become U+FFFD, and so does a file that is
+    gone or forbidden. A file larger than ``block_bytes`` is read by several tasks, each of which
+    knows where its numbering starts, so no line is ever shuffled.
     """
-
-    def fetch(storage: Storage, block: dict) -> bytes:
-        return storage.read_block(block["dir_path"], block["file_name"], block["start"], block_bytes)
-
-    def count_lines(storage: Storage, block: dict) -> Iterator[dict]:
-        is_last = block["start"] + block_bytes >= block["size_bytes"]
-        yield {**block, "n_lines": 0 if is_last else fetch(storage, block).count(b"\n")}
-
-    def content(storage: Storage, block: dict) -> Iterator[dict]:
-        if data := fetch(storage, block):
-            text = data.replace(b"\r\n", b"\n").removesuffix(b"\n").decode(errors="replace")
-            yield {**block, "text": text}
-
-    place = "dir_path string, file_name string, start bigint"
-    starts = F.explode(F.expr(f"sequence(0, size_bytes - 1, {block_bytes})")).alias("start")
-    blocks = files.where("size_bytes > 0").select(*FILE_KEY, starts, "size_bytes")
-    counted = _in_tasks(blocks, count_lines, f"{place}, size_bytes bigint, n_lines bigint", root)
-    n_lines_so_far = F.sum("n_lines").over(Window.partitionBy(*FILE_KEY).orderBy("start"))
-    numbered = counted.select(
-        *FILE_KEY, "start", (n_lines_so_far - F.col("n_lines") + 1).alias("first_line_no")
-    )
-    texts = _in_tasks(numbered, content, f"{place}, first_line_no bigint, text string", root)
+    schema = f"{_FILE_COLUMNS}, first_line_no bigint, text string"
+    texts = _in_tasks(_numbered_blocks(files, root, block_bytes), _block_text, schema, root)
     return texts.select(
         *FILE_KEY, "first_line_no", F.posexplode(F.split("text", "\n")).alias("position", "line")
     ).selectExpr(*FILE_KEY, "first_line_no + position AS line_no", "line")

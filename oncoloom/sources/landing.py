@@ -9,14 +9,18 @@ from pyspark.sql import functions as F
 from oncoloom.functions.paths import batch_of_directory, is_vcf, sample_of_file
 from oncoloom.operators.deliveries import inspect_lines
 from oncoloom.operators.manifest_csv import parse_manifests
-from oncoloom.operators.relational import broadcast_if_small, lookup
+from oncoloom.operators.relational import is_small, lookup, pruned
 from oncoloom.operators.vcf import is_data_line
 from oncoloom.schema import FILE_KEY, LINE_KEY
 from oncoloom.sources.files import list_files, read_lines, read_texts
+from oncoloom.workspace import materialize
 
 
 class Landing(Protocol):
-    """Opens the files that a DataFrame names by ``dir_path``, ``file_name`` and ``size_bytes``."""
+    """Opens the files that a DataFrame names by ``dir_path``, ``file_name`` and ``size_bytes``.
+
+    That DataFrame may be read more than once, so it should be materialized.
+    """
 
     def read_manifests(self, files: DataFrame) -> DataFrame:
         """The records of these manifests, cells as typed."""
@@ -52,7 +56,7 @@ class LandingFolder:
 
     def scan_data_lines(self, directories: DataFrame) -> DataFrame:
         """The numbered data lines of all VCF files in the directories, with the run of each."""
-        lines = self.read_vcfs(self.list_files(directories).where(is_vcf()))
+        lines = self.read_vcfs(materialize(self.list_files(directories).where(is_vcf())))
         without_mark = F.regexp_replace("line", r"\A\x{FEFF}", "")
         line = F.when(F.col("line_no") == 1, without_mark).otherwise(F.col("line"))
         n_columns = (F.regexp_count("line", F.lit("\t")) + 1).alias("n_columns")
@@ -76,9 +80,22 @@ class LandingTables:
 
     def read_vcfs(self, files: DataFrame) -> DataFrame:
         """The captured lines of these files."""
-        chosen = broadcast_if_small(files.select(*FILE_KEY))
+        chosen = files.select(*FILE_KEY)
+        if is_small(chosen):
+            return self._lines_of_few(chosen)
         return lookup(self.vcf_lines, chosen, FILE_KEY, "left_semi")
 
     def inspect_vcfs(self, files: DataFrame) -> DataFrame:
-        """The counts and faults of these files. Condensing comes first, so no line is shuffled."""
-        return lookup(inspect_lines(self.vcf_lines), files.select(*FILE_KEY), FILE_KEY, "left_semi")
+        """The counts and faults of these files.
+
+        If they are too many to broadcast, all files are condensed before any is chosen, which
+        is cheaper than shuffling lines.
+        """
+        chosen = files.select(*FILE_KEY)
+        if is_small(chosen):
+            return inspect_lines(self._lines_of_few(chosen))
+        return lookup(inspect_lines(self.vcf_lines), chosen, FILE_KEY, "left_semi")
+
+    def _lines_of_few(self, few_files: DataFrame) -> DataFrame:
+        lines = pruned(self.vcf_lines, few_files.select("dir_path"))
+        return lines.join(F.broadcast(few_files), FILE_KEY, "left_semi")

@@ -6,7 +6,8 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oncoloom.operators.relational import first_per_key
+from oncoloom.functions.paths import batch_of_directory
+from oncoloom.operators.relational import first_per_key, pruned
 from oncoloom.schema import CALL_KEY, LINE_KEY, LOAD_TIME, RUN_KEY, SAMPLES, VARIANTS
 from oncoloom.sources.parquet import ParquetTable
 
@@ -68,14 +69,13 @@ class CuratedStore:
         winners = first_per_key(offered, RUN_KEY, order)
         return winners.join(self.samples.read().select(*RUN_KEY), RUN_KEY, "left_anti")
 
-    def new_calls(self, offered: DataFrame, batches: Sequence[str] | None = None) -> DataFrame:
+    def new_calls(self, offered: DataFrame, origins: DataFrame) -> DataFrame:
         """Of decoded calls, those that a load inserts: the first line in path order wins.
 
-        ``batches``, if given, must hold every batch offered. Only their stored keys are read.
+        ``origins`` is any cheap table that has the ``dir_path`` of every offered call. Only the
+        stored keys of those directories' batches are read.
         """
-        stored = self.variants.read()
-        if batches is not None:
-            stored = stored.where(F.col("batch_id").isin(list(batches)))
+        stored = pruned(self.variants.read(), origins.select(batch_of_directory()))
         winners = first_per_key(offered, _CALL_KEY_FOR_SORTING, LINE_KEY)
         return winners.join(stored.select(*CALL_KEY), _CALL_KEY_FOR_SORTING, "left_anti")
 

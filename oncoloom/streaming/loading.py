@@ -51,7 +51,7 @@ def ingest_on_arrival(
         announced = landed_files(portion.where(is_manifest() | is_vcf()))
         new = materialize(announced.join(earlier, FILE_KEY, "left_anti"))
         ledger.append(new.withColumn("portion_no", F.lit(portion_no)))
-        Delivery.inspect(materialize(_ready_files(new, earlier)), landing).load(store)
+        Delivery.inspect(_ready_files(new, earlier), landing).load(store)
 
     writer = notices.writeStream.foreachBatch(load_portion)
     return writer.option("checkpointLocation", f"{state_path}/checkpoint")

@@ -15,7 +15,6 @@ def spark():
         "spark.sql.shuffle.partitions": "3",
         "spark.ui.showConsoleProgress": "false",
         "spark.buffer.pageSize": "2m",
-        "spark.sql.codegen.cache.maxEntries": "3000",
         "spark.driver.memory": "3g",
         # The tables are too small for the optimizing compiler to pay off.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",

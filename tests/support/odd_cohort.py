@@ -6,11 +6,12 @@ Everything here is made up for the tests, and much of it is deliberately corrupt
 import csv
 import io
 from datetime import date, datetime, timedelta
+from itertools import product
 from math import inf, nan
 from random import Random
 
 from oncoloom.schema import MANIFEST_COLUMNS
-from tests.support.builders import VCF_HEADER, file_lines
+from tests.support.builders import VCF_HEADER, file_lines, sample
 
 NO_BREAK = "\N{NO-BREAK SPACE}"
 WIDE_SPACE = "\N{IDEOGRAPHIC SPACE}"
@@ -21,8 +22,9 @@ ACCENTED = "\N{LATIN CAPITAL LETTER E WITH ACUTE}"
 ASTRAL, WIDE_LETTER = "\N{DNA DOUBLE HELIX}", "\N{FULLWIDTH LATIN CAPITAL LETTER A}"
 
 BATCHES = ["batch_2026_01", "batch_2026_02", "batch_2026_03", "007", "a b%2F=c"]
-SAMPLE_IDS = ["S-10", "S-11", "S-15", "s-10", "_ctl", "S 1+N", "", ASTRAL, WIDE_LETTER]
-GENES = ["KRAS", "KRAS", "TP53", "kras", "", None, ASTRAL, WIDE_LETTER, *(f"G{n}" for n in range(24))]
+SAMPLE_IDS = ["S-10", "S-11", "S-00000000", "s-10", "_ctl", "S 1+N", "", ASTRAL, WIDE_LETTER]
+GENES = ["KRAS", "KRAS", "TP53", "kras", "", None, ASTRAL, WIDE_LETTER]
+GENES += [f"G{n}" for n in range(24)]
 IMPACTS = ["HIGH", "MODERATE", "MODERATE", "LOW", "MODIFIER", "high", "", None]
 FRACTIONS = [0.0, 0.01, 0.125, 0.3, 0.55, 0.8, 0.03125, 1.0, 1.5, -0.2, None]
 NOTES = [
@@ -46,7 +48,7 @@ MANIFEST_CELLS = {
     "tissue": ["LUNG", "lung", ACCENTED, ""],
     "diagnosis": ["Tumour  of lung", ""],
     "disease_group": ["Thoracic", ""],
-    "tumor_purity": [*"0 .5 5. 45% 1 1.01 140 -3 nan -NaN inf% 1e400 4e1 0.4f 1_0 % 5%%".split(), "4 %"],
+    "tumor_purity": "0|.5|5.|45%|1|1.1|140|-3|nan|-NaN|inf%|1e400|4e1|.4f|1_0|%|5%%|4 %".split("|"),
     "sex_reported": ["f", "FEMALE", "Male", "u", ""],
     "sex_inferred": ["F", "m", "fem", ""],
     "sequencing_platform": ["nova-seq 6000", "NOVASEQX", f"NovaSeq{NO_BREAK}X", "Other", ""],
@@ -84,7 +86,7 @@ FATAL_LINES = [
 
 SAMPLE_VALUES = {
     "patient_id": [*(f"P-{n}" for n in range(14)), "S-10", "", None, None],
-    "collection_date": [date(2026, 1, 5), date(2026, 1, 31), date(2026, 3, 1), date(1999, 9, 9), None],
+    "collection_date": [*(date(2026, 1, 5) + timedelta(n) for n in (0, 26, 55, -9615)), None],
     "tissue": ["lung", "lung", "colon", "", None],
     "diagnosis": [
         *["tumour", "Tumour ", "tumor", "tumr", "tmr", "tumuor", f"tum{ASTRAL}r", "a", "b", "ab"],
@@ -131,10 +133,12 @@ def _draw(random: Random, choices: dict[str, list]) -> dict:
 
 def _manifest_cells(random: Random) -> dict:
     padding = ["", "", "", " ", "\t", NO_BREAK, WIDE_SPACE + "\x1f"]
-    return {
-        name: None if random.random() < 0.05 else random.choice(padding) + cell + random.choice(padding)
-        for name, cell in _draw(random, MANIFEST_CELLS).items()
-    }
+
+    def as_typed(cell: str) -> str | None:
+        before, after = random.choices(padding, k=2)
+        return None if random.random() < 0.05 else before + cell + after
+
+    return {name: as_typed(cell) for name, cell in _draw(random, MANIFEST_CELLS).items()}
 
 
 def _upload_text(random: Random) -> str:
@@ -173,7 +177,8 @@ def _data_line(random: Random) -> str:
 def _vcf_text(random: Random) -> list[str]:
     if random.random() < 0.1:
         return []
-    header = random.choice([VCF_HEADER] * 5 + [[], VCF_HEADER[:1], [BYTE_ORDER_MARK + VCF_HEADER[0]]])
+    broken_headers = [[], VCF_HEADER[:1], [BYTE_ORDER_MARK + VCF_HEADER[0]]]
+    header = random.choice([VCF_HEADER] * 5 + broken_headers)
     body = [_data_line(random) for _ in range(random.randint(0, 12))]
     body += body[:1] + random.sample(OTHER_LINES, 2)
     body += random.sample(FATAL_LINES, random.choice([0] * 8 + [1, 2]))
@@ -200,7 +205,7 @@ def _landing_area(random: Random) -> dict[str, list[dict]]:
 
 
 def _run_calls(random: Random, run: dict) -> list[dict]:
-    alleles = [("C", "T")] * 4 + [("G", "T"), ("A", "A"), ("T", "G"), ("c", "t"), ("CA", ""), ("C", "A")]
+    alleles = [change.split(">") for change in "C>T C>T C>T C>T G>T A>A T>G c>t CA> C>A".split()]
     mutations = {
         (random.choice(["chr1"] * 8 + ["1", ""]), random.choice(POSITIONS), *random.choice(alleles))
         for _ in range(random.choice([2, 15, 60, 150]))
@@ -216,15 +221,14 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
     """All six tables, shuffled. Only their keys are sound."""
     random = Random(seed)
     specimens = [*SAMPLE_IDS, *(f"T-{n}" for n in range(12))]
-    runs = [{"sample_id": name, "batch_id": batch} for name in specimens for batch in (*BATCHES, "")]
-    runs = random.sample(runs, 50)
+    runs = random.sample([sample(*run) for run in product(specimens, [*BATCHES, ""])], 50)
     texts = ["", BYTE_ORDER_MARK, "\r\n\n", '""', *(_upload_text(random) for _ in range(20))]
     tables = {
         **_landing_area(random),
         "samples": [{**run, **_draw(random, SAMPLE_VALUES)} for run in runs[:42]],
         "variants": [call for run in runs[6:] for call in _run_calls(random, run)],
         "manifest_uploads": [
-            {"dir_path": f"up/{n}", "arrived_at": datetime(2026, 8, 1 + n * 7 % 5), "csv_text": text}
+            {"dir_path": f"up/{n}", "arrived_at": datetime(2026, 8, 1 + n % 5), "csv_text": text}
             for n, text in enumerate(texts)
         ],
     }

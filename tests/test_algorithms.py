@@ -28,19 +28,20 @@ def test_roots_are_found_at_any_depth(spark):
     assert_rows(roots, [*((node, 0, node) for node in range(1, 70)), (101, 100, 1), (102, 100, 1)])
 
 
-@pytest.mark.parametrize(("min_jaccard", "min_mutations"), [(0.5, 10), (0.3, 5), (0.8, 4), (1.0, 2)])
+@pytest.mark.parametrize(("min_jaccard", "min_mutations"), [(0.5, 10), (0.3, 5), (0.8, 4), (1, 2)])
 def test_similarity_search_misses_no_pair(spark, min_jaccard, min_mutations):
     # Families of overlapping sets of every size, with exact copies and shared hotspots.
     random, runs = Random(2), {}
     for size in (4, 8, 12, 16, 20, 33, 64, 130):
         pool = [*range(3), *random.sample(range(3, 400), size)]
         for member in range(14):
-            chosen = pool if member < 3 else random.sample(pool, random.randint(size // 3, len(pool)))
-            runs[f"S{size}-{member % 12}", f"b{member}"] = set(chosen)
+            n_chosen = len(pool) if member < 3 else random.randint(size // 3, len(pool))
+            runs[f"S{size}-{member % 12}", f"b{member}"] = set(random.sample(pool, n_chosen))
     expected = [
         (*a, *b, len(runs[a] & runs[b]), jaccard, None)
         for a, b in combinations(sorted(run for run in runs if len(runs[run]) >= min_mutations), 2)
-        if (jaccard := len(runs[a] & runs[b]) / len(runs[a] | runs[b])) >= min_jaccard and a[0] != b[0]
+        if a[0] != b[0]
+        if (jaccard := len(runs[a] & runs[b]) / len(runs[a] | runs[b])) >= min_jaccard
     ]
     calls = [call(name, pos, batch_id=batch) for (name, batch), run in runs.items() for pos in run]
     tables = frame(spark, "samples", []), frame(spark, "variants", calls)
@@ -92,11 +93,13 @@ def test_enrichment_matches_the_textbook_formulas(spark, dataset):
     for gene, n_gene in Counter(gene for _, genes in runs for gene in genes).items():
         for tissue, n_tissue in Counter(tissue for tissue, _ in runs).items():
             n = both[tissue, gene]
-            statistic = _pearson([[n, n_tissue - n], [n_gene - n, len(runs) - n_tissue - n_gene + n]])
+            n_neither = len(runs) - n_tissue - n_gene + n
+            statistic = _pearson([[n, n_tissue - n], [n_gene - n, n_neither]])
             p_value = max(math.erfc(math.sqrt(statistic / 2)), 1e-300)
             tests.append((tissue, gene, n, n_tissue * n_gene / len(runs), statistic, p_value))
     tests.sort(key=lambda test: -test[-1])
-    scaled = [test[-1] * len(tests) / (len(tests) - n_larger) for n_larger, test in enumerate(tests)]
+    ranks = range(len(tests), 0, -1)
+    scaled = [test[-1] * len(tests) / rank for rank, test in zip(ranks, tests)]
     expected = [(*test, q_value) for test, q_value in zip(tests, accumulate(scaled, min))]
     assert_rows(cohort.gene_tissue_enrichment(spark, dataset), expected)
 

@@ -6,6 +6,7 @@ from pyarrow.fs import LocalFileSystem
 from oncoloom.sources.files import Storage, list_files, read_lines
 from oncoloom.sources.landing import LandingFolder
 from tests.support.compare import assert_rows
+from tests.support.odd_cohort import UNDECODABLE
 
 
 def directories(spark, *paths):
@@ -33,6 +34,14 @@ def test_line_numbers_do_not_depend_on_how_a_file_is_split(spark, tmp_path, bloc
     assert_rows(read.drop("dir_path"), expected)
 
 
+def test_a_wrong_notice_neither_cuts_a_file_short_nor_stops_the_others(spark, tmp_path):
+    (tmp_path / "longer").write_text("one\ntwo\n")
+    notices = [(str(tmp_path), "longer", 0), (str(tmp_path), "gone", 9)]
+    files = spark.createDataFrame(notices, "dir_path string, file_name string, size_bytes bigint")
+    expected = [("longer", 1, "one"), ("longer", 2, "two"), ("gone", 1, UNDECODABLE)]
+    assert_rows(read_lines(files, block_bytes=4).drop("dir_path"), expected)
+
+
 def test_scan_keeps_data_lines_and_takes_the_run_from_the_path(spark, tmp_path):
     # Made-up content with a byte-order mark and a byte that is not UTF-8.
     content = b"\xef\xbb\xbf##fileformat=VCFv4.2\na\tb\n\n#late\n \n\xff\n"
@@ -40,8 +49,9 @@ def test_scan_keeps_data_lines_and_takes_the_run_from_the_path(spark, tmp_path):
     for name in ("S1.v2.somatic.vcf", "S2.SOMATIC.VCF", "S3.somatic.vcf.bak"):
         (tmp_path / "lab" / "b1" / name).write_bytes(content)
     scanned = LandingFolder(str(tmp_path)).scan_data_lines(directories(spark, "lab/b1"))
-    lines = [(2, 2, "a\tb"), (5, 1, " "), (6, 1, "\N{REPLACEMENT CHARACTER}")]
-    assert_rows(scanned, [("lab/b1", "S1.v2.somatic.vcf", n, "S1", "b1", *rest) for n, *rest in lines])
+    lines = [(2, 2, "a\tb"), (5, 1, " "), (6, 1, UNDECODABLE)]
+    expected = [("lab/b1", "S1.v2.somatic.vcf", n, "S1", "b1", *rest) for n, *rest in lines]
+    assert_rows(scanned, expected)
 
 
 @pytest.mark.parametrize("root", ["/data", "/data/", "file:/data", "file:///data"])

@@ -122,7 +122,8 @@ def test_repeat_adds_late_files_but_never_changes_a_stored_row(spark, tmp_path):
     ingest_directories(store, batch)
     before = stored_rows(store)
 
-    deliver(tmp_path / "b1", header + "S1,b1,lung\nS2,b1,\n,,\n", S1=[kras(0.5, chrom="")], S2=[kras(1)])
+    corrected = header + "S1,b1,lung\nS2,b1,\n,,\n"
+    deliver(tmp_path / "b1", corrected, S1=[kras(0.5, chrom="")], S2=[kras(1)])
     ingest_directories(store, batch)
     after = stored_rows(store)
     assert after["samples"] == before["samples"] and store.samples.read().count() == 3
@@ -142,7 +143,8 @@ def test_missing_directory_or_manifest_is_an_error_that_stops_no_other(spark, tm
 
 
 def test_release_quarantines_malformed_files_and_fails_bad_values(spark, tmp_path):
-    batch = deliver(tmp_path / "b1", "sample_id\nS1\nS2\nS3\nS4\n", S1=[kras(150)], S2=[record(pos="")])
+    manifest = "sample_id\nS1\nS2\nS3\nS4\n"
+    batch = deliver(tmp_path / "b1", manifest, S1=[kras(150)], S2=[record(pos="")])
     (tmp_path / "b1" / "S3.somatic.vcf").write_text(record())
     (tmp_path / "b1" / "S4.somatic.vcf").write_text("")
     store = CuratedStore(spark, str(tmp_path / "store"))

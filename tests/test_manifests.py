@@ -92,6 +92,14 @@ def test_freeform_dates_are_recovered_with_their_precision(spark):
     assert_rows(recovered.drop("dir_path", "row_no"), expected)
 
 
+def test_loose_cleaning_adds_whole_dates_and_keeps_the_exact_ones(spark):
+    exact = {cell: day for cell, day in CELLS["collection_date"].items() if day}
+    loose = {cell: day if day == end else None for cell, (day, end, _) in FREEFORM_DATES.items()}
+    rows = manifest(spark, [{"collection_date": cell} for cell in exact | loose])
+    parsed = manifests.parse_field(manifests.with_loose_dates(rows), "collection_date")
+    assert_rows(parsed.select("row_no", "collection_date"), enumerate((exact | loose).values(), 1))
+
+
 def test_recovery_lists_exactly_the_unparsed_dates(spark, dataset):
     dates = manifests.parse_field(Dataset(spark, dataset).manifest_rows, "collection_date")
     unparsed = rows_of(dates.where("status = 'unparsed'").select("dir_path", "row_no"))

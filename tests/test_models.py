@@ -24,6 +24,10 @@ SCORES = {
 }
 
 
+def _sum_of_squares(table):
+    return np.square(table).to_numpy().sum()
+
+
 def _two_means(values):
     low, centres = None, (min(values), max(values))
     while (reassigned := [value for value in values if value <= sum(centres) / 2]) != low:
@@ -38,7 +42,11 @@ def test_clone_split_matches_a_plain_loop(spark, dataset, max_values_per_row):
     for row in read_table(dataset, "variants"):
         if row["filter"] == "PASS" and row["vaf"] is not None and 0 <= row["vaf"] <= 1:
             runs[row["sample_id"], row["batch_id"]].append(row["vaf"])
-    expected = [(*run, *_two_means(v)) for run, v in runs.items() if len(v) >= 10 and len(set(v)) > 1]
+    expected = [
+        (*run, *_two_means(values))
+        for run, values in runs.items()
+        if len(values) >= 10 and len(set(values)) > 1
+    ]
     variants = Dataset(spark, dataset).variants
     assert_rows(clones.split_clones(variants, max_values_per_row=max_values_per_row), expected)
 
@@ -72,7 +80,7 @@ def test_purity_model_halves_the_error_of_the_mean(spark, generated_dataset):
         (purity.estimate_purity, "tumor_purity", "sample_id", "float(0.01)"),
     ],
 )
-def test_held_out_labels_do_not_reach_a_model(spark, generated_dataset, model, label, subject, nonsense):
+def test_held_out_labels_are_not_used(spark, generated_dataset, model, label, subject, nonsense):
     data = Dataset(spark, generated_dataset)
     spoilt = f"if(right({subject}, 1) IN ('0', '5'), {nonsense}, {label}) AS {label}"
     samples = data.samples.selectExpr(*RUN_KEY, "patient_id", spoilt)
@@ -89,7 +97,7 @@ def test_signatures_explain_far_more_than_the_pooled_spectrum(spark, generated_d
     assert (fit >= 0).all(axis=None) and np.allclose(weights.sum(axis=1), 1)
     fitted = weights.mul(fit.exposure, axis=0).groupby(RUN_KEY).sum()
     pooled = np.outer(counts.sum(axis=1), counts.sum() / counts.to_numpy().sum())
-    assert np.square(counts - fitted).to_numpy().sum() <= 0.2 * np.square(counts - pooled).to_numpy().sum()
+    assert _sum_of_squares(counts - fitted) <= 0.2 * _sum_of_squares(counts - pooled)
 
 
 def test_subtypes_are_tighter_than_the_whole_cohort(spark, generated_dataset):
@@ -102,7 +110,7 @@ def test_subtypes_are_tighter_than_the_whole_cohort(spark, generated_dataset):
     assert runs.n_genes.to_dict() == profiles.sum(axis=1).to_dict()
     within = profiles - profiles.groupby(runs.subtype).transform("mean")
     overall = profiles - profiles.mean()
-    assert np.square(within).to_numpy().sum() <= 0.9 * np.square(overall).to_numpy().sum()
+    assert _sum_of_squares(within) <= 0.9 * _sum_of_squares(overall)
 
 
 @pytest.mark.parametrize("query", SCORES)
@@ -130,11 +138,12 @@ def test_a_single_run_is_enough_to_train_on(spark, tmp_path, query):
 
 def test_tissue_is_learned_even_if_no_call_has_a_gene(spark, tmp_path):
     folder = write_dataset(tmp_path, samples=[sample(tissue="lung")], variants=[call()])
-    assert_rows(models.tissue_of_origin_model(spark, folder).select("predicted_tissue"), [("lung",)])
+    assert models.tissue_of_origin_model(spark, folder).first().predicted_tissue == "lung"
 
 
 def test_without_training_rows_nothing_is_claimed(spark, tmp_path):
     folder = lone_run(tmp_path, "S5")
-    assert_rows(models.tissue_of_origin_model(spark, folder), [("S5", "b1", "lung", "test", None, None)])
+    tissues = models.tissue_of_origin_model(spark, folder)
+    assert_rows(tissues, [("S5", "b1", "lung", "test", None, None)])
     assert_rows(models.purity_estimation_model(spark, folder), [("S5", "b1", 0.5, "test", None)])
     assert_rows(models.call_filter_model(spark, folder).select("pass_score"), [(0.5,)] * 5)

@@ -13,10 +13,11 @@ from tests.support.physical import plan_of
 
 DAY = date(2026, 1, 1)
 
+# Each note with its masked form, or None if it must stay as it is.
 NOTES = {
-    "slide was cut again": "slide was cut again",
-    "the slide and the patient file were checked": "the slide and the patient file were checked",
-    "Slide cracked; patient informed": "Slide cracked; patient informed",
+    "slide was cut again": None,
+    "the slide and the patient file were checked": None,
+    "Slide cracked; patient informed": None,
     '17 \N{MICRO SIGN}m sections at -80 C, tube "rush", shelf A\\B, FFPE, DNA 2.5 ng': None,
     "Zorbel Quaxley asked for a copy": "[NAME] asked for a copy",
     "ask Quaxley's aide or Vim J. O'Drax-Lee": "ask [NAME] aide or [NAME]",
@@ -26,7 +27,7 @@ NOTES = {
     "DOB 01/03/1962, seen 2026-01-05 and Jan 5, 2026": "DOB [DATE], seen [DATE] and [DATE]",
     "call 555-0164 or write to a.b@clinic.invalid.": "call [PHONE] or write to [EMAIL].",
     "chart no. ZX782956, procedure Q949.6\n\tdone": "chart no. [ID], procedure [ID]\n\tdone",
-    "": "",
+    "": None,
 }
 
 
@@ -75,7 +76,7 @@ def test_shift_without_a_secret_warns_and_covers_every_run(spark, dataset, caplo
 def test_names_and_details_go_while_remarks_stay(spark):
     rows = [sample(note, notes=note) for note in NOTES] + [sample("without a note")]
     cleaned = notes.remove_names(frame(spark, "samples", rows)).select("sample_id", "cleaned_notes")
-    assert_rows(cleaned, [(note, note if masked is None else masked) for note, masked in NOTES.items()])
+    assert_rows(cleaned, [(note, masked or note) for note, masked in NOTES.items()])
 
 
 def test_no_capitalized_word_or_long_number_survives_in_the_cohort(spark, generated_dataset):

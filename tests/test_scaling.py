@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from oncoloom import workspace
 from oncoloom.catalog import named_queries
 from oncoloom.operators import relational
+from oncoloom.plans.sql import SQL_FOLDER, Statements
+from oncoloom.sources import landing
 from oncoloom.sources.dataset import Dataset
-from tests.support.compare import assert_rows
+from tests.support.compare import assert_matches_sql, assert_rows
 from tests.support.physical import plan_of, settings
 
 QUERIES = named_queries()
@@ -45,7 +47,7 @@ def test_first_per_key_thins_rows_before_the_shuffle(skewed):
 
 def test_tiled_join_spreads_the_matches_of_one_key(skewed):
     left = skewed.where("id < 900")
-    joined = relational.tiled_join(left, left.withColumnRenamed("id", "other"), ["key"], tile_rows=10)
+    joined = relational.tiled_join(left, left.toDF("key", "other"), ["key"], tile_rows=10)
     per_task = [n for _, n in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(per_task) == 300 * 300 + 600 and max(per_task) < sum(per_task) / 5
 
@@ -58,6 +60,17 @@ def test_a_table_is_broadcast_only_below_the_limit(spark, skewed, limit_bytes, i
     assert chosen.count() == 20_066
 
 
+@pytest.mark.parametrize("name", ["ingest_summary", "vcf_duplicate_calls", "likely_germline_calls"])
+def test_results_hold_when_nothing_is_small(spark, odd_dataset, monkeypatch, name):
+    monkeypatch.setattr(relational, "MAX_PRUNING_VALUES", 0)
+    for module in (relational, landing):
+        monkeypatch.setattr(module, "is_small", lambda *_: False)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        result = QUERIES[name](spark, odd_dataset)
+        assert_matches_sql(result, odd_dataset, Statements(SQL_FOLDER).compose(name))
+        assert "Broadcast" not in plan_of(result)
+
+
 def test_gene_filter_and_column_choice_reach_the_scan(spark, generated_dataset):
     plan = plan_of(QUERIES["gene_carriers"](spark, generated_dataset), "formatted")
     assert "EqualTo(gene,KRAS), EqualTo(filter,PASS)" in plan
@@ -67,8 +80,8 @@ def test_gene_filter_and_column_choice_reach_the_scan(spark, generated_dataset):
 def test_a_load_reads_only_the_stored_keys_of_its_own_batches(spark, odd_dataset):
     store = Dataset(spark, odd_dataset).working_store("variants")
     offered = store.variants.read().selectExpr("*", "'' dir_path", "'' file_name", "pos line_no")
-    plan = plan_of(store.new_calls(offered, ["007"]), "formatted")
-    assert re.search(r"PartitionFilters: .*= 007\)+]\n.*\nReadSchema: struct<[^>]*,alt:string>", plan)
+    plan = plan_of(store.new_calls(offered, spark.sql("SELECT 'lab/007' dir_path")), "formatted")
+    assert re.search(r"PartitionFilters: .*= 007\)+]\n.*\nReadSchema: \S*,alt:string>", plan)
 
 
 def test_decoding_shuffles_no_line_and_needs_no_python(spark, generated_dataset):

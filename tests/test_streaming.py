@@ -34,8 +34,12 @@ class Inbox:
         write_table(self._folder / f"{self._n_sent}.parquet", self._table, rows)
 
 
-def notice(file_name, arrived_at=EVENING, dir_path="b1", size_bytes=1000):
-    return dict(dir_path=dir_path, file_name=file_name, size_bytes=size_bytes, arrived_at=arrived_at)
+def notice(file_name, arrived_at=EVENING, dir_path="b1", size=1000):
+    return dict(dir_path=dir_path, file_name=file_name, size_bytes=size, arrived_at=arrived_at)
+
+
+def upload(dir_path, arrived_at, records):
+    return dict(dir_path=dir_path, arrived_at=arrived_at, csv_text="sample_id,tissue\n" + records)
 
 
 def drain_until_crash(make_job, owner, method):
@@ -77,10 +81,8 @@ def test_files_wait_for_their_manifest_and_load_once(spark, tmp_path):
 
 
 def test_earliest_upload_of_a_sample_is_kept(spark, tmp_path):
-    def upload(dir_path, arrived_at, records):
-        return dict(dir_path=dir_path, arrived_at=arrived_at, csv_text="sample_id,tissue\n" + records)
-
-    inbox, store = Inbox(spark, tmp_path, "manifest_uploads"), CuratedStore(spark, f"{tmp_path}/store")
+    inbox = Inbox(spark, tmp_path, "manifest_uploads")
+    store = CuratedStore(spark, f"{tmp_path}/store")
 
     def job():
         return loading.load_uploaded_manifests(inbox.stream, store, f"{tmp_path}/state")
@@ -94,12 +96,14 @@ def test_earliest_upload_of_a_sample_is_kept(spark, tmp_path):
 
 
 def test_dead_letters_equal_the_rejected_lines_with_their_text(spark, odd_dataset, tmp_path):
-    inbox, dead_letters = Inbox(spark, tmp_path, "vcf_lines"), DeadLetters(spark, f"{tmp_path}/dead")
+    inbox = Inbox(spark, tmp_path, "vcf_lines")
+    dead_letters = DeadLetters(spark, f"{tmp_path}/dead")
     for portion in range(3):
         inbox.send(*read_table(odd_dataset, "vcf_lines")[portion::3])
         drain(dead_letters.job(inbox.stream))
     lines = Dataset(spark, odd_dataset).vcf_lines
-    assert_rows(dead_letters.read(), rows_of(vcf.faulty_lines(lines).select(*lines.columns, "reason")))
+    expected = vcf.faulty_lines(lines).select(*lines.columns, "reason")
+    assert_rows(dead_letters.read(), rows_of(expected))
 
 
 def test_gene_counts_equal_the_batch_query_despite_a_crash(spark, generated_dataset, tmp_path):
@@ -110,7 +114,8 @@ def test_gene_counts_equal_the_batch_query_despite_a_crash(spark, generated_data
     inbox.send(*calls[1::2])
     drain(summary.job())
     rounded = summary.read().selectExpr("gene", "n_samples", "n_variants", "round(mean_vaf, 4)")
-    assert_rows(rounded, rows_of(cohort.gene_variant_counts(Dataset(spark, generated_dataset).variants)))
+    expected = cohort.gene_variant_counts(Dataset(spark, generated_dataset).variants)
+    assert_rows(rounded, rows_of(expected))
 
 
 def test_daily_arrivals_count_repeated_and_late_notices_once(spark, tmp_path):
@@ -118,7 +123,7 @@ def test_daily_arrivals_count_repeated_and_late_notices_once(spark, tmp_path):
     summary = monitors.daily_arrivals(inbox.stream, f"{tmp_path}/summary")
     inbox.send(notice(MANIFEST, MORNING), notice("S1.somatic.vcf"))
     drain(summary.job())
-    inbox.send(notice("S1.somatic.vcf"), notice("S2.somatic.vcf"), notice("x.txt", size_bytes=0))
+    inbox.send(notice("S1.somatic.vcf"), notice("S2.somatic.vcf"), notice("x.txt", size=0))
     drain(summary.job())
     first, second = EVENING.date(), MORNING.date()
     expected = [(first, "vcf", 2, 2000), (first, "other", 1, 0), (second, "manifest", 1, 1000)]
@@ -133,6 +138,7 @@ def test_a_directory_completes_when_its_last_expected_file_lands(spark, tmp_path
     rows.send(*[{"dir_path": "b1", "sample_id": cell} for cell in ("S1", " S2", "S2", " ", None)])
     drain(summary.job())
     assert_rows(monitors.completeness(summary.read()), [("b1", 2, 1, None)])
-    notices.send(notice("S2.somatic.vcf", MORNING), notice("S1.v2.somatic.vcf", datetime(2026, 9, 9)))
+    second_file = notice("S1.v2.somatic.vcf", datetime(2026, 9, 9))
+    notices.send(notice("S2.somatic.vcf", MORNING), second_file)
     drain(summary.job())
     assert_rows(monitors.completeness(summary.read()), [("b1", 2, 2, MORNING)])
