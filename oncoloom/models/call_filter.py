@@ -31,6 +31,7 @@ def _evidence() -> dict[str, Column]:
     return {
         "qual_step": _step("qual", 10_000, thirds_of_a_doubling),
         "depth_step": _step("dp", 10_000, thirds_of_a_doubling),
+        "ref_reads_step": _step("ad_ref", 10_000, "log2(1 + {})"),
         "alt_reads_step": _step("ad_alt", 10_000, thirds_of_a_doubling),
         "vaf_step": _step("vaf", 1, "10 * sqrt({})"),
         "population_step": _step("max_pop_af", 1, "log10(1 + 1e5 * {})"),

@@ -1,7 +1,8 @@
 -- Stretches of at least six substitutions, each within 1000 bases of the one before.
 WITH positions AS (
-    SELECT DISTINCT sample_id, batch_id, chrom,
-           pos FROM pass_calls WHERE regexp_full_match(ref, '[ACGT]') AND regexp_full_match(alt, '[ACGT]')
+    SELECT DISTINCT sample_id, batch_id, chrom, pos
+    FROM pass_calls
+    WHERE regexp_full_match(ref, '[ACGT]') AND regexp_full_match(alt, '[ACGT]')
 ), gaps AS (
     SELECT *,
            pos::HUGEINT - lag(pos) OVER (PARTITION BY sample_id, batch_id, chrom ORDER BY pos)

@@ -6,7 +6,7 @@ WITH cells AS (
     UNION ALL
     SELECT 'variants', *
     FROM (SELECT COLUMNS(* EXCLUDE (sample_id, chrom, pos, ref, alt, ingested_at))::VARCHAR
-        FROM variants)
+          FROM variants)
     UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE (batch_id))))
 )
 SELECT table_name, batch_id, column_name, count(*) AS n_rows,

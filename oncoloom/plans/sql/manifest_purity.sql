@@ -7,6 +7,6 @@ WITH cells AS (
 )
 SELECT dir_path, row_no,
        if(ends_with(cell, '%') OR value > 1, value / 100, value)::FLOAT AS tumor_purity,
-       CASE WHEN cell = '' THEN 'blank' WHEN value IS NULL
-           THEN 'unparsed' ELSE 'parsed' END AS status
+       CASE WHEN cell = '' THEN 'blank'
+            WHEN value IS NULL THEN 'unparsed' ELSE 'parsed' END AS status
 FROM cells

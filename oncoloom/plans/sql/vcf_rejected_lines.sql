@@ -16,9 +16,9 @@ WITH judged AS (
         USING (dir_path, file_name, line_no)
 )
 SELECT dir_path, file_name, line_no, reason, reason IN ('encoding', 'bare_csq', 'bad_pos') AS fatal,
-       CASE reason WHEN 'column_count' THEN 10 WHEN 'format_length'
-           THEN n_keys END::INT AS n_expected,
-       CASE reason WHEN 'column_count' THEN n_cells WHEN 'format_length'
-           THEN n_values END::INT AS n_found
+       CASE reason WHEN 'column_count' THEN 10
+                   WHEN 'format_length' THEN n_keys END::INT AS n_expected,
+       CASE reason WHEN 'column_count' THEN n_cells
+                   WHEN 'format_length' THEN n_values END::INT AS n_found
 FROM judged
 WHERE reason IS NOT NULL

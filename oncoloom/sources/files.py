@@ -11,16 +11,19 @@ A ``dir_path`` is a path or URI that every executor can reach, or is relative to
 import io
 import re
 from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from oncoloom.schema import FILE_KEY
-from oncoloom.workspace import shuffle_width
 
 BLOCK_BYTES = 16 * 1024 * 1024
+_TASK_BYTES = 128 * 1024 * 1024
+# Opening a file or listing a directory takes about as long as parsing this much text.
+_REQUEST_COST_BYTES = 256 * 1024
 
 _URI = re.compile(r"(?P<scheme>[a-z][a-z0-9+.-]*):(?://(?P<host>[^/]*))?(?P<path>/.*)", re.DOTALL)
 # Hadoop's names for schemes that Arrow spells differently.
@@ -54,27 +57,53 @@ class Storage:
         return io.BufferedReader(system.open_input_file(path))
 
 
-def _in_tasks(
-    work: DataFrame, visit: Callable[[Storage, dict], Iterable[dict]], schema: str, root: str | None
-) -> DataFrame:
-    """Spread the rows of ``work`` over the cluster and gather the rows that visiting them gives."""
-
-    def visit_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        storage = Storage(root)
-        for batch in batches:
-            pending, n_pending_chars = [], 0
-            for row in (row for item in batch.to_pylist() for row in visit(storage, item)):
-                pending.append(row)
-                n_pending_chars += sum(len(cell) for cell in row.values() if isinstance(cell, str))
-                if n_pending_chars >= BLOCK_BYTES:
-                    yield pa.RecordBatch.from_pylist(pending)
-                    pending, n_pending_chars = [], 0
-            if pending:
-                yield pa.RecordBatch.from_pylist(pending)
-
-    # A fixed task count: adaptive execution would see a few bytes of names and merge the tasks.
-    n_tasks = shuffle_width(work.sparkSession)
-    return work.repartition(n_tasks, F.xxhash64(*work.columns)).mapInArrow(visit_all, schema)
+Visitor = Callable[[Storage, dict], Iterable[dict]]
+
+
+@dataclass(frozen=True)
+class _Workers:
+    """A fixed number of tasks. Adaptive execution would see a few bytes of names and merge them."""
+
+    root: str | None
+    n_tasks: int
+
+    @classmethod
+    def sized_for(
+        cls, spark: SparkSession, root: str | None, n_requests: int, n_bytes: int = 0
+    ) -> "_Workers":
+        cost = n_bytes + n_requests * _REQUEST_COST_BYTES
+        n_busy_cores = min(spark.sparkContext.defaultParallelism, cost // BLOCK_BYTES)
+        return cls(root, max(1, n_busy_cores, cost // _TASK_BYTES))
+
+    def visit(self, work: DataFrame, visitor: Visitor, schema: str) -> DataFrame:
+        """Spread the rows of ``work`` over the tasks and gather the rows that the visitor gives."""
+
+        def visit_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            storage = Storage(self.root)
+            for batch in batches:
+                items = batch.to_pylist()
+                yield from _batched(row for item in items for row in visitor(storage, item))
+
+        spread = work.repartition(self.n_tasks, F.xxhash64(*work.columns))
+        return spread.mapInArrow(visit_all, schema)
+
+
+def _batched(rows: Iterable[dict]) -> Iterator[pa.RecordBatch]:
+    """The rows in batches of about a block of text, which bounds a task's memory."""
+    pending, n_chars = [], 0
+    for row in rows:
+        pending.append(row)
+        n_chars += sum(len(cell) for cell in row.values() if isinstance(cell, str))
+        if n_chars >= BLOCK_BYTES:
+            yield pa.RecordBatch.from_pylist(pending)
+            pending, n_chars = [], 0
+    if pending:
+        yield pa.RecordBatch.from_pylist(pending)
+
+
+def _measure(files: DataFrame) -> Row:
+    sizes = ["count(*) AS n_files", "sum(size_bytes) AS total", "max(size_bytes) AS largest"]
+    return files.selectExpr(*sizes).fillna(0).first()
 
 
 def _entries(storage: Storage, directory: dict) -> Iterator[dict]:
@@ -91,7 +120,8 @@ def list_files(directories: DataFrame, root: str | None = None) -> DataFrame:
     A directory that does not exist has no rows.
     """
     distinct = directories.select("dir_path").distinct()
-    return _in_tasks(distinct, _entries, f"{_FILE_COLUMNS}, size_bytes bigint", root)
+    workers = _Workers.sized_for(directories.sparkSession, root, distinct.count())
+    return workers.visit(distinct, _entries, f"{_FILE_COLUMNS}, size_bytes bigint")
 
 
 def _whole_text(storage: Storage, file: dict) -> Iterator[dict]:
@@ -101,7 +131,9 @@ def _whole_text(storage: Storage, file: dict) -> Iterator[dict]:
 
 def read_texts(files: DataFrame, root: str | None = None) -> DataFrame:
     """The whole ``text`` of each file, for formats that cannot be split."""
-    return _in_tasks(files.select(*FILE_KEY), _whole_text, f"{_FILE_COLUMNS}, text string", root)
+    sizes = _measure(files)
+    workers = _Workers.sized_for(files.sparkSession, root, sizes.n_files, sizes.total)
+    return workers.visit(files.select(*FILE_KEY), _whole_text, f"{_FILE_COLUMNS}, text string")
 
 
 def _read_block(storage: Storage, block: dict) -> bytes:
@@ -131,12 +163,8 @@ def _block_text(storage: Storage, block: dict) -> Iterator[dict]:
         yield {name: block[name] for name in (*FILE_KEY, "first_line_no")} | {"text": text}
 
 
-def _numbered_blocks(files: DataFrame, root: str | None, block_bytes: int) -> DataFrame:
-    """The byte ranges of each file with the number of their first line.
-
-    Only a file of several blocks is opened here, to count the lines before each later block.
-    """
-    first = files.selectExpr(*FILE_KEY, "size_bytes", "0L AS start", "1L AS first_line_no")
+def _later_blocks(files: DataFrame, workers: _Workers, block_bytes: int) -> DataFrame:
+    """Every block but the first of each file, numbered by counting the lines before it."""
     cuts = f"explode(sequence({block_bytes}L, size_bytes - 1, {block_bytes})) AS end"
     before_cuts = (
         files.where(F.col("size_bytes") > block_bytes)
@@ -144,12 +172,10 @@ def _numbered_blocks(files: DataFrame, root: str | None, block_bytes: int) -> Da
         .withColumn("start", F.col("end") - block_bytes)
     )
     schema = f"{_FILE_COLUMNS}, size_bytes bigint, end bigint, start bigint, n_lines bigint"
-    n_lines_so_far = F.sum("n_lines").over(Window.partitionBy(*FILE_KEY).orderBy("end"))
-    later = _in_tasks(before_cuts, _line_count, schema, root).select(
-        *FILE_KEY, "size_bytes", "end", n_lines_so_far + 1
+    next_line_no = F.sum("n_lines").over(Window.partitionBy(*FILE_KEY).orderBy("end")) + 1
+    return workers.visit(before_cuts, _line_count, schema).select(
+        *FILE_KEY, "size_bytes", F.col("end").alias("start"), next_line_no.alias("first_line_no")
     )
-    end = F.col("start") + block_bytes
-    return first.union(later).withColumn("end", F.when(end < F.col("size_bytes"), end))
 
 
 def read_lines(
@@ -161,8 +187,15 @@ def read_lines(
     gone or forbidden. A file larger than ``block_bytes`` is read by several tasks, each of which
     knows where its numbering starts, so no line is ever shuffled.
     """
+    sizes = _measure(files)
+    workers = _Workers.sized_for(files.sparkSession, root, sizes.n_files, sizes.total)
+    blocks = files.selectExpr(*FILE_KEY, "size_bytes", "0L AS start", "1L AS first_line_no")
+    if sizes.largest > block_bytes:
+        blocks = blocks.unionByName(_later_blocks(files, workers, block_bytes))
+    end = F.col("start") + block_bytes
+    blocks = blocks.withColumn("end", F.when(end < F.col("size_bytes"), end))
     schema = f"{_FILE_COLUMNS}, first_line_no bigint, text string"
-    texts = _in_tasks(_numbered_blocks(files, root, block_bytes), _block_text, schema, root)
+    texts = workers.visit(blocks, _block_text, schema)
     return texts.select(
         *FILE_KEY, "first_line_no", F.posexplode(F.split("text", "\n")).alias("position", "line")
     ).selectExpr(*FILE_KEY, "first_line_no + position AS line_no", "line")

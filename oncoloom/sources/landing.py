@@ -6,7 +6,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from oncoloom.functions.paths import batch_of_directory, is_vcf, sample_of_file
+from oncoloom.functions.paths import batch_of_directory, is_manifest, is_vcf, sample_of_file
 from oncoloom.operators.deliveries import inspect_lines
 from oncoloom.operators.manifest_csv import parse_manifests
 from oncoloom.operators.relational import is_small, lookup, pruned
@@ -54,6 +54,10 @@ class LandingFolder:
         """The counts and faults of these files."""
         return inspect_lines(self.read_vcfs(files))
 
+    def scan_manifests(self, directories: DataFrame) -> DataFrame:
+        """The records of the manifests in the directories, as one all-text table."""
+        return self.read_manifests(materialize(self.list_files(directories).where(is_manifest())))
+
     def scan_data_lines(self, directories: DataFrame) -> DataFrame:
         """The numbered data lines of all VCF files in the directories, with the run of each."""
         lines = self.read_vcfs(materialize(self.list_files(directories).where(is_vcf())))

@@ -1,5 +1,6 @@
 """Append-only Parquet tables. Nothing here overwrites or deletes a file."""
 
+import secrets
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -7,9 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from oncoloom.functions.text import null_to_empty
 from oncoloom.operators.relational import first_per_key
 
+# Spark reads an empty partition value back as null, and gives two names a meaning of its own.
+# Such a name gets one more tilde in the folder's name than it has in the table.
+_RESERVED = r"(?:\A__HIVE_DEFAULT_PARTITION__|\._COPYING_)"
+_TO_FOLDER = rf"if({{0}} RLIKE r'{_RESERVED}~*\z', {{0}} || '~', {{0}})"
+_FROM_FOLDER = rf"""if(endswith({{0}}, '~') AND {{0}} RLIKE r'{_RESERVED}~+\z',
+                       left({{0}}, length({{0}}) - 1), coalesce({{0}}, ''))"""
+
 
 @dataclass(frozen=True)
 class ParquetTable:
@@ -40,26 +47,28 @@ class ParquetTable:
     def read(self) -> DataFrame:
         """The rows stored at this moment; later appends do not show in the result."""
         rows = self.spark.read.schema(self.schema).parquet(self.path)
-        if not self.partition_by:
-            return rows
-        # Spark reads an empty partition value back as null, and puts partition columns last.
-        restored = rows.withColumns({name: null_to_empty(name) for name in self.partition_by})
-        return restored.to(self.schema)
+        return self._respelled(rows, _FROM_FOLDER).to(self.schema)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows without checking keys. Missing columns are null and others are dropped."""
-        rows = self._conformed(rows)
+        rows = self._respelled(self._conformed(rows), _TO_FOLDER)
         if self.gather_folders:
             rows = rows.hint("rebalance", *self.partition_by)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
-        rows.write.mode("append").partitionBy(*self.partition_by).parquet(self.path)
+        # Under the default attempt number, committing would also publish the finished tasks of
+        # an earlier job that was killed, and their rows would be stored twice.
+        writer = rows.write.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+        writer.mode("append").partitionBy(*self.partition_by).parquet(self.path)
 
     def insert_absent(self, rows: DataFrame) -> None:
         """Add those rows, one per key, whose key is not stored. Repeating this adds nothing."""
         stored_keys = self.read().select(*self.key)
         self.append(rows.join(stored_keys, list(self.key), "left_anti"))
 
+    def _respelled(self, rows: DataFrame, rule: str) -> DataFrame:
+        return rows.withColumns({name: F.expr(rule.format(name)) for name in self.partition_by})
+
     def _conformed(self, rows: DataFrame) -> DataFrame:
         given = set(rows.columns)
         missing = {f.name: F.lit(None).cast(f.dataType) for f in self.schema if f.name not in given}

@@ -81,7 +81,7 @@ def test_a_load_reads_only_the_stored_keys_of_its_own_batches(spark, odd_dataset
     store = Dataset(spark, odd_dataset).working_store("variants")
     offered = store.variants.read().selectExpr("*", "'' dir_path", "'' file_name", "pos line_no")
     plan = plan_of(store.new_calls(offered, spark.sql("SELECT 'lab/007' dir_path")), "formatted")
-    assert re.search(r"PartitionFilters: .*= 007\)+]\n.*\nReadSchema: \S*,alt:string>", plan)
+    assert re.search(r"PartitionFilters: .*= 007.*\n.*\nReadSchema: \S*,alt:string>", plan)
 
 
 def test_decoding_shuffles_no_line_and_needs_no_python(spark, generated_dataset):
