@@ -20,7 +20,9 @@ from oncoloom.workspace import materialize
 _N_CLASSES = len(SUBSTITUTION_CLASSES)
 _N_STARTS = 8
 _MAX_PASSES = 50
-_MIN_IMPROVEMENT = 0.01
+# Learning stops when a pass lowers the relative error by less than this share of it, or this much.
+_MIN_RELATIVE_GAIN = 0.01
+_MIN_ABSOLUTE_GAIN = 1e-6
 
 
 def nonnegative_least_squares(gram: np.ndarray, products: np.ndarray) -> np.ndarray:
@@ -64,14 +66,14 @@ def _moments(runs: DataFrame, starts: np.ndarray) -> np.ndarray:
 
 
 def _refit(signatures: np.ndarray, moments: np.ndarray) -> tuple[np.ndarray, float]:
-    """The best signatures for the exposures behind ``moments``, and their squared error."""
+    """The best signatures for the exposures behind ``moments``, and their relative error."""
     n = len(signatures)
     gram, products, total = moments[:n, :n], moments[n:, :n], np.trace(moments[n:, n:])
     weights = nonnegative_least_squares(gram, products)
-    error = total - (weights * products).sum()
+    error = 1 - (weights * products).sum() / total
     # A signature that no run uses keeps its weights and may be taken up in a later pass.
     refitted = np.where(weights.sum(axis=0) > 0, weights, signatures.T).T
-    return refitted / refitted.sum(axis=1, keepdims=True), max(error, 0.0)
+    return refitted / refitted.sum(axis=1, keepdims=True), error
 
 
 def _learn(runs: DataFrame, n_signatures: int, seed: int) -> np.ndarray:
@@ -83,9 +85,10 @@ def _learn(runs: DataFrame, n_signatures: int, seed: int) -> np.ndarray:
     for _ in range(_MAX_PASSES):
         refitted, errors = zip(*map(_refit, starts, _moments(runs, starts)))
         starts = np.array(refitted)
-        if min(errors) >= previous_error * (1 - _MIN_IMPROVEMENT):
+        error = min(errors)
+        if previous_error - error < max(_MIN_RELATIVE_GAIN * error, _MIN_ABSOLUTE_GAIN):
             break
-        previous_error = min(errors)
+        previous_error = error
     return starts[np.argmin(errors)]
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from oncoloom.functions.calls import has_gene, is_altering
 from oncoloom.functions.numbers import zero_if_null
-from oncoloom.operators.relational import lookup
+from oncoloom.operators.relational import broadcast_if_small, lookup
 from oncoloom.operators.statistics import chi_square, chi_square_p_value, with_q_values
 from oncoloom.schema import RUN_KEY
 from oncoloom.workspace import materialize
@@ -69,7 +69,7 @@ def gene_cooccurrence(variants: DataFrame, min_share: float = 0.02) -> DataFrame
     common = materialize(gene_sizes.where(F.try_divide("count", F.lit(n_cohort)) >= min_share))
 
     shared = (
-        lookup(altered, common, ["gene"], "left_semi")
+        lookup(altered, broadcast_if_small(common.select("gene")), ["gene"], "left_semi")
         .groupBy("sample_id")
         .agg(F.collect_list("gene").alias("genes"))
         .select("genes")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from oncoloom.functions.text import collapse_space
 from oncoloom.operators.graphs import forest_roots
-from oncoloom.operators.relational import lookup
+from oncoloom.operators.relational import lookup, named
 from oncoloom.workspace import materialize
 
 
@@ -25,9 +25,9 @@ def _parents(spellings: DataFrame) -> DataFrame:
     """``node`` and ``parent`` for each spelling that has a more common neighbour."""
     patterns = _edit_patterns(spellings)
     standing = F.struct((-F.col("n_rows")).alias("rarity"), "spelling")
-    leaders = patterns.groupBy("pattern").agg(F.min(standing).alias("leader"))
+    leaders = patterns.groupBy("pattern").agg(*named(leader=F.min(standing), n=F.count("*")))
     return (
-        lookup(patterns, leaders, ["pattern"])
+        lookup(patterns, leaders.where("n > 1"), ["pattern"])
         .where("leader.spelling <> spelling")
         .groupBy(F.col("spelling").alias("node"))
         .agg(F.min("leader")["spelling"].alias("parent"))

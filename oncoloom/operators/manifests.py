@@ -13,7 +13,7 @@ from oncoloom.functions import codes, dates
 from oncoloom.functions.paths import batch_of_directory
 from oncoloom.functions.text import is_blank, null_to_empty, translate_value
 from oncoloom.operators.evaluation import computed_once, fence
-from oncoloom.operators.relational import first_per_key, lookup
+from oncoloom.operators.relational import first_per_key, lookup, named
 from oncoloom.schema import ROW_KEY, RUN_KEY, SAMPLE_FIELDS
 
 MANIFEST_KEY = ["dir_path", *RUN_KEY]
@@ -25,7 +25,7 @@ _MONTHS_IN_PERIOD = {"month": 1, "quarter": 3, "year": 12}
 
 @cache
 def _cleaning_rules() -> dict[str, Column]:
-    return {
+    rules = {
         "sample_id": codes.identifier("sample_id"),
         "batch_id": codes.identifier("batch_id"),
         "patient_id": codes.free_text("patient_id"),
@@ -41,10 +41,11 @@ def _cleaning_rules() -> dict[str, Column]:
         "notes": codes.free_text("notes"),
         "library_prep": codes.free_text("library_prep"),
     }
+    return dict(zip(rules, named(**rules)))
 
 
 def _cleaned(fields: list[str]) -> list[Column]:
-    return [_cleaning_rules()[name].alias(name) for name in fields]
+    return [_cleaning_rules()[name] for name in fields]
 
 
 def _scored_rows(rows: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from oncoloom.operators.relational import is_small, lookup, pruned
 from oncoloom.operators.vcf import is_data_line
 from oncoloom.schema import FILE_KEY, LINE_KEY
 from oncoloom.sources.files import list_files, read_lines, read_texts
-from oncoloom.workspace import materialize
+from oncoloom.workspace import materialize_as_table
 
 
 class Landing(Protocol):
@@ -39,8 +39,8 @@ class LandingFolder:
     root: str | None = None
 
     def list_files(self, directories: DataFrame) -> DataFrame:
-        """The files directly in each ``dir_path``."""
-        return list_files(directories, self.root)
+        """The files directly in each ``dir_path``, as of now."""
+        return materialize_as_table(list_files(directories, self.root))
 
     def read_manifests(self, files: DataFrame) -> DataFrame:
         """The records of these manifests, each file bound by its own header."""
@@ -56,11 +56,11 @@ class LandingFolder:
 
     def scan_manifests(self, directories: DataFrame) -> DataFrame:
         """The records of the manifests in the directories, as one all-text table."""
-        return self.read_manifests(materialize(self.list_files(directories).where(is_manifest())))
+        return self.read_manifests(self.list_files(directories).where(is_manifest()))
 
     def scan_data_lines(self, directories: DataFrame) -> DataFrame:
         """The numbered data lines of all VCF files in the directories, with the run of each."""
-        lines = self.read_vcfs(materialize(self.list_files(directories).where(is_vcf())))
+        lines = self.read_vcfs(self.list_files(directories).where(is_vcf()))
         without_mark = F.regexp_replace("line", r"\A\x{FEFF}", "")
         line = F.when(F.col("line_no") == 1, without_mark).otherwise(F.col("line"))
         n_columns = (F.regexp_count("line", F.lit("\t")) + 1).alias("n_columns")

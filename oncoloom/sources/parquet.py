@@ -40,7 +40,7 @@ class ParquetTable:
 
     def create(self) -> "ParquetTable":
         """Make the table, empty, unless its folder exists."""
-        nothing = self._conformed(self.spark.range(0).select())
+        nothing = self._conformed(self.spark.range(0))
         nothing.write.mode("ignore").partitionBy(*self.partition_by).parquet(self.path)
         return self
 
@@ -70,9 +70,12 @@ class ParquetTable:
         return rows.withColumns({name: F.expr(rule.format(name)) for name in self.partition_by})
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
-        given = set(rows.columns)
-        missing = {f.name: F.lit(None).cast(f.dataType) for f in self.schema if f.name not in given}
-        return rows.withColumns(missing).to(self.schema)
+        missing = [
+            f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`"
+            for field in self.schema
+            if field.name not in rows.columns
+        ]
+        return rows.selectExpr("*", *missing).to(self.schema)
 
 
 class VersionedTable:

@@ -38,6 +38,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_as_table(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, for rows that may be far larger than what they were derived from.
+
+    A checkpoint inherits the planner's size estimate, and a wrong one can get it broadcast.
+    A written table is judged by its real size.
+    """
+    path = scratch_path(rows.sparkSession, "table")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at the same time and return their results in order."""
     with ThreadPoolExecutor(max_workers=len(actions)) as pool:
