@@ -1,4 +1,4 @@
-"""The production flow: validate, quarantine, load, then judge each delivery's quality."""
+"""The production flow: validate, quarantine, load, then check each delivery's quality."""
 
 from dataclasses import replace
 

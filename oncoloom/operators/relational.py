@@ -54,6 +54,15 @@ def broadcast_if_small(table: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTE
     return F.broadcast(table) if is_small(table, limit_bytes) else table
 
 
+def narrowed(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Keep only the rows with one of these keys, if that can be done without a shuffle.
+
+    This prepares a large table for a join with a small load. With too many keys to broadcast,
+    the rows come back unfiltered. ``keys`` is read twice.
+    """
+    return rows.join(F.broadcast(keys), keys.columns, "left_semi") if is_small(keys) else rows
+
+
 def pruned(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """Let the scan of ``rows`` skip whatever lacks the values in the one column of ``wanted``.
 

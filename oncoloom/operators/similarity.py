@@ -36,11 +36,15 @@ def _profiled_runs(calls: DataFrame, min_mutations: int) -> DataFrame:
 
 
 def _shared_mutations(calls: DataFrame, runs: DataFrame) -> DataFrame:
-    """The mutations of each profile that another profile has too, with their ``frequency``."""
+    """The mutations of each profile that more than one run has, with that ``frequency``."""
+    frequencies = calls.groupBy(*MUTATION_KEY).agg(F.count("*").alias("frequency"))
+    recurring = lookup(calls, frequencies.where("frequency > 1"), MUTATION_KEY)
     examples = runs.groupBy("profile", "size").agg(F.min(F.struct(*RUN_KEY)).alias("run"))
-    members = lookup(calls, examples.select("profile", "size", "run.*"), RUN_KEY).drop(*RUN_KEY)
-    frequencies = members.groupBy(*MUTATION_KEY).agg(F.count("*").alias("frequency"))
-    return lookup(members, frequencies.where("frequency > 1"), MUTATION_KEY)
+    return lookup(recurring, examples.select("profile", "size", "run.*"), RUN_KEY).drop(*RUN_KEY)
+
+
+def _share_of_size(share: float) -> Column:
+    return F.ceil(F.col("size") * share - _SLACK)
 
 
 def _ranked_tokens(shared: DataFrame, min_jaccard: float) -> DataFrame:
@@ -58,10 +62,6 @@ def _ranked_tokens(shared: DataFrame, min_jaccard: float) -> DataFrame:
     return lookup(tokens, ranks, ["profile", "frequency"])
 
 
-def _share_of_size(share: float) -> Column:
-    return F.ceil(F.col("size") * share - _SLACK)
-
-
 def _level(size: Column) -> Column:
     """The size class of a set: the power of two at or below its size."""
     return F.length(F.bin(size)) - 1
@@ -86,6 +86,7 @@ def _candidates(shared: DataFrame, min_jaccard: float) -> DataFrame:
     """Pairs of profiles, the smaller one first, among which are all that are similar enough."""
     tokens = materialize(_ranked_tokens(shared, min_jaccard))
     own_level = _level(F.col("size"))
+    # A Jaccard index of j means sharing j of the larger set and 2j / (1 + j) of the smaller.
     overlap_with_larger = _share_of_size(2 * min_jaccard / (1 + min_jaccard))
     overlap_with_smaller = _share_of_size(min_jaccard)
     levels_of_smaller = F.explode(F.sequence(_level(overlap_with_smaller), own_level))

@@ -131,11 +131,11 @@ def vaf_unit_audit(records: DataFrame) -> DataFrame:
     ).drop("n_up_to_one")
 
 
-def control_concordance(lines: DataFrame, control_id: str) -> DataFrame:
+def control_concordance(lines: DataFrame, control_id: str, min_share: float = 0.25) -> DataFrame:
     """Compare each file of a control sample, which labs sequence in every batch, with the rest.
 
-    The consensus is the PASS mutations found in more than half of the control's decodable files.
-    A low ``recall`` of them points to a weak run, and many ``n_extra`` to contamination.
+    The consensus is the PASS mutations found in ``min_share`` of the control's decodable files.
+    An unusually low ``recall`` of them points to a weak run, and many ``n_extra`` to contamination.
     """
     records = vcf.accepted_records(lines.where(sample_of_file() == control_id))
     calls = vcf.decode(records, [*MUTATION_KEY, "filter"], keep=FILE_KEY)
@@ -143,7 +143,8 @@ def control_concordance(lines: DataFrame, control_id: str) -> DataFrame:
     sightings = materialize(calls.select(*FILE_KEY, mutation).distinct())
     n_files = sightings.select(*FILE_KEY).distinct().count()
     votes = sightings.where(F.isnotnull("mutation")).groupBy("mutation").count()
-    consensus = materialize(votes.where(2 * F.col("count") > n_files).toDF("mutation", "n_votes"))
+    agreed = votes.where(F.col("count") >= min_share * n_files)
+    consensus = materialize(agreed.withColumnRenamed("count", "n_votes"))
     return (
         lookup(sightings, consensus, ["mutation"], "left")
         .groupBy(*FILE_KEY)

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from oncoloom.jobs.ingest import Delivery
 from oncoloom.jobs.release import release
 from oncoloom.operators import deliveries, load_audit, manifests, vcf
-from oncoloom.schema import CALL_KEY, LOAD_TIME
+from oncoloom.schema import CALL_KEY, FILE_KEY, LOAD_TIME
 from oncoloom.sources.dataset import Dataset
-from oncoloom.sources.store import CuratedStore, loaded_at, utc_now
+from oncoloom.sources.store import TABLE_NAMES, CuratedStore, loaded_at, utc_now
 from oncoloom.workspace import materialize, run_together
 
 Offer = TypeVar("Offer")
@@ -26,7 +26,7 @@ GENE_CARRIERS_SQL = """
 
 
 def _copy_store_while(
-    data: Dataset, prepare: Callable[[], Offer], tables: tuple[str, ...] = ("samples", "variants")
+    data: Dataset, prepare: Callable[[], Offer], tables: tuple[str, ...] = TABLE_NAMES
 ) -> tuple[CuratedStore, Offer]:
     """A working copy of the tables, made while the input of the load is being prepared."""
     store, offer = run_together(data.spark, lambda: data.working_store(*tables), prepare)
@@ -52,8 +52,9 @@ def load_variants(spark: SparkSession, folder: str) -> DataFrame:
     store, offered = _copy_store_while(
         data, lambda: vcf.decode(vcf.accepted_records(data.vcf_lines)), tables=("variants",)
     )
+    files = materialize(data.vcf_lines.select(*FILE_KEY).distinct())
     load_time = utc_now()
-    store.add_calls(store.new_calls(offered, data.vcf_lines), load_time)
+    store.add_calls(store.new_calls(offered, files), load_time)
     return store.variants.read().where(loaded_at(load_time)).drop(LOAD_TIME)
 
 

@@ -1,4 +1,4 @@
--- Each control file against the mutations that most control files have.
+-- Each control file against the mutations that a quarter of the control files have.
 WITH files AS (
     SELECT dir_path, file_name,
            coalesce(list(DISTINCT (chrom, pos, ref, alt)) FILTER (c.filter = 'PASS'), []) AS found
@@ -9,7 +9,7 @@ WITH files AS (
     SELECT mutation
     FROM (SELECT unnest(found) AS mutation FROM files)
     GROUP BY mutation
-    HAVING count(*) > (SELECT count(*) / 2 FROM files)
+    HAVING count(*) >= (SELECT count(*) / 4 FROM files)
 )
 SELECT dir_path, file_name, len(list_intersect(found, agreed)) AS n_found,
        len(agreed) - n_found AS n_missed, len(found) - n_found AS n_extra,

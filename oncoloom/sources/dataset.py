@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 from oncoloom import schema
 from oncoloom.sources.landing import LandingTables
 from oncoloom.sources.store import CuratedStore
-from oncoloom.workspace import run_together, scratch_path
+from oncoloom.workspace import scratch_path
 
 
 @dataclass(frozen=True)
@@ -66,13 +66,4 @@ class Dataset:
 
         Loads can be rehearsed there without touching the dataset.
         """
-        store = CuratedStore(self.spark, scratch_path(self.spark, "store"))
-
-        def fill(name: str) -> None:
-            if name in table_names:
-                store.tables[name].append(self.store.tables[name].read())
-            else:
-                store.tables[name].create()
-
-        run_together(self.spark, lambda: fill("samples"), lambda: fill("variants"))
-        return store
+        return self.store.copy_to(scratch_path(self.spark, "store"), table_names)

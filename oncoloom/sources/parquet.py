@@ -44,6 +44,10 @@ class ParquetTable:
         nothing.write.mode("ignore").partitionBy(*self.partition_by).parquet(self.path)
         return self
 
+    def create_from(self, rows: DataFrame) -> None:
+        """Make the table with these rows. Fails if its folder exists."""
+        self._write(rows, "errorifexists")
+
     def read(self) -> DataFrame:
         """The rows stored at this moment; later appends do not show in the result."""
         rows = self.spark.read.schema(self.schema).parquet(self.path)
@@ -51,6 +55,14 @@ class ParquetTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows without checking keys. Missing columns are null and others are dropped."""
+        self._write(rows, "append")
+
+    def insert_absent(self, rows: DataFrame) -> None:
+        """Add those rows, one per key, whose key is not stored. Repeating this adds nothing."""
+        stored_keys = self.read().select(*self.key)
+        self.append(rows.join(stored_keys, list(self.key), "left_anti"))
+
+    def _write(self, rows: DataFrame, mode: str) -> None:
         rows = self._respelled(self._conformed(rows), _TO_FOLDER)
         if self.gather_folders:
             rows = rows.hint("rebalance", *self.partition_by)
@@ -59,12 +71,7 @@ class ParquetTable:
         # Under the default attempt number, committing would also publish the finished tasks of
         # an earlier job that was killed, and their rows would be stored twice.
         writer = rows.write.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
-        writer.mode("append").partitionBy(*self.partition_by).parquet(self.path)
-
-    def insert_absent(self, rows: DataFrame) -> None:
-        """Add those rows, one per key, whose key is not stored. Repeating this adds nothing."""
-        stored_keys = self.read().select(*self.key)
-        self.append(rows.join(stored_keys, list(self.key), "left_anti"))
+        writer.mode(mode).partitionBy(*self.partition_by).parquet(self.path)
 
     def _respelled(self, rows: DataFrame, rule: str) -> DataFrame:
         return rows.withColumns({name: F.expr(rule.format(name)) for name in self.partition_by})

@@ -1,15 +1,19 @@
 """The curated store: the tables ``samples`` and ``variants``, which only ever gain rows."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from datetime import datetime, timezone
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oncoloom.functions.paths import batch_of_directory
-from oncoloom.operators.relational import first_per_key, pruned
+from oncoloom.functions.paths import batch_of_directory, sample_of_file
+from oncoloom.operators.relational import first_per_key, narrowed, pruned
 from oncoloom.schema import CALL_KEY, LINE_KEY, LOAD_TIME, RUN_KEY, SAMPLES, VARIANTS
 from oncoloom.sources.parquet import ParquetTable
+from oncoloom.workspace import materialize, run_together
+
+TABLE_NAMES = ("samples", "variants")
 
 # Sorting compares the first key column cheaply and the rest only on ties. Sample ids share a
 # long prefix while positions rarely tie, so calls are sorted and joined position first.
@@ -56,7 +60,7 @@ class CuratedStore:
     @property
     def tables(self) -> dict[str, ParquetTable]:
         """The tables by the names that SQL knows them under."""
-        return {"samples": self.samples, "variants": self.variants}
+        return dict(zip(TABLE_NAMES, (self.samples, self.variants)))
 
     def create(self) -> "CuratedStore":
         """Make the folder and both tables, where absent."""
@@ -64,20 +68,33 @@ class CuratedStore:
             table.create()
         return self
 
+    def copy_to(self, path: str, table_names: Collection[str] = TABLE_NAMES) -> "CuratedStore":
+        """A new store, at an unused path, with the rows of the named tables and no others."""
+        target = CuratedStore(self.spark, path)
+
+        def copy(name: str) -> None:
+            rows = self.tables[name].read() if name in table_names else self.spark.range(0)
+            target.tables[name].create_from(rows)
+
+        run_together(self.spark, *[partial(copy, name) for name in TABLE_NAMES])
+        return target
+
     def new_samples(self, offered: DataFrame, order: Sequence[str] = ("dir_path",)) -> DataFrame:
         """Of cleaned manifest rows, those that a load inserts: the first in ``order`` wins."""
-        winners = first_per_key(offered, RUN_KEY, order)
-        return winners.join(self.samples.read().select(*RUN_KEY), RUN_KEY, "left_anti")
+        winners = materialize(first_per_key(offered, RUN_KEY, order))
+        stored = narrowed(self.samples.read(), winners.select(*RUN_KEY))
+        return winners.join(stored, RUN_KEY, "left_anti")
 
-    def new_calls(self, offered: DataFrame, origins: DataFrame) -> DataFrame:
+    def new_calls(self, offered: DataFrame, files: DataFrame) -> DataFrame:
         """Of decoded calls, those that a load inserts: the first line in path order wins.
 
-        ``origins`` is any cheap table that has the ``dir_path`` of every offered call. Only the
-        stored keys of those directories' batches are read.
+        ``files`` lists, materialized, the files that the calls came from. Only the stored keys of
+        their batches are read, and a small load shuffles only those of its own runs.
         """
-        stored = pruned(self.variants.read(), origins.select(batch_of_directory()))
+        runs = files.select(sample_of_file(), batch_of_directory())
+        stored = narrowed(pruned(self.variants.read(), runs.select("batch_id")), runs)
         winners = first_per_key(offered, _CALL_KEY_FOR_SORTING, LINE_KEY)
-        return winners.join(stored.select(*CALL_KEY), _CALL_KEY_FOR_SORTING, "left_anti")
+        return winners.join(stored, _CALL_KEY_FOR_SORTING, "left_anti")
 
     def add_samples(self, new_samples: DataFrame, load_time: datetime) -> None:
         """Store the result of ``new_samples`` with its load time."""

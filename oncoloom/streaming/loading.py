@@ -14,7 +14,7 @@ from oncoloom.jobs.ingest import Delivery
 from oncoloom.operators import manifests
 from oncoloom.operators.deliveries import in_manifested_directories, landed_files
 from oncoloom.operators.manifest_csv import parse_manifests
-from oncoloom.operators.relational import lookup, stack
+from oncoloom.operators.relational import lookup, narrowed, stack
 from oncoloom.schema import FILE_KEY, schema_of
 from oncoloom.sources.landing import Landing
 from oncoloom.sources.parquet import ParquetTable
@@ -48,6 +48,7 @@ def ingest_on_arrival(
     def load_portion(portion: DataFrame, portion_no: int) -> None:
         # Entries left by an interrupted attempt at this portion must not count as earlier.
         earlier = ledger.read().where(F.col("portion_no") < portion_no).drop("portion_no")
+        earlier = narrowed(earlier, portion.select("dir_path"))
         announced = landed_files(portion.where(is_manifest() | is_vcf()))
         new = materialize(announced.join(earlier, FILE_KEY, "left_anti"))
         ledger.append(new.withColumn("portion_no", F.lit(portion_no)))

@@ -4,6 +4,7 @@ from dataclasses import replace
 from datetime import date, timedelta
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from oncoloom import cli
 from oncoloom.jobs.ingest import ingest_directories
@@ -115,6 +116,13 @@ def test_named_queries_run_on_the_store(spark, loaded):
     assert rows_of(carriers) == [("S1", 1.25, 0.75), ("S1", 0.5, 0.25)]
 
 
+def test_a_copy_has_the_same_rows_and_never_lands_on_a_store(loaded, tmp_path):
+    store, _ = loaded
+    assert stored_rows(store.copy_to(str(tmp_path))) == stored_rows(store)
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        store.copy_to(str(tmp_path))
+
+
 def test_repeat_adds_late_files_but_never_changes_a_stored_row(spark, tmp_path):
     store = CuratedStore(spark, str(tmp_path / "store"))
     header = "sample_id,batch_id,tissue\n"

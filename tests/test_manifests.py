@@ -38,7 +38,7 @@ CELLS = {
         **{"novaseq6000": "NovaSeq 6000", "Nova-Seq x ": "NovaSeq X"},
         **{" Other One ": "Other One", "": "", None: ""},
     },
-    "qc_status": {"Pass ": "PASS", "review": "REVIEW", " ": None},
+    "qc_status": {"Pass ": "PASS", "hold": "HOLD", " ": None},
     "tissue": {" Renal  Pelvis": "renal  pelvis", "": None},
     "sample_id": {"\x1f s-1\t": "s-1", " ": "", None: ""},
 }
