@@ -43,6 +43,7 @@ def gene_counts(calls: DataFrame, path: str) -> LiveSummary:
     """
     passing = calls.where(is_pass())
     first_sightings = passing.select("gene", "sample_id").dropDuplicates()
+    # In the union, a first sighting has a sample id and a call has none.
     counts = (
         stack(first_sightings, passing.select("gene", "vaf"))
         .groupBy("gene")

@@ -80,7 +80,7 @@ def test_gene_filter_and_column_choice_reach_the_scan(spark, generated_dataset):
 def test_a_small_load_touches_only_the_stored_keys_of_its_own_runs(spark, odd_dataset):
     store = Dataset(spark, odd_dataset).working_store("variants")
     offered = store.variants.read().selectExpr("*", "'' dir_path", "'' file_name", "pos line_no")
-    files = spark.sql("SELECT 'lab/007' dir_path, 'S-10.somatic.vcf' file_name")
+    files = spark.createDataFrame([("lab/007", "S-10.somatic.vcf")], ["dir_path", "file_name"])
     with settings(spark, LARGE_SCALE):
         plan = plan_of(store.new_calls(offered, files), "formatted")
     assert "BroadcastHashJoin LeftSemi" in plan
