@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from oncoloom.operators.relational import lookup
@@ -12,6 +12,11 @@ from oncoloom.workspace import materialize_as_table
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """One table of a corpus folder."""
+    return spark.read.parquet(f"{folder}/{name}.parquet")
+
+
 def stage_table(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared folder and read them back, freeing the shuffles behind them.
 

@@ -69,6 +69,15 @@ class Texts:
         gone = arrays.offsets_of(ends - starts)[np.searchsorted(starts, self.offsets)]
         return Texts(self.data[~arrays.covered(starts, ends, len(self.data))], self.offsets - gone)
 
+    def character_positions(self, byte_positions: np.ndarray) -> np.ndarray:
+        """Positions in ``data`` counted in characters instead of bytes."""
+        continuations = np.flatnonzero(self.data & 0xC0 == 0x80)
+        return byte_positions - np.searchsorted(continuations, byte_positions)
+
+    def characters_before(self, rows: np.ndarray) -> np.ndarray:
+        """How many characters the texts before each of the given ones have."""
+        return self.character_positions(self.offsets[rows])
+
     def lower(self) -> "Texts":
         """The texts in lower case, character for character."""
         return Texts.of(pc.utf8_lower(self.strings()))
