@@ -8,13 +8,53 @@ Texts and token ids are reported by their digests; the operators return them in
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from oncoloom.llm.decontamination import find_contamination
+from oncoloom.llm.distribution import read_table, stage_table
+from oncoloom.llm.language import fit_language_model, identify_languages
+from oncoloom.llm.near_duplicates import near_duplicate_classes
+from oncoloom.llm.packing import Packer, pack_documents
+from oncoloom.llm.quality import apply_quality_rules, fit_quality_rules
 from oncoloom.llm.substring_dedup import remove_repeated_words
 from oncoloom.llm.suffix_dedup import remove_repeated_bytes
+from oncoloom.llm.token_counts import count_tokens
+from oncoloom.llm.tokenizer import BytePairTokenizer
+from oncoloom.llm.toxicity import fit_severity_model, grade_toxicity
+from oncoloom.llm.warc_reader import read_warc, resolve_revisits
+from oncoloom.llm.warc_writer import PAGE_ID_FIELD, write_warc
+from oncoloom.workspace import scratch_path
 
+CONTEXT_TOKENS = 1024
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One table of a corpus folder."""
-    return spark.read.parquet(f"{folder}/{name}.parquet")
+
+def warc_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive the pages, read the archives back, and describe the record of each page."""
+    archive_folder = scratch_path(spark, "warc")
+    write_warc(read_table(spark, folder, "pages"), archive_folder)
+    archives = read_warc(spark, archive_folder)
+    if damage := archives.damage.take(1):
+        raise OSError(f"An archive in {archive_folder} is damaged: {damage[0]}")
+    measured = archives.records.select(
+        "fields",
+        F.col("fields")[PAGE_ID_FIELD.lower()].cast("long").alias("page_id"),
+        F.octet_length("payload").cast("long").alias("payload_bytes"),
+        F.sha1("payload").alias("payload_digest"),
+    )
+    resolved = resolve_revisits(stage_table(measured), measured.columns[1:])
+    return resolved.selectExpr(
+        "page_id",
+        "coalesce(original.payload_bytes, payload_bytes) AS payload_bytes",
+        "coalesce(original.payload_digest, payload_digest) AS payload_digest",
+        "fields['warc-type'] AS record_type",
+        "original.page_id AS refers_to",
+    )
+
+
+def toxicity_severity(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document is toxic, and its severity from 0 to 3, as learned from the labels."""
+    docs = read_table(spark, folder, "documents")
+    model = fit_severity_model(docs, read_table(spark, folder, "labels"))
+    verdicts = ["toxic", "toxic_probability", "grade", "expected_severity"]
+    return grade_toxicity(docs, model).select("doc_id", *verdicts)
 
 
 def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
@@ -25,6 +65,17 @@ def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
     return cut.select("doc_id", "n_words", "n_removed", digest)
 
 
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """The benchmark items that each document contains with up to a tenth of them changed."""
+    docs, benchmark = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
+    return find_contamination(docs, benchmark).selectExpr(
+        "doc_id",
+        "contaminated",
+        "matches.item_id AS item_ids",
+        "array_min(matches.distance) AS min_distance",
+    )
+
+
 def suffix_array_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without the strings of 50 bytes that an earlier one has."""
     return remove_repeated_bytes(read_table(spark, folder, "documents"), window=50).select(
@@ -34,3 +85,38 @@ def suffix_array_dedup(spark: SparkSession, folder: str) -> DataFrame:
         F.size("removed_spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def jaccard_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's class of near copies, and its links at a 5-gram similarity of 0.8."""
+    return near_duplicate_classes(read_table(spark, folder, "documents"))
+
+
+def balanced_packing(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies in the training sequences."""
+    docs = read_table(spark, folder, "documents")
+    pieces = pack_documents(docs, BytePairTokenizer.load(), Packer(CONTEXT_TOKENS))
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+
+
+def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's statistics, and whether the fixed and the learned rules keep it."""
+    docs = read_table(spark, folder, "documents")
+    judged = apply_quality_rules(docs, fit_quality_rules(docs, read_table(spark, folder, "labels")))
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return judged.select("doc_id", *counts, "base_failed", "kept", "rejected_by")
+
+
+def language_id(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's language, by a model from which a quarter of them is held out."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4
+    docs = read_table(spark, folder, "documents").withColumn("held_out", held_out.eqNullSafe(2))
+    labelled = identify_languages(docs, fit_language_model(docs.where("NOT held_out")))
+    return labelled.select("doc_id", "held_out", "lang_pred", "score", F.size("spans").alias("n_spans"))
+
+
+def token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's bytes and tokens, and whether it is longer than a training sequence."""
+    counts = count_tokens(read_table(spark, folder, "documents"), BytePairTokenizer.load())
+    return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
