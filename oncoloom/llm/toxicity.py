@@ -16,8 +16,9 @@ from oncoloom.llm.texts import Texts, map_texts
 
 _STEM_LETTERS = 5
 _LONGEST_TERM_BYTES = 64
-# The log likelihood ratio from which a term counts as tied to the grades: about p = 0.0002.
-_MIN_EVIDENCE = 7.0
+# The log likelihood ratio (about p = 0.005) from which a term is offered to the regression, whose
+# penalty weeds out most of those that pass by chance.
+_MIN_EVIDENCE = 4.0
 _RESULT = "toxic boolean, toxic_probability double, grade int, expected_severity double"
 
 
