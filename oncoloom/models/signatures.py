@@ -19,7 +19,6 @@ from oncoloom.workspace import materialize
 
 _N_CLASSES = len(SUBSTITUTION_CLASSES)
 _N_STARTS = 8
-_MAX_PASSES = 50
 # Learning stops when a pass lowers the relative error by less than this share of it, or this much.
 _MIN_RELATIVE_GAIN = 0.01
 _MIN_ABSOLUTE_GAIN = 1e-6
@@ -82,14 +81,13 @@ def _learn(runs: DataFrame, n_signatures: int, seed: int) -> np.ndarray:
     if runs.isEmpty():
         return starts[0]
     previous_error = np.inf
-    for _ in range(_MAX_PASSES):
+    while True:
         refitted, errors = zip(*map(_refit, starts, _moments(runs, starts)))
         starts = np.array(refitted)
         error = min(errors)
         if previous_error - error < max(_MIN_RELATIVE_GAIN * error, _MIN_ABSOLUTE_GAIN):
-            break
+            return starts[np.argmin(errors)]
         previous_error = error
-    return starts[np.argmin(errors)]
 
 
 def fit_signatures(spectrum: DataFrame, n_signatures: int = 3, seed: int = 0) -> DataFrame:

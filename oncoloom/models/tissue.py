@@ -41,7 +41,10 @@ def _evidence(variants: DataFrame) -> DataFrame:
 
 def _with_features(runs: DataFrame) -> DataFrame:
     """Add ``features``, over the genes that are altered in the training rows."""
-    genes = CountVectorizer(inputCol="altered", outputCol="genes").fit(runs.where(is_training()))
+    training = runs.where(is_training())
+    n_genes = training.select(F.explode("altered")).distinct().count()
+    every_gene = CountVectorizer(inputCol="altered", outputCol="genes", vocabSize=max(n_genes, 1))
+    genes = every_gene.fit(training)
     runs = genes.transform(runs)
     runs = genes.transform(runs, {genes.inputCol: "hotspots", genes.outputCol: "hotspot_genes"})
     runs = runs.withColumn("gene_weight", _GENE_WEIGHT / F.sqrt(F.size("altered") + 1))
