@@ -1,6 +1,6 @@
 """Fold the misspellings of free-text diagnoses into their common form."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from oncoloom.functions.text import collapse_space
@@ -10,27 +10,40 @@ from oncoloom.workspace import materialize
 
 
 def _edit_patterns(spellings: DataFrame) -> DataFrame:
-    """A digest for each way to put a wildcard in a spelling, over a letter or between two.
+    """A 128-bit fingerprint for each way to put a wildcard in a spelling, on or before a letter.
 
     Two spellings are one edit apart exactly if they share a pattern, so neighbours are found by
-    grouping, without comparing spellings. A tab is the wildcard, since no spelling holds one.
+    grouping, without comparing spellings. A fingerprint is the XOR of hashes of the letters with
+    their places, counted from the start before the wildcard and from the end after it. Running
+    totals give them all in time linear in the length.
     """
-    # Even places are the gaps around letters, and odd places are the letters.
-    pattern = "left(spelling, place div 2) || chr(9) || substr(spelling, (place + 1) div 2 + 1)"
-    places = spellings.selectExpr("*", "explode(sequence(0, 2 * length(spelling))) AS place")
-    return places.selectExpr("spelling", "n_rows", f"unhex(sha2({pattern}, 256)) AS pattern")
+    # A closing tab, which no spelling holds, provides the place after the last letter.
+    letters = spellings.selectExpr("rank", "length(spelling) AS size", "spelling").selectExpr(
+        "rank", "size", "posexplode(split(spelling || chr(9), '')) AS (place, letter)"
+    )
+    whole = Window.partitionBy("rank")
+    so_far = whole.orderBy("place").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    on_letter, before_letter = [], []
+    for half in ("high", "low"):
+        from_start = F.xxhash64(F.lit(half), "place", "letter")
+        from_end = F.xxhash64(F.lit(half), F.expr("place - size - 1"), "letter")
+        head = F.bit_xor(from_start).over(so_far).bitwiseXOR(from_start)
+        tail = F.bit_xor(from_end).over(whole).bitwiseXOR(F.bit_xor(from_end).over(so_far))
+        on_letter.append(head.bitwiseXOR(tail).alias(half))
+        before_letter.append(head.bitwiseXOR(tail).bitwiseXOR(from_end).alias(half))
+    both = letters.withColumn("patterns", F.array(F.struct(*on_letter), F.struct(*before_letter)))
+    return both.select("rank", F.explode("patterns").alias("pattern"))
 
 
 def _parents(spellings: DataFrame) -> DataFrame:
-    """``node`` and ``parent`` for each spelling that has a more common neighbour."""
+    """The ranks, as ``node`` and ``parent``, of each spelling and its best neighbour, if better."""
     patterns = _edit_patterns(spellings)
-    standing = F.struct((-F.col("n_rows")).alias("rarity"), "spelling")
-    leaders = patterns.groupBy("pattern").agg(*named(leader=F.min(standing), n=F.count("*")))
+    leaders = patterns.groupBy("pattern").agg(*named(leader=F.min("rank"), n=F.count("*")))
     return (
         lookup(patterns, leaders.where("n > 1"), ["pattern"])
-        .where("leader.spelling <> spelling")
-        .groupBy(F.col("spelling").alias("node"))
-        .agg(F.min("leader")["spelling"].alias("parent"))
+        .where("leader < rank")
+        .groupBy(F.col("rank").alias("node"))
+        .agg(F.min("leader").alias("parent"))
     )
 
 
@@ -44,13 +57,16 @@ def spelling_groups(samples: DataFrame) -> DataFrame:
         as_typed.groupBy(collapse_space(F.lower("diagnosis")).alias("spelling"))
         .agg(F.sum("count").alias("n_rows"))
         .where("spelling <> ''")
+        .orderBy(F.desc("n_rows"), "spelling")
+        .withColumn("rank", F.monotonically_increasing_id())
+    )
+    roots = forest_roots(_parents(spellings)).withColumnRenamed("node", "rank")
+    mapped = spellings.join(roots, "rank", "left").selectExpr(
+        "spelling", "n_rows", "coalesce(root, rank) AS root", "coalesce(depth, 0) AS n_steps"
     )
-    roots = forest_roots(_parents(spellings)).withColumnRenamed("node", "spelling")
-    mapped = spellings.join(roots, "spelling", "left").selectExpr(
-        "spelling",
-        "n_rows",
-        "coalesce(root, spelling) AS canonical",
-        "coalesce(depth, 0) AS n_steps",
+    groups = mapped.groupBy("root").agg(
+        F.expr("max(if(n_steps = 0, spelling, NULL)) AS canonical"),
+        F.sum("n_rows").alias("group_rows"),
     )
-    sizes = mapped.groupBy("canonical").agg(F.sum("n_rows").alias("group_rows"))
-    return lookup(mapped, sizes, ["canonical"])
+    grouped = lookup(mapped, groups, ["root"])
+    return grouped.select("spelling", "n_rows", "canonical", "n_steps", "group_rows")

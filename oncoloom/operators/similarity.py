@@ -82,8 +82,34 @@ def _couples(tokens: DataFrame, level: Column, overlap: Column, min_jaccard: flo
     )
 
 
-def _candidates(shared: DataFrame, min_jaccard: float) -> DataFrame:
-    """Pairs of profiles, the smaller one first, among which are all that are similar enough."""
+def _owners(runs: DataFrame) -> DataFrame:
+    """The ``owner`` of each profile: its specimen if it has only one, else the profile itself."""
+    owner = "if(min(sample_id) = max(sample_id), 'specimen ' || min(sample_id), string(profile))"
+    return runs.groupBy("profile").agg(F.expr(owner).alias("owner"))
+
+
+def _meetings(as_smaller: DataFrame, as_larger: DataFrame, runs: DataFrame) -> DataFrame:
+    """The profiles of different owners that share a couple.
+
+    A profile first meets the other owners of its couples, and only then their profiles, so the
+    many runs of one specimen are never paired with each other.
+    """
+    sides = stack(as_smaller.withColumn("is_smaller", F.lit(True)), as_larger)
+    sides = materialize(lookup(sides, _owners(runs), ["profile"]))
+    contested = sides.groupBy("couple").agg(F.expr("min(owner) < max(owner) AS contested"))
+    sides = materialize(lookup(sides, contested.where("contested"), ["couple"], "left_semi"))
+    smaller = sides.where("is_smaller").selectExpr(
+        "couple", "owner AS owner_x", "profile AS profile_x", "size AS size_x"
+    )
+    larger = sides.where("is_smaller IS NULL").selectExpr(
+        "couple", "owner", "profile AS profile_y", "size AS size_y"
+    )
+    others = tiled_join(smaller, larger.select("couple", "owner").distinct(), ["couple"])
+    return tiled_join(materialize(others.where("owner <> owner_x")), larger, ["couple", "owner"])
+
+
+def _candidates(shared: DataFrame, runs: DataFrame, min_jaccard: float) -> DataFrame:
+    """Pairs of profiles, the smaller one first, among which are all that can be returned."""
     tokens = materialize(_ranked_tokens(shared, min_jaccard))
     own_level = _level(F.col("size"))
     # A Jaccard index of j means sharing j of the larger set and 2j / (1 + j) of the smaller.
@@ -92,26 +118,22 @@ def _candidates(shared: DataFrame, min_jaccard: float) -> DataFrame:
     levels_of_smaller = F.explode(F.sequence(_level(overlap_with_smaller), own_level))
     as_smaller = _couples(tokens, own_level, overlap_with_larger, min_jaccard)
     as_larger = _couples(tokens, levels_of_smaller, overlap_with_smaller, min_jaccard)
-    meetings = tiled_join(
-        as_smaller.toDF("profile_x", "size_x", "couple"),
-        as_larger.toDF("profile_y", "size_y", "couple"),
-        ["couple"],
-    )
     return (
-        meetings.where("size_x < size_y OR (size_x = size_y AND profile_x < profile_y)")
+        _meetings(as_smaller, as_larger, runs)
+        .where("size_x < size_y OR (size_x = size_y AND profile_x < profile_y)")
         .where(F.col("size_x") / F.col("size_y") >= min_jaccard)
-        .drop("couple")
+        .select("profile_x", "size_x", "profile_y", "size_y")
         .distinct()
     )
 
 
-def _similar_profiles(shared: DataFrame, min_jaccard: float) -> DataFrame:
+def _similar_profiles(shared: DataFrame, candidates: DataFrame, min_jaccard: float) -> DataFrame:
     """The candidates that hold up when their mutations are compared in full."""
 
     def mutations_of(side: str) -> DataFrame:
         return shared.select(F.col("profile").alias(side), *MUTATION_KEY)
 
-    of_smaller = lookup(mutations_of("profile_x"), _candidates(shared, min_jaccard), ["profile_x"])
+    of_smaller = tiled_join(candidates, mutations_of("profile_x"), ["profile_x"])
     return (
         of_smaller.join(mutations_of("profile_y"), ["profile_y", *MUTATION_KEY], "left_semi")
         .groupBy("profile_x", "profile_y", "size_x", "size_y")
@@ -142,7 +164,8 @@ def similar_runs(
     patients = samples.select(*RUN_KEY, "patient_id")
     runs = materialize(_profiled_runs(calls, min_mutations).join(patients, RUN_KEY, "left"))
     shared = materialize(_shared_mutations(calls, runs))
-    matches = stack(_similar_profiles(shared, min_jaccard), _repeated_profiles(runs))
+    candidates = materialize(_candidates(shared, runs, min_jaccard))
+    matches = stack(_similar_profiles(shared, candidates, min_jaccard), _repeated_profiles(runs))
 
     def runs_of(side: str) -> DataFrame:
         run = F.struct(*RUN_KEY, "patient_id")

@@ -7,9 +7,9 @@ from random import Random
 
 import pytest
 
-from oncoloom.operators import associations, graphs, mutations, similarity
+from oncoloom.operators import associations, diagnoses, graphs, mutations, similarity
 from oncoloom.plans import cohort
-from tests.support.builders import call, frame, read_table
+from tests.support.builders import call, frame, read_table, sample
 from tests.support.compare import assert_rows
 
 
@@ -48,6 +48,30 @@ def test_similarity_search_misses_no_pair(spark, min_jaccard, min_mutations):
     assert_rows(similarity.similar_runs(*tables, min_jaccard, min_mutations), expected)
 
 
+def test_runs_of_one_specimen_are_never_paired_with_each_other(spark):
+    runs = [*(("S1", f"b{n}") for n in range(200)), ("S2", "b0")]
+    rows = [
+        call(s, pos, batch_id=b) for n, (s, b) in enumerate(runs) for pos in (*range(12), 100 + n)
+    ]
+    calls = frame(spark, "variants", rows)
+    profiled = similarity._profiled_runs(calls, 10)
+    candidates = similarity._candidates(
+        similarity._shared_mutations(calls, profiled), profiled, 0.5
+    )
+    assert candidates.count() == 200
+
+
+def test_very_long_diagnoses_are_grouped_like_short_ones(spark):
+    text = "".join(Random(3).choices("abcé\N{DNA DOUBLE HELIX}", k=50_000))
+    shorter, changed = text[:20_000] + text[20_001:], "x" + text[1:20_000] + text[20_001:]
+    rows = [
+        sample(diagnosis=value) for value in [text] * 3 + [shorter] * 2 + [changed, text[2:] + "yz"]
+    ]
+    groups = diagnoses.spelling_groups(frame(spark, "samples", rows))
+    found = groups.select("n_rows", groups.canonical == text, "n_steps", "group_rows")
+    assert_rows(found, [(3, True, 0, 6), (2, True, 1, 6), (1, True, 2, 6), (1, False, 0, 1)])
+
+
 def test_clusters_are_joined_across_many_regions(spark):
     long_cluster = range(2**20 - 1000, 3 * 2**20 + 5000, 1000)
     just_apart = range(long_cluster[-1] + 1001, long_cluster[-1] + 1007)
