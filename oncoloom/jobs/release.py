@@ -13,7 +13,7 @@ from oncoloom.jobs.logbook import Logbook
 from oncoloom.operators.relational import lookup, stack, tally
 from oncoloom.schema import FILE_KEY, LINE_KEY, schema_of
 from oncoloom.sources.parquet import ParquetTable
-from oncoloom.sources.store import CuratedStore, utc_now
+from oncoloom.sources.store import CuratedStore
 from oncoloom.workspace import materialize, run_together
 
 QUARANTINE = schema_of(
@@ -24,6 +24,8 @@ QUARANTINE = schema_of(
     line=StringType(),
 )
 
+FAILURES = schema_of(dir_path=StringType(), n_bad_purity=LongType(), n_bad_vaf=LongType())
+
 
 def quarantine_table(store: CuratedStore) -> ParquetTable:
     """The rejected area: every line of every quarantined file, with the file's reason.
@@ -52,7 +54,7 @@ def _validated(delivery: Delivery) -> Delivery:
 def _quarantine(delivery: Delivery, store: CuratedStore) -> None:
     files = delivery.outcomes.where("status = 'quarantined'")
     reasons = files.select(*FILE_KEY, "reason")
-    lines = lookup(delivery.landing.read_vcfs(files), reasons, FILE_KEY)
+    lines = lookup(delivery.landing.read_vcfs(files, lambda lines: lines), reasons, FILE_KEY)
     rows = stack(reasons.withColumn("line_no", F.lit(0)), lines)
     quarantine_table(store).create().insert_absent(rows)
 
@@ -63,7 +65,7 @@ def _checked(new_rows: DataFrame, fraction: str, n_new: str, n_bad: str) -> Data
     )
 
 
-def _verdicts(delivery: Delivery, new_samples: DataFrame, new_calls: DataFrame) -> DataFrame:
+def _counts(delivery: Delivery, new_samples: DataFrame, new_calls: DataFrame) -> DataFrame:
     quarantined = delivery.outcomes.where("status = 'quarantined'")
     return tally(
         ["dir_path"],
@@ -71,42 +73,50 @@ def _verdicts(delivery: Delivery, new_samples: DataFrame, new_calls: DataFrame)
         quarantined.selectExpr("dir_path", "1 AS n_quarantined"),
         _checked(new_samples, "tumor_purity", "n_new_samples", "n_bad_purity"),
         _checked(new_calls, "vaf", "n_new_variants", "n_bad_vaf"),
-    ).selectExpr(
+    ).join(delivery.manifest_errors, "dir_path", "left_anti")
+
+
+def _verdicts(counts: DataFrame, failures: DataFrame) -> DataFrame:
+    earlier = failures.select("dir_path", F.struct("n_bad_purity", "n_bad_vaf").alias("recorded"))
+    return counts.join(earlier, "dir_path", "left").selectExpr(
         "dir_path",
         "n_quarantined",
         "n_new_samples",
         "n_new_variants",
-        "n_bad_purity",
-        "n_bad_vaf",
-        "n_bad_purity = 0 AND n_bad_vaf = 0 AS passed",
+        "greatest(n_bad_purity, recorded.n_bad_purity) AS n_bad_purity",
+        "greatest(n_bad_vaf, recorded.n_bad_vaf) AS n_bad_vaf",
+        "recorded IS NULL AS passed",
     )
 
 
-def release(delivery: Delivery, store: CuratedStore) -> IngestResult:
+def release(delivery: Delivery, store: CuratedStore, **more_reports: DataFrame) -> IngestResult:
     """Load a delivery with validation. The report ``verdicts`` passes or fails each directory.
 
     A file with a fatal line or an incomplete header is copied to the rejected area and offers
-    no calls. A directory fails if a row it added has a purity or allele fraction outside 0 to 1;
-    such rows stay loaded. File outcomes and verdicts go to the store's logbook.
+    no calls. A directory fails if a row it added has a purity or allele fraction outside 0 to 1.
+    Such rows stay loaded, and so the directory fails every later release too. File outcomes and
+    verdicts go to the store's logbook, along with ``more_reports``.
     """
     delivery = _validated(delivery)
-    store.create()
-    # The new rows are kept, since they can no longer be told apart by directory once stored.
-    _, new_samples, new_calls = run_together(
-        store.spark,
-        lambda: _quarantine(delivery, store),
-        lambda: materialize(store.new_samples(delivery.samples())),
-        lambda: materialize(delivery.new_calls(store)),
-    )
-    load_time = utc_now()
-    store.add_samples(new_samples, load_time)
-    store.add_calls(new_calls, load_time)
+    failures = ParquetTable(store.spark, f"{store.path}/failed_checks", FAILURES, ["dir_path"])
+    with store.loading() as load_time:
+        # The new rows are kept, since they can no longer be told apart by directory once stored.
+        _, new_samples, new_calls = run_together(
+            store.spark,
+            lambda: _quarantine(delivery, store),
+            lambda: materialize(store.new_samples(delivery.samples())),
+            lambda: materialize(delivery.new_calls(store)),
+        )
+        counts = materialize(_counts(delivery, new_samples, new_calls))
+        # Recorded first: once the bad rows are stored, no later attempt sees them as new.
+        failures.create().insert_absent(counts.where("n_bad_purity > 0 OR n_bad_vaf > 0"))
+        store.add_samples(new_samples, load_time)
+        store.add_calls(new_calls, load_time)
 
     logbook = Logbook(store)
-    verdicts = _verdicts(delivery, new_samples, new_calls)
-    reports = logbook.record(load_time, files=delivery.file_log(), verdicts=verdicts)
-    n_failed = logbook.alert("verdicts", reports["verdicts"].where("NOT passed"))
-    return IngestResult(load_time, reports, succeeded=n_failed == 0)
+    own_reports = {"files": delivery.file_log(), "verdicts": _verdicts(counts, failures.read())}
+    reports = logbook.record(load_time, **more_reports | own_reports)
+    return IngestResult(load_time, reports, succeeded=logbook.alert(reports) == 0)
 
 
 def release_directories(
@@ -117,11 +127,4 @@ def release_directories(
 ) -> IngestResult:
     """``release`` for batch directories of real files, with all the reports of a plain ingest."""
     delivery, refused = inspect_directories(store.spark, directories, root, loose_dates)
-    result = release(delivery, store)
-    logbook = Logbook(store)
-    others = {name: rows for name, rows in delivery.reports().items() if name not in result.reports}
-    reports = logbook.record(result.load_time, refused_directories=refused, **others)
-    n_refused = logbook.alert("refused_directories", reports["refused_directories"])
-    return IngestResult(
-        result.load_time, result.reports | reports, succeeded=result.succeeded and n_refused == 0
-    )
+    return release(delivery, store, refused_directories=refused, **delivery.reports())

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from oncoloom.functions.codes import identifier
 from oncoloom.functions.paths import batch_of_directory, is_manifest, is_vcf, sample_of_file
 from oncoloom.operators import vcf
-from oncoloom.operators.relational import lookup, named, tally
+from oncoloom.operators.relational import lookup, named, stack, tally
 from oncoloom.operators.vcf_reports import header_flags
 from oncoloom.schema import FILE_KEY, LINE_KEY
 
@@ -53,13 +53,16 @@ def inventory(files: DataFrame) -> DataFrame:
     )
 
 
-def refused_directories(requested: DataFrame, files: DataFrame) -> DataFrame:
+def refused_directories(
+    requested: DataFrame, files: DataFrame, manifest_errors: DataFrame
+) -> DataFrame:
     """The requested directories that cannot be ingested, each with its ``error``."""
     counts = named(n_files=F.lit(1), n_manifests=is_manifest().cast("int"))
     return (
         tally(["dir_path"], requested, files.select("dir_path", *counts))
         .where("n_manifests = 0")
         .selectExpr("dir_path", "if(n_files = 0, 'missing_or_empty', 'no_manifest') AS error")
+        .union(manifest_errors.selectExpr("dir_path", "'manifest_unreadable: ' || read_error"))
     )
 
 
@@ -76,28 +79,35 @@ def reconcile(files: DataFrame, manifest_rows: DataFrame) -> DataFrame:
     )
 
 
-def gate_files(files: DataFrame, manifest_rows: DataFrame) -> DataFrame:
+def gate_files(files: DataFrame, manifest_rows: DataFrame, manifest_errors: DataFrame) -> DataFrame:
     """The VCF files with their ``sample_id`` and a ``refusal``, null for those worth opening."""
-    manifests = files.where(is_manifest()).selectExpr("dir_path", "true AS has_manifest")
+    manifests = stack(files.where(is_manifest()).select("dir_path"), manifest_errors)
+    manifests = manifests.groupBy("dir_path").agg(
+        *named(has_manifest=F.lit(True), manifest_error=F.max("read_error"))
+    )
     listed = listed_samples(manifest_rows).distinct().withColumn("listed", F.lit(True))
     gated = files.where(is_vcf()).select("*", sample_of_file())
     gated = lookup(gated, manifests, ["dir_path"], "left")
     gated = lookup(gated, listed, SAMPLE_IN_DIRECTORY, "left")
-    refusal = F.when(F.isnull("has_manifest"), "no_manifest").when(F.isnull("listed"), "unlisted")
+    refusal = (
+        F.when(F.isnull("has_manifest"), "no_manifest")
+        .when(F.isnotnull("manifest_error"), "manifest_unreadable")
+        .when(F.isnull("listed"), "unlisted")
+    )
     return gated.withColumn("refusal", refusal).drop("has_manifest", "listed")
 
 
 def inspect_lines(lines: DataFrame) -> DataFrame:
     """Condense files, in one pass, to all that an ingest must know before it loads them.
 
-    Each faulty line keeps a row of its own. The other lines of a file share one row, whose
-    ``line_no`` and ``reason`` are null.
+    Each faulty line and each ``read_error`` keeps a row of its own. The other lines of a file
+    share one row, whose ``line_no`` and ``reason`` are null.
     """
     is_faulty = F.isnotnull("reason")
     faulty_line_no = F.when(is_faulty, F.col("line_no")).alias("line_no")
     return (
-        vcf.classify(lines)
-        .groupBy(*FILE_KEY, faulty_line_no, "reason", *vcf.fault_sizes())
+        vcf.classify(lines.withColumn("line", F.expr("if(read_error IS NULL, line, '')")))
+        .groupBy(*FILE_KEY, "read_error", faulty_line_no, "reason", *vcf.fault_sizes())
         .agg(F.count_if(vcf.is_data_line() & ~is_faulty).alias("n_records"), *header_flags())
     )
 
@@ -114,10 +124,15 @@ def file_outcomes(gated: DataFrame, findings: DataFrame) -> DataFrame:
     per_file = findings.groupBy(*FILE_KEY).agg(
         F.sum("n_records").alias("n_records"),
         F.count("reason").alias("n_faults"),
+        F.min("read_error").alias("read_error"),
         F.min(F.when(vcf.is_fatal(), F.struct("line_no", "reason"))).alias("first_fatal"),
         (F.bool_or("has_fileformat") & F.bool_or("has_column_header")).alias("has_header"),
     )
-    status = F.coalesce("refusal", F.when(F.isnull("first_fatal"), "loaded").otherwise("failed"))
+    status = F.expr(
+        """CASE WHEN refusal IS NOT NULL THEN refusal WHEN read_error IS NOT NULL THEN 'unreadable'
+                WHEN first_fatal IS NOT NULL THEN 'failed' ELSE 'loaded' END"""
+    )
+    first_fatal = F.when(status == "failed", F.col("first_fatal"))
     loaded = status == "loaded"
     return gated.join(per_file, FILE_KEY, "left").select(
         *FILE_KEY,
@@ -127,8 +142,9 @@ def file_outcomes(gated: DataFrame, findings: DataFrame) -> DataFrame:
             status=status,
             n_attempted=F.coalesce(F.when(loaded, F.col("n_records")), F.lit(0)),
             n_skipped_lines=F.coalesce(F.when(loaded, F.col("n_faults")), F.lit(0)),
-            first_fatal_line=F.col("first_fatal.line_no"),
-            fatal_reason=F.col("first_fatal.reason"),
+            first_fatal_line=first_fatal["line_no"],
+            fatal_reason=first_fatal["reason"],
+            read_error=F.coalesce("read_error", "manifest_error"),
             has_header=F.coalesce("has_header", F.lit(False)),
         ),
     )

@@ -7,7 +7,7 @@ size is spread over as many tasks as its lines are.
 Expressions that take no arguments are cached, because building them takes hundreds of JVM calls.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -17,9 +17,13 @@ from oncoloom.functions import vcf
 from oncoloom.functions.calls import severity_rank
 from oncoloom.functions.numbers import as_fraction, parse_integer, parse_number
 from oncoloom.functions.paths import batch_of_directory, sample_of_file
+from oncoloom.operators import relational
 from oncoloom.operators.evaluation import computed_once, fence
-from oncoloom.operators.relational import broadcast_if_small, lookup, named
+from oncoloom.operators.relational import lookup, named
 from oncoloom.schema import FILE_KEY, LINE_KEY, MUTATION_KEY, VARIANT_FIELDS
+from oncoloom.workspace import materialize
+
+Step = Callable[[DataFrame], DataFrame]
 
 # The columns of a single-sample VCF record, in order.
 COLUMNS = ["CHROM", "POS", "ID", "REF", "ALT", "QUAL", "FILTER", "INFO", "FORMAT", "SAMPLE"]
@@ -116,14 +120,33 @@ def sound_records(lines: DataFrame) -> DataFrame:
     return fence(sound.drop("reason")).withColumns(_searchable_columns())
 
 
-def accepted_records(lines: DataFrame) -> DataFrame:
-    """The sound records of the files that have no fatal line.
+def file_verdicts(lines: DataFrame) -> DataFrame:
+    """Each file that has a line, and whether it has ``failed`` through a fatal one."""
+    failed = F.bool_or(is_fatal().eqNullSafe(True)).alias("failed")
+    return classify(lines).groupBy(*FILE_KEY).agg(failed)
+
+
+def without_files(lines: DataFrame, files: DataFrame, step: Step) -> DataFrame:
+    """What ``step`` makes of the lines of all other files. It must keep each row's file.
+
+    The files are left out first if their names can be broadcast. Otherwise they are left out
+    last, so that the shuffle carries only what the step extracts and never the raw text.
+    """
+    files = materialize(files.select(*FILE_KEY))
+    if relational.is_small(files):
+        return step(lookup(lines, F.broadcast(files), FILE_KEY, "left_anti"))
+    return lookup(fence(step(lines)), files, FILE_KEY, "left_anti")
+
+
+def from_accepted(lines: DataFrame, step: Step, failed: DataFrame | None = None) -> DataFrame:
+    """What ``step`` makes of the sound records of the files that have no fatal line.
 
-    The lines are read once now, to find the failed files, and again when the result is used.
-    That is cheaper than shuffling them by file or keeping a parsed copy.
+    Unless the ``failed`` files are given, the lines are read once now to find them, and again
+    when the result is used. That is cheaper than shuffling them by file or keeping a parsed copy.
     """
-    failed = faulty_lines(lines).where(is_fatal()).select(*FILE_KEY).distinct()
-    return sound_records(lookup(lines, broadcast_if_small(failed), FILE_KEY, "left_anti"))
+    if failed is None:
+        failed = faulty_lines(lines).where(is_fatal()).select(*FILE_KEY).distinct()
+    return without_files(lines, failed, lambda kept: step(sound_records(kept)))
 
 
 @cache

@@ -1,5 +1,7 @@
 """Reports on VCF files as delivered: headers, fields, repeated calls, units and controls."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from oncoloom.functions.text import null_to_empty
 from oncoloom.functions.vcf import info_keys
 from oncoloom.operators import vcf
 from oncoloom.operators.evaluation import computed_once
-from oncoloom.operators.relational import lookup, named, stack, without_rare_keys
+from oncoloom.operators.relational import lookup, named, stack, tally, without_rare_keys
 from oncoloom.schema import CALL_KEY, FILE_KEY, LINE_KEY, MUTATION_KEY
 from oncoloom.workspace import materialize
 
@@ -46,16 +48,21 @@ def validate_headers(files: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def duplicate_calls(records: DataFrame) -> DataFrame:
+def duplicate_calls(lines: DataFrame) -> DataFrame:
     """The calls delivered more than once, how many versions each has, and the line that wins."""
-    calls = vcf.decode(records, CALL_KEY, keep=[*LINE_KEY, "line"])
+
+    def keyed(records: DataFrame) -> DataFrame:
+        calls = vcf.decode(records, CALL_KEY, keep=[*LINE_KEY, "line"])
+        return calls.withColumn("version", F.unhex(F.md5("line"))).drop("line")
+
+    calls = vcf.from_accepted(lines, keyed)
     groups = (
         without_rare_keys(calls, CALL_KEY, min_rows=2)
         .groupBy(*CALL_KEY)
         .agg(
             F.count("*").alias("n_lines"),
             F.count_distinct(*FILE_KEY).alias("n_files"),
-            F.count_distinct("line").alias("n_versions"),
+            F.count_distinct("version").alias("n_versions"),
             F.min(F.struct(*LINE_KEY)).alias("winner"),
         )
     )
@@ -88,7 +95,7 @@ def field_registry(lines: DataFrame) -> DataFrame:
     registry_key = ["batch_id", "section", "field"]
     declared = _declared_fields(lines)
     per_file = (
-        stack(declared, _used_fields(vcf.accepted_records(lines)))
+        stack(declared, vcf.from_accepted(lines, _used_fields))
         .where("field NOT IN ('', '.')")
         .groupBy(*FILE_KEY, "section", "field")
         .agg(*named(declares=F.bool_or(F.isnotnull("type")), uses=F.bool_or(F.isnull("type"))))
@@ -131,27 +138,48 @@ def vaf_unit_audit(records: DataFrame) -> DataFrame:
     ).drop("n_up_to_one")
 
 
-def control_concordance(lines: DataFrame, control_id: str, min_share: float = 0.25) -> DataFrame:
-    """Compare each file of a control sample, which labs sequence in every batch, with the rest.
+def _pass_mutations(records: DataFrame) -> DataFrame:
+    calls = vcf.decode(records, [*MUTATION_KEY, "filter"], keep=FILE_KEY)
+    return calls.where(is_pass()).drop("filter").distinct()
+
+
+def control_concordance(
+    files: DataFrame, lines: DataFrame, control_id: str, min_share: float = 0.25
+) -> DataFrame:
+    """Compare each listed file of a control, which labs sequence in every batch, with the rest.
 
-    The consensus is the PASS mutations found in ``min_share`` of the control's decodable files.
-    An unusually low ``recall`` of them points to a weak run, and many ``n_extra`` to contamination.
+    A file is held to the PASS mutations of ``min_share`` of the other files that have any, and of
+    two at least where there are two, so it neither vouches for itself nor spoils their standard.
+    Its ``status`` is ``failed`` (a fatal line), ``no_calls`` (none that PASS), ``no_consensus``,
+    ``contaminated`` (most of its mutations are extra), ``weak`` (a ``recall`` under a third) or
+    else ``concordant``.
     """
-    records = vcf.accepted_records(lines.where(sample_of_file() == control_id))
-    calls = vcf.decode(records, [*MUTATION_KEY, "filter"], keep=FILE_KEY)
-    mutation = F.when(is_pass(), F.struct(*MUTATION_KEY)).alias("mutation")
-    sightings = materialize(calls.select(*FILE_KEY, mutation).distinct())
-    n_files = sightings.select(*FILE_KEY).distinct().count()
-    votes = sightings.where(F.isnotnull("mutation")).groupBy("mutation").count()
-    agreed = votes.where(F.col("count") >= min_share * n_files)
-    consensus = materialize(agreed.withColumnRenamed("count", "n_votes"))
+    of_control = sample_of_file() == control_id
+    listed = materialize(files.where(is_vcf() & of_control).select(*FILE_KEY).distinct())
+    lines = lines.where(of_control)
+    failed = materialize(vcf.file_verdicts(lines).where("failed"))
+    sightings = vcf.from_accepted(lines, _pass_mutations, failed)
+    sightings = materialize(lookup(sightings, listed, FILE_KEY, "left_semi"))
+
+    n_others = sightings.select(*FILE_KEY).distinct().count() - 1
+    quorum = max(math.ceil(min_share * n_others), min(n_others, 2), 1)
+    votes = sightings.groupBy(*MUTATION_KEY).agg(F.count("*").alias("n_votes"))
+    common = materialize(votes.where(F.col("n_votes") >= quorum))
+    judged = lookup(sightings, common, MUTATION_KEY, "left").selectExpr(
+        *FILE_KEY,
+        "1 AS n_calls",
+        "int(n_votes IS NOT NULL) AS n_common",
+        f"int(n_votes > {quorum}) AS n_found",
+    )
+    status = """CASE WHEN failed THEN 'failed' WHEN n_calls = 0 THEN 'no_calls'
+                     WHEN recall IS NULL THEN 'no_consensus'
+                     WHEN n_extra > n_found THEN 'contaminated'
+                     WHEN n_missed > 2 * n_found THEN 'weak' ELSE 'concordant' END AS status"""
     return (
-        lookup(sightings, consensus, ["mutation"], "left")
-        .groupBy(*FILE_KEY)
-        .agg(
-            F.count("n_votes").alias("n_found"),
-            (consensus.count() - F.count("n_votes")).alias("n_missed"),
-            (F.count("mutation") - F.count("n_votes")).alias("n_extra"),
-        )
+        tally(FILE_KEY, listed, judged)
+        .join(failed, FILE_KEY, "left")
+        .withColumn("n_missed", common.count() - F.col("n_common"))
+        .withColumn("n_extra", F.expr("n_calls - n_found"))
         .withColumn("recall", F.expr("try_divide(n_found, n_found + n_missed)"))
+        .selectExpr(*FILE_KEY, "n_found", "n_missed", "n_extra", "recall", status)
     )

@@ -26,7 +26,8 @@ def ingest_file_log(spark: SparkSession, folder: str) -> DataFrame:
     data = Dataset(spark, folder)
     delivery = Delivery.inspect(data.landing_files, data.landing)
     logbook = Logbook(CuratedStore(spark, scratch_path(spark, "store")))
-    return logbook.record(utc_now(), files=delivery.file_log())["files"]
+    log = logbook.record(utc_now(), files=delivery.file_log())["files"]
+    return log.drop("n_inserted", "fatal_reason", "read_error")
 
 
 def ingest_summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,17 +1,19 @@
 """Loads of a captured landing area, run on a working copy of the store."""
 
 from collections.abc import Callable
+from functools import partial
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from oncoloom.functions.paths import batch_of_directory
 from oncoloom.jobs.ingest import Delivery
 from oncoloom.jobs.release import release
 from oncoloom.operators import deliveries, load_audit, manifests, vcf
-from oncoloom.schema import CALL_KEY, FILE_KEY, LOAD_TIME
+from oncoloom.schema import CALL_KEY, LOAD_TIME
 from oncoloom.sources.dataset import Dataset
-from oncoloom.sources.store import TABLE_NAMES, CuratedStore, loaded_at, utc_now
+from oncoloom.sources.store import TABLE_NAMES, CuratedStore, loaded_at
 from oncoloom.workspace import materialize, run_together
 
 Offer = TypeVar("Offer")
@@ -41,20 +43,20 @@ def load_samples(spark: SparkSession, folder: str) -> DataFrame:
     """Insert the cleaned manifest rows that are absent; return the table, marking the new rows."""
     data = Dataset(spark, folder)
     store = data.working_store("samples")
-    load_time = utc_now()
-    store.add_samples(store.new_samples(manifests.clean(data.manifest_rows)), load_time)
+    with store.loading() as load_time:
+        store.add_samples(store.new_samples(manifests.clean(data.manifest_rows)), load_time)
     return store.samples.read().withColumn("is_new", loaded_at(load_time)).drop(LOAD_TIME)
 
 
 def load_variants(spark: SparkSession, folder: str) -> DataFrame:
     """Insert the decoded calls that are absent, whatever the manifests say; return those rows."""
     data = Dataset(spark, folder)
-    store, offered = _copy_store_while(
-        data, lambda: vcf.decode(vcf.accepted_records(data.vcf_lines)), tables=("variants",)
+    store, files = _copy_store_while(
+        data, lambda: materialize(vcf.file_verdicts(data.vcf_lines)), tables=("variants",)
     )
-    files = materialize(data.vcf_lines.select(*FILE_KEY).distinct())
-    load_time = utc_now()
-    store.add_calls(store.new_calls(offered, files), load_time)
+    offered = vcf.from_accepted(data.vcf_lines, vcf.decode, failed=files.where("failed"))
+    with store.loading() as load_time:
+        store.add_calls(store.new_calls(offered, files), load_time)
     return store.variants.read().where(loaded_at(load_time)).drop(LOAD_TIME)
 
 
@@ -88,6 +90,35 @@ def ingest_late_files(spark: SparkSession, folder: str, grace_hours: int = 24) -
     return added.select(*CALL_KEY, load_no, "qual", "filter", "vaf")
 
 
+def ingest_concurrent_loads(
+    spark: SparkSession,
+    folder: str,
+    first_until: str = "batch_2026_07",
+    second_from: str = "batch_2026_02",
+) -> DataFrame:
+    """Run two ingests of overlapping batches at once; count rows, keys and inserts per batch."""
+    data, batch = Dataset(spark, folder), batch_of_directory()
+    shares = [
+        data.landing_files.where(part) for part in (batch < first_until, batch >= second_from)
+    ]
+    store, *offers = run_together(
+        spark,
+        lambda: data.working_store(*TABLE_NAMES),
+        *[partial(Delivery.inspect, share, data.landing) for share in shares],
+    )
+    first, second = run_together(spark, *[partial(offer.load, store) for offer in offers])
+    keyed = {
+        name: table.read().withColumn("key", F.struct(*table.key))
+        for name, table in store.tables.items()
+    }
+    return load_audit.per_batch(
+        keyed,
+        n_rows=F.count("*"),
+        n_keys=F.count_distinct("key"),
+        n_inserted=F.count_if(loaded_at(first) | loaded_at(second)),
+    )
+
+
 def ingest_validated_release(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine malformed files, load the rest, and pass or fail each directory."""
     data = Dataset(spark, folder)

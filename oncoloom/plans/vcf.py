@@ -1,43 +1,45 @@
 """Queries about VCF files as the labs sent them, whether or not a manifest lists them."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from oncoloom.operators import corrections, vcf, vcf_reports
 from oncoloom.sources.dataset import Dataset
 
 
-def _records(spark: SparkSession, folder: str) -> DataFrame:
-    return vcf.accepted_records(Dataset(spark, folder).vcf_lines)
+def _from_records(spark: SparkSession, folder: str, step: vcf.Step) -> DataFrame:
+    return vcf.from_accepted(Dataset(spark, folder).vcf_lines, step)
 
 
 def vcf_decode(spark: SparkSession, folder: str) -> DataFrame:
     """Typed variant rows, skipping faulty lines and dropping files with a fatal one."""
-    return vcf.decode(_records(spark, folder))
+    return _from_records(spark, folder, vcf.decode)
 
 
 def vcf_annotations(spark: SparkSession, folder: str) -> DataFrame:
     """The caller, population frequencies, hotspot flag and consequence of each record."""
-    return vcf.decode(_records(spark, folder), vcf.ANNOTATION_FIELDS)
+    return _from_records(spark, folder, partial(vcf.decode, fields=vcf.ANNOTATION_FIELDS))
 
 
 def vcf_genotypes(spark: SparkSession, folder: str) -> DataFrame:
     """The genotype, read depths and allele fraction of each record, in any field order."""
-    return vcf.decode(_records(spark, folder), vcf.GENOTYPE_FIELDS)
+    return _from_records(spark, folder, partial(vcf.decode, fields=vcf.GENOTYPE_FIELDS))
 
 
 def vcf_info_entries(spark: SparkSession, folder: str) -> DataFrame:
     """The INFO column as rows of key and value, including keys that the store drops."""
-    return vcf.info_entries(_records(spark, folder))
+    return _from_records(spark, folder, vcf.info_entries)
 
 
 def vcf_all_consequences(spark: SparkSession, folder: str) -> DataFrame:
     """One row per consequence annotation, with the most severe of each record marked."""
-    return vcf.all_consequences(_records(spark, folder))
+    return _from_records(spark, folder, vcf.all_consequences)
 
 
 def vcf_split_alleles(spark: SparkSession, folder: str) -> DataFrame:
     """One row per changed allele of each record, with the read depths that decoding gives up."""
-    return vcf.split_alleles(_records(spark, folder))
+    return _from_records(spark, folder, vcf.split_alleles)
 
 
 def vcf_rejected_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,7 +49,7 @@ def vcf_rejected_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def vcf_duplicate_calls(spark: SparkSession, folder: str) -> DataFrame:
     """The calls delivered more than once, as copies or in conflict, and the line that wins."""
-    return vcf_reports.duplicate_calls(_records(spark, folder))
+    return vcf_reports.duplicate_calls(Dataset(spark, folder).vcf_lines)
 
 
 def vcf_header_validation(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,17 +65,18 @@ def vcf_field_registry(spark: SparkSession, folder: str) -> DataFrame:
 
 def vcf_vaf_unit_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each file writes VAF as a fraction or in per cent, and what gets misread."""
-    return vcf_reports.vaf_unit_audit(_records(spark, folder))
+    return _from_records(spark, folder, vcf_reports.vaf_unit_audit)
 
 
 def vcf_ignored_corrections(spark: SparkSession, folder: str) -> DataFrame:
     """The fields of re-delivered calls that differ from the store, which a load would ignore."""
-    decoded = vcf.decode(_records(spark, folder))
+    decoded = _from_records(spark, folder, vcf.decode)
     return corrections.call_corrections(decoded, Dataset(spark, folder).variants)
 
 
 def vcf_control_concordance(
     spark: SparkSession, folder: str, control_id: str = "S-00000000"
 ) -> DataFrame:
-    """How well each file of the control sample agrees with the consensus of all its files."""
-    return vcf_reports.control_concordance(Dataset(spark, folder).vcf_lines, control_id)
+    """How well each file of the control sample agrees with the consensus of its other files."""
+    data = Dataset(spark, folder)
+    return vcf_reports.control_concordance(data.landing_files, data.vcf_lines, control_id)

@@ -5,20 +5,25 @@ listing in one process, cannot open just the files that a DataFrame names, and p
 files and names that start with ``_`` or ``.``, all of which an ingest must account for.
 Here the listing is a DataFrame. Python only moves bytes; the text is parsed in the JVM.
 
-A ``dir_path`` is a path or URI that every executor can reach, or is relative to ``root``.
+A ``dir_path`` is a URI, a path on ``fs.defaultFS`` as everywhere in Spark, or relative to ``root``.
 """
 
 import io
+import posixpath
 import re
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from oncoloom.schema import FILE_KEY
+from oncoloom.sources.folders import Folder
 
 BLOCK_BYTES = 16 * 1024 * 1024
 _TASK_BYTES = 128 * 1024 * 1024
@@ -28,14 +33,15 @@ _REQUEST_COST_BYTES = 256 * 1024
 _URI = re.compile(r"(?P<scheme>[a-z][a-z0-9+.-]*):(?://(?P<host>[^/]*))?(?P<path>/.*)", re.DOTALL)
 # Hadoop's names for schemes that Arrow spells differently.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
-_NOT_UTF8 = b"\xff"
 _FILE_COLUMNS = "dir_path string, file_name string"
+_READ_COLUMNS = f"{_FILE_COLUMNS}, read_error string"
 
 
 class Storage:
-    """Resolves locations under a root, keeping one connection per bucket or host."""
+    """Resolves locations under a root, in tasks too, with one connection per bucket or host."""
 
-    def __init__(self, root: str | None = None) -> None:
+    def __init__(self, spark: SparkSession, root: str | None = None) -> None:
+        self._home = _URI.fullmatch(Folder(spark, ".").uri).groupdict()
         self._prefix = [root.rstrip("/")] if root else []
         self._connections: dict[str, tuple[fs.FileSystem, str]] = {}
 
@@ -43,8 +49,9 @@ class Storage:
         """The file system of a location and the path within it. Names are never URL-decoded."""
         location = "/".join([*self._prefix, *segments])
         uri = _URI.fullmatch(location)
-        if uri is None or uri["scheme"] == "file":
-            return fs.LocalFileSystem(), uri["path"] if uri else location
+        uri = uri or self._home | {"path": posixpath.join(self._home["path"], location)}
+        if uri["scheme"] == "file":
+            return fs.LocalFileSystem(), uri["path"]
         origin = f"{_ARROW_SCHEMES.get(uri['scheme'], uri['scheme'])}://{uri['host'] or ''}/"
         if origin not in self._connections:
             self._connections[origin] = fs.FileSystem.from_uri(origin)
@@ -75,35 +82,56 @@ class _Workers:
         n_busy_cores = min(spark.sparkContext.defaultParallelism, cost // BLOCK_BYTES)
         return cls(root, max(1, n_busy_cores, cost // _TASK_BYTES))
 
-    def visit(self, work: DataFrame, visitor: Visitor, schema: str) -> DataFrame:
+    def visit(self, work: DataFrame, visitor: Visitor, columns: str) -> DataFrame:
         """Spread the rows of ``work`` over the tasks and gather the rows that the visitor gives."""
+        storage, schema = Storage(work.sparkSession, self.root), StructType.fromDDL(columns)
+        arrow_schema = to_arrow_schema(schema)
 
         def visit_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            storage = Storage(self.root)
             for batch in batches:
-                items = batch.to_pylist()
-                yield from _batched(row for item in items for row in visitor(storage, item))
+                rows = (row for item in batch.to_pylist() for row in visitor(storage, item))
+                yield from _batched(rows, arrow_schema)
 
         spread = work.repartition(self.n_tasks, F.xxhash64(*work.columns))
         return spread.mapInArrow(visit_all, schema)
 
 
-def _batched(rows: Iterable[dict]) -> Iterator[pa.RecordBatch]:
+def _batched(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     """The rows in batches of about a block of text, which bounds a task's memory."""
     pending, n_chars = [], 0
     for row in rows:
         pending.append(row)
         n_chars += sum(len(cell) for cell in row.values() if isinstance(cell, str))
         if n_chars >= BLOCK_BYTES:
-            yield pa.RecordBatch.from_pylist(pending)
+            yield pa.RecordBatch.from_pylist(pending, schema)
             pending, n_chars = [], 0
-    if pending:
-        yield pa.RecordBatch.from_pylist(pending)
+    yield pa.RecordBatch.from_pylist(pending, schema)
 
 
-def _measure(files: DataFrame) -> Row:
-    sizes = ["count(*) AS n_files", "sum(size_bytes) AS total", "max(size_bytes) AS largest"]
-    return files.selectExpr(*sizes).fillna(0).first()
+def _reporting(visitor: Visitor) -> Visitor:
+    """A visitor that, instead of failing, gives a row with the ``read_error``, or passes one on."""
+
+    def visit(storage: Storage, item: dict) -> list[dict]:
+        try:
+            return [item] if item.get("read_error") else list(visitor(storage, item))
+        except OSError as error:
+            return [item | {"read_error": f"{type(error).__name__}: {error}"}]
+
+    return visit
+
+
+class Sizes(NamedTuple):
+    """How much there is to fetch. The figures of any larger set of files serve as well."""
+
+    n_files: int
+    total_bytes: int
+    largest_bytes: int
+
+    @classmethod
+    def of(cls, files: DataFrame) -> "Sizes":
+        """Measure a listing."""
+        figures = files.selectExpr("count(*)", "sum(size_bytes)", "max(size_bytes)").first()
+        return cls(*(figure or 0 for figure in figures))
 
 
 def _entries(storage: Storage, directory: dict) -> Iterator[dict]:
@@ -129,21 +157,22 @@ def _whole_text(storage: Storage, file: dict) -> Iterator[dict]:
         yield {**file, "text": stream.read().decode(errors="replace")}
 
 
-def read_texts(files: DataFrame, root: str | None = None) -> DataFrame:
-    """The whole ``text`` of each file, for formats that cannot be split."""
-    sizes = _measure(files)
-    workers = _Workers.sized_for(files.sparkSession, root, sizes.n_files, sizes.total)
-    return workers.visit(files.select(*FILE_KEY), _whole_text, f"{_FILE_COLUMNS}, text string")
+def read_texts(
+    files: DataFrame, sizes: Sizes, root: str | None = None, report_errors: bool = False
+) -> DataFrame:
+    """The whole ``text`` of each file, for formats that cannot be split.
+
+    A failed read fails its task, which Spark retries. With ``report_errors`` it gives a row with
+    the message in ``read_error`` instead.
+    """
+    workers = _Workers.sized_for(files.sparkSession, root, sizes.n_files, sizes.total_bytes)
+    visitor = _reporting(_whole_text) if report_errors else _whole_text
+    return workers.visit(files.select(*FILE_KEY), visitor, f"{_READ_COLUMNS}, text string")
 
 
 def _read_block(storage: Storage, block: dict) -> bytes:
     """The whole lines that begin from ``start`` and before ``end``, which may be open."""
-    try:
-        stream = storage.open(block)
-    except (FileNotFoundError, PermissionError):
-        # A retry cannot help, so the file is made to fail alone rather than with the whole job.
-        return _NOT_UTF8 if block["start"] == 0 else b""
-    with stream:
+    with storage.open(block) as stream:
         if block["start"] > 0:
             stream.seek(block["start"] - 1)
             stream.readline()
@@ -160,10 +189,12 @@ def _line_count(storage: Storage, block: dict) -> Iterator[dict]:
 def _block_text(storage: Storage, block: dict) -> Iterator[dict]:
     if data := _read_block(storage, block):
         text = data.replace(b"\r\n", b"\n").removesuffix(b"\n").decode(errors="replace")
-        yield {name: block[name] for name in (*FILE_KEY, "first_line_no")} | {"text": text}
+        yield {**block, "text": text}
 
 
-def _later_blocks(files: DataFrame, workers: _Workers, block_bytes: int) -> DataFrame:
+def _later_blocks(
+    files: DataFrame, workers: _Workers, count_lines: Visitor, block_bytes: int
+) -> DataFrame:
     """Every block but the first of each file, numbered by counting the lines before it."""
     cuts = f"explode(sequence({block_bytes}L, size_bytes - 1, {block_bytes})) AS end"
     before_cuts = (
@@ -171,31 +202,38 @@ def _later_blocks(files: DataFrame, workers: _Workers, block_bytes: int) -> Data
         .selectExpr(*FILE_KEY, "size_bytes", cuts)
         .withColumn("start", F.col("end") - block_bytes)
     )
-    schema = f"{_FILE_COLUMNS}, size_bytes bigint, end bigint, start bigint, n_lines bigint"
+    columns = f"{_READ_COLUMNS}, size_bytes bigint, end bigint, n_lines bigint"
     next_line_no = F.sum("n_lines").over(Window.partitionBy(*FILE_KEY).orderBy("end")) + 1
-    return workers.visit(before_cuts, _line_count, schema).select(
-        *FILE_KEY, "size_bytes", F.col("end").alias("start"), next_line_no.alias("first_line_no")
-    )
+    counted = workers.visit(before_cuts, count_lines, columns)
+    return counted.withColumns({"start": F.col("end"), "first_line_no": next_line_no})
 
 
 def read_lines(
-    files: DataFrame, root: str | None = None, block_bytes: int = BLOCK_BYTES
+    files: DataFrame,
+    sizes: Sizes,
+    root: str | None = None,
+    report_errors: bool = False,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """``dir_path``, ``file_name``, ``line_no`` from 1 and ``line`` of every line of the files.
 
-    Lines end with LF or CRLF. Bytes that are not UTF-8 become U+FFFD, and so does a file that is
-    gone or forbidden. A file larger than ``block_bytes`` is read by several tasks, each of which
-    knows where its numbering starts, so no line is ever shuffled.
+    Lines end with LF or CRLF, and bytes that are not UTF-8 become U+FFFD. A file larger than
+    ``block_bytes`` is read by several tasks, each of which knows where its numbering starts, so
+    no line is ever shuffled. A failed read fails its task, which Spark retries. With
+    ``report_errors`` it gives a row without a line and with the message in ``read_error``.
     """
-    sizes = _measure(files)
-    workers = _Workers.sized_for(files.sparkSession, root, sizes.n_files, sizes.total)
+    guarded = _reporting if report_errors else lambda visitor: visitor
+    workers = _Workers.sized_for(files.sparkSession, root, sizes.n_files, sizes.total_bytes)
     blocks = files.selectExpr(*FILE_KEY, "size_bytes", "0L AS start", "1L AS first_line_no")
-    if sizes.largest > block_bytes:
-        blocks = blocks.unionByName(_later_blocks(files, workers, block_bytes))
+    if sizes.largest_bytes > block_bytes:
+        later = _later_blocks(files, workers, guarded(_line_count), block_bytes)
+        blocks = blocks.unionByName(later, allowMissingColumns=True)
     end = F.col("start") + block_bytes
     blocks = blocks.withColumn("end", F.when(end < F.col("size_bytes"), end))
-    schema = f"{_FILE_COLUMNS}, first_line_no bigint, text string"
-    texts = workers.visit(blocks, _block_text, schema)
-    return texts.select(
-        *FILE_KEY, "first_line_no", F.posexplode(F.split("text", "\n")).alias("position", "line")
-    ).selectExpr(*FILE_KEY, "first_line_no + position AS line_no", "line")
+    columns = f"{_READ_COLUMNS}, first_line_no bigint, text string"
+    lines = (
+        workers.visit(blocks, guarded(_block_text), columns)
+        .select("*", F.posexplode_outer(F.split("text", "\n")).alias("position", "line"))
+        .selectExpr(*FILE_KEY, "first_line_no + position AS line_no", "line", "read_error")
+    )
+    return lines if report_errors else lines.drop("read_error")

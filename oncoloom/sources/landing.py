@@ -1,19 +1,27 @@
 """The content of landed files, whether they are real files or were captured in tables."""
 
-from dataclasses import dataclass
-from typing import Protocol
+from dataclasses import dataclass, replace
+from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oncoloom.functions.paths import batch_of_directory, is_manifest, is_vcf, sample_of_file
+from oncoloom.operators import relational
 from oncoloom.operators.deliveries import inspect_lines
 from oncoloom.operators.manifest_csv import parse_manifests
-from oncoloom.operators.relational import is_small, lookup, pruned
-from oncoloom.operators.vcf import is_data_line
+from oncoloom.operators.relational import lookup, pruned
+from oncoloom.operators.vcf import Step, is_data_line, without_files
 from oncoloom.schema import FILE_KEY, LINE_KEY
-from oncoloom.sources.files import list_files, read_lines, read_texts
-from oncoloom.workspace import materialize_as_table
+from oncoloom.sources.files import BLOCK_BYTES, Sizes, list_files, read_lines, read_texts
+from oncoloom.workspace import materialize, materialize_as_table
+
+
+class Manifests(NamedTuple):
+    """Manifest ``rows`` with cells as typed, and ``errors``: a ``read_error`` per ``dir_path``."""
+
+    rows: DataFrame
+    errors: DataFrame
 
 
 class Landing(Protocol):
@@ -22,14 +30,17 @@ class Landing(Protocol):
     That DataFrame may be read more than once, so it should be materialized.
     """
 
-    def read_manifests(self, files: DataFrame) -> DataFrame:
-        """The records of these manifests, cells as typed."""
+    def prepared_for(self, files: DataFrame) -> "Landing":
+        """A landing for reading any of these files, which has measured them once and for all."""
 
-    def read_vcfs(self, files: DataFrame) -> DataFrame:
-        """The numbered lines of these files."""
+    def read_manifests(self, files: DataFrame) -> Manifests:
+        """The records of these manifests, materialized, and why any could not be read."""
 
     def inspect_vcfs(self, files: DataFrame) -> DataFrame:
-        """The findings of ``deliveries.inspect_lines`` for these files."""
+        """The findings of ``deliveries.inspect_lines`` for these files, read errors included."""
+
+    def read_vcfs(self, files: DataFrame, step: Step) -> DataFrame:
+        """What ``step`` makes of the numbered lines of these files. A read error fails the job."""
 
 
 @dataclass(frozen=True)
@@ -37,30 +48,46 @@ class LandingFolder:
     """Real files on storage that every executor can read. They are never changed."""
 
     root: str | None = None
+    block_bytes: int = BLOCK_BYTES
+    sizes: Sizes | None = None
 
     def list_files(self, directories: DataFrame) -> DataFrame:
         """The files directly in each ``dir_path``, as of now."""
         return materialize_as_table(list_files(directories, self.root))
 
-    def read_manifests(self, files: DataFrame) -> DataFrame:
-        """The records of these manifests, each file bound by its own header."""
-        return parse_manifests(read_texts(files, self.root).withColumnRenamed("text", "csv_text"))
+    def prepared_for(self, files: DataFrame) -> "LandingFolder":
+        """The folder with the figures by which its reads are divided among tasks."""
+        return replace(self, sizes=Sizes.of(files))
 
-    def read_vcfs(self, files: DataFrame) -> DataFrame:
-        """The numbered lines of these files; no other file is opened."""
-        return read_lines(files, self.root)
+    def _texts(self, files: DataFrame, report_errors: bool = False) -> DataFrame:
+        texts = read_texts(files, self.sizes or Sizes.of(files), self.root, report_errors)
+        return texts.withColumnRenamed("text", "csv_text")
+
+    def _lines(self, files: DataFrame, report_errors: bool = False) -> DataFrame:
+        sizes = self.sizes or Sizes.of(files)
+        return read_lines(files, sizes, self.root, report_errors, self.block_bytes)
+
+    def read_manifests(self, files: DataFrame) -> Manifests:
+        """The records of these manifests, each file bound by its own header."""
+        texts = materialize(self._texts(files, report_errors=True))
+        errors = texts.where("read_error IS NOT NULL").select("dir_path", "read_error")
+        return Manifests(materialize(parse_manifests(texts)), errors)
 
     def inspect_vcfs(self, files: DataFrame) -> DataFrame:
-        """The counts and faults of these files."""
-        return inspect_lines(self.read_vcfs(files))
+        """The counts, faults and read errors of these files."""
+        return inspect_lines(self._lines(files, report_errors=True))
+
+    def read_vcfs(self, files: DataFrame, step: Step) -> DataFrame:
+        """What ``step`` makes of the lines of these files; no other file is opened."""
+        return step(self._lines(files))
 
     def scan_manifests(self, directories: DataFrame) -> DataFrame:
         """The records of the manifests in the directories, as one all-text table."""
-        return self.read_manifests(self.list_files(directories).where(is_manifest()))
+        return parse_manifests(self._texts(self.list_files(directories).where(is_manifest())))
 
     def scan_data_lines(self, directories: DataFrame) -> DataFrame:
         """The numbered data lines of all VCF files in the directories, with the run of each."""
-        lines = self.read_vcfs(self.list_files(directories).where(is_vcf()))
+        lines = self._lines(self.list_files(directories).where(is_vcf()))
         without_mark = F.regexp_replace("line", r"\A\x{FEFF}", "")
         line = F.when(F.col("line_no") == 1, without_mark).otherwise(F.col("line"))
         n_columns = (F.regexp_count("line", F.lit("\t")) + 1).alias("n_columns")
@@ -71,35 +98,43 @@ class LandingFolder:
         )
 
 
+def _without_errors(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("read_error", F.lit(None).cast("string"))
+
+
 @dataclass(frozen=True)
 class LandingTables:
     """A landing area captured as a table of manifest records and a table of VCF lines."""
 
     manifest_rows: DataFrame
     vcf_lines: DataFrame
+    files_are_few: bool = False
 
-    def read_manifests(self, files: DataFrame) -> DataFrame:
-        """The captured records of these manifests."""
-        return lookup(self.manifest_rows, files.select("dir_path"), ["dir_path"], "left_semi")
+    def prepared_for(self, files: DataFrame) -> "LandingTables":
+        """The tables, narrowed to the directories of the files if those are few."""
+        lines = pruned(self.vcf_lines, files.select("dir_path"))
+        return LandingTables(
+            self.manifest_rows, lines, relational.is_small(files.select(*FILE_KEY))
+        )
 
-    def read_vcfs(self, files: DataFrame) -> DataFrame:
-        """The captured lines of these files."""
-        chosen = files.select(*FILE_KEY)
-        if is_small(chosen):
-            return self._lines_of_few(chosen)
-        return lookup(self.vcf_lines, chosen, FILE_KEY, "left_semi")
+    def read_manifests(self, files: DataFrame) -> Manifests:
+        """The captured records of these manifests."""
+        directories = files.select("dir_path")
+        rows = lookup(self.manifest_rows, directories, ["dir_path"], "left_semi")
+        return Manifests(materialize(rows), _without_errors(directories.limit(0)))
 
     def inspect_vcfs(self, files: DataFrame) -> DataFrame:
-        """The counts and faults of these files.
+        """The counts and faults of these files."""
+        return self.read_vcfs(files, lambda lines: inspect_lines(_without_errors(lines)))
 
-        If they are too many to broadcast, all files are condensed before any is chosen, which
-        is cheaper than shuffling lines.
+    def read_vcfs(self, files: DataFrame, step: Step) -> DataFrame:
+        """What ``step`` makes of the captured lines of these files, which are never shuffled.
+
+        If the files are too many to broadcast, all others are excluded instead. That list, which
+        includes the files that nobody announced, is usually far shorter.
         """
         chosen = files.select(*FILE_KEY)
-        if is_small(chosen):
-            return inspect_lines(self._lines_of_few(chosen))
-        return lookup(inspect_lines(self.vcf_lines), chosen, FILE_KEY, "left_semi")
-
-    def _lines_of_few(self, few_files: DataFrame) -> DataFrame:
-        lines = pruned(self.vcf_lines, few_files.select("dir_path"))
-        return lines.join(F.broadcast(few_files), FILE_KEY, "left_semi")
+        if self.files_are_few or relational.is_small(chosen):
+            return step(self.vcf_lines.join(F.broadcast(chosen), FILE_KEY, "left_semi"))
+        others = lookup(self.vcf_lines.select(*FILE_KEY).distinct(), chosen, FILE_KEY, "left_anti")
+        return without_files(self.vcf_lines, others, step)

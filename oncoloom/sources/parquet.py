@@ -1,14 +1,24 @@
 """Append-only Parquet tables. Nothing here overwrites or deletes a file."""
 
+import json
+import re
 import secrets
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from oncoloom.operators.relational import first_per_key
+from oncoloom.operators.relational import first_per_key, stack
+from oncoloom.sources.folders import Folder
+
+TARGET_FILE_BYTES = 128 << 20
+# Row groups are what a filter can skip, so a file has several.
+_ROW_GROUP_BYTES = 16 << 20
+_MERGED = "_merged"
+# Spark gives all files of one write the same UUID in their names.
+_WRITE_ID = "[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}"
 
 # Spark reads an empty partition value back as null, and gives two names a meaning of its own.
 # Such a name gets one more tilde in the folder's name than it has in the table.
@@ -26,8 +36,9 @@ class ParquetTable:
     anything: older files read as null there. Partition columns must be text and part of the key.
     Keys stay unique as long as one job at a time writes.
 
-    Set ``gather_folders`` where one write fills many folders. It costs a shuffle, which brings
-    each folder's rows together into few files yet splits a large folder over many tasks.
+    With ``cluster_by``, each write is sorted by folder and those columns. That costs a shuffle,
+    after which the number of files follows the amount of data, and a filter on the first of the
+    columns skips most files and row groups.
     """
 
     spark: SparkSession
@@ -35,8 +46,7 @@ class ParquetTable:
     schema: StructType
     key: Sequence[str]
     partition_by: Sequence[str] = ()
-    sort_by: Sequence[str] = ()
-    gather_folders: bool = False
+    cluster_by: Sequence[str] = ()
 
     def create(self) -> "ParquetTable":
         """Make the table, empty, unless its folder exists."""
@@ -50,8 +60,26 @@ class ParquetTable:
 
     def read(self) -> DataFrame:
         """The rows stored at this moment; later appends do not show in the result."""
-        rows = self.spark.read.schema(self.schema).parquet(self.path)
-        return self._respelled(rows, _FROM_FOLDER).to(self.schema)
+        return self.read_with_files().drop("file")
+
+    def read_with_files(self) -> DataFrame:
+        """The rows with ``file``, a struct of the ``id`` and ``bytes`` of the file of each.
+
+        Merged files lie in a hidden folder, beside lists of the files that they stand in for.
+        """
+        merged = Folder(self.spark, f"{self.path}/{_MERGED}")
+        lists = [name for name in merged.modified() if name.endswith(".json")]
+        replaced = [file for name in lists for file in json.loads(merged.read(name))]
+        paths = [self.path, *(f"{merged.uri}/{name.removesuffix('.json')}" for name in lists)]
+        return stack(*(self._scan(path, replaced) for path in paths))
+
+    def _scan(self, path: str, replaced: list[str]) -> DataFrame:
+        rows = self.spark.read.schema(self.schema).parquet(path)
+        file_id = F.substring_index("_metadata.file_path", "/", -len(self.partition_by) - 1)
+        if replaced:
+            rows = rows.where(~file_id.isin(replaced))
+        file = F.struct(file_id.alias("id"), F.col("_metadata.file_size").alias("bytes"))
+        return self._respelled(rows.select(*self.schema.names, file.alias("file")), _FROM_FOLDER)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows without checking keys. Missing columns are null and others are dropped."""
@@ -62,16 +90,55 @@ class ParquetTable:
         stored_keys = self.read().select(*self.key)
         self.append(rows.join(stored_keys, list(self.key), "left_anti"))
 
+    def compact(self, target_bytes: int = TARGET_FILE_BYTES) -> int:
+        """Merge the files of each folder that has more than it needs; return how many there were.
+
+        The merged files take the others' place for ``read`` in one step, when their list is
+        published, so a stop before that changes nothing. The replaced files stay where they are.
+        """
+        rows = self.read_with_files()
+        files = rows.select(*self.partition_by, "file.*").distinct()
+        folders = files.groupBy(*self.partition_by).agg(
+            F.collect_list("id").alias("ids"),
+            F.ceil(F.sum("bytes") / target_bytes).alias("n_needed"),
+            F.count_distinct(F.regexp_extract("id", _WRITE_ID, 0)).alias("n_writes"),
+        )
+        folders = folders.where("size(ids) > n_needed AND (n_needed = 1 OR n_writes > 1)").collect()
+        if not folders:
+            return 0
+
+        def rows_in(chosen: list[Row]) -> DataFrame:
+            ids = [file for folder in chosen for file in folder.ids]
+            return self._for_folders(rows.where(F.col("file.id").isin(ids)))
+
+        order = [*self.partition_by, *(self.cluster_by or self.key)]
+        small = [folder for folder in folders if folder.n_needed == 1]
+        parts = [rows_in(small).repartition(len(small), *self.partition_by)] if small else []
+        if large := [folder for folder in folders if folder.n_needed > 1]:
+            n_files = sum(folder.n_needed for folder in large)
+            parts.append(rows_in(large).repartitionByRange(n_files, *order))
+        name, replaced = secrets.token_hex(16), [file for folder in folders for file in folder.ids]
+        for part in parts:
+            self._save(part.sortWithinPartitions(*order), f"{self.path}/{_MERGED}/{name}", "append")
+        Folder(self.spark, f"{self.path}/{_MERGED}").publish(f"{name}.json", json.dumps(replaced))
+        return len(replaced)
+
+    def _for_folders(self, rows: DataFrame) -> DataFrame:
+        return self._respelled(self._conformed(rows), _TO_FOLDER)
+
     def _write(self, rows: DataFrame, mode: str) -> None:
-        rows = self._respelled(self._conformed(rows), _TO_FOLDER)
-        if self.gather_folders:
-            rows = rows.hint("rebalance", *self.partition_by)
-        if self.sort_by:
-            rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
+        rows = self._for_folders(rows)
+        if self.cluster_by:
+            order = [*self.partition_by, *self.cluster_by]
+            rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+        self._save(rows, self.path, mode)
+
+    def _save(self, rows: DataFrame, path: str, mode: str) -> None:
         # Under the default attempt number, committing would also publish the finished tasks of
         # an earlier job that was killed, and their rows would be stored twice.
         writer = rows.write.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
-        writer.mode(mode).partitionBy(*self.partition_by).parquet(self.path)
+        writer = writer.option("parquet.block.size", _ROW_GROUP_BYTES)
+        writer.mode(mode).partitionBy(*self.partition_by).parquet(path)
 
     def _respelled(self, rows: DataFrame, rule: str) -> DataFrame:
         return rows.withColumns({name: F.expr(rule.format(name)) for name in self.partition_by})
@@ -89,23 +156,60 @@ class VersionedTable:
     """A table whose rows are updated by appending them again under a higher version.
 
     Reading gives the latest row of each key. Writing a version twice, as a stream does when it
-    repeats a portion after a stop, therefore does no harm.
+    repeats a portion after a stop, therefore does no harm. After ``max_writes`` updates the latest
+    rows move to a new *generation* folder, so a read never goes through a long history. Earlier
+    generations are not read again and may be removed.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        key: Sequence[str],
+        max_writes: int = 16,
+    ) -> None:
         versioned = StructType([*schema, StructField("version", LongType())])
-        self._changes = ParquetTable(spark, path, versioned, [*key, "version"])
-        self._key = key
+        self._root = ParquetTable(spark, path, versioned, [*key, "version"])
+        self._folder, self._key, self._max_writes = Folder(spark, path), key, max_writes
+
+    def _newest(self, suffix: str) -> int:
+        found = (re.fullmatch(rf"(\d+){suffix}", name) for name in self._folder.modified())
+        return max((int(match[1]) for match in found if match), default=0)
+
+    def _generation(self, number: int | None = None) -> ParquetTable:
+        """A numbered generation, or the newest that is complete."""
+        return replace(self._root, path=f"{self._root.path}/{number or self._newest('.complete')}")
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        return first_per_key(rows, self._key, [F.desc("version")])
 
     def create(self) -> "VersionedTable":
-        """Make the table, empty, unless its folder exists."""
-        self._changes.create()
+        """Make the table, empty, unless it exists."""
+        self._generation().create()
         return self
 
     def update(self, rows: DataFrame, version: int) -> None:
         """Record new values for the keys of ``rows``."""
-        self._changes.append(rows.withColumn("version", F.lit(version)))
-
-    def read(self) -> DataFrame:
-        """The latest row of each key."""
-        return first_per_key(self._changes.read(), self._key, [F.desc("version")]).drop("version")
+        current = self._generation().create()
+        history = current.read()
+        writes = {re.findall(_WRITE_ID, file)[-1] for file in history.inputFiles()}
+        if len(writes) > self._max_writes:
+            number = self._newest("") + 1
+            current = self._generation(number)
+            settled = self._latest(history.where(F.col("version") != version))
+            replace(current, cluster_by=self._key).create_from(settled)
+            self._folder.write(f"{number}.complete")
+        current.append(rows.withColumn("version", F.lit(version)))
+
+    def read(
+        self, before: int | None = None, narrow: Callable[[DataFrame], DataFrame] | None = None
+    ) -> DataFrame:
+        """The latest row of each key, or the latest ``before`` the version now being written.
+
+        ``narrow`` may leave out keys, which is done before the versions are compared.
+        """
+        rows = self._generation().read()
+        if before is not None:
+            rows = rows.where(F.col("version") < before)
+        return self._latest(narrow(rows) if narrow else rows).drop("version")

@@ -1,6 +1,7 @@
 """The curated store: the tables ``samples`` and ``variants``, which only ever gain rows."""
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import datetime, timezone
 from functools import partial
 
@@ -10,7 +11,9 @@ from pyspark.sql import functions as F
 from oncoloom.functions.paths import batch_of_directory, sample_of_file
 from oncoloom.operators.relational import first_per_key, narrowed, pruned
 from oncoloom.schema import CALL_KEY, LINE_KEY, LOAD_TIME, RUN_KEY, SAMPLES, VARIANTS
-from oncoloom.sources.parquet import ParquetTable
+from oncoloom.sources.folders import Folder
+from oncoloom.sources.leases import sole_writer
+from oncoloom.sources.parquet import TARGET_FILE_BYTES, ParquetTable
 from oncoloom.workspace import materialize, run_together
 
 TABLE_NAMES = ("samples", "variants")
@@ -39,22 +42,25 @@ class CuratedStore:
     """The two curated tables in one folder.
 
     A load inserts the keys that are absent and never updates, so it can be repeated at any
-    point: after a failure, or to pick up late files. Run one load at a time.
+    point: after a failure, or to pick up late files. Loads take turns. One that has waited
+    ``patience_seconds`` for another is refused with ``StoreBusyError``, and one that died
+    delays the next by two minutes at most.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, patience_seconds: float = 900) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
+        self.patience_seconds = patience_seconds
         self.samples = ParquetTable(spark, f"{self.path}/samples.parquet", SAMPLES, RUN_KEY)
-        # A load reads only the folders of its own batches. Genome order keeps the calls of a
-        # gene together, so that a question about one gene skips most row groups.
+        # A load reads only the folders of its own batches, and a question about a gene only the
+        # files and row groups that hold it. The other two columns divide a very common gene.
         self.variants = ParquetTable(
             spark,
             f"{self.path}/variants.parquet",
             VARIANTS,
             CALL_KEY,
             partition_by=["batch_id"],
-            sort_by=["chrom", "pos"],
+            cluster_by=["gene", "pos", "sample_id"],
         )
 
     @property
@@ -68,6 +74,22 @@ class CuratedStore:
             table.create()
         return self
 
+    @contextmanager
+    def loading(self) -> Iterator[datetime]:
+        """Be the only writer during a block, which is given the time to stamp its rows with.
+
+        Choose the new rows and add them within one block, so that none is stored in between.
+        """
+        with sole_writer(Folder(self.spark, f"{self.path}/_writers"), self.patience_seconds):
+            self.create()
+            yield utc_now()
+
+    def compact(self, target_bytes: int = TARGET_FILE_BYTES) -> dict[str, int]:
+        """Merge the small files that many loads have left; return how many of each table."""
+        with self.loading():
+            jobs = [partial(table.compact, target_bytes) for table in self.tables.values()]
+            return dict(zip(self.tables, run_together(self.spark, *jobs)))
+
     def copy_to(self, path: str, table_names: Collection[str] = TABLE_NAMES) -> "CuratedStore":
         """A new store, at an unused path, with the rows of the named tables and no others."""
         target = CuratedStore(self.spark, path)
@@ -91,7 +113,7 @@ class CuratedStore:
         ``files`` lists, materialized, the files that the calls came from. Only the stored keys of
         their batches are read, and a small load shuffles only those of its own runs.
         """
-        runs = files.select(sample_of_file(), batch_of_directory())
+        runs = files.select(sample_of_file(), batch_of_directory()).distinct()
         stored = narrowed(pruned(self.variants.read(), runs.select("batch_id")), runs)
         winners = first_per_key(offered, _CALL_KEY_FOR_SORTING, LINE_KEY)
         return winners.join(stored, _CALL_KEY_FOR_SORTING, "left_anti")

@@ -4,6 +4,8 @@ A portion that is repeated after a stop offers the same keys again, and the stor
 absent keys, so every row is stored exactly once.
 """
 
+import hashlib
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -11,63 +13,101 @@ from pyspark.sql.types import LongType, StringType
 
 from oncoloom.functions.paths import is_manifest, is_vcf
 from oncoloom.jobs.ingest import Delivery
+from oncoloom.jobs.logbook import Logbook
 from oncoloom.operators import manifests
-from oncoloom.operators.deliveries import in_manifested_directories, landed_files
+from oncoloom.operators.deliveries import in_manifested_directories
 from oncoloom.operators.manifest_csv import parse_manifests
-from oncoloom.operators.relational import lookup, narrowed, stack
+from oncoloom.operators.relational import lookup, narrowed, pruned, stack
 from oncoloom.schema import FILE_KEY, schema_of
 from oncoloom.sources.landing import Landing
-from oncoloom.sources.parquet import ParquetTable
-from oncoloom.sources.store import CuratedStore, utc_now
+from oncoloom.sources.parquet import VersionedTable
+from oncoloom.sources.store import CuratedStore
 from oncoloom.workspace import materialize
 
 _LEDGER = schema_of(
-    dir_path=StringType(), file_name=StringType(), size_bytes=LongType(), portion_no=LongType()
+    dir_path=StringType(), file_name=StringType(), size_bytes=LongType(), status=StringType()
 )
+# Outcomes that another attempt may change.
+_UNSETTLED = ["no_manifest", "manifest_unreadable", "unreadable"]
+
+
+def _due_files(announced: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The new files, the unsettled ones that have a manifest by now, and the manifests needed."""
+    new = announced.join(earlier, FILE_KEY, "left_anti")
+    unsettled = earlier.where(F.col("status").isin(_UNSETTLED))
+    due = stack(new, in_manifested_directories(unsettled, stack(new, earlier)))
+    needed = earlier.where(is_manifest()).join(due, "dir_path", "left_semi")
+    return stack(due, needed).groupBy(*FILE_KEY).agg(F.max("size_bytes").alias("size_bytes"))
 
 
-def _ready_files(new: DataFrame, earlier: DataFrame) -> DataFrame:
-    """The new files, the manifests they need, and the files that waited for a new manifest."""
-    directories = new.select("dir_path").distinct()
-    known_manifests = earlier.where(is_manifest()).join(directories, "dir_path", "left_semi")
-    return stack(new, known_manifests, in_manifested_directories(earlier, new))
+def _outcomes(delivery: Delivery) -> DataFrame:
+    read = delivery.files.where(is_manifest()).join(delivery.manifest_errors, "dir_path", "left")
+    status = F.expr("if(read_error IS NULL, 'loaded', 'unreadable')")
+    return stack(delivery.outcomes, read.withColumn("status", status))
+
+
+def _reports(delivery: Delivery, earlier: DataFrame) -> dict[str, DataFrame]:
+    """The reports of a portion. Those on a manifest come with the portion that first reads it."""
+    reports = delivery.reports() | {
+        "refused_directories": delivery.refused(delivery.manifest_errors)
+    }
+    read_before = earlier.where(is_manifest() & (F.col("status") == "loaded")).select("dir_path")
+    for name in ("unmatched_samples", "duplicate_keys", "unparsed_values"):
+        reports[name] = lookup(reports[name], read_before, ["dir_path"], "left_anti")
+    return reports
 
 
 def ingest_on_arrival(
-    notices: DataFrame, landing: Landing, store: CuratedStore, state_path: str
+    notices: DataFrame,
+    landing: Landing,
+    store: CuratedStore,
+    state_path: str,
+    loose_dates: bool = False,
 ) -> DataStreamWriter:
     """Ingest each file once its own notice and that of its directory's manifest have come.
 
-    Notices may repeat and come in any order. The files announced so far are kept in a ledger
-    table under ``state_path``. A stream-stream join could do the waiting instead, but would keep
-    all files of a directory in the state of one task, for ever.
+    Notices may repeat and come in any order. A ledger table under ``state_path`` keeps the outcome
+    of each file, and one that could not be read is tried again with the next notice from its
+    directory. Each portion writes the reports of an ingest to the store's logbook, once.
+
+    A stream-stream join could do the waiting instead, but would keep all files of a directory in
+    the state of one task, for ever.
     """
     store.create()
-    ledger = ParquetTable(store.spark, f"{state_path}/ledger", _LEDGER, FILE_KEY).create()
+    ledger = VersionedTable(store.spark, f"{state_path}/ledger", _LEDGER, FILE_KEY).create()
+    logbook, stream_id = Logbook(store), hashlib.sha256(state_path.encode()).hexdigest()[:12]
 
     def load_portion(portion: DataFrame, portion_no: int) -> None:
+        announced = portion.where(is_manifest() | is_vcf())
+        directories = announced.select("dir_path").distinct()
         # Entries left by an interrupted attempt at this portion must not count as earlier.
-        earlier = ledger.read().where(F.col("portion_no") < portion_no).drop("portion_no")
-        earlier = narrowed(earlier, portion.select("dir_path"))
-        announced = landed_files(portion.where(is_manifest() | is_vcf()))
-        new = materialize(announced.join(earlier, FILE_KEY, "left_anti"))
-        ledger.append(new.withColumn("portion_no", F.lit(portion_no)))
-        Delivery.inspect(_ready_files(new, earlier), landing).load(store)
+        earlier = materialize(
+            ledger.read(portion_no, lambda rows: narrowed(pruned(rows, directories), directories))
+        )
+        delivery = Delivery.inspect(_due_files(announced, earlier), landing)
+        if loose_dates:
+            delivery = delivery.with_loose_dates()
+        delivery.load(store)
+        load_id = f"stream-{stream_id}-{portion_no:09d}"
+        logbook.alert(logbook.record(load_id, **_reports(delivery, earlier)))
+        ledger.update(_outcomes(delivery), portion_no)
 
     writer = notices.writeStream.foreachBatch(load_portion)
     return writer.option("checkpointLocation", f"{state_path}/checkpoint")
 
 
 def load_uploaded_manifests(
-    uploads: DataFrame, store: CuratedStore, state_path: str
+    uploads: DataFrame, store: CuratedStore, state_path: str, loose_dates: bool = False
 ) -> DataStreamWriter:
     """Parse, clean and store manifests as they are uploaded; the earliest upload of a key wins."""
     store.create()
 
     def load_portion(portion: DataFrame, _: int) -> None:
-        cleaned = manifests.clean(parse_manifests(portion))
+        rows = parse_manifests(portion)
+        cleaned = manifests.clean(manifests.with_loose_dates(rows) if loose_dates else rows)
         offered = lookup(cleaned, portion.select("dir_path", "arrived_at"), ["dir_path"])
-        store.add_samples(store.new_samples(offered, order=["arrived_at", "dir_path"]), utc_now())
+        with store.loading() as load_time:
+            store.add_samples(store.new_samples(offered, ["arrived_at", "dir_path"]), load_time)
 
     writer = uploads.writeStream.foreachBatch(load_portion)
     return writer.option("checkpointLocation", f"{state_path}/checkpoint")

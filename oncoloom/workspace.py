@@ -9,6 +9,8 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from oncoloom.sources.folders import Folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -42,10 +44,11 @@ def materialize_as_table(rows: DataFrame) -> DataFrame:
     """Like ``materialize``, for rows that may be far larger than what they were derived from.
 
     A checkpoint inherits the planner's size estimate, and a wrong one can get it broadcast.
-    A written table is judged by its real size.
+    A written table is judged by its real size. It is removed when the application ends.
     """
     path = scratch_path(rows.sparkSession, "table")
     rows.write.parquet(path)
+    Folder(rows.sparkSession, path).withdraw_at_exit()
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -29,7 +29,8 @@ def spark():
 @pytest.fixture(scope="session")
 def generated_dataset() -> str:
     """A generated cohort of a few hundred runs."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    folder = os.environ.get("TEST_DATA_DIR") or pytest.skip("TEST_DATA_DIR is not set")
+    return os.path.join(folder, "sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -1,9 +1,13 @@
 """Listing and reading real files."""
 
+from types import SimpleNamespace
+
 import pytest
 from pyarrow.fs import LocalFileSystem
+from pyspark.errors import PythonException
 
-from oncoloom.sources.files import Storage, list_files, read_lines
+from oncoloom.sources import files as file_access
+from oncoloom.sources.files import Sizes, Storage, list_files, read_lines
 from oncoloom.sources.landing import LandingFolder
 from tests.support.compare import assert_rows
 from tests.support.odd_cohort import UNDECODABLE
@@ -29,7 +33,8 @@ def test_line_numbers_do_not_depend_on_how_a_file_is_split(spark, tmp_path, bloc
     (tmp_path / "unix").write_bytes("".join(f"{line}\n" for line in lines).encode())
     (tmp_path / "dos").write_bytes("\r\n".join(lines).encode())
     (tmp_path / "empty").write_bytes(b"")
-    read = read_lines(list_files(directories(spark, tmp_path)), block_bytes=block_bytes)
+    files = list_files(directories(spark, tmp_path))
+    read = read_lines(files, Sizes.of(files), block_bytes=block_bytes)
     expected = [(name, *numbered) for name in ("unix", "dos") for numbered in enumerate(lines, 1)]
     assert_rows(read.drop("dir_path"), expected)
 
@@ -38,8 +43,12 @@ def test_a_wrong_notice_neither_cuts_a_file_short_nor_stops_the_others(spark, tm
     (tmp_path / "longer").write_text("one\ntwo\n")
     notices = [(str(tmp_path), "longer", 0), (str(tmp_path), "gone", 9)]
     files = spark.createDataFrame(notices, "dir_path string, file_name string, size_bytes bigint")
-    expected = [("longer", 1, "one"), ("longer", 2, "two"), ("gone", 1, UNDECODABLE)]
-    assert_rows(read_lines(files, block_bytes=4).drop("dir_path"), expected)
+    read = read_lines(files, Sizes.of(files), report_errors=True, block_bytes=4)
+    found = read.selectExpr("file_name", "line_no", "line", "split_part(read_error, ':', 1)")
+    whole = [("longer", 1, "one", None), ("longer", 2, "two", None)]
+    assert_rows(found.distinct(), [*whole, ("gone", None, None, "FileNotFoundError")])
+    with pytest.raises(PythonException, match="FileNotFoundError"):
+        read_lines(files, Sizes.of(files)).collect()
 
 
 def test_scan_keeps_data_lines_and_takes_the_run_from_the_path(spark, tmp_path):
@@ -55,6 +64,15 @@ def test_scan_keeps_data_lines_and_takes_the_run_from_the_path(spark, tmp_path):
 
 
 @pytest.mark.parametrize("root", ["/data", "/data/", "file:/data", "file:///data"])
-def test_local_locations_resolve_without_decoding(root):
-    system, path = Storage(root).resolve("b 1", "5%20.vcf")
+def test_local_locations_resolve_without_decoding(spark, root):
+    system, path = Storage(spark, root).resolve("b 1", "5%20.vcf")
     assert isinstance(system, LocalFileSystem) and path == "/data/b 1/5%20.vcf"
+
+
+def test_a_path_without_a_scheme_lies_on_the_default_file_system(spark, monkeypatch):
+    # The address is made up, and nothing connects to it.
+    cluster = spark.newSession()
+    cluster.conf.set("fs.defaultFS", "hdfs://localhost:1")
+    connector = SimpleNamespace(from_uri=lambda origin: (origin, ""))
+    monkeypatch.setattr(file_access, "fs", SimpleNamespace(FileSystem=connector))
+    assert Storage(cluster).resolve("/landing", "b1") == ("hdfs://localhost:1/", "/landing/b1")

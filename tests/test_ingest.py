@@ -1,17 +1,20 @@
 """Ingest of real batch directories, end to end. All samples and calls are made up."""
 
+from contextlib import suppress
 from dataclasses import replace
 from datetime import date, timedelta
 
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, PythonException
 
 from oncoloom import cli
-from oncoloom.jobs.ingest import ingest_directories
+from oncoloom.jobs.ingest import Delivery, ingest_delivery, ingest_directories, inspect_directories
 from oncoloom.jobs.logbook import Logbook
 from oncoloom.jobs.release import quarantine_table, release_directories
 from oncoloom.plans.cohort import gene_carriers
 from oncoloom.schema import LATER_VARIANT_COLUMNS, SAMPLES, VARIANTS
+from oncoloom.sources import files
+from oncoloom.sources.landing import LandingFolder
 from oncoloom.sources.store import CuratedStore, utc_now
 from tests.support.builders import call, deliver, frame, record
 from tests.support.compare import assert_rows, rows_of
@@ -93,13 +96,13 @@ def test_everything_left_out_is_reported(loaded):
     reports = {name: rows.drop("dir_path") for name, rows in result.reports.items()}
     assert result.succeeded
     assert_rows(
-        reports["files"].drop("file_name"),
+        reports["files"].drop("file_name", "n_inserted", "read_error"),
         [
-            ("S1", "loaded", 3, 1, None),
-            ("S2", "loaded", 1, 1, None),
-            ("S4", "failed", 0, 0, 4),
-            ("S9", "unlisted", 0, 0, None),
-            ("S1", "loaded", 1, 0, None),
+            ("S1", "loaded", 3, 1, None, None),
+            ("S2", "loaded", 1, 1, None, None),
+            ("S4", "failed", 0, 0, 4, "bad_pos"),
+            ("S9", "unlisted", 0, 0, None, None),
+            ("S1", "loaded", 1, 0, None, None),
         ],
     )
     assert_rows(
@@ -150,6 +153,55 @@ def test_missing_directory_or_manifest_is_an_error_that_stops_no_other(spark, tm
     assert_rows(store.variants.read().select("sample_id", "batch_id"), [("S2", "good")])
 
 
+def test_a_file_that_vanishes_after_inspection_fails_the_load(spark, tmp_path):
+    batch = deliver(tmp_path / "b1", "sample_id\nS1\nS2\n", S1=[record()], S2=[record()])
+    store = CuratedStore(spark, str(tmp_path / "store"))
+    inspected = inspect_directories(spark, batch, root=None, loose_dates=False)
+    (tmp_path / "b1" / "S1.somatic.vcf").unlink()
+    with pytest.raises(PythonException, match="FileNotFoundError"):
+        ingest_delivery(store, *inspected)
+    assert store.variants.read().isEmpty() and not (tmp_path / "store" / "log").exists()
+
+
+def test_one_unreadable_block_costs_its_whole_file_and_no_other(spark, tmp_path, monkeypatch):
+    calls = [record(pos=pos) for pos in range(20)]
+    batch = deliver(tmp_path / "b1", "sample_id\nS1\nS2\n", S1=calls, S2=calls)
+    read_block = files._read_block
+
+    def fail_once_in_the_middle(storage, block):
+        if block["file_name"].startswith("S1") and block["start"] == 400:
+            raise OSError("made-up disk error")
+        return read_block(storage, block)
+
+    monkeypatch.setattr(files, "_read_block", fail_once_in_the_middle)
+    store, landing = CuratedStore(spark, str(tmp_path / "store")), LandingFolder(block_bytes=200)
+    requested = spark.createDataFrame([(batch,)], "dir_path string")
+    delivery = Delivery.inspect(landing.list_files(requested), landing)
+    result = ingest_delivery(store, delivery, delivery.refused(requested), itemize=True)
+    assert not result.succeeded and store.variants.read().count() == 20
+    assert_rows(
+        result.reports["files"].select("sample_id", "status", "n_inserted", "read_error"),
+        [("S1", "unreadable", 0, "OSError: made-up disk error"), ("S2", "loaded", 20, None)],
+    )
+
+
+@pytest.mark.parametrize("crashes", [False, True])
+def test_a_failed_release_still_fails_when_run_again(spark, tmp_path, monkeypatch, crashes):
+    batch = deliver(tmp_path / "b1", "sample_id,tumor_purity\nS1,150%\n", S1=[kras(0.5)])
+    store = CuratedStore(spark, str(tmp_path / "store"))
+    with monkeypatch.context() as patch, suppress(ZeroDivisionError):
+        if crashes:
+            patch.setattr(CuratedStore, "add_calls", lambda *_: 1 / 0)
+        assert not release_directories(store, batch).succeeded
+    stored_before = rows_of(store.samples.read())
+
+    again = release_directories(store, batch)
+    assert not again.succeeded
+    assert_rows(again.reports["verdicts"], [(batch, 0, 0, 1 if crashes else 0, 1, 0, False)])
+    assert_rows(store.samples.read(), stored_before)
+    assert stored_before[0][-1] < again.load_time and store.variants.read().count() == 1
+
+
 def test_release_quarantines_malformed_files_and_fails_bad_values(spark, tmp_path):
     manifest = "sample_id\nS1\nS2\nS3\nS4\n"
     batch = deliver(tmp_path / "b1", manifest, S1=[kras(150)], S2=[record(pos="")])

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from oncoloom import workspace
 from oncoloom.catalog import named_queries
+from oncoloom.jobs.ingest import Delivery
 from oncoloom.operators import relational
 from oncoloom.plans.sql import SQL_FOLDER, Statements
-from oncoloom.sources import landing
 from oncoloom.sources.dataset import Dataset
 from tests.support.compare import assert_matches_sql, assert_rows
 from tests.support.physical import plan_of, settings
@@ -63,14 +63,26 @@ def test_a_table_is_broadcast_only_below_the_limit(spark, skewed, limit_bytes, i
 @pytest.mark.parametrize("name", ["ingest_summary", "vcf_duplicate_calls", "likely_germline_calls"])
 def test_results_hold_when_nothing_is_small(spark, odd_dataset, monkeypatch, name):
     monkeypatch.setattr(relational, "MAX_PRUNING_VALUES", 0)
-    for module in (relational, landing):
-        monkeypatch.setattr(module, "is_small", lambda *_: False)
+    monkeypatch.setattr(relational, "is_small", lambda *_: False)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         result = QUERIES[name](spark, odd_dataset)
         assert_matches_sql(result, odd_dataset, Statements(SQL_FOLDER).compose(name))
         assert "Broadcast" not in plan_of(result)
 
 
+def test_no_shuffle_carries_raw_lines_when_nothing_is_small(spark, odd_dataset, monkeypatch):
+    monkeypatch.setattr(relational, "is_small", lambda *_: False)
+    data = Dataset(spark, odd_dataset)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        delivery = Delivery.inspect(data.landing_files, data.landing)
+        inspection = delivery.landing.inspect_vcfs(delivery.files)
+        for rows in (
+            QUERIES["vcf_decode"](spark, odd_dataset), inspection, delivery.new_calls(data.store)
+        ):
+            shuffled = re.findall(r"\) Exchange\nInput (.*)", plan_of(rows, "formatted"))
+            assert shuffled and not re.search(r"\b(line|cells)#", " ".join(shuffled))
+
+
 def test_gene_filter_and_column_choice_reach_the_scan(spark, generated_dataset):
     plan = plan_of(QUERIES["gene_carriers"](spark, generated_dataset), "formatted")
     assert "EqualTo(gene,KRAS), EqualTo(filter,PASS)" in plan

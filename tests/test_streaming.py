@@ -1,11 +1,12 @@
 """The streaming jobs, stopped and restarted, and made to repeat a portion."""
 
-from datetime import datetime
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from oncoloom.jobs.logbook import Logbook
 from oncoloom.operators import cohort, vcf
 from oncoloom.sources.dataset import Dataset
 from oncoloom.sources.landing import LandingFolder
@@ -80,6 +81,48 @@ def test_files_wait_for_their_manifest_and_load_once(spark, tmp_path):
     assert store.samples.read().count() == 3
 
 
+def test_unreadable_files_are_logged_once_and_load_on_a_repeated_notice(spark, tmp_path):
+    manifest = "sample_id,collection_date\nS1,5 Jan 26\nS2,\n"
+    first, second = "S1.somatic.vcf", "S2.somatic.vcf"
+    deliver(tmp_path / "b1", manifest, S1=[record()])
+    deliver(tmp_path / "b2", None, S1=[record()])
+    inbox, store = Inbox(spark, tmp_path, "landing_files"), CuratedStore(spark, f"{tmp_path}/store")
+
+    def job():
+        landing, state = LandingFolder(str(tmp_path)), f"{tmp_path}/state"
+        return loading.ingest_on_arrival(inbox.stream, landing, store, state, loose_dates=True)
+
+    vanished_manifest = notice(MANIFEST, dir_path="b2")
+    inbox.send(
+        *map(notice, (MANIFEST, first, second)), vanished_manifest, notice(first, dir_path="b2")
+    )
+    drain_until_crash(job, VersionedTable, "update")
+    drain(job())
+    assert_rows(store.variants.read().select("batch_id", "sample_id"), [("b1", "S1")])
+
+    deliver(tmp_path / "b1", S2=[record()])
+    deliver(tmp_path / "b2", manifest)
+    inbox.send(notice(second), vanished_manifest)
+    drain(job())
+    stored = store.variants.read().select("batch_id", "sample_id")
+    assert_rows(stored, [("b1", "S1"), ("b1", "S2"), ("b2", "S1")])
+    assert_rows(store.samples.read().select("collection_date"), [(date(2026, 1, 5),), (None,)])
+    log = Logbook(store).read("files")
+    assert_rows(
+        log.selectExpr(
+            "right(load_id, 1)", "dir_path", "sample_id", "status", "left(read_error, 12)"
+        ),
+        [
+            ("0", "b1", "S1", "loaded", None),
+            ("0", "b1", "S2", "unreadable", "FileNotFound"),
+            ("0", "b2", "S1", "manifest_unreadable", "FileNotFound"),
+            ("1", "b1", "S2", "loaded", None),
+            ("1", "b2", "S1", "loaded", None),
+        ],
+    )
+    assert_rows(Logbook(store).read("refused_directories").select("dir_path"), [("b2",)])
+
+
 def test_earliest_upload_of_a_sample_is_kept(spark, tmp_path):
     inbox = Inbox(spark, tmp_path, "manifest_uploads")
     store = CuratedStore(spark, f"{tmp_path}/store")

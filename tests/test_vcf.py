@@ -31,7 +31,7 @@ DECODED = [
 
 def test_fields_are_decoded(spark):
     lines = frame(spark, "vcf_lines", file_lines(line for line, _ in DECODED))
-    rows = vcf.decode(vcf.accepted_records(lines)).orderBy("line_no").collect()
+    rows = vcf.from_accepted(lines, vcf.decode).orderBy("line_no").collect()
     for row, (line, expected) in zip(rows, DECODED, strict=True):
         assert {name: row[name] for name in expected} == expected, line
 
@@ -50,5 +50,5 @@ def test_a_fault_costs_its_line_and_a_fatal_one_its_file(spark, line, fault):
     damaged = file_lines([record(), line, "", "#comment"], "S1.somatic.vcf")
     lines = frame(spark, "vcf_lines", damaged + file_lines([record()], "S2.v2.somatic.vcf"))
     assert_rows(vcf.rejected_lines(lines), [("lab/b1", "S1.somatic.vcf", 2, *fault)])
-    runs = vcf.decode(vcf.accepted_records(lines), ["sample_id", "batch_id"], keep=[])
+    runs = vcf.from_accepted(lines, vcf.decode).select("sample_id", "batch_id")
     assert_rows(runs, [("S2", "b1")] if fault[1] else [("S1", "b1"), ("S2", "b1")])
