@@ -10,8 +10,10 @@ from pathlib import Path
 from pyspark.sql import DataFrame
 
 from oncoloom.catalog import named_queries
+from oncoloom.jobs.export import publish_deidentified
 from oncoloom.jobs.ingest import IngestResult, ingest_directories
 from oncoloom.jobs.release import release_directories
+from oncoloom.operators.privacy import shift_secret
 from oncoloom.session import build_session
 from oncoloom.sources.store import CuratedStore, loaded_at
 
@@ -42,7 +44,7 @@ def _deliver(rows: DataFrame, options: argparse.Namespace) -> int:
 
 
 def _ingest(options: argparse.Namespace) -> int:
-    """Load batch directories. Exits with 1 if one is missing or has no manifest."""
+    """Load batch directories. Exits with 1 if one is refused or a file cannot be read."""
     return _load(ingest_directories, options)
 
 
@@ -51,6 +53,21 @@ def _release(options: argparse.Namespace) -> int:
     return _load(release_directories, options)
 
 
+def _compact(options: argparse.Namespace) -> int:
+    """Merge the small files that many loads have left in the store."""
+    store = CuratedStore(build_session(), options.store)
+    for name, n_files in store.compact(options.target_mb << 20).items():
+        print(f"{name}: {n_files} files merged")
+    return 0
+
+
+def _publish(options: argparse.Namespace) -> int:
+    """Publish a copy of the store with dates shifted, notes scrubbed and no patient ids."""
+    spark = build_session()
+    publish_deidentified(CuratedStore(spark, options.store), options.output, shift_secret(spark))
+    return 0
+
+
 def _sql(options: argparse.Namespace) -> int:
     """Run SQL over the tables samples and variants."""
     text = options.text or options.file.read_text(encoding="utf-8")
@@ -89,9 +106,12 @@ def _parser() -> argparse.ArgumentParser:
 
     ingest, release = command("ingest", _ingest), command("release", _release)
     sql, query = command("sql", _sql), command("query", _query)
+    compact, publish = command("compact", _compact), command("publish", _publish)
     command("list", _list)
 
-    for uses_store in (ingest, release, sql, query):
+    compact.add_argument("--target-mb", type=int, default=128, help="the size of file to aim for")
+    publish.add_argument("--output", required=True, help="a new folder for the copy")
+    for uses_store in (ingest, release, compact, publish, sql, query):
         uses_store.add_argument("--store", required=True, help="folder of the curated store")
     for loads in (ingest, release):
         loads.add_argument("directories", nargs="+", metavar="DIRECTORY")

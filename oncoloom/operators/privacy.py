@@ -4,7 +4,7 @@ import hmac
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oncoloom.functions.calls import is_pass
@@ -15,6 +15,16 @@ from oncoloom.schema import CALL_KEY, RUN_KEY
 RESEARCH_CALL_COLUMNS = ["gene", "consequence", "impact", "hgvsp", "hotspot", "vaf", "ccf"]
 RESEARCH_SAMPLE_COLUMNS = ["tissue", "diagnosis", "disease_group", "tumor_purity", "qc_status"]
 
+# Spark hides the value of any setting with "secret" in its name from logs.
+SECRET_SETTING = "spark.oncoloom.dateShift.secret"
+
+
+def shift_secret(spark: SparkSession) -> str:
+    """The secret of the date shift from the session. There is no default: anyone could undo it."""
+    if secret := spark.conf.get(SECRET_SETTING, None):
+        return secret
+    raise ValueError(f"The date shift needs a secret; pass one or set {SECRET_SETTING}")
+
 
 def _subject() -> Column:
     """The person behind a run: the patient, or the specimen where no patient is recorded."""

@@ -1,14 +1,18 @@
 """Date shifting and the removal of names. All people, numbers and secrets here are made up."""
 
+import re
 from collections import Counter
 from datetime import date
 
 import pytest
 
+from oncoloom.jobs.export import publish_deidentified
 from oncoloom.operators import notes, privacy
-from oncoloom.plans.privacy import notes_remove_names, patient_date_shift
+from oncoloom.plans.privacy import deidentified_release, notes_remove_names, patient_date_shift
+from oncoloom.sources.dataset import Dataset
 from tests.support.builders import frame, read_table, sample
-from tests.support.compare import assert_rows
+from tests.support.compare import assert_rows, rows_of
+from tests.support.labelled_notes import LABELLED_NOTES
 from tests.support.physical import plan_of
 
 DAY = date(2026, 1, 1)
@@ -27,6 +31,10 @@ NOTES = {
     "DOB 01/03/1962, seen 2026-01-05 and Jan 5, 2026": "DOB [DATE], seen [DATE] and [DATE]",
     "call 555-0164 or write to a.b@clinic.invalid.": "call [PHONE] or write to [EMAIL].",
     "chart no. ZX782956, procedure Q949.6\n\tdone": "chart no. [ID], procedure [ID]\n\tdone",
+    "JOHN SMITH called": "[NAME] called",
+    "spoke with maria lopez": "spoke with [NAME]",
+    "Hemolyzed specimen. Rerun on NovaSeq with Illumina kit": None,
+    "Necrosis noted; Ki67 high": None,
     "": None,
 }
 
@@ -68,9 +76,36 @@ def test_secret_is_required_and_stays_out_of_the_plan(spark):
         privacy.shift_dates(samples, "")
 
 
-def test_shift_without_a_secret_warns_and_covers_every_run(spark, dataset, caplog):
-    assert len(patient_date_shift(spark, dataset).collect()) == len(read_table(dataset, "samples"))
-    assert "do not share" in caplog.text
+def test_shift_has_no_default_secret_and_covers_every_run(spark, dataset):
+    with pytest.raises(ValueError, match="secret"):
+        patient_date_shift(spark, dataset)
+    assert patient_date_shift(spark, dataset, "made up").count() == len(
+        read_table(dataset, "samples")
+    )
+
+
+def test_release_changes_dates_and_notes_and_nothing_else(spark, dataset):
+    stored = {row[:2]: row for row in Dataset(spark, dataset).samples.collect()}
+    shifted = {row[:2]: row[2] for row in patient_date_shift(spark, dataset, "made up").collect()}
+    n_calls = Counter(
+        (row["sample_id"], row["batch_id"]) for row in read_table(dataset, "variants")
+    )
+    release = deidentified_release(spark, dataset, "made up")
+    for row in release.collect():
+        assert (row.collection_date, row.n_variants) == (shifted[row[:2]], n_calls[row[:2]])
+        assert (row.notes is None) == (stored[row[:2]].notes is None)
+        assert not re.search("[0-9@]", row.notes or "")
+    others = release.drop("collection_date", "notes", "n_variants")
+    assert_rows(others, [tuple(row[name] for name in others.columns) for row in stored.values()])
+
+
+def test_published_files_hold_no_patient_id_and_say_what_was_done(spark, odd_dataset, tmp_path):
+    store = Dataset(spark, odd_dataset).store
+    copy = publish_deidentified(store, str(tmp_path), "made up")
+    assert "patient_id" not in spark.read.parquet(copy.samples.path).columns
+    assert_rows(copy.variants.read(), rows_of(store.variants.read()))
+    treated = {row["column_name"] for row in read_table(copy.path, "treatments")}
+    assert {"patient_id", "collection_date", "notes"} <= treated
 
 
 def test_names_and_details_go_while_remarks_stay(spark):
@@ -79,7 +114,40 @@ def test_names_and_details_go_while_remarks_stay(spark):
     assert_rows(cleaned, [(note, masked or note) for note, masked in NOTES.items()])
 
 
-def test_no_capitalized_word_or_long_number_survives_in_the_cohort(spark, generated_dataset):
-    cleaned = notes_remove_names(spark, generated_dataset)
-    assert cleaned.where(r"cleaned_notes RLIKE r'\p{Lu}\p{Ll}|\d{3}|@'").isEmpty()
-    assert not cleaned.where("cleaned_notes LIKE '%sections, kept at%'").isEmpty()
+def cleaned_notes(spark, texts, **options):
+    rows = [sample(f"S{n:03}", notes=text) for n, text in enumerate(texts)]
+    cleaned = notes.remove_names(frame(spark, "samples", rows), **options).orderBy("sample_id")
+    return [row.cleaned_notes for row in cleaned.collect()]
+
+
+def test_other_notes_cannot_unmask_a_name(spark):
+    texts = ["Anna Berg asked for a copy", *["anna berg"] * 50]
+    assert cleaned_notes(spark, texts)[0] == "[NAME] asked for a copy"
+
+
+def test_a_laboratory_can_name_words_to_keep(spark):
+    assert cleaned_notes(spark, ["washed with Zymo"], keep=["zymo"]) == ["washed with Zymo"]
+
+
+def test_labelled_notes_lose_their_names_and_keep_their_remarks(spark):
+    cleaned = cleaned_notes(spark, [re.sub("[{}]", "", note) for note in LABELLED_NOTES])
+    names_gone, remarks_kept = [], []
+    for note, result in zip(LABELLED_NOTES, cleaned):
+        left = re.findall(r"\w+", result)
+        names = re.findall(r"\w+", " ".join(re.findall("{(.*?)}", note)))
+        names_gone += [word not in left for word in names]
+        remarks_kept += [word in left for word in re.findall(r"\w+", re.sub("{.*?}", "", note))]
+    assert sum(names_gone) / len(names_gone) > 0.9
+    assert sum(remarks_kept) / len(remarks_kept) > 0.97
+
+
+def test_cohort_notes_keep_no_title_or_long_number_and_lose_no_remark(spark, generated_dataset):
+    samples = Dataset(spark, generated_dataset).samples
+    for row in notes_remove_names(spark, generated_dataset).join(
+        samples, ["sample_id", "batch_id"]
+    ).collect():
+        assert not re.search(
+            r"\b(Dr|Prof|Mrs?|Ms)\b|(patient|relative) [^\[]|\d{3}|@", row.cleaned_notes
+        )
+        for remark in ("sections, kept at", "asked for a copy", "cold pack", "was cut again"):
+            assert row.cleaned_notes.count(remark) == row.notes.count(remark)
