@@ -61,12 +61,17 @@ def _best_condition(examples: pd.DataFrame, wanted: np.ndarray) -> Condition | N
         levels, ranks = np.unique(values, return_inverse=True)
         n_below = np.cumsum(np.bincount(ranks))[:-1]
         hits_below = np.cumsum(np.bincount(ranks, wanted))[:-1]
-        sides = {False: (hits_below, n_below), True: (wanted.sum() - hits_below, len(wanted) - n_below)}
+        sides = {
+            False: (hits_below, n_below),
+            True: (wanted.sum() - hits_below, len(wanted) - n_below),
+        }
         for above, (hits, n_covered) in sides.items():
             gains = hits * np.log2(np.maximum(hits, 1) / n_covered / wanted.mean())
             if gains.max(initial=0) > best_gain:
                 at = gains.argmax()
-                best, best_gain = Condition(feature, above, float(levels[at : at + 2].mean())), gains[at]
+                best, best_gain = Condition(
+                    feature, above, float(levels[at : at + 2].mean())
+                ), gains[at]
     return best
 
 
@@ -91,7 +96,9 @@ def _prune(grown: list[Rule], examples: pd.DataFrame, wanted: np.ndarray) -> Rul
     return max(grown, key=lambda rule: np.where(wanted, 1, -1)[rule.holds(examples)].sum())
 
 
-def learn_rules(examples: pd.DataFrame, wanted: np.ndarray, min_precision: float = 0.6) -> list[Rule]:
+def learn_rules(
+    examples: pd.DataFrame, wanted: np.ndarray, min_precision: float = 0.6
+) -> list[Rule]:
     """Rules that pick out the ``wanted`` examples, in the order in which they were found.
 
     Each third of the examples gets a turn at pruning, and learning ends when none confirms a new

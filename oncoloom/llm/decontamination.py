@@ -71,7 +71,9 @@ class ItemIndex:
         groups, piece_ends = self._uses[arrays.ranges(first_uses, n_uses)].T
         origins = np.repeat(hits[:, 0], n_uses) - piece_ends
         items, starts, lengths, allowances = self._groups[groups].T
-        around = origins + starts - allowances + np.arange((lengths + 2 * allowances).max())[:, None]
+        around = origins + starts - allowances + np.arange(
+            (lengths + 2 * allowances).max()
+        )[:, None]
         masks = self._masks.take(groups * _FOLDED_ALPHABET + folded.take(around, mode="clip"))
         return np.stack([items, origins])[:, infix_distances(masks, lengths) <= allowances]
 
@@ -79,7 +81,8 @@ class ItemIndex:
         """The items that may be in the text, with the stretches that they would lie in."""
         found = self._automaton.iter(text) if self._items else ()
         hits = np.fromiter(chain.from_iterable(found), np.int64).reshape(-1, 2)
-        folded = (np.frombuffer(text.encode("utf-32-le"), "<u4") % _FOLDED_ALPHABET).astype(np.uint8)
+        codes = np.frombuffer(text.encode("utf-32-le"), "<u4")
+        folded = (codes % _FOLDED_ALPHABET).astype(np.uint8)
         passed = [
             self._verify_groups(folded, hits[first : first + _HITS_AT_ONCE])
             for first in range(0, len(hits), _HITS_AT_ONCE)
@@ -107,7 +110,9 @@ class ItemIndex:
 def _matches(items: DataFrame, error_rate: float) -> Column:
     index = items.sparkSession.sparkContext.broadcast(ItemIndex(items.collect(), error_rate))
     text = F.make_valid_utf8("text")
-    return map_texts(lambda texts: index.value.search(texts), _MATCHES_TYPE, text, chunk_bytes=_CHUNK_BYTES)
+    return map_texts(
+        lambda texts: index.value.search(texts), _MATCHES_TYPE, text, chunk_bytes=_CHUNK_BYTES
+    )
 
 
 def find_contamination(
@@ -134,5 +139,7 @@ def find_contamination(
         more = _matches(items.where(own_pass == number), error_rate)
         docs = stage_table(docs).withColumn("matches", F.concat("matches", more))
     closest = "filter(matches, (m, i) -> i = 0 OR NOT m.item_id <=> get(matches, i - 1).item_id)"
-    docs = docs.withColumn("matches", F.sort_array("matches")).withColumn("matches", F.expr(closest))
+    docs = docs.withColumn("matches", F.sort_array("matches")).withColumn(
+        "matches", F.expr(closest)
+    )
     return docs.withColumn("contaminated", F.size("matches") > 0)

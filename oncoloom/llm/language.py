@@ -32,7 +32,8 @@ _MIN_SCRIPT_SHARE = 0.01
 # Overlapping n-grams repeat their evidence, so it is damped, and one word can give only so much.
 _DAMPING, _MAX_WORD_EVIDENCE = 0.25, 6.0
 _RULED_OUT = -1000.0
-_RESULT = "lang_pred string, score double, spans array<struct<start: long, end: long, lang: string>>"
+_SPAN = "struct<start: long, end: long, lang: string>"
+_RESULT = f"lang_pred string, score double, spans array<{_SPAN}>"
 
 
 def _features(words: Texts) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -112,11 +113,15 @@ class LanguageModel:
         letters = np.bincount(owners, sizes, len(texts))
 
         names = pa.array([*self.languages, UNDETERMINED])
-        edges = np.stack([texts.offsets[owners], words.starts[bounds[:-1]], words.ends[bounds[1:] - 1]])
+        edges = np.stack(
+            [texts.offsets[owners], words.starts[bounds[:-1]], words.ends[bounds[1:] - 1]]
+        )
         origins, starts, ends = texts.character_positions(edges)
         spans = arrays.structs(start=starts - origins, end=ends - origins, lang=names.take(labels))
         return arrays.structs(
-            lang_pred=names.take(np.where(letters > 0, support.argmax(axis=1), len(self.languages))),
+            lang_pred=names.take(
+                np.where(letters > 0, support.argmax(axis=1), len(self.languages))
+            ),
             score=np.minimum(support.max(axis=1) / np.maximum(letters, 1), 1.0),
             spans=arrays.lists_by_row(owners, len(texts), spans),
         )
@@ -133,11 +138,15 @@ def fit_language_model(docs: DataFrame, max_per_language: int = 4000) -> Languag
         totals = defaultdict(float)
         for batch in batches:
             for lang in batch["lang"].unique().to_pylist():
-                for _, texts in Texts.of(batch["text"].filter(pc.equal(batch["lang"], lang))).chunks():
+                for _, texts in Texts.of(
+                    batch["text"].filter(pc.equal(batch["lang"], lang))
+                ).chunks():
                     totals[lang] += _count_features(texts)
         for lang, counts in totals.items():
             seen = np.flatnonzero(counts)
-            yield pa.record_batch({"lang": pa.repeat(lang, len(seen)), "feature": seen, "n": counts[seen]})
+            yield pa.record_batch(
+                {"lang": pa.repeat(lang, len(seen)), "feature": seen, "n": counts[seen]}
+            )
 
     labelled = docs.select("doc_id", "lang", F.make_valid_utf8("text").alias("text"))
     examples = sample_per_class(labelled, "lang", max_per_language)

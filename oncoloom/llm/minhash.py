@@ -30,7 +30,7 @@ def shingles(texts: Texts, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass(frozen=True)
 class Banding:
-    """A signature of ``bands`` times ``rows`` minimum hashes. Texts that share a band are compared."""
+    """A signature of ``bands`` times ``rows`` minimum hashes."""
 
     bands: int
     rows: int
@@ -58,8 +58,12 @@ class Banding:
             np.multiply(values, factor | 1, out=permuted)
             permuted += shift
             minima[:, number] = np.minimum.reduceat(permuted, starts)
-        bands = arrays.sequence_hashes((minima ^ seeds).ravel(), np.arange(0, minima.size + 1, self.rows))
-        return arrays.lists_by_row(np.repeat(filled, self.bands), len(offsets) - 1, bands.view(np.int64))
+        bands = arrays.sequence_hashes(
+            (minima ^ seeds).ravel(), np.arange(0, minima.size + 1, self.rows)
+        )
+        return arrays.lists_by_row(
+            np.repeat(filled, self.bands), len(offsets) - 1, bands.view(np.int64)
+        )
 
 
 def similarities(texts: Texts, n_first: int, width: int) -> np.ndarray:

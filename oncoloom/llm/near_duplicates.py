@@ -47,7 +47,9 @@ def _node() -> Column:
 def _sketch(docs: DataFrame, join: JaccardJoin) -> DataFrame:
     banding = Banding.for_recall(join.threshold, join.recall)
     bands = map_texts(
-        lambda texts: banding.band_hashes(*shingles(texts, join.width)), "array<long>", F.col("text")
+        lambda texts: banding.band_hashes(*shingles(texts, join.width)),
+        "array<long>",
+        F.col("text"),
     )
     size = F.greatest(F.octet_length("text"), F.lit(join.tile_bytes // join.tile_texts))
     return docs.select("doc_id", _node().alias("node"), size.alias("size"), bands.alias("bands"))
@@ -56,23 +58,34 @@ def _sketch(docs: DataFrame, join: JaccardJoin) -> DataFrame:
 def _seats(sketches: DataFrame, join: JaccardJoin) -> DataFrame:
     """Where each candidate ``node`` is compared: ``tile`` and ``part``, as ``resident`` or not."""
     members = sketches.select("node", "size", F.explode("bands").alias("band"))
-    buckets = members.groupBy("band").agg(F.min(F.xxhash64("node")).alias("home"), F.max(F.xxhash64("node")).alias("last"))
+    buckets = members.groupBy("band").agg(
+        F.min(F.xxhash64("node")).alias("home"), F.max(F.xxhash64("node")).alias("last")
+    )
     shared = lookup(members, buckets.where("home < last").drop("last"), ["band"])
-    candidates = shared.groupBy("node", "size").agg(F.min("home").alias("home"), F.collect_set("band").alias("bands"))
+    candidates = shared.groupBy("node", "size").agg(
+        F.min("home").alias("home"), F.collect_set("band").alias("bands")
+    )
     candidates = stage_table(candidates)
 
-    seated = salted(candidates, group_parts(candidates, ["home"], F.col("size"), join.tile_bytes), "node")
-    seated = stage_table(seated.select("node", "size", "bands", F.xxhash64("home", "part").alias("own_tile")))
+    seated = salted(
+        candidates, group_parts(candidates, ["home"], F.col("size"), join.tile_bytes), "node"
+    )
+    seated = stage_table(
+        seated.select("node", "size", "bands", F.xxhash64("home", "part").alias("own_tile"))
+    )
     placed = seated.select("node", "size", "own_tile", F.explode("bands").alias("band"))
     hosts = placed.selectExpr("band", "own_tile AS tile").distinct()
     visits = lookup(placed, hosts, ["band"]).where("tile < own_tile")
     visits = stage_table(visits.select("node", "size", "tile").distinct())
 
     parties = group_parts(visits, ["tile"], F.col("size"), join.tile_bytes)
-    visitors = salted(visits, parties, "node").selectExpr("node", "tile", "part", "false AS resident")
+    visitors = salted(visits, parties, "node").selectExpr(
+        "node", "tile", "part", "false AS resident"
+    )
     residents = lookup(seated.selectExpr("node", "own_tile AS tile"), parties, ["tile"], "left")
     every_part = "explode(sequence(0, coalesce(n_parts, 1) - 1)) AS part"
-    return residents.selectExpr("node", "tile", every_part, "true AS resident").unionByName(visitors)
+    residents = residents.selectExpr("node", "tile", every_part, "true AS resident")
+    return residents.unionByName(visitors)
 
 
 def _lowest_reachable(left: np.ndarray, right: np.ndarray, n_nodes: int) -> np.ndarray:
@@ -94,7 +107,9 @@ def _verify(join: JaccardJoin, seats: pa.Table) -> pa.Table:
         alike[:, :n_residents] = False
     left, right = np.nonzero(np.triu(alike, 1))
     copies = seats["copies"].to_numpy()
-    n_links = np.bincount(left, copies[right], len(seats)) + np.bincount(right, copies[left], len(seats))
+    n_links = np.bincount(left, copies[right], len(seats)) + np.bincount(
+        right, copies[left], len(seats)
+    )
     roots = seats["node"].take(_lowest_reachable(left, right, len(seats)))
     found = pa.table({"node": seats["node"], "root": roots, "n_links": n_links.astype(np.int64)})
     return found.filter(n_links > 0)
@@ -112,12 +127,19 @@ def _classify(docs: DataFrame, join: JaccardJoin) -> tuple[DataFrame, DataFrame]
     texts = docs.select(_node().alias("node"), F.col("doc_id").alias("first_id"), "text")
     texts = lookup(texts, seats.join(nodes, "node"), ["node", "first_id"]).dropDuplicates(["node"])
     tiles = texts.select("node", "copies", "text", F.inline("seats")).groupBy("tile", "part")
-    links = stage_table(tiles.applyInArrow(lambda tile: _verify(join, tile), "node binary, root binary, n_links long"))
+    links = stage_table(
+        tiles.applyInArrow(
+            lambda tile: _verify(join, tile), "node binary, root binary, n_links long"
+        )
+    )
 
     degrees = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     components = connected_components(links.select("node", "root"))
     linked = nodes.join(degrees, "node", "left").join(components, "node", "left").withColumns(
-        {"component": F.coalesce("component", "node"), "n_links": F.expr("coalesce(n_links, 0) + copies - 1")}
+        {
+            "component": F.coalesce("component", "node"),
+            "n_links": F.expr("coalesce(n_links, 0) + copies - 1"),
+        }
     )
     classes = linked.groupBy("component").agg(
         F.min("first_id").alias("class_id"),
@@ -151,7 +173,11 @@ def drop_near_duplicates(docs: DataFrame, join: JaccardJoin = JaccardJoin()) ->
     """Keep one whole row of each class of ``near_duplicate_classes``: one with the smallest id."""
     _, nodes = _classify(docs, join)
     keepers = nodes.where("node = first_node").select("node", "first_id")
-    rows = docs.select(_node().alias("node"), F.col("doc_id").cast("long").alias("first_id"), F.struct("*").alias("row"))
+    rows = docs.select(
+        _node().alias("node"),
+        F.col("doc_id").cast("long").alias("first_id"),
+        F.struct("*").alias("row"),
+    )
     kept = lookup(rows, stage_table(keepers), ["node", "first_id"], "left_semi")
     blank = docs.where(~F.coalesce(F.col("text").rlike(r"[^ \x09-\x0D]"), F.lit(False)))
     return first_per_key(kept, ["node", "first_id"], ["node"]).select("row.*").unionByName(blank)

@@ -52,7 +52,9 @@ def _gradient(model: CumulativeLink, features: SparseMatrix, grades: np.ndarray)
     scores, cuts = features.times(model.weights), np.r_[-np.inf, model.thresholds, np.inf]
     below, through = _sigmoid(cuts[grades] - scores), _sigmoid(cuts[grades + 1] - scores)
     residuals = 1 - through - below
-    by_weight = np.bincount(features.columns, features.values * residuals[features.rows], len(model.weights))
+    by_weight = np.bincount(
+        features.columns, features.values * residuals[features.rows], len(model.weights)
+    )
     width_odds = np.exp(-np.diff(cuts))
     spread = (width_odds / (1 - width_odds))[grades]
     by_cut = np.bincount(grades + 1, through - 1 - spread, len(cuts))

@@ -79,9 +79,13 @@ class Packer:
         return pieces
 
 
-def _pack_pool(tokenizer: BytePairTokenizer, packer: Packer, end_id: int, docs: pa.Table) -> pa.Table:
+def _pack_pool(
+    tokenizer: BytePairTokenizer, packer: Packer, end_id: int, docs: pa.Table
+) -> pa.Table:
     docs = docs.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-    encoded = [tokenizer.encode(texts) for _, texts in Texts.of(docs["text"]).chunks(2 * POOL_BYTES)]
+    encoded = [
+        tokenizer.encode(texts) for _, texts in Texts.of(docs["text"]).chunks(2 * POOL_BYTES)
+    ]
     ids = np.concatenate([np.insert(part, offsets[1:], end_id) for part, offsets in encoded])
     doc_tokens = np.concatenate([np.diff(offsets) + 1 for _, offsets in encoded])
 
@@ -96,7 +100,9 @@ def _pack_pool(tokenizer: BytePairTokenizer, packer: Packer, end_id: int, docs:
             "sequence_id": docs["pool"][0].as_py() << 32 | sequences,
             "offset": offsets,
             "cost": packer.cost(lengths),
-            "ids": Texts(ids.astype("<u4").view(np.uint8), 4 * arrays.offsets_of(lengths)).binaries(),
+            "ids": Texts(
+                ids.astype("<u4").view(np.uint8), 4 * arrays.offsets_of(lengths)
+            ).binaries(),
         }
     )
 

@@ -60,7 +60,9 @@ class Matcher(Protocol):
     def seeds(self, texts: Texts) -> Seeds:
         """Seeds such that every window has an indexed one that all equal windows have too."""
 
-    def excerpts(self, texts: Texts, rows: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Texts:
+    def excerpts(
+        self, texts: Texts, rows: np.ndarray, starts: np.ndarray, ends: np.ndarray
+    ) -> Texts:
         """The given units of the given rows, spelled so that equal units give equal bytes."""
 
     def repeated(self, texts: Texts, doc_ids: np.ndarray) -> np.ndarray:
@@ -91,7 +93,9 @@ def _unpack(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return senders, np.ascontiguousarray(np.hstack(planes).T).view(_RECORD).ravel()
 
 
-def _combine(runs: np.ndarray, keys: np.ndarray, doc_ids: np.ndarray, flags: np.ndarray) -> np.ndarray:
+def _combine(
+    runs: np.ndarray, keys: np.ndarray, doc_ids: np.ndarray, flags: np.ndarray
+) -> np.ndarray:
     """One record for each run of equal keys, with its first document and all its flags."""
     firsts = runs[:-1]
     records = np.empty(len(firsts), _RECORD)
@@ -164,7 +168,9 @@ def _cut(matcher: Matcher, n_shards: int, docs: pa.Table, answers: pa.Table) ->
         firsts, lasts = runs[:-1], runs[1:] - 1
         passages = matcher.excerpts(texts, rows[firsts], starts[firsts], ends[lasts])
         located = _located(chunk, rows[firsts], starts[firsts])
-        tables.append(pa.table({"owner": owners[firsts], **located, "passage": passages.binaries()}))
+        tables.append(
+            pa.table({"owner": owners[firsts], **located, "passage": passages.binaries()})
+        )
     return pa.concat_tables(tables)
 
 
@@ -182,7 +188,9 @@ def _compare(matcher: Matcher, passages: pa.Table) -> pa.Table:
         starts = units - offsets[rows]
         return rows, starts, starts + matcher.window
 
-    def findings(rows: np.ndarray, starts: np.ndarray, ends: np.ndarray, text: pa.Array) -> pa.Table:
+    def findings(
+        rows: np.ndarray, starts: np.ndarray, ends: np.ndarray, text: pa.Array
+    ) -> pa.Table:
         located = _located(passages, rows, origins[rows] + starts)
         return pa.table({**located, "end": origins[rows] + ends, "undecided": text})
 

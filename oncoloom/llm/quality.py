@@ -54,13 +54,16 @@ def _count(texts: Texts) -> pa.StructArray:
     in_repeat = np.zeros(len(word_ids), bool)
     in_repeat[recurring[:, None] + np.arange(3)] = True
 
-    has_word = np.searchsorted(words.starts, lines.starts) < np.searchsorted(words.starts, lines.ends)
+    has_word = np.searchsorted(words.starts, lines.starts) < np.searchsorted(
+        words.starts, lines.ends
+    )
     _, is_new_line = _ids_within_texts(lines)
 
     classes = texts.classes(_character_class)
     classes[texts.data & 0xC0 == 0x80] = _CONTINUATION
     symbols, capitals, other_letters, digits = (
-        arrays.sums(classes == kind, texts.offsets) for kind in (_SYMBOL, _CAPITAL, _OTHER_LETTER, _DIGIT)
+        arrays.sums(classes == kind, texts.offsets)
+        for kind in (_SYMBOL, _CAPITAL, _OTHER_LETTER, _DIGIT)
     )
     return arrays.structs(
         n_words=words.counts,
@@ -77,7 +80,9 @@ def _count(texts: Texts) -> pa.StructArray:
 
 
 def _features() -> dict[str, Column]:
-    ratios = {name: F.col(top) / F.greatest(bottom, F.lit(1)) for name, (top, bottom) in _RATIOS.items()}
+    ratios = {
+        name: F.col(top) / F.greatest(bottom, F.lit(1)) for name, (top, bottom) in _RATIOS.items()
+    }
     return ratios | {"n_words": F.col("n_words")}
 
 
@@ -89,13 +94,17 @@ def with_text_statistics(docs: DataFrame) -> DataFrame:
     ``n_repeat_words`` the words in any three that the text has twice or more. A document fails
     with fewer than ``MIN_WORDS`` words, or with more than ``MAX_REPEAT_PERCENT`` of them repeated.
     """
-    counts = map_texts(_count, ", ".join(f"{name} long" for name in _COUNTS), F.make_valid_utf8("text"))
+    counts = map_texts(
+        _count, ", ".join(f"{name} long" for name in _COUNTS), F.make_valid_utf8("text")
+    )
     n_words = F.col("n_words")
     failed = (n_words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * n_words)
     return with_fields(docs, counts).withColumn("base_failed", failed)
 
 
-def fit_quality_rules(docs: DataFrame, labels: DataFrame, max_per_class: int = 20_000) -> list[Rule]:
+def fit_quality_rules(
+    docs: DataFrame, labels: DataFrame, max_per_class: int = 20_000
+) -> list[Rule]:
     """Rules that reject documents like those whose ``quality`` in ``labels`` is 0.
 
     The statistics of at most ``max_per_class`` documents of each label are collected, less those

@@ -97,7 +97,9 @@ def balanced_packing(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents")
     pieces = pack_documents(docs, BytePairTokenizer.load(), Packer(CONTEXT_TOKENS))
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    return pieces.select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
+    )
 
 
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
@@ -113,7 +115,9 @@ def language_id(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4
     docs = read_table(spark, folder, "documents").withColumn("held_out", held_out.eqNullSafe(2))
     labelled = identify_languages(docs, fit_language_model(docs.where("NOT held_out")))
-    return labelled.select("doc_id", "held_out", "lang_pred", "score", F.size("spans").alias("n_spans"))
+    return labelled.select(
+        "doc_id", "held_out", "lang_pred", "score", F.size("spans").alias("n_spans")
+    )
 
 
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -48,7 +48,9 @@ class AnchorMatcher:
             indexed=starts % self.block == 0,
         )
 
-    def excerpts(self, texts: Texts, rows: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Texts:
+    def excerpts(
+        self, texts: Texts, rows: np.ndarray, starts: np.ndarray, ends: np.ndarray
+    ) -> Texts:
         words = texts.words()
         chosen = arrays.ranges(words.offsets[rows] + starts, ends - starts)
         offsets = pa.array(arrays.offsets_of(ends - starts), pa.int32())
@@ -95,7 +97,9 @@ def _cut_words(texts: Texts, spans: pa.ListArray, is_null: pa.BooleanArray) -> p
     words = texts.words()
     first, last = words.offsets[rows] + starts, words.offsets[rows] + ends - 1
     cut_from = np.where(starts == 0, texts.offsets[rows], words.ends[first - 1])
-    next_word = np.minimum(np.append(words.starts, len(texts.data))[last + 1], texts.offsets[rows + 1])
+    next_word = np.minimum(
+        np.append(words.starts, len(texts.data))[last + 1], texts.offsets[rows + 1]
+    )
     cut_to = np.where(starts == 0, next_word, words.ends[last])
     return arrays.structs(
         text=pc.if_else(is_null, None, texts.without(cut_from, cut_to).strings()),

@@ -63,7 +63,9 @@ class SuffixMatcher:
             indexed=np.ones(len(rows), bool),
         )
 
-    def excerpts(self, texts: Texts, rows: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Texts:
+    def excerpts(
+        self, texts: Texts, rows: np.ndarray, starts: np.ndarray, ends: np.ndarray
+    ) -> Texts:
         return texts.excerpts(texts.offsets[rows] + starts, texts.offsets[rows] + ends)
 
     def repeated(self, texts: Texts, doc_ids: np.ndarray) -> np.ndarray:
@@ -109,4 +111,6 @@ def remove_repeated_bytes(
     if window < 8:
         raise ValueError("A window has at least 8 bytes")
     marked = passages.with_repeated_spans(docs, SuffixMatcher(window), "removed_spans", block_bytes)
-    return with_fields(marked, map_texts(_cut_bytes, _RESULT, F.col("text"), F.col("removed_spans")))
+    return with_fields(
+        marked, map_texts(_cut_bytes, _RESULT, F.col("text"), F.col("removed_spans"))
+    )

@@ -58,11 +58,15 @@ class Texts:
         bounds = arrays.run_offsets(arrays.changes(self.offsets[:-1] // size)).tolist()
         for first, last in zip(bounds, bounds[1:] or [0]):
             offsets = self.offsets[first : last + 1]
-            yield slice(first, last), Texts(self.data[offsets[0] : offsets[-1]], offsets - offsets[0])
+            yield slice(first, last), Texts(
+                self.data[offsets[0] : offsets[-1]], offsets - offsets[0]
+            )
 
     def excerpts(self, starts: np.ndarray, ends: np.ndarray) -> "Texts":
         """The given stretches of ``data``, each as a text."""
-        return Texts(self.data[arrays.ranges(starts, ends - starts)], arrays.offsets_of(ends - starts))
+        return Texts(
+            self.data[arrays.ranges(starts, ends - starts)], arrays.offsets_of(ends - starts)
+        )
 
     def without(self, starts: np.ndarray, ends: np.ndarray) -> "Texts":
         """The same rows less some stretches of ``data``, in order and each within one text."""
@@ -157,7 +161,9 @@ def map_texts(
 
     def run(texts: pa.Array, *columns: pa.Array) -> pa.Array:
         chunks = Texts.of(texts).chunks(chunk_bytes)
-        return pa.concat_arrays([kernel(part, *(c[rows] for c in columns)) for rows, part in chunks])
+        return pa.concat_arrays(
+            [kernel(part, *(c[rows] for c in columns)) for rows, part in chunks]
+        )
 
     # Marked so that the optimizer does not run it a second time for a filter on its result.
     return F.arrow_udf(run, return_type).asNondeterministic()(text, *others)

@@ -66,7 +66,9 @@ def _frequencies(tokenizer: BytePairTokenizer, common: pa.Table, texts: Texts) -
     places = pc.index_in(distinct.binaries(), common["pre_token"])
     n_pieces = common["n_pieces"].take(places).fill_null(0).to_numpy()[kinds]
     rare = np.flatnonzero(n_pieces == 0)
-    terms = arrays.structs(pre_token=distinct.binaries().take(kinds[rare]), frequency=frequencies[rare])
+    terms = arrays.structs(
+        pre_token=distinct.binaries().take(kinds[rare]), frequency=frequencies[rare]
+    )
     return {
         "settled": np.bincount(rows, frequencies * n_pieces, len(texts)).astype(np.int64),
         "rare": arrays.lists_by_row(rows[rare], len(texts), terms),
@@ -96,7 +98,9 @@ def count_tokens(
             for rows, texts in Texts.of(batch["text"]).chunks(_CHUNK_BYTES):
                 keys = {name: batch[name][rows] for name in ("doc_id", "text_hash")}
                 sizes = {"n_bytes": texts.lengths, "n_rows": np.ones(len(texts), np.int32)}
-                yield pa.record_batch(keys | sizes | _frequencies(shared.value, common.value, texts))
+                yield pa.record_batch(
+                    keys | sizes | _frequencies(shared.value, common.value, texts)
+                )
 
     keyed = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text")
     terms = stage_table(keyed.mapInArrow(list_terms, _TERMS))

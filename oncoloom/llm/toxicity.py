@@ -76,7 +76,9 @@ class SeverityModel:
 
 def _telling_terms(examples: DataFrame, max_terms: int) -> tuple[str, ...]:
     """The terms whose spread over the grades departs most from that of all terms (a G-test)."""
-    listed = examples.select("label", map_texts(_term_sets, "array<string>", F.col("text")).alias("terms"))
+    listed = examples.select(
+        "label", map_texts(_term_sets, "array<string>", F.col("text")).alias("terms")
+    )
     uses = listed.select("label", F.explode("terms").alias("term"))
     counts = stage_table(uses.groupBy("term", "label").count())
     totals = dict(counts.groupBy("label").sum("count").collect())
@@ -86,11 +88,15 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> tuple[str, ...]:
     observed = [F.col(f"`{label}`") for label in totals]
     expected = [sum(observed) * total / sum(totals.values()) for total in totals.values()]
     evidence = sum(n * F.log(F.greatest(n, F.lit(1)) / mean) for n, mean in zip(observed, expected))
-    telling = by_grade.where((evidence >= _MIN_EVIDENCE) & (F.octet_length("term") <= _LONGEST_TERM_BYTES))
+    telling = by_grade.where(
+        (evidence >= _MIN_EVIDENCE) & (F.octet_length("term") <= _LONGEST_TERM_BYTES)
+    )
     return tuple(row.term for row in telling.orderBy(evidence.desc(), "term").take(max_terms))
 
 
-def _split_by_intensity(features: SparseMatrix, n_terms: int, toxic: np.ndarray, n_grades: int) -> np.ndarray:
+def _split_by_intensity(
+    features: SparseMatrix, n_terms: int, toxic: np.ndarray, n_grades: int
+) -> np.ndarray:
     """Divide the toxic examples evenly into grades by how many toxic terms they use."""
     weights = fit_cumulative_link(features, n_terms, toxic).weights
     intensity = features.times(np.maximum(weights, 0))

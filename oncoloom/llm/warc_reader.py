@@ -33,7 +33,13 @@ _BATCH_BYTES = 4 << 20
 
 _OFFSETS = pa.list_(pa.int64())
 _CANDIDATES = pa.schema(
-    {"file_name": pa.string(), "start": pa.int64(), "offsets": _OFFSETS, "successors": _OFFSETS, "exits": _OFFSETS}
+    {
+        "file_name": pa.string(),
+        "start": pa.int64(),
+        "offsets": _OFFSETS,
+        "successors": _OFFSETS,
+        "exits": _OFFSETS,
+    }
 )
 _RECORDS = pa.schema(
     {
@@ -73,7 +79,9 @@ def _chain_from(first: int, links: np.ndarray) -> np.ndarray:
     return reached
 
 
-def _candidates(stream: BinaryIO, start: int, size: int, file_size: int) -> Iterator[tuple[int, int]]:
+def _candidates(
+    stream: BinaryIO, start: int, size: int, file_size: int
+) -> Iterator[tuple[int, int]]:
     """The offset and successor of whatever looks like a whole record and starts in a split."""
     stream.seek(start)
     data, position = stream.read(size + MAX_HEADER_BYTES), 0
@@ -110,13 +118,18 @@ def _reachable(origins: DataFrame, jumps: DataFrame) -> DataFrame:
             return reached
         reached = reached.unionByName(found)
         halfway = jumps.selectExpr("file_name", "offset AS origin", "target AS offset")
-        jumps = materialize(halfway.join(jumps, key).selectExpr("file_name", "origin AS offset", "target"))
+        jumps = materialize(
+            halfway.join(jumps, key).selectExpr("file_name", "origin AS offset", "target")
+        )
 
 
 def _parse(record: bytes) -> dict:
     header = _HEADER.match(record)
     lines = _FOLD.sub(" ", header[1].decode(errors="replace")).split("\r\n")[:-1]
-    fields = {name.lower(): value.strip(" \t") for name, _, value in (line.partition(":") for line in lines)}
+    fields = {
+        name.lower(): value.strip(" \t")
+        for name, _, value in (line.partition(":") for line in lines)
+    }
     http_header, payload = None, record[header.end() : -len(_BLANK_LINE)]
     if fields.get("content-type", "").startswith("application/http"):
         http_header, _, payload = payload.partition(_BLANK_LINE)
@@ -131,7 +144,11 @@ def _read_chain(storage: Storage, split: dict) -> Iterator[pa.RecordBatch]:
     with storage.open(split) as stream:
         stream.seek(split["offset"])
         for offset, end in zip(offsets[on_chain].tolist(), successors[on_chain].tolist()):
-            pending.append({"file_name": split["file_name"], "offset": offset} | _parse(stream.read(end - offset)))
+            pending.append(
+                {"file_name": split["file_name"], "offset": offset} | _parse(
+                    stream.read(end - offset)
+                )
+            )
             if end - pending[0]["offset"] >= _BATCH_BYTES:
                 yield pa.RecordBatch.from_pylist(pending, _RECORDS)
                 pending = []
@@ -147,10 +164,16 @@ def read_warc(spark: SparkSession, folder: str, split_bytes: int = SPLIT_BYTES)
     and the place is listed as damage. An empty file or folder has neither records nor damage.
     """
     directory = spark.range(1, numPartitions=1).select(F.lit(folder).alias("dir_path"))
-    files = materialize(list_files(directory).where("size_bytes > 0 AND NOT file_name RLIKE '^[._]'"))
-    splits = files.withColumn("start", F.expr(f"explode(sequence(0, size_bytes - 1, {split_bytes}))"))
-    n_tasks = max(count_parts(files, F.col("size_bytes"), SPLIT_BYTES), spark.sparkContext.defaultParallelism)
-    storage = Storage()
+    files = materialize(
+        list_files(directory).where("size_bytes > 0 AND NOT file_name RLIKE '^[._]'")
+    )
+    splits = files.withColumn(
+        "start", F.expr(f"explode(sequence(0, size_bytes - 1, {split_bytes}))")
+    )
+    n_tasks = max(
+        count_parts(files, F.col("size_bytes"), SPLIT_BYTES), spark.sparkContext.defaultParallelism
+    )
+    storage = Storage(spark)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -162,16 +185,22 @@ def read_warc(spark: SparkSession, folder: str, split_bytes: int = SPLIT_BYTES)
             for split in batch.to_pylist():
                 yield from _read_chain(storage, split | {"dir_path": folder})
 
-    candidates = stage_table(splits.repartition(n_tasks).mapInArrow(scan, from_arrow_schema(_CANDIDATES)))
+    candidates = stage_table(
+        splits.repartition(n_tasks).mapInArrow(scan, from_arrow_schema(_CANDIDATES))
+    )
     key, origins = ["file_name", "offset"], files.selectExpr("file_name", "0L AS offset")
     # A chain can enter a split only at the start of the file or where a chain leaves another.
     exits = candidates.selectExpr("file_name", "explode(array_distinct(exits)) AS offset")
-    jumps = candidates.selectExpr("file_name", "inline(arrays_zip(offsets, exits)) AS (offset, target)")
+    jumps = candidates.selectExpr(
+        "file_name", "inline(arrays_zip(offsets, exits)) AS (offset, target)"
+    )
     jumps = materialize(jumps.join(origins.unionByName(exits), key, "left_semi"))
 
     reached = _reachable(origins, jumps)
     stops = reached.join(jumps, key, "left_anti").join(files, "file_name")
-    entries = reached.join(jumps, key, "left_semi").withColumn("start", F.expr(f"offset - offset % {split_bytes}"))
+    entries = reached.join(jumps, key, "left_semi").withColumn(
+        "start", F.expr(f"offset - offset % {split_bytes}")
+    )
     entered = candidates.drop("exits").join(entries, ["file_name", "start"]).repartition(n_tasks)
     records = entered.mapInArrow(read, from_arrow_schema(_RECORDS))
     return Archives(records, stops.where("offset < size_bytes").select(*key))
@@ -188,6 +217,8 @@ def resolve_revisits(records: DataFrame, columns: Sequence[str]) -> DataFrame:
         F.col("fields")["warc-record-id"].alias("_target"), F.struct(*columns).alias("original")
     )
     originals = first_per_key(originals, ["_target"], ["_target"])
-    revisits = records.drop("original").where(refers_to.isNotNull()).withColumn("_target", refers_to)
+    revisits = records.drop("original").where(refers_to.isNotNull()).withColumn(
+        "_target", refers_to
+    )
     resolved = lookup(revisits, originals, ["_target"], "left").drop("_target")
     return resolved.unionByName(stored.drop("original"), allowMissingColumns=True)

@@ -15,7 +15,9 @@ _SAME_PAYLOAD_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-paylo
 
 def _header(first_line: str, fields: dict[str, Column | str]) -> Column:
     """A header with its closing blank line. Fields whose value is null are left out."""
-    lines = [F.concat(F.lit(f"{name}: "), F.lit(value).cast("string")) for name, value in fields.items()]
+    lines = [
+        F.concat(F.lit(f"{name}: "), F.lit(value).cast("string")) for name, value in fields.items()
+    ]
     return F.concat_ws(_LINE_END, F.lit(first_line), *lines, F.lit(_LINE_END)).cast("binary")
 
 
@@ -28,7 +30,9 @@ def _described(pages: DataFrame) -> DataFrame:
     ).withColumn("digest", F.sha1("payload"))
     # Derived from the content, so that a task that runs again writes the same ids.
     identity = F.md5(F.concat_ws(" ", "digest", F.col("page_id").cast("string"), "uri"))
-    uuid = F.regexp_replace(identity, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")
+    uuid = F.regexp_replace(
+        identity, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>"
+    )
     return pages.withColumn("record_id", uuid)
 
 
@@ -87,4 +91,6 @@ def write_warc(
         },
     )
     records = _with_originals(_described(pages), min_revisit_bytes).withColumn("block", block)
-    records.select(F.concat(header, "block").cast("string")).write.text(folder, lineSep=2 * _LINE_END)
+    records.select(F.concat(header, "block").cast("string")).write.text(
+        folder, lineSep=2 * _LINE_END
+    )

@@ -44,25 +44,40 @@ def test_no_match_within_the_budget_is_missed_or_invented(error_rate, alphabet):
     rng = random.Random(1)
     items = ["".join(rng.choices(alphabet, k=length)) for length in (1, 9, 40, 64, 65, 130)]
     texts = [
-        rng.choice(["", "abba"]) + mutated(rng, item, round(len(item) * share), alphabet) + rng.choice(["", "b"])
+        rng.choice(["", "abba"])
+        + mutated(rng, item, round(len(item) * share), alphabet)
+        + rng.choice(["", "b"])
         for item in items
         for share in (0, 0.05, 0.1, 0.15, 0.2, 0.4)
     ]
     texts += [items[-1][:60], items[-1][60:]]
-    found = ItemIndex(list(enumerate(items)), error_rate).search(Texts.of(pa.array(texts))).to_pylist()
+    found = ItemIndex(list(enumerate(items)), error_rate).search(
+        Texts.of(pa.array(texts))
+    ).to_pylist()
     for text, matches in zip(texts, found):
         distances = {number: plain_distance(item, text) for number, item in enumerate(items)}
-        close = {number: d for number, d in distances.items() if d <= error_rate * len(items[number])}
+        close = {
+            number: d for number, d in distances.items() if d <= error_rate * len(items[number])
+        }
         assert {match["item_id"]: match["distance"] for match in matches} == close
 
 
 @pytest.mark.parametrize("index_chars", [10_000, 150])
 def test_odd_rows_in_one_pass_or_several(spark, index_chars):
     question = "Which river flows through the made-up town of Oxbow?"
-    items = [(1, question), (1, question), (1, question + "!"), (None, prose(3, 30)), (3, None), (4, " ")]
+    items = [
+        (1, question),
+        (1, question),
+        (1, question + "!"),
+        (None, prose(3, 30)),
+        (3, None),
+        (4, " "),
+    ]
     leak = prose(9, 30_000) + " WHICH river\n flows thru the made-up town of oxbow?"
     docs = with_clashes(frame(spark, [*odd_documents(), (20, leak)]))
-    rows = find_contamination(docs, with_clashes(frame(spark, items, **ITEMS)), index_chars=index_chars).collect()
+    rows = find_contamination(
+        docs, with_clashes(frame(spark, items, **ITEMS)), index_chars=index_chars
+    ).collect()
     found = {row.doc_id: list(map(tuple, row.matches)) for row in rows if row.contaminated}
     assert found == {5: [(None, 0)], 20: [(1, 3)]}
     assert [row.extra for row in rows] == ["mine"] * (len(odd_documents()) + 1)
@@ -70,14 +85,20 @@ def test_odd_rows_in_one_pass_or_several(spark, index_chars):
 
 def test_empty_tables(spark):
     assert find_contamination(frame(spark, []), frame(spark, [(1, "item")], **ITEMS)).isEmpty()
-    assert not find_contamination(frame(spark, [(1, "text")]), frame(spark, [], **ITEMS)).first().contaminated
+    no_items = frame(spark, [], **ITEMS)
+    assert not find_contamination(frame(spark, [(1, "text")]), no_items).first().contaminated
 
 
 def test_query_finds_the_quoted_items_and_nothing_else(spark, generated_dataset):
     items, docs = (
-        [(key, " ".join(text.casefold().split())) for key, text in table_rows(generated_dataset, *table, "text")]
+        [
+            (key, " ".join(text.casefold().split()))
+            for key, text in table_rows(generated_dataset, *table, "text")
+        ]
         for table in (("benchmark", "item_id"), ("documents", "doc_id"))
     )
-    expected = {doc_id: [item_id for item_id, item in items if item in text] for doc_id, text in docs}
+    expected = {
+        doc_id: [item_id for item_id, item in items if item in text] for doc_id, text in docs
+    }
     rows = queries.benchmark_contamination(spark, generated_dataset).collect()
     assert {row.doc_id: row.item_ids for row in rows} == expected and any(expected.values())

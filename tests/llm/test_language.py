@@ -30,7 +30,8 @@ def model(spark):
 
 
 def label(spark, model, *texts):
-    return identify_languages(frame(spark, list(enumerate(texts))), model).orderBy("doc_id").collect()
+    docs = frame(spark, list(enumerate(texts)))
+    return identify_languages(docs, model).orderBy("doc_id").collect()
 
 
 @settings(deadline=None)
@@ -42,7 +43,8 @@ def test_viterbi_finds_the_best_of_all_paths(lengths, penalty, seed):
     found = np.repeat(labels, np.diff(bounds))
 
     def value(path, start):
-        return sum(scores[start + at, x] for at, x in enumerate(path)) - penalty * np.count_nonzero(np.diff(path))
+        total = sum(scores[start + at, x] for at, x in enumerate(path))
+        return total - penalty * np.count_nonzero(np.diff(path))
 
     for start, end in zip(offsets, offsets[1:]):
         every_path = product(range(3), repeat=end - start)
@@ -52,7 +54,9 @@ def test_viterbi_finds_the_best_of_all_paths(lengths, penalty, seed):
 def test_mixed_text_is_labelled_span_by_span(spark, model):
     parts = [SENTENCES["de"].upper(), SENTENCES["ru"], SENTENCES["en"] + " " + SENTENCES["en"]]
     (row,) = label(spark, model, "🙂 " + " — ".join(parts) + "!")
-    assert [(row.text[s.start : s.end], s.lang) for s in row.spans] == list(zip(parts, ["de", "ru", "en"]))
+    assert [(row.text[s.start : s.end], s.lang) for s in row.spans] == list(
+        zip(parts, ["de", "ru", "en"])
+    )
     assert row.lang_pred == "en" and 0.5 < row.score < 0.6
 
 

@@ -19,7 +19,10 @@ from tests.support.compare import assert_rows
 def brute_force(rows):
     """``doc_id``, ``class_id``, ``class_size`` and ``n_links`` of each row."""
     split = [re.findall(r"[^\x20\x09-\x0D]+", text or "") for _, text in rows]
-    sets = [{" ".join(words[at : at + 5]) for at in range(max(len(words) - 4, bool(words)))} for words in split]
+    sets = [
+        {" ".join(words[at : at + 5]) for at in range(max(len(words) - 4, bool(words)))}
+        for words in split
+    ]
     classes, n_links = [{number} for number in range(len(rows))], [0] * len(rows)
     for (a, left), (b, right) in combinations(enumerate(sets), 2):
         sizes = sorted([len(left), len(right)])
@@ -28,8 +31,14 @@ def brute_force(rows):
             n_links[b] += 1
             united = classes[a] | classes[b]
             classes = [united if number in united else old for number, old in enumerate(classes)]
-    ids = [[rows[number][0] for number in members if rows[number][0] is not None] for members in classes]
-    return [(row[0], min(i, default=None), len(c), n) for row, i, c, n in zip(rows, ids, classes, n_links)]
+    ids = [
+        [rows[number][0] for number in members if rows[number][0] is not None]
+        for members in classes
+    ]
+    return [
+        (row[0], min(i, default=None), len(c), n)
+        for row, i, c, n in zip(rows, ids, classes, n_links)
+    ]
 
 
 def test_banding_reaches_the_recall_that_it_is_chosen_for():
@@ -53,10 +62,14 @@ def test_large_group_and_chain_across_many_tiles(spark):
         texts.append(" ".join(copy))
     texts += [" ".join(words[start : start + 100]) for start in range(0, 300, 8)]
     rows = list(zip(rng.sample(range(999), len(texts)), texts))
-    assert_rows(near_duplicate_classes(frame(spark, rows), JaccardJoin(tile_texts=16)), brute_force(rows))
+    assert_rows(
+        near_duplicate_classes(frame(spark, rows), JaccardJoin(tile_texts=16)), brute_force(rows)
+    )
 
 
-@pytest.mark.parametrize("rows", [[*odd_documents(), (20, " one "), (21, "one two")], []], ids=["odd", "empty"])
+@pytest.mark.parametrize(
+    "rows", [[*odd_documents(), (20, " one "), (21, "one two")], []], ids=["odd", "empty"]
+)
 def test_odd_rows_and_empty_tables(spark, rows):
     assert_rows(near_duplicate_classes(with_clashes(frame(spark, rows))), brute_force(rows))
 

@@ -11,10 +11,14 @@ ITEM = "Which river flows through the made-up town of Oxbow?"
 
 
 def write_corpus(spark, folder, texts):
-    rows = [(doc_id, text, "en" if doc_id != 2 else None, len(text or "")) for doc_id, text in texts]
+    rows = [
+        (doc_id, text, "en" if doc_id != 2 else None, len(text or "")) for doc_id, text in texts
+    ]
     docs = with_clashes(frame(spark, rows, **DOCUMENTS)).withColumnRenamed("extra", "a.b")
     docs.withColumnRenamed("count", "others").write.parquet(f"{folder}/documents.parquet")
-    frame(spark, [(1, ITEM)], item_id=pa.int64(), text=pa.string()).write.parquet(f"{folder}/benchmark.parquet")
+    frame(spark, [(1, ITEM)], item_id=pa.int64(), text=pa.string()).write.parquet(
+        f"{folder}/benchmark.parquet"
+    )
 
 
 def test_each_stage_removes_its_case_and_leaves_the_rest(spark, tmp_path, library_ids):
@@ -24,7 +28,12 @@ def test_each_stage_removes_its_case_and_leaves_the_rest(spark, tmp_path, librar
     copies = [(1, clean[1]), (20, clean[1]), (21, clean[1] + " more")]
     quoting, leaking = [(30, f"{own}\n{passage}"), (31, passage)], [(40, f"{prose(5, 50)} {ITEM}")]
     write_corpus(spark, tmp_path, [*clean.items(), *unreadable, *copies, *quoting, *leaking])
-    survivors = [[*copies, *quoting, *leaking], [*quoting, *leaking], [(30, own), *leaking], [(30, own)]]
+    survivors = [
+        [*copies, *quoting, *leaking],
+        [*quoting, *leaking],
+        [(30, own), *leaking],
+        [(30, own)],
+    ]
 
     docs = original = spark.read.parquet(f"{tmp_path}/documents.parquet")
     for (name, stage), others in zip(corpus_pipeline.STAGES, survivors):
@@ -32,13 +41,17 @@ def test_each_stage_removes_its_case_and_leaves_the_rest(spark, tmp_path, librar
         docs = spark.read.parquet(f"{tmp_path}/{name}")
         rows = docs.collect()
         assert docs.dtypes == original.dtypes
-        assert sorted(((r.doc_id, r.text) for r in rows), key=repr) == sorted([*clean.items(), *others], key=repr)
+        assert sorted(((r.doc_id, r.text) for r in rows), key=repr) == sorted(
+            [*clean.items(), *others], key=repr
+        )
         assert all(row.n_chars == len(row.text) and set(row[4:]) == {"mine"} for row in rows)
 
-    packed = {}
-    for piece in corpus_pipeline.STAGES[-1][1](spark, docs, str(tmp_path)).orderBy("start").collect():
+    packed, pack = {}, dict(corpus_pipeline.STAGES)["packing"]
+    for piece in pack(spark, docs, str(tmp_path)).orderBy("start").collect():
         packed.setdefault(piece.doc_id, []).extend(np.frombuffer(piece.ids, "<u4").tolist())
-    assert packed == {doc_id: [*library_ids(text), 0] for doc_id, text in (clean | {30: own}).items()}
+    assert packed == {
+        doc_id: [*library_ids(text), 0] for doc_id, text in (clean | {30: own}).items()
+    }
 
 
 def test_empty_corpus_runs_through(spark, tmp_path, tokenizer_folder):

@@ -15,7 +15,15 @@ from oncoloom.llm.quality import apply_quality_rules, fit_quality_rules
 from tests.llm.support import frame, odd_documents, prose, table_rows, with_clashes
 from tests.support.compare import assert_rows
 
-BASE = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
+BASE = [
+    "doc_id",
+    "n_words",
+    "word_chars",
+    "n_symbols",
+    "n_dup_lines",
+    "n_repeat_words",
+    "base_failed",
+]
 LABELS = {"doc_id": pa.int64(), "quality": pa.int32()}
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -25,10 +33,13 @@ def plain_statistics(doc_id, text):
     lines = [line for line in (text or "").split("\n") if WORD.search(line)]
     triples = list(zip(words, words[1:], words[2:]))
     uses = Counter(triples)
-    repeated = {at + step for at, triple in enumerate(triples) if uses[triple] > 1 for step in range(3)}
+    repeated = {
+        at + step for at, triple in enumerate(triples) if uses[triple] > 1 for step in range(3)
+    }
     symbols = len(re.findall("[#*$%&|<>]", text or ""))
     failed = len(words) < 50 or 100 * len(repeated) > 50 * len(words)
-    return doc_id, len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(repeated), failed
+    dup_lines = len(lines) - len(set(lines))
+    return doc_id, len(words), len("".join(words)), symbols, dup_lines, len(repeated), failed
 
 
 def test_planted_rules_are_recovered_despite_noise_and_run_as_a_case_expression(spark):
@@ -46,13 +57,23 @@ def test_planted_rules_are_recovered_despite_noise_and_run_as_a_case_expression(
 
 
 def test_statistics_of_odd_rows_with_odd_labels(spark):
-    texts = ["a a a", "a a a a", "x\nx\n \n \nx\r\n\n<é|>\nx", "p q", "r p q r", prose(1, 60, 2), "\x1c \xa0"]
+    texts = [
+        "a a a",
+        "a a a a",
+        "x\nx\n \n \nx\r\n\n<é|>\nx",
+        "p q",
+        "r p q r",
+        prose(1, 60, 2),
+        "\x1c \xa0",
+    ]
     rows = odd_documents() + list(enumerate(texts, 20))
     docs = with_clashes(frame(spark, rows))
     labels = frame(spark, [(None, 0), (1, 0), (5, 1), (5, 0), (5, 1), (7, None), (8, 1)], **LABELS)
     judged = apply_quality_rules(docs, fit_quality_rules(docs, with_clashes(labels)))
     expected = [plain_statistics(*row) for row in rows]
-    assert_rows(judged.select(*BASE, "kept", "extra"), [(*row, not row[-1], "mine") for row in expected])
+    assert_rows(
+        judged.select(*BASE, "kept", "extra"), [(*row, not row[-1], "mine") for row in expected]
+    )
 
 
 def test_empty_tables(spark):
@@ -70,5 +91,7 @@ def test_query_statistics(spark, generated_dataset):
 def test_held_out_accuracy(spark, generated_dataset):
     docs, labels = (read_table(spark, generated_dataset, name) for name in ("documents", "labels"))
     judged = apply_quality_rules(docs, fit_quality_rules(docs, labels.where("doc_id % 4 > 0")))
-    held_out = judged.where("NOT base_failed").join(labels.where("doc_id % 4 = 0"), "doc_id").collect()
+    held_out = judged.where("NOT base_failed").join(
+        labels.where("doc_id % 4 = 0"), "doc_id"
+    ).collect()
     assert np.mean([row.kept == bool(row.quality) for row in held_out]) > 0.95

@@ -46,20 +46,30 @@ def brute_force(rows, units_of, window):
 
 def check_words(spark, rows, window=13, **options):
     result = remove_repeated_words(with_clashes(frame(spark, rows)), window, **options).collect()
-    found = [(r.doc_id, r.n_words, words_of(r.text), list(map(tuple, r.removed_spans))) for r in result]
+    found = [
+        (r.doc_id, r.n_words, words_of(r.text), list(map(tuple, r.removed_spans))) for r in result
+    ]
     assert sorted(found, key=repr) == sorted(brute_force(rows, words_of, window), key=repr)
-    assert all(r.n_removed == r.n_words - len(words_of(r.text)) and r.extra == "mine" for r in result)
+    assert all(
+        r.n_removed == r.n_words - len(words_of(r.text)) and r.extra == "mine" for r in result
+    )
 
 
 def check_bytes(spark, rows, window=50, **options):
     result = remove_repeated_bytes(with_clashes(frame(spark, rows)), window, **options).collect()
-    found = [(r.doc_id, r.n_bytes, bytes(r.kept), list(map(tuple, r.removed_spans))) for r in result]
+    found = [
+        (r.doc_id, r.n_bytes, bytes(r.kept), list(map(tuple, r.removed_spans))) for r in result
+    ]
     assert sorted(found, key=repr) == sorted(brute_force(rows, bytes_of, window), key=repr)
     assert all(r.n_removed == r.n_bytes - len(r.kept) and r.extra == "mine" for r in result)
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.sampled_from([0, 0, 1, 97, 255]), max_size=120), st.integers(1, 4), st.integers(1, 60))
+@given(
+    st.lists(st.sampled_from([0, 0, 1, 97, 255]), max_size=120),
+    st.integers(1, 4),
+    st.integers(1, 60),
+)
 def test_suffix_array_orders_suffixes_and_measures_neighbours(values, copies, depth):
     data = bytes(values) * copies
     suffixes, shared = suffix_array(np.frombuffer(data, np.uint8), depth)
@@ -75,7 +85,9 @@ def test_odd_rows_and_empty_tables(spark, check, rows):
     check(spark, rows)
 
 
-@pytest.mark.parametrize(("check", "window"), [(check_words, 13), (check_words, 8), (check_bytes, 37)])
+@pytest.mark.parametrize(
+    ("check", "window"), [(check_words, 13), (check_words, 8), (check_bytes, 37)]
+)
 def test_two_word_vocabulary_where_every_anchor_has_many_contexts(spark, check, window):
     rows = [(seed * 37 % 101, prose(seed, seed % 70, vocabulary=2)) for seed in range(101)]
     check(spark, rows, window)
@@ -92,7 +104,13 @@ def test_passage_in_most_documents_is_split_over_tasks(spark, check):
 
 
 def test_cut_text_keeps_its_own_spacing(spark):
-    rows = [(1, " a b c\n"), (2, "x\ty a b c\n\nz "), (3, " a  b c\nrest"), (4, "a b c "), (5, None)]
+    rows = [
+        (1, " a b c\n"),
+        (2, "x\ty a b c\n\nz "),
+        (3, " a  b c\nrest"),
+        (4, "a b c "),
+        (5, None),
+    ]
     cut = remove_repeated_words(frame(spark, rows), window=3).select("doc_id", "text")
     assert_rows(cut, [(1, " a b c\n"), (2, "x\ty\n\nz "), (3, "rest"), (4, ""), (5, None)])
 

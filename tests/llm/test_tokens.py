@@ -27,7 +27,9 @@ tricky_texts = st.lists(st.sampled_from(TRICKY), max_size=14).map("".join)
 @given(st.lists(tricky_texts | st.text(max_size=10), max_size=6))
 def test_ids_equal_the_librarys(tokenizer, library_ids, texts):
     ids, offsets = tokenizer.encode(Texts.of(pa.array(texts, pa.string())))
-    assert [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:])] == list(map(library_ids, texts))
+    assert [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:])] == list(
+        map(library_ids, texts)
+    )
 
 
 def test_special_string_is_not_assembled_from_two_texts(tokenizer, library_ids):
@@ -41,9 +43,15 @@ def test_other_kinds_of_tokenizer_are_refused(tokenizer_folder):
         BytePairTokenizer.load(f"{tokenizer_folder}/word_bpe_49k.json")
 
 
-@pytest.mark.parametrize(("rows", "broadcast"), [(odd_documents(), 0), (odd_documents(), 300), ([], 9)])
-def test_counts_of_odd_rows_however_much_is_broadcast(spark, tokenizer, library_ids, rows, broadcast):
-    expected = [(doc_id, len((text or "").encode()), len(library_ids(text))) for doc_id, text in rows]
+@pytest.mark.parametrize(
+    ("rows", "broadcast"), [(odd_documents(), 0), (odd_documents(), 300), ([], 9)]
+)
+def test_counts_of_odd_rows_however_much_is_broadcast(
+    spark, tokenizer, library_ids, rows, broadcast
+):
+    expected = [
+        (doc_id, len((text or "").encode()), len(library_ids(text))) for doc_id, text in rows
+    ]
     assert_rows(count_tokens(with_clashes(frame(spark, rows)), tokenizer, broadcast), expected)
 
 
@@ -105,7 +113,9 @@ def test_every_id_of_odd_rows_is_packed_once(spark, tokenizer, library_ids, rows
         for at, token in enumerate(np.frombuffer(p.ids, "<u4").tolist(), p.start)
     ]
     documents = [(str(doc_id), [*library_ids(text), 7]) for doc_id, text in rows]
-    assert sorted(packed) == sorted((d, len(ids), *token) for d, ids in documents for token in enumerate(ids))
+    assert sorted(packed) == sorted(
+        (d, len(ids), *token) for d, ids in documents for token in enumerate(ids)
+    )
 
 
 def test_packing_does_not_depend_on_row_order(spark, tokenizer):

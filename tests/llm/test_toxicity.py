@@ -20,10 +20,13 @@ def graded_text(doc_id, grade):
 
 
 def test_regression_recovers_shared_weights_and_ordered_thresholds():
-    rng, weights, thresholds = np.random.default_rng(0), np.array([2.0, -1.0, 0.0, 3.0]), [0.5, 1.5, 3.5]
+    rng = np.random.default_rng(0)
+    weights, thresholds = np.array([2.0, -1.0, 0.0, 3.0]), [0.5, 1.5, 3.5]
     dense = rng.random((6000, 4)) < 0.4
     grades = np.searchsorted(thresholds, dense @ weights + rng.logistic(size=len(dense)))
-    model = fit_cumulative_link(SparseMatrix(*np.nonzero(dense), np.ones(dense.sum()), len(dense)), 4, grades)
+    model = fit_cumulative_link(
+        SparseMatrix(*np.nonzero(dense), np.ones(dense.sum()), len(dense)), 4, grades
+    )
     assert model.weights == pytest.approx(weights, abs=0.2)
     assert model.thresholds == pytest.approx(thresholds, abs=0.2)
 
@@ -31,7 +34,9 @@ def test_regression_recovers_shared_weights_and_ordered_thresholds():
 def test_graded_labels_are_predicted_for_held_out_and_odd_rows(spark):
     truth = {doc_id: list(INSULTS)[doc_id % 4] for doc_id in range(100, 300)}
     rows = [(doc_id, graded_text(doc_id, grade)) for doc_id, grade in truth.items()]
-    docs = with_clashes(frame(spark, rows + odd_documents() + [(300, "tea " * 90_000 + "villainous!")]))
+    docs = with_clashes(
+        frame(spark, rows + odd_documents() + [(300, "tea " * 90_000 + "villainous!")])
+    )
     known = list(truth.items())[:120] + [(None, 5), (1, 0), (5, 0), (5, 0), (7, None), (999, 2)]
     model = fit_severity_model(docs, with_clashes(frame(spark, known, **LABELS)))
     graded = grade_toxicity(docs, model).collect()
@@ -59,7 +64,9 @@ def test_sample_is_bounded_for_each_class(spark):
 
 
 def test_query_agrees_with_the_labels(spark, generated_dataset):
-    graded = {row.doc_id: row for row in queries.toxicity_severity(spark, generated_dataset).collect()}
+    graded = {
+        row.doc_id: row for row in queries.toxicity_severity(spark, generated_dataset).collect()
+    }
     labels = table_rows(generated_dataset, "labels", "doc_id", "toxic")
     assert np.mean([graded[doc_id].toxic for doc_id, toxic in labels if toxic]) > 0.85
     assert np.mean([graded[doc_id].toxic for doc_id, toxic in labels if not toxic]) < 0.02

@@ -64,7 +64,9 @@ def test_a_sequential_reader_accepts_the_archives(spark, tmp_path):
         with path.open("rb") as stream:
             while version := stream.readline():
                 fields = dict(line[:-2].split(b": ", 1) for line in iter(stream.readline, b"\r\n"))
-                payloads.append(stream.read(int(fields[b"Content-Length"])).split(b"\r\n\r\n", 1)[1])
+                payloads.append(
+                    stream.read(int(fields[b"Content-Length"])).split(b"\r\n\r\n", 1)[1]
+                )
                 assert (version, stream.read(4)) == (b"WARC/1.1\r\n", b"\r\n\r\n")
                 assert {b"WARC-Type", b"WARC-Record-ID", b"WARC-Date"} <= fields.keys()
     assert sorted(payloads) == sorted((html or "").encode() for _, _, html in odd_pages())
@@ -73,7 +75,15 @@ def test_a_sequential_reader_accepts_the_archives(spark, tmp_path):
 @pytest.mark.parametrize("split_bytes", [300, 1 << 20])
 def test_only_records_on_the_chain_are_read_and_damage_is_reported(spark, tmp_path, split_bytes):
     # The second decoy ends exactly where its host does, so its successor is a real record.
-    blocks = ["first", record("decoy") * 20, record("rejoins")[:-4], "", "WARC/1.1\r\n", "y" * 900, "last"]
+    blocks = [
+        "first",
+        record("decoy") * 20,
+        record("rejoins")[:-4],
+        "",
+        "WARC/1.1\r\n",
+        "y" * 900,
+        "last",
+    ]
     files = {
         "sound.warc": "".join(map(record, blocks)),
         "cut.warc": record("whole") + record(record("hidden") + "z" * 400)[:-50],
@@ -84,7 +94,16 @@ def test_only_records_on_the_chain_are_read_and_damage_is_reported(spark, tmp_pa
     for name, text in files.items():
         (tmp_path / name).write_bytes(text.encode())
     records, damage = read_warc(spark, str(tmp_path), split_bytes)
-    found = [(row.file_name, row.payload.decode()) for row in records.orderBy("file_name", "offset").collect()]
-    assert found == [("cut.warc", "whole"), ("miscounted.warc", "whole"), *(("sound.warc", b) for b in blocks)]
+    found = [
+        (row.file_name, row.payload.decode())
+        for row in records.orderBy("file_name", "offset").collect()
+    ]
+    assert found == [
+        ("cut.warc", "whole"),
+        ("miscounted.warc", "whole"),
+        *(("sound.warc", b) for b in blocks),
+    ]
     after_whole = len(record("whole"))
-    assert_rows(damage, [("cut.warc", after_whole), ("miscounted.warc", after_whole), ("foreign.warc", 0)])
+    assert_rows(
+        damage, [("cut.warc", after_whole), ("miscounted.warc", after_whole), ("foreign.warc", 0)]
+    )
