@@ -11,11 +11,10 @@ from oncoloom.llm import arrays
 _BYTE_LIMITS = np.array([1 << shift for shift in range(0, 64, 8)], np.uint64)
 
 
-def _is_smaller(data: np.ndarray) -> np.ndarray:
-    """Whether each suffix is smaller than the next; the empty suffix is the smallest of all."""
-    runs = arrays.run_offsets(arrays.changes(data))
+def _smaller_suffixes(data: np.ndarray, runs: np.ndarray) -> np.ndarray:
+    """The suffixes that are smaller than the next; the empty suffix is the smallest of all."""
     values = data[runs[:-1]]
-    return np.repeat(np.append(values[:-1] < values[1:], False), np.diff(runs))
+    return np.flatnonzero(np.repeat(np.append(values[:-1] < values[1:], False), np.diff(runs)))
 
 
 def _sort_directly(octets: np.ndarray, suffixes: np.ndarray, depth: int) -> np.ndarray:
@@ -36,28 +35,28 @@ def _sort_directly(octets: np.ndarray, suffixes: np.ndarray, depth: int) -> np.n
         reached += step
 
 
-def _induce(data: np.ndarray, is_smaller: np.ndarray, smaller: np.ndarray) -> np.ndarray:
+def _induce(data: np.ndarray, runs: np.ndarray, smaller: np.ndarray) -> np.ndarray:
     """Scan the buckets in order, appending each larger predecessor to the bucket of its byte."""
-    waiting: list[list[np.ndarray]] = [[] for _ in range(256)]
-    waiting[data[-1]].append(np.array([len(data) - 1]))
+    appended = [[smaller[:0]] for _ in range(256)]
+    appended[data[-1]].append(np.array([len(data) - 1]))
     bounds = arrays.offsets_of(np.bincount(data[smaller], minlength=256))
-    follows_larger = np.append(False, ~is_smaller[:-1])
-    placed = []
-
-    def scan(suffixes: np.ndarray) -> None:
-        placed.append(suffixes)
-        larger = suffixes[follows_larger[suffixes]] - 1
-        larger = larger[np.argsort(data[larger], kind="stable")]
-        runs = arrays.run_offsets(arrays.changes(data[larger])).tolist()
-        for first, last in zip(runs, runs[1:]):
-            waiting[data[larger[first]]].append(larger[first:last])
-
+    follows_higher_byte = np.append(False, data[:-1] > data[1:])
+    place_in_run = arrays.ranges(1, np.diff(runs))
+    buckets = []
     for byte in np.flatnonzero(np.bincount(data)):
-        while waiting[byte]:
-            arrived, waiting[byte] = np.concatenate(waiting[byte]), []
-            scan(arrived)
-        scan(smaller[bounds[byte] : bounds[byte + 1]])
-    return np.concatenate(placed)
+        # Predecessors with the same byte would join this bucket, one of each run in turn.
+        run_ends = np.concatenate(appended[byte])
+        turns = arrays.ranges(0, place_in_run[run_ends])
+        larger = np.repeat(run_ends, place_in_run[run_ends]) - turns
+        larger = larger[np.argsort(turns, kind="stable")]
+        buckets.append(np.concatenate([larger, smaller[bounds[byte] : bounds[byte + 1]]]))
+
+        induced = buckets[-1][follows_higher_byte[buckets[-1]]] - 1
+        induced = induced[np.argsort(data[induced], kind="stable")]
+        groups = arrays.run_offsets(arrays.changes(data[induced])).tolist()
+        for first, last in zip(groups, groups[1:]):
+            appended[data[induced[first]]].append(induced[first:last])
+    return np.concatenate(buckets)
 
 
 def _common_prefixes(octets: np.ndarray, suffixes: np.ndarray, depth: int) -> np.ndarray:
@@ -80,8 +79,8 @@ def suffix_array(data: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     """
     padded = np.concatenate([data, np.zeros(depth, np.uint8)])
     octets = arrays.octets(padded, ">").astype(np.uint64)
-    is_smaller = _is_smaller(padded)
-    smaller = _sort_directly(octets, np.flatnonzero(is_smaller), depth)
-    suffixes = _induce(padded, is_smaller, smaller)
+    runs = arrays.run_offsets(arrays.changes(padded))
+    smaller = _sort_directly(octets, _smaller_suffixes(padded, runs), depth)
+    suffixes = _induce(padded, runs, smaller)
     suffixes = suffixes[suffixes < len(data)]
     return suffixes, _common_prefixes(octets, suffixes, depth)
