@@ -6,7 +6,7 @@ import secrets
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -60,26 +60,27 @@ class ParquetTable:
 
     def read(self) -> DataFrame:
         """The rows stored at this moment; later appends do not show in the result."""
-        return self.read_with_files().drop("file")
+        return self._read()
 
     def read_with_files(self) -> DataFrame:
-        """The rows with ``file``, a struct of the ``id`` and ``bytes`` of the file of each.
+        """The rows with ``file``, a struct of the ``id`` and ``bytes`` of the file of each."""
+        size = F.col("_metadata.file_size").alias("bytes")
+        return self._read(F.struct(self._file_id().alias("id"), size).alias("file"))
 
-        Merged files lie in a hidden folder, beside lists of the files that they stand in for.
-        """
+    def _file_id(self) -> Column:
+        return F.substring_index("_metadata.file_path", "/", -len(self.partition_by) - 1)
+
+    def _read(self, *extra: Column) -> DataFrame:
+        """Merged files lie in a hidden folder, beside lists of the files that they replace."""
         merged = Folder(self.spark, f"{self.path}/{_MERGED}")
         lists = [name for name in merged.modified() if name.endswith(".json")]
         replaced = [file for name in lists for file in json.loads(merged.read(name))]
-        paths = [self.path, *(f"{merged.uri}/{name.removesuffix('.json')}" for name in lists)]
-        return stack(*(self._scan(path, replaced) for path in paths))
-
-    def _scan(self, path: str, replaced: list[str]) -> DataFrame:
-        rows = self.spark.read.schema(self.schema).parquet(path)
-        file_id = F.substring_index("_metadata.file_path", "/", -len(self.partition_by) - 1)
-        if replaced:
-            rows = rows.where(~file_id.isin(replaced))
-        file = F.struct(file_id.alias("id"), F.col("_metadata.file_size").alias("bytes"))
-        return self._respelled(rows.select(*self.schema.names, file.alias("file")), _FROM_FOLDER)
+        scans = []
+        for path in [self.path, *(f"{merged.uri}/{name.removesuffix('.json')}" for name in lists)]:
+            rows = self.spark.read.schema(self.schema).parquet(path)
+            live = rows.where(~self._file_id().isin(replaced)) if replaced else rows
+            scans.append(live.select(*self.schema.names, *extra))
+        return self._respelled(stack(*scans), _FROM_FOLDER)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows without checking keys. Missing columns are null and others are dropped."""
