@@ -8,9 +8,14 @@
 4. A task verifies a tile against itself and a bounded party of visitors, on full n-gram sets. It
    reports counts of links and a spanning forest, never the pairs.
 5. The connected components of the forests are the classes.
+
+Counting links takes a look at each, which for a huge group of *different* near copies is quadratic
+work, though evenly spread. Finding the classes alone does not: the tiles of such a group are first
+tied together by a few delegates, and then only nodes that are still apart pay visits.
 """
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +26,10 @@ from oncoloom.llm.distribution import group_parts, salted, stage_table
 from oncoloom.llm.minhash import Banding, shingles, similarities
 from oncoloom.llm.texts import Texts, map_texts
 from oncoloom.operators.graphs import connected_components
-from oncoloom.operators.relational import first_per_key, lookup
+from oncoloom.operators.relational import first_per_key, lookup, named, stack
+
+_LINKS = "node binary, root binary, n_links long"
+_FIRST_ROW = ["node", "first_id"]
 
 
 @dataclass(frozen=True)
@@ -40,10 +48,25 @@ class JaccardJoin:
     tile_texts: int = 512
 
 
+class _Seating(NamedTuple):
+    """The node of each of the ``rows``, the ``nodes`` with words, and the ``seated`` candidates."""
+
+    rows: DataFrame
+    nodes: DataFrame
+    seated: DataFrame
+
+
 def _node() -> Column:
     return F.unhex(F.md5("text"))
 
 
+def _first_rows(docs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The nodes with one ``row`` each. Joining on the id too spreads a text's many copies."""
+    key = named(node=_node(), first_id=F.col("doc_id").cast("long"))
+    rows = docs.select(*key, F.struct("*").alias("row"))
+    return first_per_key(lookup(rows, nodes, _FIRST_ROW), _FIRST_ROW, _FIRST_ROW)
+
+
 def _sketch(docs: DataFrame, join: JaccardJoin) -> DataFrame:
     banding = Banding.for_recall(join.threshold, join.recall)
     bands = map_texts(
@@ -55,37 +78,45 @@ def _sketch(docs: DataFrame, join: JaccardJoin) -> DataFrame:
     return docs.select("doc_id", _node().alias("node"), size.alias("size"), bands.alias("bands"))
 
 
-def _seats(sketches: DataFrame, join: JaccardJoin) -> DataFrame:
-    """Where each candidate ``node`` is compared: ``tile`` and ``part``, as ``resident`` or not."""
+def _candidates(sketches: DataFrame) -> DataFrame:
+    """The nodes that share a bucket, with those ``bands`` and a ``home``: the lowest node there."""
     members = sketches.select("node", "size", F.explode("bands").alias("band"))
-    buckets = members.groupBy("band").agg(
-        F.min(F.xxhash64("node")).alias("home"), F.max(F.xxhash64("node")).alias("last")
-    )
+    number = F.xxhash64("node")
+    buckets = members.groupBy("band").agg(F.min(number).alias("home"), F.max(number).alias("last"))
     shared = lookup(members, buckets.where("home < last").drop("last"), ["band"])
-    candidates = shared.groupBy("node", "size").agg(
+    return shared.groupBy("node", "size").agg(
         F.min("home").alias("home"), F.collect_set("band").alias("bands")
     )
-    candidates = stage_table(candidates)
 
-    seated = salted(
-        candidates, group_parts(candidates, ["home"], F.col("size"), join.tile_bytes), "node"
-    )
-    seated = stage_table(
-        seated.select("node", "size", "bands", F.xxhash64("home", "part").alias("own_tile"))
-    )
-    placed = seated.select("node", "size", "own_tile", F.explode("bands").alias("band"))
-    hosts = placed.selectExpr("band", "own_tile AS tile").distinct()
-    visits = lookup(placed, hosts, ["band"]).where("tile < own_tile")
-    visits = stage_table(visits.select("node", "size", "tile").distinct())
 
-    parties = group_parts(visits, ["tile"], F.col("size"), join.tile_bytes)
-    visitors = salted(visits, parties, "node").selectExpr(
-        "node", "tile", "part", "false AS resident"
-    )
-    residents = lookup(seated.selectExpr("node", "own_tile AS tile"), parties, ["tile"], "left")
-    every_part = "explode(sequence(0, coalesce(n_parts, 1) - 1)) AS part"
-    residents = residents.selectExpr("node", "tile", every_part, "true AS resident")
-    return residents.unionByName(visitors)
+def _seat(docs: DataFrame, join: JaccardJoin) -> _Seating:
+    docs = docs.select(F.col("doc_id").cast("long"), "text")
+    sketches = stage_table(_sketch(docs, join))
+    nodes = sketches.where(F.size("bands") > 0).groupBy("node")
+    nodes = stage_table(nodes.agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies")))
+
+    candidates = stage_table(_candidates(sketches))
+    tiles = group_parts(candidates, ["home"], F.col("size"), join.tile_bytes)
+    seated = salted(candidates, tiles, "node").withColumn("own_tile", F.xxhash64("home", "part"))
+    seated = _first_rows(docs, seated.join(nodes, "node"))
+    seated = seated.select("node", "size", "bands", "own_tile", "copies", "row.text")
+    return _Seating(sketches.select("doc_id", "node"), nodes, stage_table(seated))
+
+
+def _upward_visits(seated: DataFrame, standing: Column) -> DataFrame:
+    """Each node with every ``tile`` in which a node of higher standing shares a bucket with it."""
+    placed = seated.withColumn("standing", standing).withColumn("band", F.explode("bands"))
+    hosts = placed.groupBy("band", F.col("own_tile").alias("tile"))
+    hosts = hosts.agg(F.max("standing").alias("highest"))
+    return lookup(placed, hosts, ["band"]).where("standing < highest")
+
+
+def _delegate_visits(seated: DataFrame) -> DataFrame:
+    """The lowest node of each bucket with every ``tile`` that has a part of the bucket."""
+    placed = seated.withColumn("band", F.explode("bands"))
+    delegates = placed.groupBy("band").agg(F.expr("min(struct(node, size, own_tile)) AS lowest"))
+    hosts = placed.selectExpr("band", "own_tile AS tile").distinct()
+    return lookup(hosts, delegates.select("band", "lowest.*"), ["band"])
 
 
 def _lowest_reachable(left: np.ndarray, right: np.ndarray, n_nodes: int) -> np.ndarray:
@@ -115,38 +146,35 @@ def _verify(join: JaccardJoin, seats: pa.Table) -> pa.Table:
     return found.filter(n_links > 0)
 
 
-def _classify(docs: DataFrame, join: JaccardJoin) -> tuple[DataFrame, DataFrame]:
-    """The ``node`` of each row, and the class of each node that has words."""
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
-    sketches = stage_table(_sketch(docs, join))
-    nodes = sketches.where(F.size("bands") > 0).groupBy("node")
-    nodes = stage_table(nodes.agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies")))
-
-    seats = _seats(sketches, join).groupBy("node")
-    seats = seats.agg(F.collect_list(F.struct("tile", "part", "resident")).alias("seats"))
-    texts = docs.select(_node().alias("node"), F.col("doc_id").alias("first_id"), "text")
-    texts = lookup(texts, seats.join(nodes, "node"), ["node", "first_id"]).dropDuplicates(["node"])
-    tiles = texts.select("node", "copies", "text", F.inline("seats")).groupBy("tile", "part")
-    links = stage_table(
-        tiles.applyInArrow(
-            lambda tile: _verify(join, tile), "node binary, root binary, n_links long"
-        )
+def _links(seated: DataFrame, visits: DataFrame, join: JaccardJoin) -> DataFrame:
+    """What each tile finds among its residents and with its visitors."""
+    visits = stage_table(visits.where("tile <> own_tile").select("node", "size", "tile").distinct())
+    parties = group_parts(visits, ["tile"], F.col("size"), join.tile_bytes)
+    itineraries = salted(visits, parties, "node").select("node", "tile", "part")
+    visitors = lookup(itineraries, seated.select("node", "copies", "text"), ["node"])
+    residents = seated.selectExpr("node", "copies", "text", "own_tile AS tile")
+    every_part = F.expr("explode(sequence(0, coalesce(n_parts, 1) - 1))")
+    residents = lookup(residents, parties, ["tile"], "left").withColumn("part", every_part)
+    seats = stack(
+        residents.drop("n_parts").withColumn("resident", F.lit(True)),
+        visitors.withColumn("resident", F.lit(False)),
     )
+    found = seats.groupBy("tile", "part").applyInArrow(lambda tile: _verify(join, tile), _LINKS)
+    return stage_table(found)
+
+
+def _spanning_links(seated: DataFrame, join: JaccardJoin) -> DataFrame:
+    """Enough links, as ``node`` and ``root``, to connect all that any links connect."""
+    first = _links(seated, _delegate_visits(seated), join).select("node", "root")
+    grouped = _with_component(seated.drop("text"), first)
+    sizes = grouped.groupBy("component").agg(F.count("*").alias("n_nodes"))
+    visits = _upward_visits(lookup(grouped, sizes, ["component"]), F.struct("n_nodes", "component"))
+    return stack(first, _links(seated, visits, join).select("node", "root"))
 
-    degrees = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
-    components = connected_components(links.select("node", "root"))
-    linked = nodes.join(degrees, "node", "left").join(components, "node", "left").withColumns(
-        {
-            "component": F.coalesce("component", "node"),
-            "n_links": F.expr("coalesce(n_links, 0) + copies - 1"),
-        }
-    )
-    classes = linked.groupBy("component").agg(
-        F.min("first_id").alias("class_id"),
-        F.sum("copies").alias("class_size"),
-        F.expr("min(struct(first_id IS NULL, first_id, node)).node AS first_node"),
-    )
-    return sketches.select("doc_id", "node"), lookup(linked, classes, ["component"])
+
+def _with_component(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    joined = nodes.join(connected_components(links.select("node", "root")), "node", "left")
+    return joined.withColumn("component", F.coalesce("component", "node"))
 
 
 def near_duplicate_classes(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
@@ -160,24 +188,27 @@ def near_duplicate_classes(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -
     only if all its ids are null, texts of any length are compared whole, other columns are
     ignored, and an empty table gives an empty one.
     """
-    rows, nodes = _classify(docs, join)
-    return lookup(rows, nodes, ["node"], "left").selectExpr(
+    rows, nodes, seated = _seat(docs, join)
+    links = _links(seated, _upward_visits(seated, F.col("own_tile")), join)
+    nodes = _with_component(nodes, links)
+    classes = nodes.groupBy("component").agg(
+        F.min("first_id").alias("class_id"), F.sum("copies").alias("class_size")
+    )
+    degrees = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
+    described = lookup(nodes.join(degrees, "node", "left"), classes, ["component"])
+    return lookup(rows, described, ["node"], "left").selectExpr(
         "doc_id",
         "coalesce(class_id, doc_id) AS class_id",
         "coalesce(class_size, 1) AS class_size",
-        "coalesce(n_links, 0) AS n_links",
+        "coalesce(n_links, 0) + coalesce(copies - 1, 0) AS n_links",
     )
 
 
 def drop_near_duplicates(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
     """Keep one whole row of each class of ``near_duplicate_classes``: one with the smallest id."""
-    _, nodes = _classify(docs, join)
-    keepers = nodes.where("node = first_node").select("node", "first_id")
-    rows = docs.select(
-        _node().alias("node"),
-        F.col("doc_id").cast("long").alias("first_id"),
-        F.struct("*").alias("row"),
-    )
-    kept = lookup(rows, stage_table(keepers), ["node", "first_id"], "left_semi")
-    blank = docs.where(~F.coalesce(F.col("text").rlike(r"[^ \x09-\x0D]"), F.lit(False)))
-    return first_per_key(kept, ["node", "first_id"], ["node"]).select("row.*").unionByName(blank)
+    _, nodes, seated = _seat(docs, join)
+    classes = _with_component(nodes, _spanning_links(seated, join)).groupBy("component")
+    keepers = classes.agg(F.expr("min(struct(first_id IS NULL, first_id, node)) AS keeper"))
+    keepers = stage_table(keepers.select("keeper.node", "keeper.first_id"))
+    has_words = F.col("text").rlike(r"[^ \x09-\x0D]").eqNullSafe(True)
+    return _first_rows(docs, keepers).select("row.*").union(docs.where(~has_words))

@@ -53,7 +53,8 @@ def test_banding_reaches_the_recall_that_it_is_chosen_for():
     assert (left == right).any(axis=1).mean() == pytest.approx(banding.recall(0.8), abs=0.025)
 
 
-def test_large_group_and_chain_across_many_tiles(spark):
+@pytest.mark.parametrize("tile_texts", [3, 16])
+def test_large_group_and_chain_across_many_tiles(spark, tile_texts):
     rng, words, texts = random.Random(3), prose(0, 400).split(), []
     for number in range(120):
         copy = words[:100]
@@ -62,9 +63,9 @@ def test_large_group_and_chain_across_many_tiles(spark):
         texts.append(" ".join(copy))
     texts += [" ".join(words[start : start + 100]) for start in range(0, 300, 8)]
     rows = list(zip(rng.sample(range(999), len(texts)), texts))
-    assert_rows(
-        near_duplicate_classes(frame(spark, rows), JaccardJoin(tile_texts=16)), brute_force(rows)
-    )
+    docs, join, expected = frame(spark, rows), JaccardJoin(tile_texts=tile_texts), brute_force(rows)
+    assert_rows(near_duplicate_classes(docs, join), expected)
+    assert_rows(drop_near_duplicates(docs, join).select("doc_id"), {row[1:2] for row in expected})
 
 
 @pytest.mark.parametrize(
