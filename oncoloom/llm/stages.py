@@ -20,7 +20,7 @@ from oncoloom.llm.tokenizer import BytePairTokenizer
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
-MIN_LANGUAGE_SCORE = 0.5
+MIN_LANGUAGE_SCORE = 0.6
 
 
 def _column(name: str) -> Column:
@@ -38,7 +38,7 @@ def _restored(rows: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without letters, and those of which no one language makes up half.
+    """Drop documents without letters, and those in which no language clearly prevails.
 
     The model is learned from the documents' own ``lang``; if none has one, none is identified.
     """
