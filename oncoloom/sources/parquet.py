@@ -34,7 +34,7 @@ class ParquetTable:
 
     The schema is applied on reading, so a nullable column can be added without rewriting
     anything: older files read as null there. Partition columns must be text and part of the key.
-    Keys stay unique as long as one job at a time writes.
+    Keys stay unique as long as one job at a time writes, which ``CuratedStore`` sees to.
 
     With ``cluster_by``, each write is sorted by folder and those columns. That costs a shuffle,
     after which the number of files follows the amount of data, and a filter on the first of the

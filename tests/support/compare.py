@@ -37,10 +37,12 @@ def assert_rows(frame: DataFrame, expected: Iterable[tuple]) -> None:
     assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
 
 
-def run_sql(folder: str, sql: str) -> tuple[list[tuple[str, str]], list[tuple]]:
+def run_sql(
+    folder: str, sql: str, tables: Iterable[str] = TABLES
+) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The Spark-style column types and the rows of DuckDB SQL over a dataset folder."""
     with duckdb.connect() as database:
-        for table in TABLES:
+        for table in tables:
             # Copied, because DuckDB skips NaN when it filters by Parquet statistics.
             path = Path(folder) / f"{table}.parquet"
             database.sql(f"CREATE TABLE {table} AS FROM read_parquet('{path}')")
@@ -49,8 +51,10 @@ def run_sql(folder: str, sql: str) -> tuple[list[tuple[str, str]], list[tuple]]:
         return list(zip(result.columns, types)), result.fetchall()
 
 
-def assert_matches_sql(frame: DataFrame, folder: str, sql: str) -> None:
+def assert_matches_sql(
+    frame: DataFrame, folder: str, sql: str, tables: Iterable[str] = TABLES
+) -> None:
     """The frame has the columns, types and rows that the SQL gives."""
-    columns, rows = run_sql(folder, sql)
+    columns, rows = run_sql(folder, sql, tables)
     assert frame.dtypes == columns, f"{frame.dtypes} != {columns}"
     assert_rows(frame, rows)
