@@ -7,7 +7,10 @@ that chain in logarithmically many steps, first within each split and then acros
 """
 
 import re
-from collections.abc import Iterator, Sequence
+import zlib
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import suppress
+from functools import partial
 from typing import BinaryIO, NamedTuple
 
 import numpy as np
@@ -29,11 +32,15 @@ _HEADER = re.compile(rb"WARC/1\.[01]\r\n((?:[!-9;-~]+:[^\r\n]*\r\n|[ \t][^\r\n]*
 _LENGTH = re.compile(rb"^content-length:[ \t]*(\d{1,18})[ \t]*\r$", re.IGNORECASE | re.MULTILINE)
 _FOLD = re.compile(r"\r\n[ \t]+")
 _BLANK_LINE = b"\r\n\r\n"
+_GZIP_MAGIC, _GZIP_BITS = b"\x1f\x8b\x08", 16 + zlib.MAX_WBITS
+_INFLATE_BYTES = 16 << 10
 _BATCH_BYTES = 4 << 20
 
+_PLACE = ["file_name", "offset"]
 _OFFSETS = pa.list_(pa.int64())
 _CANDIDATES = pa.schema(
     {
+        "dir_path": pa.string(),
         "file_name": pa.string(),
         "start": pa.int64(),
         "offsets": _OFFSETS,
@@ -66,12 +73,14 @@ def _links(offsets: np.ndarray, successors: np.ndarray) -> np.ndarray:
 
 
 def _chain_ends(links: np.ndarray) -> np.ndarray:
+    """The last candidate that each one leads to."""
     for _ in range(len(links).bit_length()):
         links = links[links]
     return links
 
 
 def _chain_from(first: int, links: np.ndarray) -> np.ndarray:
+    """Which candidates the given one leads to, itself included."""
     reached = np.arange(len(links)) == first
     for _ in range(len(links).bit_length()):
         reached[links[reached]] = True
@@ -79,131 +88,153 @@ def _chain_from(first: int, links: np.ndarray) -> np.ndarray:
     return reached
 
 
-def _candidates(
-    stream: BinaryIO, start: int, size: int, file_size: int
-) -> Iterator[tuple[int, int]]:
-    """The offset and successor of whatever looks like a whole record and starts in a split."""
-    stream.seek(start)
-    data, position = stream.read(size + MAX_HEADER_BYTES), 0
+class _Split:
+    """The bytes of a split, counted from its start. What lies beyond is fetched on demand."""
 
-    def closes_at(end: int) -> bool:
-        if end <= len(data):
-            return data.endswith(_BLANK_LINE, 0, end)
-        stream.seek(start + end - len(_BLANK_LINE))
-        return stream.read(len(_BLANK_LINE)) == _BLANK_LINE
+    def __init__(self, stream: BinaryIO, start: int, size: int, file_size: int) -> None:
+        self._stream, self._start, self._left = stream, start, file_size - start
+        stream.seek(start)
+        self._size, self.data = size, stream.read(size + MAX_HEADER_BYTES)
 
-    while (header := _HEADER.search(data, position)) and header.start() < size:
-        position = header.start() + 1
-        if len(header[0]) <= MAX_HEADER_BYTES and (length := _LENGTH.search(header[1])):
-            end = header.end() + int(length[1]) + len(_BLANK_LINE)
-            if start + end <= file_size and closes_at(end):
-                yield start + header.start(), start + end
+    def positions_of(self, magic: bytes) -> Iterator[int]:
+        position = -1
+        while (position := self.data.find(magic, position + 1, self._size + len(magic) - 1)) >= 0:
+            yield position
 
+    def read(self, position: int, size: int) -> bytes:
+        if position + size <= len(self.data) or position >= self._left:
+            return self.data[position : position + size]
+        self._stream.seek(self._start + position)
+        return self._stream.read(size)
 
-def _scan(storage: Storage, split: dict, split_bytes: int) -> dict:
+
+def _record_end(data: bytes, position: int) -> int | None:
+    """Where the record would end if a sound header starts at the position."""
+    header = _HEADER.match(data, position, position + MAX_HEADER_BYTES)
+    length = header and _LENGTH.search(header[1])
+    return length and header.end() + int(length[1]) + len(_BLANK_LINE)
+
+
+def _plain_candidates(split: _Split) -> Iterator[tuple[int, int]]:
+    for position in split.positions_of(b"WARC/1."):
+        end = _record_end(split.data, position)
+        if end and split.read(end - len(_BLANK_LINE), len(_BLANK_LINE)) == _BLANK_LINE:
+            yield position, end
+
+
+def _gzip_candidates(split: _Split) -> Iterator[tuple[int, int]]:
+    """The gzip members that hold exactly one record."""
+    for position in split.positions_of(_GZIP_MAGIC):
+        inflater, end, opening, n_inflated = zlib.decompressobj(_GZIP_BITS), position, b"", 0
+        with suppress(zlib.error):
+            while not inflater.eof and (chunk := split.read(end, _INFLATE_BYTES)):
+                inflated = inflater.decompress(chunk)
+                opening += inflated[: MAX_HEADER_BYTES - len(opening)]
+                end, n_inflated = end + len(chunk), n_inflated + len(inflated)
+        if inflater.eof and _record_end(opening, 0) == n_inflated:
+            yield position, end - len(inflater.unused_data)
+
+
+def _scan(storage: Storage, split_bytes: int, place: dict) -> Iterator[list[dict]]:
     """A split's candidates, their successors, and where the chain from each leaves the split."""
-    with storage.open(split) as stream:
-        found = list(_candidates(stream, split["start"], split_bytes, split["size_bytes"]))
-    offsets, successors = np.array(found, np.int64).reshape(-1, 2).T
+    candidates = _gzip_candidates if place["file_name"].endswith(".gz") else _plain_candidates
+    with storage.open(place) as stream:
+        found = list(candidates(_Split(stream, place["start"], split_bytes, place["size_bytes"])))
+    offsets, successors = np.array(found, np.int64).reshape(-1, 2).T + place["start"]
     exits = successors[_chain_ends(_links(offsets, successors))]
-    return split | {"offsets": offsets, "successors": successors, "exits": exits}
+    yield [place | {"offsets": offsets, "successors": successors, "exits": exits}]
+
+
+def _jumps(candidates: DataFrame, origins: DataFrame) -> DataFrame:
+    """The ``target`` at which a chain leaves a split, for each offset at which it can enter one."""
+    exits = candidates.selectExpr("file_name", "explode(array_distinct(exits)) AS offset")
+    every_jump = "inline(arrays_zip(offsets, exits)) AS (offset, target)"
+    jumps = candidates.selectExpr("file_name", every_jump)
+    return jumps.join(origins.unionByName(exits), _PLACE, "left_semi")
 
 
 def _reachable(origins: DataFrame, jumps: DataFrame) -> DataFrame:
     """The origins and all that jumps lead to. Each pass doubles the length of the jumps."""
-    reached, key = origins, ["file_name", "offset"]
+    reached = origins
     while True:
-        found = materialize(reached.join(jumps, key).selectExpr("file_name", "target AS offset"))
+        found = materialize(reached.join(jumps, _PLACE).selectExpr("file_name", "target AS offset"))
         if found.isEmpty():
             return reached
         reached = reached.unionByName(found)
         halfway = jumps.selectExpr("file_name", "offset AS origin", "target AS offset")
-        jumps = materialize(
-            halfway.join(jumps, key).selectExpr("file_name", "origin AS offset", "target")
-        )
+        doubled = halfway.join(jumps, _PLACE).selectExpr("file_name", "origin AS offset", "target")
+        jumps = materialize(doubled)
 
 
 def _parse(record: bytes) -> dict:
-    header = _HEADER.match(record)
-    lines = _FOLD.sub(" ", header[1].decode(errors="replace")).split("\r\n")[:-1]
-    fields = {
-        name.lower(): value.strip(" \t")
-        for name, _, value in (line.partition(":") for line in lines)
-    }
+    if record.startswith(_GZIP_MAGIC):
+        record = zlib.decompress(record, _GZIP_BITS)
+    header, fields = _HEADER.match(record), {}
+    for line in _FOLD.sub(" ", header[1].decode(errors="replace")).split("\r\n")[:-1]:
+        name, _, value = line.partition(":")
+        fields[name.lower()] = value.strip(" \t")
     http_header, payload = None, record[header.end() : -len(_BLANK_LINE)]
     if fields.get("content-type", "").startswith("application/http"):
         http_header, _, payload = payload.partition(_BLANK_LINE)
     return {"fields": list(fields.items()), "http_header": http_header, "payload": payload}
 
 
-def _read_chain(storage: Storage, split: dict) -> Iterator[pa.RecordBatch]:
+def _read_chain(storage: Storage, entry: dict) -> Iterator[list[dict]]:
     """The records that follow from the offset at which the file's chain enters a split."""
-    offsets, successors = np.array(split["offsets"]), np.array(split["successors"])
-    on_chain = _chain_from(offsets.searchsorted(split["offset"]), _links(offsets, successors))
+    offsets, successors = np.array(entry["offsets"]), np.array(entry["successors"])
+    on_chain = _chain_from(offsets.searchsorted(entry["offset"]), _links(offsets, successors))
     pending = []
-    with storage.open(split) as stream:
-        stream.seek(split["offset"])
+    with storage.open(entry) as stream:
+        stream.seek(entry["offset"])
         for offset, end in zip(offsets[on_chain].tolist(), successors[on_chain].tolist()):
-            pending.append(
-                {"file_name": split["file_name"], "offset": offset} | _parse(
-                    stream.read(end - offset)
-                )
-            )
+            record = _parse(stream.read(end - offset))
+            pending.append(record | {"file_name": entry["file_name"], "offset": offset})
             if end - pending[0]["offset"] >= _BATCH_BYTES:
-                yield pa.RecordBatch.from_pylist(pending, _RECORDS)
+                yield pending
                 pending = []
-    yield pa.RecordBatch.from_pylist(pending, _RECORDS)
+    yield pending
+
+
+def _for_each(
+    splits: DataFrame, n_tasks: int, work: Callable[[dict], Iterator[list]], schema: pa.Schema
+) -> DataFrame:
+    """Deal the splits to a fixed number of tasks; their rows are too small to be dealt by size."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for split in batch.to_pylist():
+                yield from (pa.RecordBatch.from_pylist(rows, schema) for rows in work(split))
+
+    return splits.repartition(n_tasks).mapInArrow(run, from_arrow_schema(schema))
 
 
 def read_warc(spark: SparkSession, folder: str, split_bytes: int = SPLIT_BYTES) -> Archives:
-    """Read the uncompressed archives in ``folder``, but for names that start with ``_`` or ``.``.
+    """Read the archives in ``folder``, but for names that start with ``_`` or ``.``.
 
+    In a file whose name ends with ``.gz`` each record is gzipped by itself, as is customary.
     A record has its ``file_name`` and ``offset``, its header ``fields`` by lower-case name, any
     ``http_header``, and its ``payload``, which may be empty or longer than a split. Payloads are
     never shuffled. If a file's chain stops before its end, the records up to there are returned
     and the place is listed as damage. An empty file or folder has neither records nor damage.
     """
-    directory = spark.range(1, numPartitions=1).select(F.lit(folder).alias("dir_path"))
-    files = materialize(
-        list_files(directory).where("size_bytes > 0 AND NOT file_name RLIKE '^[._]'")
-    )
-    splits = files.withColumn(
-        "start", F.expr(f"explode(sequence(0, size_bytes - 1, {split_bytes}))")
-    )
-    n_tasks = max(
-        count_parts(files, F.col("size_bytes"), SPLIT_BYTES), spark.sparkContext.defaultParallelism
-    )
-    storage = Storage(spark)
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for split in batch.to_pylist():
-                yield pa.RecordBatch.from_pylist([_scan(storage, split, split_bytes)], _CANDIDATES)
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for split in batch.to_pylist():
-                yield from _read_chain(storage, split | {"dir_path": folder})
-
-    candidates = stage_table(
-        splits.repartition(n_tasks).mapInArrow(scan, from_arrow_schema(_CANDIDATES))
-    )
-    key, origins = ["file_name", "offset"], files.selectExpr("file_name", "0L AS offset")
-    # A chain can enter a split only at the start of the file or where a chain leaves another.
-    exits = candidates.selectExpr("file_name", "explode(array_distinct(exits)) AS offset")
-    jumps = candidates.selectExpr(
-        "file_name", "inline(arrays_zip(offsets, exits)) AS (offset, target)"
-    )
-    jumps = materialize(jumps.join(origins.unionByName(exits), key, "left_semi"))
-
+    listing = list_files(spark.range(1, numPartitions=1).select(F.lit(folder).alias("dir_path")))
+    files = materialize(listing.where("size_bytes > 0 AND NOT file_name RLIKE '^[._]'"))
+    n_full_tasks = count_parts(files, F.col("size_bytes"), SPLIT_BYTES)
+    n_tasks, storage = max(n_full_tasks, spark.sparkContext.defaultParallelism), Storage(spark)
+
+    splits = files.selectExpr("*", f"explode(sequence(0, size_bytes - 1, {split_bytes})) AS start")
+    scan = partial(_scan, storage, split_bytes)
+    candidates = stage_table(_for_each(splits, n_tasks, scan, _CANDIDATES))
+    origins = files.selectExpr("file_name", "0L AS offset")
+    jumps = materialize(_jumps(candidates, origins))
     reached = _reachable(origins, jumps)
-    stops = reached.join(jumps, key, "left_anti").join(files, "file_name")
-    entries = reached.join(jumps, key, "left_semi").withColumn(
-        "start", F.expr(f"offset - offset % {split_bytes}")
-    )
-    entered = candidates.drop("exits").join(entries, ["file_name", "start"]).repartition(n_tasks)
-    records = entered.mapInArrow(read, from_arrow_schema(_RECORDS))
-    return Archives(records, stops.where("offset < size_bytes").select(*key))
+
+    entries = reached.join(jumps, _PLACE, "left_semi")
+    entries = entries.withColumn("start", F.expr(f"offset - offset % {split_bytes}"))
+    entered = candidates.drop("exits").join(entries, ["file_name", "start"])
+    records = _for_each(entered, n_tasks, partial(_read_chain, storage), _RECORDS)
+    stops = reached.join(jumps, _PLACE, "left_anti").join(files, "file_name")
+    return Archives(records, stops.where("offset < size_bytes").select(*_PLACE))
 
 
 def resolve_revisits(records: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -211,14 +242,12 @@ def resolve_revisits(records: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     ``records`` is read twice and shuffled, so reduce the payloads to what is needed first.
     """
-    refers_to = F.col("fields")["warc-refers-to"]
+    records, refers_to = records.drop("original"), F.col("fields")["warc-refers-to"]
     stored = records.where(refers_to.isNull())
     originals = stored.select(
         F.col("fields")["warc-record-id"].alias("_target"), F.struct(*columns).alias("original")
     )
     originals = first_per_key(originals, ["_target"], ["_target"])
-    revisits = records.drop("original").where(refers_to.isNotNull()).withColumn(
-        "_target", refers_to
-    )
+    revisits = records.where(refers_to.isNotNull()).withColumn("_target", refers_to)
     resolved = lookup(revisits, originals, ["_target"], "left").drop("_target")
-    return resolved.unionByName(stored.drop("original"), allowMissingColumns=True)
+    return resolved.unionByName(stored, allowMissingColumns=True)

@@ -1,5 +1,6 @@
 """Writing and reading archives. The pages, decoys and damage are made up for the tests."""
 
+import gzip
 import hashlib
 
 import pyarrow as pa
@@ -107,3 +108,14 @@ def test_only_records_on_the_chain_are_read_and_damage_is_reported(spark, tmp_pa
     assert_rows(
         damage, [("cut.warc", after_whole), ("miscounted.warc", after_whole), ("foreign.warc", 0)]
     )
+
+
+def test_gzipped_records_are_told_from_a_gzipped_archive_in_a_payload(spark, tmp_path):
+    inner = gzip.compress(record("decoy").encode()) * 10
+    host = b"WARC/1.1\r\nContent-Length: %d\r\n\r\n%b\r\n\r\n" % (len(inner), inner)
+    # At level 0 the payload's own gzip members stand unchanged in the file.
+    sound = gzip.compress(host, 0) + gzip.compress(record("last" * 9999).encode())
+    (tmp_path / "crawl.warc.gz").write_bytes(sound + sound[:60])
+    records, damage = read_warc(spark, str(tmp_path), split_bytes=500)
+    assert [row.payload for row in records.orderBy("offset").collect()] == [inner, b"last" * 9999]
+    assert_rows(damage, [("crawl.warc.gz", len(sound))])
