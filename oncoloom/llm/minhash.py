@@ -36,7 +36,7 @@ class Banding:
     rows: int
 
     @staticmethod
-    def for_recall(similarity: float, recall: float, max_hashes: int = 128) -> "Banding":
+    def for_recall(similarity: float, recall: float, max_hashes: int = 192) -> "Banding":
         """The most selective banding within ``max_hashes`` that finds such pairs so often."""
         for rows in range(max_hashes, 0, -1):
             for bands in range(1, max_hashes // rows + 1):

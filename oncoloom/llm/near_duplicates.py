@@ -29,7 +29,6 @@ from oncoloom.operators.graphs import connected_components
 from oncoloom.operators.relational import first_per_key, lookup, named, stack
 
 _LINKS = "node binary, root binary, n_links long"
-_FIRST_ROW = ["node", "first_id"]
 
 
 @dataclass(frozen=True)
@@ -43,7 +42,7 @@ class JaccardJoin:
 
     width: int = 5
     threshold: float = 0.8
-    recall: float = 0.9999
+    recall: float = 0.999999
     tile_bytes: int = 2 << 20
     tile_texts: int = 512
 
@@ -62,9 +61,9 @@ def _node() -> Column:
 
 def _first_rows(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     """The nodes with one ``row`` each. Joining on the id too spreads a text's many copies."""
-    key = named(node=_node(), first_id=F.col("doc_id").cast("long"))
-    rows = docs.select(*key, F.struct("*").alias("row"))
-    return first_per_key(lookup(rows, nodes, _FIRST_ROW), _FIRST_ROW, _FIRST_ROW)
+    key = F.struct(*named(node=_node(), first_id=F.col("doc_id").cast("long")))
+    rows = first_per_key(docs.select(*named(key=key, row=F.struct("*"))), ["key"], ["key"])
+    return rows.join(nodes.withColumn("key", F.struct("node", "first_id")), "key")
 
 
 def _sketch(docs: DataFrame, join: JaccardJoin) -> DataFrame:
@@ -120,6 +119,7 @@ def _delegate_visits(seated: DataFrame) -> DataFrame:
 
 
 def _lowest_reachable(left: np.ndarray, right: np.ndarray, n_nodes: int) -> np.ndarray:
+    """For each node of a tile, the lowest one that the links from ``left`` to ``right`` lead to."""
     roots = np.arange(n_nodes)
     while (apart := roots[left] != roots[right]).any():
         ends = roots[left[apart]], roots[right[apart]]
@@ -130,6 +130,7 @@ def _lowest_reachable(left: np.ndarray, right: np.ndarray, n_nodes: int) -> np.n
 
 
 def _verify(join: JaccardJoin, seats: pa.Table) -> pa.Table:
+    """For each node with a link here, how many rows it is linked to and its root in the forest."""
     seats = seats.sort_by([("resident", "descending"), ("node", "ascending")])
     n_residents = seats["resident"].to_numpy().sum()
     alike = similarities(Texts.of(seats["text"]), n_residents, join.width) >= join.threshold
@@ -138,9 +139,7 @@ def _verify(join: JaccardJoin, seats: pa.Table) -> pa.Table:
         alike[:, :n_residents] = False
     left, right = np.nonzero(np.triu(alike, 1))
     copies = seats["copies"].to_numpy()
-    n_links = np.bincount(left, copies[right], len(seats)) + np.bincount(
-        right, copies[left], len(seats)
-    )
+    n_links = np.bincount(np.r_[left, right], copies[np.r_[right, left]], len(seats))
     roots = seats["node"].take(_lowest_reachable(left, right, len(seats)))
     found = pa.table({"node": seats["node"], "root": roots, "n_links": n_links.astype(np.int64)})
     return found.filter(n_links > 0)
