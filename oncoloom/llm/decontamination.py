@@ -33,7 +33,11 @@ def _normalize(text: str) -> str:
 
 
 class ItemIndex:
-    """The pieces of some benchmark items, ready to be searched for."""
+    """The pieces of some benchmark items, ready to be searched for.
+
+    A group is kept as its item, start, length and allowance of edits, and each use of a piece as
+    its group and the position of its last character in the item.
+    """
 
     def __init__(self, items: list[tuple[int | None, str | None]], error_rate: float) -> None:
         distinct = dict.fromkeys((item_id, _normalize(text or "")) for item_id, text in items)
@@ -71,9 +75,8 @@ class ItemIndex:
         groups, piece_ends = self._uses[arrays.ranges(first_uses, n_uses)].T
         origins = np.repeat(hits[:, 0], n_uses) - piece_ends
         items, starts, lengths, allowances = self._groups[groups].T
-        around = origins + starts - allowances + np.arange(
-            (lengths + 2 * allowances).max()
-        )[:, None]
+        steps = np.arange((lengths + 2 * allowances).max())
+        around = origins + starts - allowances + steps[:, None]
         masks = self._masks.take(groups * _FOLDED_ALPHABET + folded.take(around, mode="clip"))
         return np.stack([items, origins])[:, infix_distances(masks, lengths) <= allowances]
 
@@ -139,7 +142,5 @@ def find_contamination(
         more = _matches(items.where(own_pass == number), error_rate)
         docs = stage_table(docs).withColumn("matches", F.concat("matches", more))
     closest = "filter(matches, (m, i) -> i = 0 OR NOT m.item_id <=> get(matches, i - 1).item_id)"
-    docs = docs.withColumn("matches", F.sort_array("matches")).withColumn(
-        "matches", F.expr(closest)
-    )
-    return docs.withColumn("contaminated", F.size("matches") > 0)
+    docs = docs.withColumn("matches", F.sort_array("matches"))
+    return docs.withColumns({"matches": F.expr(closest), "contaminated": F.size("matches") > 0})

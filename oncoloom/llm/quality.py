@@ -54,9 +54,7 @@ def _count(texts: Texts) -> pa.StructArray:
     in_repeat = np.zeros(len(word_ids), bool)
     in_repeat[recurring[:, None] + np.arange(3)] = True
 
-    has_word = np.searchsorted(words.starts, lines.starts) < np.searchsorted(
-        words.starts, lines.ends
-    )
+    has_word = words.starts.searchsorted(lines.starts) < words.starts.searchsorted(lines.ends)
     _, is_new_line = _ids_within_texts(lines)
 
     classes = texts.classes(_character_class)

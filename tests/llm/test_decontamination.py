@@ -51,9 +51,8 @@ def test_no_match_within_the_budget_is_missed_or_invented(error_rate, alphabet):
         for share in (0, 0.05, 0.1, 0.15, 0.2, 0.4)
     ]
     texts += [items[-1][:60], items[-1][60:]]
-    found = ItemIndex(list(enumerate(items)), error_rate).search(
-        Texts.of(pa.array(texts))
-    ).to_pylist()
+    index = ItemIndex(list(enumerate(items)), error_rate)
+    found = index.search(Texts.of(pa.array(texts))).to_pylist()
     for text, matches in zip(texts, found):
         distances = {number: plain_distance(item, text) for number, item in enumerate(items)}
         close = {

@@ -54,9 +54,8 @@ def test_viterbi_finds_the_best_of_all_paths(lengths, penalty, seed):
 def test_mixed_text_is_labelled_span_by_span(spark, model):
     parts = [SENTENCES["de"].upper(), SENTENCES["ru"], SENTENCES["en"] + " " + SENTENCES["en"]]
     (row,) = label(spark, model, "🙂 " + " — ".join(parts) + "!")
-    assert [(row.text[s.start : s.end], s.lang) for s in row.spans] == list(
-        zip(parts, ["de", "ru", "en"])
-    )
+    assert [row.text[span.start : span.end] for span in row.spans] == parts
+    assert [span.lang for span in row.spans] == ["de", "ru", "en"]
     assert row.lang_pred == "en" and 0.5 < row.score < 0.6
 
 

@@ -5,6 +5,7 @@ import pyarrow as pa
 
 import corpus_pipeline
 from tests.llm.support import frame, prose, with_clashes
+from tests.support.compare import assert_rows
 
 DOCUMENTS = {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "n_chars": pa.int64()}
 ITEM = "Which river flows through the made-up town of Oxbow?"
@@ -41,9 +42,7 @@ def test_each_stage_removes_its_case_and_leaves_the_rest(spark, tmp_path, librar
         docs = spark.read.parquet(f"{tmp_path}/{name}")
         rows = docs.collect()
         assert docs.dtypes == original.dtypes
-        assert sorted(((r.doc_id, r.text) for r in rows), key=repr) == sorted(
-            [*clean.items(), *others], key=repr
-        )
+        assert_rows(docs.select("doc_id", "text"), [*clean.items(), *others])
         assert all(row.n_chars == len(row.text) and set(row[4:]) == {"mine"} for row in rows)
 
     packed, pack = {}, dict(corpus_pipeline.STAGES)["packing"]

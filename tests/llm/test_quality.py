@@ -91,7 +91,5 @@ def test_query_statistics(spark, generated_dataset):
 def test_held_out_accuracy(spark, generated_dataset):
     docs, labels = (read_table(spark, generated_dataset, name) for name in ("documents", "labels"))
     judged = apply_quality_rules(docs, fit_quality_rules(docs, labels.where("doc_id % 4 > 0")))
-    held_out = judged.where("NOT base_failed").join(
-        labels.where("doc_id % 4 = 0"), "doc_id"
-    ).collect()
+    held_out = judged.where("NOT base_failed AND doc_id % 4 = 0").join(labels, "doc_id").collect()
     assert np.mean([row.kept == bool(row.quality) for row in held_out]) > 0.95

@@ -27,9 +27,8 @@ tricky_texts = st.lists(st.sampled_from(TRICKY), max_size=14).map("".join)
 @given(st.lists(tricky_texts | st.text(max_size=10), max_size=6))
 def test_ids_equal_the_librarys(tokenizer, library_ids, texts):
     ids, offsets = tokenizer.encode(Texts.of(pa.array(texts, pa.string())))
-    assert [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:])] == list(
-        map(library_ids, texts)
-    )
+    by_text = [ids[start:end].tolist() for start, end in zip(offsets, offsets[1:])]
+    assert by_text == [library_ids(text) for text in texts]
 
 
 def test_special_string_is_not_assembled_from_two_texts(tokenizer, library_ids):
