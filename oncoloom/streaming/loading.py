@@ -48,9 +48,8 @@ def _outcomes(delivery: Delivery) -> DataFrame:
 
 def _reports(delivery: Delivery, earlier: DataFrame) -> dict[str, DataFrame]:
     """The reports of a portion. Those on a manifest come with the portion that first reads it."""
-    reports = delivery.reports() | {
-        "refused_directories": delivery.refused(delivery.manifest_errors)
-    }
+    reports = delivery.reports()
+    reports["refused_directories"] = delivery.refused(delivery.manifest_errors)
     read_before = earlier.where(is_manifest() & (F.col("status") == "loaded")).select("dir_path")
     for name in ("unmatched_samples", "duplicate_keys", "unparsed_values"):
         reports[name] = lookup(reports[name], read_before, ["dir_path"], "left_anti")

@@ -79,9 +79,8 @@ def test_secret_is_required_and_stays_out_of_the_plan(spark):
 def test_shift_has_no_default_secret_and_covers_every_run(spark, dataset):
     with pytest.raises(ValueError, match="secret"):
         patient_date_shift(spark, dataset)
-    assert patient_date_shift(spark, dataset, "made up").count() == len(
-        read_table(dataset, "samples")
-    )
+    shifted = patient_date_shift(spark, dataset, "made up")
+    assert len(shifted.collect()) == len(read_table(dataset, "samples"))
 
 
 def test_release_changes_dates_and_notes_and_nothing_else(spark, dataset):
@@ -143,9 +142,8 @@ def test_labelled_notes_lose_their_names_and_keep_their_remarks(spark):
 
 def test_cohort_notes_keep_no_title_or_long_number_and_lose_no_remark(spark, generated_dataset):
     samples = Dataset(spark, generated_dataset).samples
-    for row in notes_remove_names(spark, generated_dataset).join(
-        samples, ["sample_id", "batch_id"]
-    ).collect():
+    cleaned = notes_remove_names(spark, generated_dataset)
+    for row in cleaned.join(samples, ["sample_id", "batch_id"]).collect():
         assert not re.search(
             r"\b(Dr|Prof|Mrs?|Ms)\b|(patient|relative) [^\[]|\d{3}|@", row.cleaned_notes
         )
