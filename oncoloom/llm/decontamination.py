@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oncoloom.llm import arrays
-from oncoloom.llm.distribution import count_parts, stage_table
+from oncoloom.llm.distribution import count_parts, share, stage_table
 from oncoloom.llm.edit_distance import WORD_BITS, character_masks, infix_distance, infix_distances
 from oncoloom.llm.texts import Texts, map_texts
 
@@ -111,7 +111,7 @@ class ItemIndex:
 
 
 def _matches(items: DataFrame, error_rate: float) -> Column:
-    index = items.sparkSession.sparkContext.broadcast(ItemIndex(items.collect(), error_rate))
+    index = share(items.sparkSession, ItemIndex(items.collect(), error_rate))
     text = F.make_valid_utf8("text")
     return map_texts(
         lambda texts: index.value.search(texts), _MATCHES_TYPE, text, chunk_bytes=_CHUNK_BYTES

@@ -1,8 +1,10 @@
 """Ways to divide a corpus into bounded units of work, and to keep results between steps."""
 
 import math
+import pickle
 from collections.abc import Sequence
 
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -32,6 +34,21 @@ def stage_table(rows: DataFrame) -> DataFrame:
         settings.set(_RELEASE_SHUFFLES, before)
 
 
+class _WithItsCode:
+    """Pickles a value the way Spark pickles functions, which takes this package's classes along."""
+
+    def __init__(self, value: object) -> None:
+        self._pickled = cloudpickle.dumps(value)
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (self._pickled,)
+
+
+def share(spark: SparkSession, model: object) -> Broadcast:
+    """Broadcast a model of bounded size, also to executors that lack this package."""
+    return spark.sparkContext.broadcast(_WithItsCode(model))
+
+
 def count_parts(rows: DataFrame, weight: Column, part_weight: int) -> int:
     """How many parts of ``part_weight`` the rows fill, one at least. This reads the rows."""
     return max(math.ceil((rows.agg(F.sum(weight)).first()[0] or 0) / part_weight), 1)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oncoloom.llm import arrays
-from oncoloom.llm.distribution import sample_per_class, with_fields
+from oncoloom.llm.distribution import sample_per_class, share, with_fields
 from oncoloom.llm.scripts import N_SCRIPT_NUMBERS, letter_words
 from oncoloom.llm.texts import Texts, map_texts
 from oncoloom.llm.viterbi import best_spans
@@ -173,7 +173,7 @@ def identify_languages(
     texts of any length are labelled whole, other columns pass through unless they have one of
     the three names, and an empty table gives an empty one.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = share(docs.sparkSession, model)
     labels = map_texts(
         lambda texts: shared.value.label(texts, switch_penalty),
         _RESULT,

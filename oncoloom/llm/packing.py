@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oncoloom.llm import arrays
-from oncoloom.llm.distribution import count_parts
+from oncoloom.llm.distribution import count_parts, share
 from oncoloom.llm.texts import Texts
 from oncoloom.llm.tokenizer import BytePairTokenizer
 
@@ -125,7 +125,7 @@ def pack_documents(
     text longer than a sequence is cut into several pieces, equal lengths go in doc_id order,
     other columns are ignored, and an empty table gives an empty one.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
+    shared = share(docs.sparkSession, tokenizer)
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     n_pools = count_parts(docs, F.coalesce(F.octet_length("text"), F.lit(0)) + 16, pool_bytes)
     pools = docs.withColumn("pool", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_pools)))

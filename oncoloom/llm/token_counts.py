@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oncoloom.llm import arrays
-from oncoloom.llm.distribution import stage_table
+from oncoloom.llm.distribution import share, stage_table
 from oncoloom.llm.texts import Texts, map_texts
 from oncoloom.llm.tokenizer import BytePairTokenizer
 from oncoloom.operators.relational import lookup
@@ -88,10 +88,9 @@ def count_tokens(
     texts of any length count whole, other columns are ignored, and an empty table gives an
     empty one.
     """
-    context = docs.sparkSession.sparkContext
-    shared = context.broadcast(tokenizer)
+    shared = share(docs.sparkSession, tokenizer)
     vocabulary = stage_table(_vocabulary(docs, shared))
-    common = context.broadcast(_commonest(vocabulary, max_broadcast_rows).combine_chunks())
+    common = share(docs.sparkSession, _commonest(vocabulary, max_broadcast_rows).combine_chunks())
 
     def list_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
