@@ -62,12 +62,14 @@ def ingest_on_arrival(
     store: CuratedStore,
     state_path: str,
     loose_dates: bool = False,
+    itemize: bool = False,
 ) -> DataStreamWriter:
     """Ingest each file once its own notice and that of its directory's manifest have come.
 
     Notices may repeat and come in any order. A ledger table under ``state_path`` keeps the outcome
     of each file, and one that could not be read is tried again with the next notice from its
-    directory. Each portion writes the reports of an ingest to the store's logbook, once.
+    directory. Each portion writes the reports of an ingest to the store's logbook, once. The
+    options are those of ``ingest_directories``.
 
     A stream-stream join could do the waiting instead, but would keep all files of a directory in
     the state of one task, for ever.
@@ -86,9 +88,9 @@ def ingest_on_arrival(
         delivery = Delivery.inspect(_due_files(announced, earlier), landing)
         if loose_dates:
             delivery = delivery.with_loose_dates()
-        delivery.load(store)
-        load_id = f"stream-{stream_id}-{portion_no:09d}"
-        logbook.alert(logbook.record(load_id, **_reports(delivery, earlier)))
+        _, file_log = delivery.load_and_report(store, itemize)
+        reports = _reports(delivery, earlier) | {"files": file_log}
+        logbook.alert(logbook.record(f"stream-{stream_id}-{portion_no:09d}", **reports))
         ledger.update(_outcomes(delivery), portion_no)
 
     writer = notices.writeStream.foreachBatch(load_portion)
