@@ -51,10 +51,12 @@ def load_samples(spark: SparkSession, folder: str) -> DataFrame:
 def load_variants(spark: SparkSession, folder: str) -> DataFrame:
     """Insert the decoded calls that are absent, whatever the manifests say; return those rows."""
     data = Dataset(spark, folder)
-    store, files = _copy_store_while(
-        data, lambda: materialize(vcf.file_verdicts(data.vcf_lines)), tables=("variants",)
-    )
-    offered = vcf.from_accepted(data.vcf_lines, vcf.decode, failed=files.where("failed"))
+
+    def decode() -> tuple[DataFrame, DataFrame]:
+        files = materialize(vcf.file_verdicts(data.vcf_lines))
+        return vcf.from_accepted(data.vcf_lines, vcf.decode, failed=files.where("failed")), files
+
+    store, (offered, files) = _copy_store_while(data, decode, tables=("variants",))
     with store.loading() as load_time:
         store.add_calls(store.new_calls(offered, files), load_time)
     return store.variants.read().where(loaded_at(load_time)).drop(LOAD_TIME)
