@@ -68,6 +68,12 @@ def pair_ids(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return pa.array(packed).dictionary_encode().indices.to_numpy()
 
 
+def count_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The distinct pairs of numbers from 0 to 2**31, in order, and how often each occurs."""
+    pairs, counts = np.unique(left.astype(np.int64) << 32 | right, return_counts=True)
+    return pairs >> 32, pairs & 0xFFFFFFFF, counts
+
+
 def window_ids(ids: np.ndarray, width: int) -> np.ndarray:
     """Dense ids of all windows of ``width`` elements, equal exactly where the windows are."""
     reached = 1

@@ -52,7 +52,7 @@ def _count_features(texts: Texts) -> np.ndarray:
     """Counts of every feature and then of every script, with a word counted once in a text."""
     words, scripts = letter_words(texts.lower())
     distinct, uses = words.spelled.distinct()
-    n_texts = np.bincount(np.unique(words.rows << 32 | uses) & 0xFFFFFFFF)
+    n_texts = np.bincount(arrays.count_pairs(words.rows, uses)[1])
     counts = sum(
         np.bincount(features, np.repeat(n_texts, np.diff(offsets)), _N_FEATURES)
         for features, offsets in _features(distinct)

@@ -70,9 +70,7 @@ def similarities(texts: Texts, n_first: int, width: int) -> np.ndarray:
     """The Jaccard similarity of the full shingle sets, of the first texts with all texts."""
     hashes, offsets = shingles(texts, width)
     _, kinds = np.unique(hashes, return_inverse=True)
-    cells = np.sort(kinds << 32 | arrays.owners_of(offsets))
-    cells = cells[arrays.changes(cells)]
-    kinds, rows = cells >> 32, cells & 0xFFFFFFFF
+    kinds, rows, _ = arrays.count_pairs(kinds, arrays.owners_of(offsets))
     sizes = np.bincount(rows, minlength=len(texts))
 
     is_shared = np.bincount(kinds)[kinds] > 1

@@ -32,6 +32,8 @@ BLOCK_BYTES = 4 << 20
 SPANS_TYPE = "array<struct<start: long, end: long>>"
 
 _SEED_CHUNK_BYTES = 1 << 17
+# A record is a seed's key less its shard, its first document, and whether it is indexed anywhere
+# and whether a second document has it. Records travel packed in parcels, not as a row each.
 _INDEXED, _SHARED = np.uint8(1), np.uint8(2)
 _RECORD = np.dtype([("tail", "<u4"), ("doc_id", "<i8"), ("flags", "u1")])
 _PARCELS = "address int, sender int, records binary"
@@ -117,6 +119,7 @@ def _keyed_seeds(
 
 
 def _announce(matcher: Matcher, n_shards: int, docs: pa.Table) -> pa.Table:
+    """A block's distinct seeds, in one parcel for each shard of the index."""
     found = [
         (keys, chunk["doc_id"].to_numpy()[seeds.rows], seeds.indexed * _INDEXED)
         for chunk, _, seeds, keys in _keyed_seeds(matcher, n_shards, docs)
@@ -130,6 +133,7 @@ def _announce(matcher: Matcher, n_shards: int, docs: pa.Table) -> pa.Table:
 
 
 def _answer(parcels: pa.Table) -> pa.Table:
+    """A shard's hits with their owners, in one parcel for each block that announced some."""
     senders, records = _unpack(parcels)
     order = np.argsort(records["tail"])
     tails = records["tail"][order]
@@ -153,6 +157,7 @@ def _owners_by_key(answers: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _cut(matcher: Matcher, n_shards: int, docs: pa.Table, answers: pa.Table) -> pa.Table:
+    """A block's passages: its runs of adjoining hits of one owner, divided if very long."""
     known, owner_of = _owners_by_key(answers)
     longest = 256 * matcher.window
     tables = []
@@ -208,6 +213,7 @@ def _compare(matcher: Matcher, passages: pa.Table) -> pa.Table:
 
 
 def _shared_passages(docs: DataFrame, matcher: Matcher, block_bytes: int) -> DataFrame:
+    """Steps 1 to 3. The blocks are shuffled once and read twice."""
     docs = docs.where(F.col("doc_id").isNotNull() & (F.octet_length("text") >= matcher.window))
     n_blocks = count_parts(docs, F.octet_length("text"), block_bytes)
     blocks = (
@@ -222,6 +228,7 @@ def _shared_passages(docs: DataFrame, matcher: Matcher, block_bytes: int) -> Dat
 
 
 def _repeated_spans(passages: DataFrame, matcher: Matcher, part_bytes: int) -> DataFrame:
+    """Step 4. Small owners share a batch, which can do no harm since all matches are exact."""
     size = F.octet_length("passage")
     parts = group_parts(passages, ["owner"], size, part_bytes)
     batch = F.pmod(F.xxhash64("owner", "part"), F.lit(count_parts(passages, size, part_bytes // 4)))

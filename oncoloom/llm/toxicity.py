@@ -34,14 +34,9 @@ def _terms(texts: Texts) -> tuple[np.ndarray, np.ndarray, pa.StringArray]:
     return np.concatenate([rows, rows[has_stem]]), np.concatenate([uses, stem_uses]), terms
 
 
-def _count_cells(rows: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, ...]:
-    cells, counts = np.unique(rows << 32 | columns, return_counts=True)
-    return cells >> 32, cells & 0xFFFFFFFF, counts
-
-
 def _term_sets(texts: Texts) -> pa.ListArray:
     rows, uses, terms = _terms(texts)
-    rows, uses, _ = _count_cells(rows, uses)
+    rows, uses, _ = arrays.count_pairs(rows, uses)
     return arrays.lists_by_row(rows, len(texts), terms.take(uses))
 
 
@@ -49,7 +44,7 @@ def _features(texts: Texts, vocabulary: tuple[str, ...]) -> SparseMatrix:
     """``log2(1 + uses)`` of each term of the vocabulary, so that no length dilutes an insult."""
     rows, uses, terms = _terms(texts)
     columns = pc.index_in(terms, pa.array(vocabulary, pa.string())).fill_null(-1).to_numpy()[uses]
-    rows, columns, counts = _count_cells(rows[columns >= 0], columns[columns >= 0])
+    rows, columns, counts = arrays.count_pairs(rows[columns >= 0], columns[columns >= 0])
     return SparseMatrix(rows, columns, np.log2(1 + counts), len(texts))
 
 
