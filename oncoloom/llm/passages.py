@@ -5,7 +5,7 @@ Both kinds of repeat removal run on this plan, each with its own ``Matcher``:
 1. Documents are dealt into blocks of a few megabytes. Each block sends its distinct seed
    fingerprints to the shards of an index, so the commonest seed costs one record a block.
 2. Each shard answers with the seeds that are indexed and occur in two documents, and with the
-   *owner* of each, the first document that has it.
+   *owner* of each: the first document that has it, or a section of that if it is very long.
 3. Blocks cut out the passages around those seeds and send them to the owner. Equal windows have a
    seed in common, so they meet; a copied stretch has one owner, so it travels in one piece.
 4. The matcher compares the passages exactly. An owner with too many is split over tasks, and the
@@ -32,10 +32,12 @@ BLOCK_BYTES = 4 << 20
 SPANS_TYPE = "array<struct<start: long, end: long>>"
 
 _SEED_CHUNK_BYTES = 1 << 17
-# A record is a seed's key less its shard, its first document, and whether it is indexed anywhere
-# and whether a second document has it. Records travel packed in parcels, not as a row each.
+# The longest passage and the longest section of a document, as multiples of a window.
+_PASSAGE_WINDOWS, _SECTION_WINDOWS = 256, 2048
+# A record is a seed's key less its shard, its owner, and whether it is indexed anywhere and
+# whether a second document has it. Records travel packed in parcels, not as a row each.
 _INDEXED, _SHARED = np.uint8(1), np.uint8(2)
-_RECORD = np.dtype([("tail", "<u4"), ("doc_id", "<i8"), ("flags", "u1")])
+_RECORD = np.dtype([("tail", "<u4"), ("owner", "<i8"), ("flags", "u1")])
 _PARCELS = "address int, sender int, records binary"
 _PASSAGES = "owner long, doc_id long, text_hash long, start long, passage binary"
 _FINDINGS = "doc_id long, text_hash long, start long, end long, undecided binary"
@@ -96,14 +98,14 @@ def _unpack(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _combine(
-    runs: np.ndarray, keys: np.ndarray, doc_ids: np.ndarray, flags: np.ndarray
+    runs: np.ndarray, keys: np.ndarray, owners: np.ndarray, flags: np.ndarray, sources: np.ndarray
 ) -> np.ndarray:
-    """One record for each run of equal keys, with its first document and all its flags."""
+    """One record for each run of equal keys. A key that comes from two sources is shared."""
     firsts = runs[:-1]
     records = np.empty(len(firsts), _RECORD)
     records["tail"] = keys[firsts].astype(np.uint32)
-    records["doc_id"] = lowest = np.minimum.reduceat(doc_ids, firsts)
-    shared = lowest != np.maximum.reduceat(doc_ids, firsts)
+    records["owner"] = np.minimum.reduceat(owners, firsts)
+    shared = np.minimum.reduceat(sources, firsts) != np.maximum.reduceat(sources, firsts)
     records["flags"] = np.bitwise_or.reduceat(flags, firsts) | shared * _SHARED
     return records
 
@@ -121,14 +123,15 @@ def _keyed_seeds(
 def _announce(matcher: Matcher, n_shards: int, docs: pa.Table) -> pa.Table:
     """A block's distinct seeds, in one parcel for each shard of the index."""
     found = [
-        (keys, chunk["doc_id"].to_numpy()[seeds.rows], seeds.indexed * _INDEXED)
+        (keys, chunk["doc_id"].to_numpy()[seeds.rows], seeds.starts, seeds.indexed * _INDEXED)
         for chunk, _, seeds, keys in _keyed_seeds(matcher, n_shards, docs)
     ]
-    keys, doc_ids, flags = map(np.concatenate, zip(*found))
+    keys, doc_ids, starts, flags = map(np.concatenate, zip(*found))
+    owners = doc_ids ^ (starts // (_SECTION_WINDOWS * matcher.window) << 48)
     order = np.argsort(keys)
     keys = keys[order]
     runs = arrays.run_offsets(arrays.changes(keys))
-    records = _combine(runs, keys, doc_ids[order], flags[order])
+    records = _combine(runs, keys, owners[order], flags[order], doc_ids[order])
     return _pack(keys[runs[:-1]] >> 32, docs["block"][0].as_py(), records)
 
 
@@ -136,12 +139,12 @@ def _answer(parcels: pa.Table) -> pa.Table:
     """A shard's hits with their owners, in one parcel for each block that announced some."""
     senders, records = _unpack(parcels)
     order = np.argsort(records["tail"])
-    tails = records["tail"][order]
+    tails, senders = records["tail"][order], senders[order]
     runs = arrays.run_offsets(arrays.changes(tails))
-    seeds = _combine(runs, tails, records["doc_id"][order], records["flags"][order])
+    seeds = _combine(runs, tails, records["owner"][order], records["flags"][order], senders)
     hits = np.flatnonzero(seeds["flags"] == _INDEXED | _SHARED)
     n_askers = np.diff(runs)[hits]
-    askers = senders[order[arrays.ranges(runs[hits], n_askers)]]
+    askers = senders[arrays.ranges(runs[hits], n_askers)]
     by_asker = np.argsort(askers, kind="stable")
     answers = seeds[np.repeat(hits, n_askers)[by_asker]]
     return _pack(askers[by_asker], parcels["address"][0].as_py(), answers)
@@ -153,13 +156,13 @@ def _owners_by_key(answers: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     if len(answers):
         shards, records = _unpack(answers.sort_by("sender"))
     keys = shards.astype(np.uint64) << 32 | records["tail"]
-    return np.append(keys, ~np.uint64(0)), records["doc_id"]
+    return np.append(keys, ~np.uint64(0)), records["owner"]
 
 
 def _cut(matcher: Matcher, n_shards: int, docs: pa.Table, answers: pa.Table) -> pa.Table:
     """A block's passages: its runs of adjoining hits of one owner, divided if very long."""
     known, owner_of = _owners_by_key(answers)
-    longest = 256 * matcher.window
+    longest = _PASSAGE_WINDOWS * matcher.window
     tables = []
     for chunk, texts, seeds, keys in _keyed_seeds(matcher, n_shards, docs):
         places = np.searchsorted(known, keys)

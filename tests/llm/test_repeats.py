@@ -11,10 +11,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from oncoloom.llm import queries
+from oncoloom.llm import passages, queries
 from oncoloom.llm.substring_dedup import remove_repeated_words
 from oncoloom.llm.suffix_arrays import suffix_array
-from oncoloom.llm.suffix_dedup import remove_repeated_bytes
+from oncoloom.llm.suffix_dedup import SuffixMatcher, remove_repeated_bytes
 from tests.llm.support import frame, odd_documents, prose, table_rows, with_clashes
 from tests.support.compare import assert_rows
 
@@ -103,6 +103,15 @@ def test_passage_in_most_documents_is_split_over_tasks(spark, check):
     check(spark, rows, block_bytes=8000)
 
 
+def test_very_long_copy_is_compared_section_by_section(spark):
+    text = prose(8, 70_000, vocabulary=10**6)
+    docs = frame(spark, [(1, text), (2, f"x {text}")])
+    shared = passages._shared_passages(docs, SuffixMatcher(50), passages.BLOCK_BYTES)
+    sizes = shared.selectExpr("owner", "length(passage) AS size").groupBy("owner").sum("size")
+    assert max(size for _, size in sizes.collect()) < len(text) / 2
+    assert_rows(remove_repeated_bytes(docs).select("doc_id", "n_removed"), [(1, 0), (2, len(text))])
+
+
 def test_cut_text_keeps_its_own_spacing(spark):
     rows = [
         (1, " a b c\n"),
