@@ -66,4 +66,4 @@ class Dataset:
 
         Loads can be rehearsed there without touching the dataset.
         """
-        return self.store.copy_to(scratch_path(self.spark, "store"), table_names)
+        return self.store.copy_to(scratch_path(self.spark, "store"), table_names, cluster=False)

@@ -2,6 +2,7 @@
 
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from dataclasses import replace
 from datetime import datetime, timezone
 from functools import partial
 
@@ -90,13 +91,19 @@ class CuratedStore:
             jobs = [partial(table.compact, target_bytes) for table in self.tables.values()]
             return dict(zip(self.tables, run_together(self.spark, *jobs)))
 
-    def copy_to(self, path: str, table_names: Collection[str] = TABLE_NAMES) -> "CuratedStore":
-        """A new store, at an unused path, with the rows of the named tables and no others."""
+    def copy_to(
+        self, path: str, table_names: Collection[str] = TABLE_NAMES, cluster: bool = True
+    ) -> "CuratedStore":
+        """A new store, at an unused path, with the rows of the named tables and no others.
+
+        Without ``cluster`` the rows stay arranged as they are, which saves a shuffle.
+        """
         target = CuratedStore(self.spark, path)
 
         def copy(name: str) -> None:
             rows = self.tables[name].read() if name in table_names else self.spark.range(0)
-            target.tables[name].create_from(rows)
+            table = target.tables[name]
+            (table if cluster else replace(table, cluster_by=())).create_from(rows)
 
         run_together(self.spark, *[partial(copy, name) for name in TABLE_NAMES])
         return target
