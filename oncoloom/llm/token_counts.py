@@ -20,7 +20,7 @@ from oncoloom.llm.texts import Texts, map_texts
 from oncoloom.llm.tokenizer import BytePairTokenizer
 from oncoloom.operators.relational import lookup
 
-_CHUNK_BYTES = 3 << 20
+_CHUNK_BYTES = 2 << 20
 _LONGEST_COMMON_BYTES = 32
 _TERMS = (
     "doc_id long, text_hash long, n_bytes long, n_rows int, settled long, "
@@ -57,14 +57,20 @@ def _commonest(vocabulary: DataFrame, max_rows: int) -> pa.Table:
     return short.where(F.col("magnitude") >= lowest).select("pre_token", "n_pieces").toArrow()
 
 
+def _known_pieces(pre_tokens: Texts, common: pa.Table) -> np.ndarray:
+    """The pieces of each pre-token, or 0 if it is not common. The smaller side is hashed."""
+    places = pc.index_in(common["pre_token"], pre_tokens.binaries()).fill_null(-1).to_numpy()
+    n_pieces = np.zeros(len(pre_tokens), np.int64)
+    n_pieces[places[places >= 0]] = common["n_pieces"].to_numpy()[places >= 0]
+    return n_pieces
+
+
 def _frequencies(tokenizer: BytePairTokenizer, common: pa.Table, texts: Texts) -> dict:
     """For each text, the tokens of its common pre-tokens and the frequencies of the others."""
     pre_tokens, offsets = tokenizer.pre_tokens(texts)
     distinct, uses = pre_tokens.distinct()
-    pairs, frequencies = np.unique(arrays.owners_of(offsets) << 32 | uses, return_counts=True)
-    rows, kinds = pairs >> 32, pairs & 0xFFFFFFFF
-    places = pc.index_in(distinct.binaries(), common["pre_token"])
-    n_pieces = common["n_pieces"].take(places).fill_null(0).to_numpy()[kinds]
+    rows, kinds, frequencies = arrays.count_pairs(arrays.owners_of(offsets), uses)
+    n_pieces = _known_pieces(distinct, common)[kinds]
     rare = np.flatnonzero(n_pieces == 0)
     terms = arrays.structs(
         pre_token=distinct.binaries().take(kinds[rare]), frequency=frequencies[rare]
