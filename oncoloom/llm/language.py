@@ -33,7 +33,7 @@ _MIN_SCRIPT_SHARE = 0.01
 _DAMPING, _MAX_WORD_EVIDENCE = 0.25, 6.0
 _RULED_OUT = -1000.0
 _SPAN = "struct<start: long, end: long, lang: string>"
-_RESULT = f"lang_pred string, score double, spans array<{_SPAN}>"
+_RESULT = f"lang_pred string, score double, identified double, spans array<{_SPAN}>"
 
 
 def _features(words: Texts) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -62,11 +62,15 @@ def _count_features(texts: Texts) -> np.ndarray:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Log probabilities by feature and language, and the candidates for each script."""
+    """Log probabilities by feature and language, and the candidates for each script.
+
+    A script that no language is written in is not ``known``, and rules none of them out.
+    """
 
     languages: tuple[str, ...]
     log_probabilities: np.ndarray
     candidates: np.ndarray
+    known: np.ndarray
 
     @staticmethod
     def from_counts(languages: list[str], counts: np.ndarray) -> "LanguageModel":
@@ -76,8 +80,10 @@ class LanguageModel:
         )
         smoothed = features + 0.01 * (features.mean(axis=1, keepdims=True) + 1 / _N_FEATURES)
         candidates = scripts >= _MIN_SCRIPT_SHARE
-        candidates[~candidates.any(axis=1)] = True
-        return LanguageModel(tuple(languages), np.log(smoothed, dtype=np.float32), candidates)
+        known = candidates.any(axis=1)
+        candidates[~known] = True
+        log_probabilities = np.log(smoothed, dtype=np.float32)
+        return LanguageModel(tuple(languages), log_probabilities, candidates, known)
 
     def _word_scores(self, words: Texts, scripts: np.ndarray, rows: np.ndarray) -> np.ndarray:
         distinct, uses = words.distinct()
@@ -90,6 +96,7 @@ class LanguageModel:
         )
         best = scores.max(axis=1, keepdims=True, where=allowed, initial=-np.inf)
         scores = np.where(allowed, np.maximum(scores - best, -_MAX_WORD_EVIDENCE), _RULED_OUT)
+        scores[~self.known[script_of]] = 0
         scores = scores.take(uses, axis=0)
         # Saying a word again and again is no further evidence.
         echoes = np.flatnonzero(~arrays.changes(uses, rows))
@@ -97,7 +104,7 @@ class LanguageModel:
         return scores
 
     def label(self, texts: Texts, switch_penalty: float) -> pa.StructArray:
-        """The main language, its score and the spans of each text."""
+        """The main language, its score, the identified share and the spans of each text."""
         texts = texts.lower()
         words, scripts = letter_words(texts)
         rows = words.rows
@@ -107,10 +114,12 @@ class LanguageModel:
         evidence = arrays.sums(scores, bounds, np.float64)
         odds = np.exp(evidence - evidence.max(axis=1, keepdims=True))
         certainty = odds[np.arange(len(labels)), labels] / odds.sum(axis=1)
-        owners, sizes = rows[bounds[:-1]], np.diff(words.spelled.characters_before(bounds))
-        support = np.zeros((len(texts), len(self.languages)))
-        np.add.at(support, (owners, labels), sizes * certainty)
-        letters = np.bincount(owners, sizes, len(texts))
+        sizes = np.diff(words.spelled.character_positions(words.spelled.offsets))
+        owners, letters = rows[bounds[:-1]], arrays.sums(sizes, words.offsets)
+        known_letters = arrays.sums(sizes * self.known[scripts], bounds)
+        shares = np.zeros((len(texts), len(self.languages)))
+        np.add.at(shares, (owners, labels), certainty * known_letters / letters[owners])
+        unknown = (letters - np.bincount(owners, known_letters, len(texts))) / letters.clip(1)
 
         names = pa.array([*self.languages, UNDETERMINED])
         edges = np.stack(
@@ -119,10 +128,9 @@ class LanguageModel:
         origins, starts, ends = texts.character_positions(edges)
         spans = arrays.structs(start=starts - origins, end=ends - origins, lang=names.take(labels))
         return arrays.structs(
-            lang_pred=names.take(
-                np.where(letters > 0, support.argmax(axis=1), len(self.languages))
-            ),
-            score=np.minimum(support.max(axis=1) / np.maximum(letters, 1), 1.0),
+            lang_pred=names.take(np.where(letters > 0, shares.argmax(axis=1), len(self.languages))),
+            score=np.minimum(shares.max(axis=1) + unknown / len(self.languages), 1.0),
+            identified=np.minimum(shares.sum(axis=1), 1.0),
             spans=arrays.lists_by_row(owners, len(texts), spans),
         )
 
@@ -162,16 +170,18 @@ def fit_language_model(docs: DataFrame, max_per_language: int = 4000) -> Languag
 def identify_languages(
     docs: DataFrame, model: LanguageModel, switch_penalty: float = 10.0
 ) -> DataFrame:
-    """Add ``spans``, ``lang_pred`` and ``score`` to every row, judging by ``text`` alone.
+    """Add ``spans``, ``lang_pred``, ``score`` and ``identified``, judging by ``text`` alone.
 
     ``spans`` lists the stretches in one language as character positions from 0, ends excluded.
     ``score`` is the share of the letters that lie in spans of ``lang_pred``, each span weighted
     by its certainty, and ``lang_pred`` is the language for which that is highest; of equals,
-    the first by name.
+    the first by name. ``identified`` is that share for all languages together, so it is high for
+    a mixed text whose every part is clear. Letters of an unknown script are not identified, and
+    in the score they are divided evenly among the languages.
 
-    A null text, or one without a letter, is ``und`` with score 0 and no spans. Ids are not read,
-    texts of any length are labelled whole, other columns pass through unless they have one of
-    the three names, and an empty table gives an empty one.
+    A null text, or one without a letter, is ``und`` with both shares 0 and no spans. Ids are not
+    read, texts of any length are labelled whole, other columns pass through unless they have one
+    of the four names, and an empty table gives an empty one.
     """
     shared = share(docs.sparkSession, model)
     labels = map_texts(

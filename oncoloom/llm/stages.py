@@ -20,7 +20,7 @@ from oncoloom.llm.tokenizer import BytePairTokenizer
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
-MIN_LANGUAGE_SCORE = 0.6
+MIN_IDENTIFIED_SHARE = 0.6
 
 
 def _column(name: str) -> Column:
@@ -38,13 +38,14 @@ def _restored(rows: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without letters, and those in which no language clearly prevails.
+    """Drop documents without letters, in an unknown script, or too ambiguous to be identified.
 
-    The model is learned from the documents' own ``lang``; if none has one, none is identified.
+    A document that mixes known languages stays. The model is learned from the documents' own
+    ``lang``; if none has one, none is identified.
     """
     labelled = identify_languages(_shielded(docs), fit_language_model(docs))
-    identified = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)
-    return _restored(labelled.where(identified), docs)
+    is_clear = (F.col("lang_pred") != UNDETERMINED) & (F.col("identified") >= MIN_IDENTIFIED_SHARE)
+    return _restored(labelled.where(is_clear), docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

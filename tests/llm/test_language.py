@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from oncoloom.llm import arrays, queries
+from oncoloom.llm import arrays, queries, stages
 from oncoloom.llm.language import fit_language_model, identify_languages
 from oncoloom.llm.viterbi import best_spans
 from tests.llm.support import frame, odd_documents, table_rows, with_clashes
@@ -70,6 +70,20 @@ def test_script_alone_decides_for_unseen_words(spark, model):
     assert unknown.lang_pred in SENTENCES and unknown.score == pytest.approx(0.25)
 
 
+def test_a_few_known_words_do_not_vouch_for_an_unknown_script(spark, model):
+    (row,) = label(spark, model, "the children walking " + "漢字 " * 81)
+    assert row.lang_pred == "en" and row.identified == pytest.approx(0.1, abs=0.001)
+    assert row.score == pytest.approx(0.1 + 0.9 / len(SENTENCES), abs=0.001)
+
+
+def test_filter_keeps_mixed_documents_and_drops_unidentified_ones(spark):
+    kept = [(number, text, lang) for number, (lang, text) in enumerate(SENTENCES.items())]
+    kept.append((10, SENTENCES["en"] + " " + SENTENCES["de"], None))
+    dropped = [(20, "the " + "漢字 " * 40, None), (21, "xq", None), (22, "12", None)]
+    docs = frame(spark, kept + dropped, **COLUMNS)
+    assert sorted(map(tuple, stages.keep_identified_languages(spark, docs, "").collect())) == kept
+
+
 def test_texts_without_letters_are_undetermined(spark, model):
     rows = label(spark, model, "a", "́́", None, "", " 12 + 3 🙂")
     assert [(row.lang_pred, row.score, row.spans) for row in rows[1:]] == [("und", 0.0, [])] * 4
