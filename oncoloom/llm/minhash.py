@@ -66,11 +66,30 @@ class Banding:
         )
 
 
-def similarities(texts: Texts, n_first: int, width: int) -> np.ndarray:
-    """The Jaccard similarity of the full shingle sets, of the first texts with all texts."""
+def _shingle_sets(texts: Texts, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The different shingles, and in order each pair of one's number and a text that has it."""
     hashes, offsets = shingles(texts, width)
-    _, kinds = np.unique(hashes, return_inverse=True)
+    distinct, kinds = np.unique(hashes, return_inverse=True)
     kinds, rows, _ = arrays.count_pairs(kinds, arrays.owners_of(offsets))
+    return distinct, kinds, rows
+
+
+def consensus(texts: Texts, width: int) -> np.ndarray:
+    """The shingles that more than half of the texts have."""
+    distinct, kinds, _ = _shingle_sets(texts, width)
+    return distinct[2 * np.bincount(kinds) > len(texts)]
+
+
+def similarities_to(others: np.ndarray, texts: Texts, width: int) -> np.ndarray:
+    """The Jaccard similarity of each text's full shingle set with one given set."""
+    distinct, kinds, rows = _shingle_sets(texts, width)
+    overlaps = np.bincount(rows, np.isin(distinct, others)[kinds], len(texts))
+    return overlaps / (np.bincount(rows, minlength=len(texts)) + len(others) - overlaps)
+
+
+def similarities(texts: Texts, n_first: int, width: int) -> np.ndarray:
+    """The Jaccard similarity of the full shingle sets, of the first texts with all texts."""
+    _, kinds, rows = _shingle_sets(texts, width)
     sizes = np.bincount(rows, minlength=len(texts))
 
     is_shared = np.bincount(kinds)[kinds] > 1

@@ -9,9 +9,11 @@
    reports counts of links and a spanning forest, never the pairs.
 5. The connected components of the forests are the classes.
 
-Counting links takes a look at each, which for a huge group of *different* near copies is quadratic
-work, though evenly spread. Finding the classes alone does not: the tiles of such a group are first
-tied together by a few delegates, and then only nodes that are still apart pay visits.
+In a huge group of *different* near copies those visits would be quadratic work. To count links,
+each of its texts is therefore first compared with the group's consensus. Jaccard distance obeys the
+triangle inequality, so those within half the allowed distance, the *core*, are all linked to one
+another, and only the others pay visits. To find the classes alone, the group's tiles are first tied
+together by a few delegates, and then only nodes that are still apart pay visits.
 """
 
 from dataclasses import dataclass
@@ -23,12 +25,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oncoloom.llm.distribution import group_parts, salted, stage_table
-from oncoloom.llm.minhash import Banding, shingles, similarities
+from oncoloom.llm.minhash import Banding, consensus, shingles, similarities, similarities_to
 from oncoloom.llm.texts import Texts, map_texts
 from oncoloom.operators.graphs import connected_components
 from oncoloom.operators.relational import first_per_key, lookup, named, stack
 
 _LINKS = "node binary, root binary, n_links long"
+_CENTRES = "home long, centre binary"
+_JUDGED = "node binary, size int, home long, core boolean"
 
 
 @dataclass(frozen=True)
@@ -88,6 +92,12 @@ def _candidates(sketches: DataFrame) -> DataFrame:
     )
 
 
+def _tiled(nodes: DataFrame, group: list[str], join: JaccardJoin) -> DataFrame:
+    """Deal each group's nodes to ``n_parts`` tiles; ``own_tile`` names a node's ``part``."""
+    tiles = group_parts(nodes, group, F.col("size"), join.tile_bytes)
+    return salted(nodes, tiles, "node").withColumn("own_tile", F.xxhash64(*group, "part"))
+
+
 def _seat(docs: DataFrame, join: JaccardJoin) -> _Seating:
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     sketches = stage_table(_sketch(docs, join))
@@ -95,19 +105,65 @@ def _seat(docs: DataFrame, join: JaccardJoin) -> _Seating:
     nodes = stage_table(nodes.agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies")))
 
     candidates = stage_table(_candidates(sketches))
-    tiles = group_parts(candidates, ["home"], F.col("size"), join.tile_bytes)
-    seated = salted(candidates, tiles, "node").withColumn("own_tile", F.xxhash64("home", "part"))
-    seated = _first_rows(docs, seated.join(nodes, "node"))
-    seated = seated.select("node", "size", "bands", "own_tile", "copies", "row.text")
+    seated = _first_rows(docs, _tiled(candidates, ["home"], join).join(nodes, "node")).select(
+        *["node", "size", "bands", "home", "own_tile", "copies", "row.text"],
+        *named(crowded=F.col("n_parts") > 1, in_first_tile=F.col("part") == 0),
+    )
     return _Seating(sketches.select("doc_id", "node"), nodes, stage_table(seated))
 
 
+def _centre(join: JaccardJoin, tile: pa.Table) -> pa.Table:
+    centre = consensus(Texts.of(tile["text"]), join.width)
+    return pa.table({"home": tile["home"][:1], "centre": [centre.tobytes()]})
+
+
+def _judge(join: JaccardJoin, tile: pa.Table, centres: pa.Table) -> pa.Table:
+    """Which nodes are within half the allowed distance of the centre; none if there is none."""
+    centre = np.frombuffer(b"".join(centres["centre"].to_pylist()), np.uint64)
+    closeness = similarities_to(centre, Texts.of(tile["text"]), join.width)
+    in_core = pa.array(2 * closeness > 1 + join.threshold)
+    return tile.select(["node", "size", "home"]).append_column("core", in_core)
+
+
+def _with_cores(seated: DataFrame, join: JaccardJoin) -> DataFrame:
+    """Mark the ``core`` of each home that fills several tiles, and give it tiles of its own.
+
+    The centre is the consensus of the home's first tile. A poor one costs time, never a link.
+    """
+    crowds = seated.where("crowded")
+    first_tiles = crowds.where("in_first_tile").select("home", "text").groupBy("home")
+    centres = first_tiles.applyInArrow(lambda tile: _centre(join, tile), _CENTRES)
+    centres = lookup(crowds.selectExpr("home", "own_tile AS tile").distinct(), centres, ["home"])
+    judged = (
+        crowds.select("node", "size", "home", "own_tile", "text")
+        .groupBy("own_tile")
+        .cogroup(centres.select("tile", "centre").groupBy("tile"))
+        .applyInArrow(lambda tile, centre: _judge(join, tile, centre), _JUDGED)
+    )
+    seats = _tiled(stage_table(judged), ["home", "core"], join).select("node", "core", "own_tile")
+    reseated = stage_table(crowds.drop("own_tile").join(seats, "node"))
+    return stack(reseated, seated.where("NOT crowded").withColumn("core", F.lit(False)))
+
+
+def _core_links(seated: DataFrame) -> DataFrame:
+    """The links of each node in a core to the core's other tiles, which need no comparing."""
+    members = seated.where("core").select("node", "copies", "home", "own_tile")
+    tiles = members.groupBy("home", "own_tile").agg(F.sum("copies").alias("n_here"))
+    cores = members.groupBy("home").agg(*named(root=F.min("node"), n_rows=F.sum("copies")))
+    linked = lookup(members.drop("home"), lookup(tiles, cores, ["home"]), ["own_tile"])
+    return stage_table(linked.selectExpr("node", "root", "n_rows - n_here AS n_links"))
+
+
 def _upward_visits(seated: DataFrame, standing: Column) -> DataFrame:
-    """Each node with every ``tile`` in which a node of higher standing shares a bucket with it."""
+    """Each node with every ``tile`` in which a node of higher standing shares a bucket with it.
+
+    Routes are found once for each standing, so a bucket's many equals never meet its many tiles.
+    """
     placed = seated.withColumn("standing", standing).withColumn("band", F.explode("bands"))
     hosts = placed.groupBy("band", F.col("own_tile").alias("tile"))
     hosts = hosts.agg(F.max("standing").alias("highest"))
-    return lookup(placed, hosts, ["band"]).where("standing < highest")
+    routes = lookup(hosts, placed.select("band", "standing").distinct(), ["band"])
+    return lookup(placed, routes.where("standing < highest"), ["band", "standing"])
 
 
 def _delegate_visits(seated: DataFrame) -> DataFrame:
@@ -162,6 +218,13 @@ def _links(seated: DataFrame, visits: DataFrame, join: JaccardJoin) -> DataFrame
     return stage_table(found)
 
 
+def _counted_links(seated: DataFrame, join: JaccardJoin) -> DataFrame:
+    """Rows of ``node``, ``root`` and ``n_links`` that count each link once at either end."""
+    seated = _with_cores(seated, join)
+    visits = _upward_visits(seated, F.expr("struct(core, if(core, home, own_tile) AS place)"))
+    return stack(_links(seated, visits, join), _core_links(seated))
+
+
 def _spanning_links(seated: DataFrame, join: JaccardJoin) -> DataFrame:
     """Enough links, as ``node`` and ``root``, to connect all that any links connect."""
     first = _links(seated, _delegate_visits(seated), join).select("node", "root")
@@ -188,7 +251,7 @@ def near_duplicate_classes(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -
     ignored, and an empty table gives an empty one.
     """
     rows, nodes, seated = _seat(docs, join)
-    links = _links(seated, _upward_visits(seated, F.col("own_tile")), join)
+    links = _counted_links(seated, join)
     nodes = _with_component(nodes, links)
     classes = nodes.groupBy("component").agg(
         F.min("first_id").alias("class_id"), F.sum("copies").alias("class_size")

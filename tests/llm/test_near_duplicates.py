@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from oncoloom.llm import queries
+from oncoloom.llm import near_duplicates, queries
 from oncoloom.llm.minhash import Banding, shingles
 from oncoloom.llm.near_duplicates import JaccardJoin, drop_near_duplicates, near_duplicate_classes
 from oncoloom.llm.texts import Texts
@@ -68,6 +68,23 @@ def test_large_group_and_chain_across_many_tiles(spark, tile_texts):
     assert_rows(drop_near_duplicates(docs, join).select("doc_id"), {row[1:2] for row in expected})
 
 
+def test_close_copies_are_counted_without_visiting_one_another(spark, monkeypatch):
+    words = prose(0, 200).split()
+    texts = [" ".join([*words[:at], f"changed{at}", *words[at + 1 :]]) for at in range(150)]
+    outlier = " ".join(words[:170])
+    rows = list(enumerate([*texts, *texts[:9], outlier]))
+    verify, n_visitors = near_duplicates._links, []
+
+    def counting_visitors(seated, visits, join):
+        n_visitors.append(visits.select("node").distinct().count())
+        return verify(seated, visits, join)
+
+    monkeypatch.setattr(near_duplicates, "_links", counting_visitors)
+    classes = near_duplicate_classes(frame(spark, rows), JaccardJoin(tile_texts=16))
+    assert_rows(classes, brute_force(rows))
+    assert n_visitors == [1]
+
+
 @pytest.mark.parametrize(
     "rows", [[*odd_documents(), (20, " one "), (21, "one two")], []], ids=["odd", "empty"]
 )
