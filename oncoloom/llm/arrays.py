@@ -86,9 +86,13 @@ def window_ids(ids: np.ndarray, width: int) -> np.ndarray:
 
 def scramble(values: np.ndarray) -> np.ndarray:
     """Spread 64-bit values evenly, one to one (the SplitMix64 finalizer)."""
-    values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ (values >> 27)) * np.uint64(0x94D049BB133111EB)
-    return values ^ (values >> 31)
+    shifted = values >> 30
+    mixed = values ^ shifted
+    mixed *= np.uint64(0xBF58476D1CE4E5B9)
+    mixed ^= np.right_shift(mixed, 27, out=shifted)
+    mixed *= np.uint64(0x94D049BB133111EB)
+    mixed ^= np.right_shift(mixed, 31, out=shifted)
+    return mixed
 
 
 def sequence_hashes(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
