@@ -62,13 +62,11 @@ def _induce(data: np.ndarray, runs: np.ndarray, smaller: np.ndarray) -> np.ndarr
 def _common_prefixes(octets: np.ndarray, suffixes: np.ndarray, depth: int) -> np.ndarray:
     lengths = np.full(len(suffixes), depth, np.int32)
     lengths[:1] = 0
-    pairs, left, right = np.arange(1, len(suffixes)), suffixes[:-1], suffixes[1:]
     for reached in range(0, depth, 8):
-        difference = octets[reached:][left] ^ octets[reached:][right]
-        parted, same = np.flatnonzero(difference != 0), np.flatnonzero(difference == 0)
-        unequal_bytes = np.searchsorted(_BYTE_LIMITS, difference[parted], "right")
-        lengths[pairs[parted]] = np.minimum(reached + 8 - unequal_bytes, depth)
-        pairs, left, right = pairs[same], left[same], right[same]
+        keys = octets[reached:].take(suffixes)
+        parted = np.flatnonzero((keys[:-1] != keys[1:]) & (lengths[1:] == depth))
+        unequal_bytes = np.searchsorted(_BYTE_LIMITS, keys[parted] ^ keys[parted + 1], "right")
+        lengths[parted + 1] = np.minimum(reached + 8 - unequal_bytes, depth)
     return lengths
 
 
