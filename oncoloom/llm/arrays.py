@@ -44,6 +44,15 @@ def run_offsets(is_first: np.ndarray) -> np.ndarray:
     return np.append(np.flatnonzero(is_first), len(is_first))
 
 
+def stable_order(values: np.ndarray) -> np.ndarray:
+    """A stable ``argsort`` of numbers from 0 to 2**32, at the speed of a plain sort."""
+    tagged = values.astype(np.uint64) << 32
+    tagged |= np.arange(len(values), dtype=np.uint64)
+    tagged.sort()
+    tagged &= 0xFFFFFFFF
+    return tagged.view(np.int64)
+
+
 def merge_spans(rows: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
     """Unite the spans of each row that overlap or touch. They come back in order."""
     shift = rows.astype(np.int64) << 32

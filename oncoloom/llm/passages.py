@@ -8,8 +8,8 @@ Both kinds of repeat removal run on this plan, each with its own ``Matcher``:
    *owner* of each: the first document that has it, or a section of that if it is very long.
 3. Blocks cut out the passages around those seeds and send them to the owner. Equal windows have a
    seed in common, so they meet; a copied stretch has one owner, so it travels in one piece.
-4. The matcher compares the passages exactly. An owner with too many is split over tasks, and the
-   few windows that are the first in their own task are then compared by a grouping.
+4. The matcher compares the distinct passages exactly. An owner with too many is split over tasks,
+   and the few windows that are the first in their own task are then compared by a grouping.
 
 Fingerprints only route text. A collision sends a passage needlessly and changes no result.
 """
@@ -77,7 +77,7 @@ def _pack(addresses: np.ndarray, sender: int, records: np.ndarray) -> pa.Table:
     """One row for each run of equal addresses, stored by byte planes, which compress well."""
     runs = arrays.run_offsets(arrays.changes(addresses))
     matrix = records.view(np.uint8).reshape(-1, _RECORD.itemsize)
-    parcels = [matrix[first:last].T.tobytes() for first, last in zip(runs, runs[1:])]
+    parcels = [matrix[first:last].T.copy().tobytes() for first, last in zip(runs, runs[1:])]
     return pa.table(
         {
             "address": addresses[runs[:-1]].astype(np.int32),
@@ -98,16 +98,18 @@ def _unpack(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _combine(
-    runs: np.ndarray, keys: np.ndarray, owners: np.ndarray, flags: np.ndarray, sources: np.ndarray
+    order: np.ndarray, runs: np.ndarray, records: np.ndarray, sources: np.ndarray
 ) -> np.ndarray:
-    """One record for each run of equal keys. A key that comes from two sources is shared."""
-    firsts = runs[:-1]
-    records = np.empty(len(firsts), _RECORD)
-    records["tail"] = keys[firsts].astype(np.uint32)
-    records["owner"] = np.minimum.reduceat(owners, firsts)
+    """One record for each run of equal keys in ``order``. A key from two sources is shared."""
+    combined, sizes = records.take(order[runs[:-1]]), np.diff(runs)
+    several = np.flatnonzero(sizes > 1)
+    members = order[arrays.ranges(runs[several], sizes[several])]
+    records, sources = records.take(members), sources[members]
+    firsts = arrays.offsets_of(sizes[several])[:-1]
     shared = np.minimum.reduceat(sources, firsts) != np.maximum.reduceat(sources, firsts)
-    records["flags"] = np.bitwise_or.reduceat(flags, firsts) | shared * _SHARED
-    return records
+    combined["owner"][several] = np.minimum.reduceat(records["owner"], firsts)
+    combined["flags"][several] = np.bitwise_or.reduceat(records["flags"], firsts) | shared * _SHARED
+    return combined
 
 
 def _keyed_seeds(
@@ -127,49 +129,64 @@ def _announce(matcher: Matcher, n_shards: int, docs: pa.Table) -> pa.Table:
         for chunk, _, seeds, keys in _keyed_seeds(matcher, n_shards, docs)
     ]
     keys, doc_ids, starts, flags = map(np.concatenate, zip(*found))
-    owners = doc_ids ^ (starts // (_SECTION_WINDOWS * matcher.window) << 48)
+    records = np.empty(len(keys), _RECORD)
+    records["tail"], records["flags"] = keys.astype(np.uint32), flags
+    records["owner"] = doc_ids ^ (starts // (_SECTION_WINDOWS * matcher.window) << 48)
     order = np.argsort(keys)
     keys = keys[order]
     runs = arrays.run_offsets(arrays.changes(keys))
-    records = _combine(runs, keys, owners[order], flags[order], doc_ids[order])
+    records = _combine(order, runs, records, doc_ids)
     return _pack(keys[runs[:-1]] >> 32, docs["block"][0].as_py(), records)
 
 
 def _answer(parcels: pa.Table) -> pa.Table:
     """A shard's hits with their owners, in one parcel for each block that announced some."""
     senders, records = _unpack(parcels)
-    order = np.argsort(records["tail"])
-    tails, senders = records["tail"][order], senders[order]
-    runs = arrays.run_offsets(arrays.changes(tails))
-    seeds = _combine(runs, tails, records["owner"][order], records["flags"][order], senders)
+    order = arrays.stable_order(records["tail"])
+    runs = arrays.run_offsets(arrays.changes(records["tail"][order]))
+    seeds = _combine(order, runs, records, senders)
     hits = np.flatnonzero(seeds["flags"] == _INDEXED | _SHARED)
     n_askers = np.diff(runs)[hits]
-    askers = senders[arrays.ranges(runs[hits], n_askers)]
-    by_asker = np.argsort(askers, kind="stable")
-    answers = seeds[np.repeat(hits, n_askers)[by_asker]]
+    askers = senders[order[arrays.ranges(runs[hits], n_askers)]]
+    by_asker = arrays.stable_order(askers)
+    answers = seeds.take(np.repeat(hits, n_askers)[by_asker])
     return _pack(askers[by_asker], parcels["address"][0].as_py(), answers)
 
 
-def _owners_by_key(answers: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The answered keys in order, closed by one that no seed has, and their owners."""
-    shards, records = np.zeros(0, np.int32), np.zeros(0, _RECORD)
-    if len(answers):
-        shards, records = _unpack(answers.sort_by("sender"))
-    keys = shards.astype(np.uint64) << 32 | records["tail"]
-    return np.append(keys, ~np.uint64(0)), records["owner"]
+class _Owners:
+    """The owners of a block's answered keys. A table of low bits spares most misses the search."""
+
+    def __init__(self, answers: pa.Table) -> None:
+        shards, records = np.zeros(0, np.int32), np.zeros(0, _RECORD)
+        if len(answers):
+            shards, records = _unpack(answers.sort_by("sender"))
+        # Closed by a key that no seed has, so that every search ends within the array.
+        self._keys = np.append(shards.astype(np.uint64) << 32 | records["tail"], ~np.uint64(0))
+        self._owners = records["owner"].copy()
+        self._is_used = np.zeros(8 << len(records).bit_length(), bool)
+        self._is_used[self._low_bits(self._keys)] = True
+
+    def _low_bits(self, keys: np.ndarray) -> np.ndarray:
+        return keys.view(np.int64) & len(self._is_used) - 1
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the keys were answered, and their owners, in the order of the owners."""
+        hits = np.flatnonzero(self._is_used[self._low_bits(keys)])
+        places = np.searchsorted(self._keys, keys[hits])
+        is_known = self._keys[places] == keys[hits]
+        hits, owners = hits[is_known], self._owners[places[is_known]]
+        order = np.argsort(owners, kind="stable")
+        return hits[order], owners[order]
 
 
 def _cut(matcher: Matcher, n_shards: int, docs: pa.Table, answers: pa.Table) -> pa.Table:
     """A block's passages: its runs of adjoining hits of one owner, divided if very long."""
-    known, owner_of = _owners_by_key(answers)
+    answered = _Owners(answers)
     longest = _PASSAGE_WINDOWS * matcher.window
     tables = []
     for chunk, texts, seeds, keys in _keyed_seeds(matcher, n_shards, docs):
-        places = np.searchsorted(known, keys)
-        hits = np.flatnonzero(known[places] == keys)
-        hits = hits[np.argsort(owner_of[places[hits]], kind="stable")]
-        owners, rows = owner_of[places[hits]], seeds.rows[hits]
-        starts, ends = seeds.starts[hits], seeds.ends[hits]
+        hits, owners = answered.find(keys)
+        rows, starts, ends = seeds.rows[hits], seeds.starts[hits], seeds.ends[hits]
         is_first = arrays.changes(owners, rows, starts // longest)
         is_first[1:] |= starts[1:] > ends[:-1]
         runs = arrays.run_offsets(is_first)
@@ -186,33 +203,52 @@ def _located(table: pa.Table, rows: np.ndarray, starts: np.ndarray) -> dict:
     return {name: table[name].take(rows) for name in ("doc_id", "text_hash")} | {"start": starts}
 
 
-def _compare(matcher: Matcher, passages: pa.Table) -> pa.Table:
-    """The repeated spans, and the windows of split owners that may repeat in another task."""
-    texts, origins = Texts.of(passages["passage"]), passages["start"].to_numpy()
-    offsets = arrays.offsets_of(matcher.lengths(texts))
+def _findings(
+    passages: pa.Table,
+    rows: np.ndarray,
+    starts: np.ndarray | int,
+    ends: np.ndarray,
+    undecided: Texts | None = None,
+) -> pa.Table:
+    """Stretches of passages, as positions in their documents."""
+    origins = passages["start"].to_numpy()[rows]
+    text = pa.nulls(len(rows), pa.binary()) if undecided is None else undecided.binaries()
+    located = _located(passages, rows, origins + starts)
+    return pa.table({**located, "end": origins + ends, "undecided": text})
+
 
-    def windows_at(units: np.ndarray) -> tuple[np.ndarray, ...]:
-        rows = np.searchsorted(offsets, units, "right") - 1
-        starts = units - offsets[rows]
-        return rows, starts, starts + matcher.window
+def _match(matcher: Matcher, passages: pa.Table, lengths: np.ndarray) -> pa.Table:
+    """The repeated spans, and the windows of split owners that may repeat in another task."""
+    texts, offsets = Texts.of(passages["passage"]), arrays.offsets_of(lengths)
 
-    def findings(
-        rows: np.ndarray, starts: np.ndarray, ends: np.ndarray, text: pa.Array
-    ) -> pa.Table:
-        located = _located(passages, rows, origins[rows] + starts)
-        return pa.table({**located, "end": origins[rows] + ends, "undecided": text})
+    def windows_at(firsts: np.ndarray, lasts: np.ndarray) -> tuple[np.ndarray, ...]:
+        rows = np.searchsorted(offsets, firsts, "right") - 1
+        return rows, firsts - offsets[rows], lasts - offsets[rows] + matcher.window
 
     repeated = matcher.repeated(texts, passages["doc_id"].to_numpy())
-    spans = arrays.merge_spans(*windows_at(np.flatnonzero(repeated)))
+    is_edge = arrays.changes(repeated)
+    is_edge[offsets[:-1]] = True
+    edges = arrays.run_offsets(is_edge)
+    runs = np.flatnonzero(repeated[edges[:-1]])
+    spans = arrays.merge_spans(*windows_at(edges[runs], edges[runs + 1] - 1))
+
     split = np.flatnonzero(passages["n_parts"].to_numpy() > 1)
-    units = arrays.ranges(offsets[split], np.diff(offsets)[split] - matcher.window + 1)
-    undecided = windows_at(units[~repeated[units]])
-    return pa.concat_tables(
-        [
-            findings(*spans, pa.nulls(len(spans[0]), pa.binary())),
-            findings(*undecided, matcher.excerpts(texts, *undecided).binaries()),
-        ]
-    )
+    units = arrays.ranges(offsets[split], lengths[split] - matcher.window + 1)
+    units = units[~repeated[units]]
+    windows = windows_at(units, units)
+    undecided = _findings(passages, *windows, matcher.excerpts(texts, *windows))
+    return pa.concat_tables([_findings(passages, *spans), undecided])
+
+
+def _compare(matcher: Matcher, passages: pa.Table) -> pa.Table:
+    """A batch's findings. Of equal passages the first document's is matched; the rest repeat it."""
+    distinct, places = Texts.of(passages["passage"]).distinct()
+    doc_ids, lengths = passages["doc_id"].to_numpy(), matcher.lengths(distinct)[places]
+    first_ids = np.full(len(distinct), np.iinfo(np.int64).max)
+    np.minimum.at(first_ids, places, doc_ids)
+    is_copy = doc_ids > first_ids[places]
+    copies = _findings(passages, np.flatnonzero(is_copy), 0, lengths[is_copy])
+    return pa.concat_tables([copies, _match(matcher, passages.filter(~is_copy), lengths[~is_copy])])
 
 
 def _shared_passages(docs: DataFrame, matcher: Matcher, block_bytes: int) -> DataFrame:

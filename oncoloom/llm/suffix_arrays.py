@@ -18,21 +18,22 @@ def _smaller_suffixes(data: np.ndarray, runs: np.ndarray) -> np.ndarray:
 
 
 def _sort_directly(octets: np.ndarray, suffixes: np.ndarray, depth: int) -> np.ndarray:
-    """Sort by the first bytes, then sort each run of ties by the next few, down to ``depth``."""
-    tied, keys, reached = np.arange(len(suffixes)), octets[suffixes], 8
-    step = (64 - len(suffixes).bit_length()) // 8
-    order = np.argsort(keys)
-    while True:
-        keys, members = keys[order], suffixes[tied[order]]
-        suffixes[tied] = members
-        is_first = arrays.changes(keys)
-        still = np.flatnonzero(~(is_first & np.roll(is_first, -1)))
-        if reached >= depth or not len(still):
-            return suffixes
-        tied, ranks = tied[still], np.cumsum(is_first[still], dtype=np.uint64)
-        keys = ranks << 8 * step | octets[members[still] + reached] >> 64 - 8 * step
-        order = np.argsort(keys, kind="stable")
-        reached += step
+    """Sort by eight bytes at a time, down to ``depth``. Only ties that are out of order move."""
+    suffixes = suffixes[np.argsort(octets[suffixes])]
+    is_first = arrays.changes(octets[suffixes])
+    for reached in range(8, depth, 8):
+        keys = octets[reached:].take(suffixes)
+        ties = arrays.run_offsets(is_first)
+        descents = np.flatnonzero((keys[:-1] > keys[1:]) & ~is_first[1:])
+        unsorted = np.searchsorted(ties, descents, "right") - 1
+        unsorted = unsorted[arrays.changes(unsorted)]
+        sizes = ties[unsorted + 1] - ties[unsorted]
+        places = arrays.ranges(ties[unsorted], sizes)
+        by_key = np.argsort(keys[places])
+        sources = places[by_key[arrays.stable_order(np.repeat(unsorted, sizes)[by_key])]]
+        suffixes[places], keys[places] = suffixes[sources], keys[sources]
+        is_first |= arrays.changes(keys)
+    return suffixes
 
 
 def _induce(data: np.ndarray, runs: np.ndarray, smaller: np.ndarray) -> np.ndarray:
@@ -40,22 +41,25 @@ def _induce(data: np.ndarray, runs: np.ndarray, smaller: np.ndarray) -> np.ndarr
     appended = [[smaller[:0]] for _ in range(256)]
     appended[data[-1]].append(np.array([len(data) - 1]))
     bounds = arrays.offsets_of(np.bincount(data[smaller], minlength=256))
-    follows_higher_byte = np.append(False, data[:-1] > data[1:])
-    place_in_run = arrays.ranges(1, np.diff(runs))
+    byte_before = np.append(np.uint8(0), data[:-1])
+    rest_of_run = np.zeros(len(data), np.int32)
+    rest_of_run[runs[1:] - 1] = np.diff(runs) - 1
     buckets = []
-    for byte in np.flatnonzero(np.bincount(data)):
+    for byte in np.flatnonzero(np.bincount(data)).tolist():
         # Predecessors with the same byte would join this bucket, one of each run in turn.
         run_ends = np.concatenate(appended[byte])
-        turns = arrays.ranges(0, place_in_run[run_ends])
-        larger = np.repeat(run_ends, place_in_run[run_ends]) - turns
-        larger = larger[np.argsort(turns, kind="stable")]
-        buckets.append(np.concatenate([larger, smaller[bounds[byte] : bounds[byte + 1]]]))
-
-        induced = buckets[-1][follows_higher_byte[buckets[-1]]] - 1
-        induced = induced[np.argsort(data[induced], kind="stable")]
-        groups = arrays.run_offsets(arrays.changes(data[induced])).tolist()
+        long_ends = run_ends[rest_of_run[run_ends] > 0]
+        turns = arrays.ranges(1, rest_of_run[long_ends])
+        within = (np.repeat(long_ends, rest_of_run[long_ends]) - turns)[arrays.stable_order(turns)]
+        bucket = np.concatenate([run_ends, within, smaller[bounds[byte] : bounds[byte + 1]]])
+        buckets.append(bucket)
+
+        targets = byte_before.take(bucket)
+        higher = np.argsort(targets, kind="stable")[np.count_nonzero(targets <= byte) :]
+        induced, targets = bucket[higher] - 1, targets[higher]
+        groups = arrays.run_offsets(arrays.changes(targets)).tolist()
         for first, last in zip(groups, groups[1:]):
-            appended[data[induced[first]]].append(induced[first:last])
+            appended[targets[first]].append(induced[first:last])
     return np.concatenate(buckets)
 
 

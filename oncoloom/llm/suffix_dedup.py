@@ -42,8 +42,7 @@ class SuffixMatcher:
 
     def seeds(self, texts: Texts) -> passages.Seeds:
         n_octets = max(self.window // 16, 1)
-        octet_hashes = arrays.scramble(arrays.octets(texts.data).copy())
-        hashes = arrays.window_hashes(octet_hashes, n_octets, stride=8)
+        hashes = arrays.window_hashes(arrays.octets(texts.data).copy(), n_octets, stride=8)
         tagged = hashes & ~_POSITION_MASK | np.arange(len(hashes), dtype=np.uint64)
         minimizers = _sliding_minimum(tagged, self.window - 8 * n_octets + 1)
 

@@ -11,7 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from oncoloom.llm import passages, queries
+from oncoloom.llm import arrays, passages, queries
 from oncoloom.llm.substring_dedup import remove_repeated_words
 from oncoloom.llm.suffix_arrays import suffix_array
 from oncoloom.llm.suffix_dedup import SuffixMatcher, remove_repeated_bytes
@@ -103,6 +103,21 @@ def test_passage_in_most_documents_is_split_over_tasks(spark, check):
     check(spark, rows, block_bytes=8000)
 
 
+@pytest.mark.parametrize(
+    ("check", "window"), [(check_words, 13), (check_words, 1), (check_bytes, 50), (check_bytes, 8)]
+)
+def test_equal_passages_go_from_all_but_their_first_document(spark, check, window):
+    text = prose(4, 60)
+    rows = [(9, text), (5, text), (5, text), (7, text), (3, text[:120]), (5, f"{text} more")]
+    check(spark, rows, window)
+
+
+@given(st.lists(st.sampled_from([0, 1, 2**31, 2**32 - 1])))
+def test_stable_order_keeps_ties_in_place(values):
+    expected = sorted(range(len(values)), key=values.__getitem__)
+    assert arrays.stable_order(np.array(values, np.uint32)).tolist() == expected
+
+
 def test_very_long_copy_is_compared_section_by_section(spark):
     text = prose(8, 70_000, vocabulary=10**6)
     docs = frame(spark, [(1, text), (2, f"x {text}")])
