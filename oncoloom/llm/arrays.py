@@ -104,10 +104,14 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return mixed
 
 
+def placed_hashes(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """What 64-bit values add to the hash of a sequence in which they have these places, from 1."""
+    return scramble(values + places.astype(np.uint64) * _GOLDEN_RATIO)
+
+
 def sequence_hashes(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each sequence of 64-bit values, sensitive to their order."""
-    places = ranges(1, np.diff(offsets)).astype(np.uint64)
-    return sums(scramble(values + places * _GOLDEN_RATIO), offsets, np.uint64)
+    return sums(placed_hashes(values, ranges(1, np.diff(offsets))), offsets, np.uint64)
 
 
 def window_hashes(hashes: np.ndarray, width: int, stride: int = 1) -> np.ndarray:

@@ -51,7 +51,8 @@ class AnchorMatcher:
     def excerpts(
         self, texts: Texts, rows: np.ndarray, starts: np.ndarray, ends: np.ndarray
     ) -> Texts:
-        words = texts.words()
+        quoted, rows = np.unique(rows, return_inverse=True)
+        words = Texts.of(texts.binaries().take(quoted)).words()
         chosen = arrays.ranges(words.offsets[rows] + starts, ends - starts)
         offsets = pa.array(arrays.offsets_of(ends - starts), pa.int32())
         listed = pa.ListArray.from_arrays(offsets, words.spelled.binaries().take(chosen))

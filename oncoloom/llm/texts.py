@@ -93,15 +93,16 @@ class Texts:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each text, the same in every task."""
-        lengths = self.lengths
-        counts = lengths // 8 + 1
-        limb_offsets = arrays.offsets_of(counts)
-        limb_starts = np.repeat(self.offsets[:-1], counts) + 8 * arrays.ranges(0, counts)
-        limbs = arrays.octets(self.data)[limb_starts]
-        end_bit = np.uint64(1) << (lengths % 8 * 8).astype(np.uint64)
-        last = limb_offsets[1:] - 1
-        limbs[last] = limbs[last] & (end_bit - 1) | end_bit
-        return arrays.sequence_hashes(limbs, limb_offsets)
+        lengths, octets = self.lengths, arrays.octets(self.data)
+        n_whole, n_over = lengths >> 3, lengths & 7
+        end_bit = np.uint64(1) << (8 * n_over).astype(np.uint64)
+        last_limbs = octets[self.offsets[1:] - n_over] & (end_bit - 1) | end_bit
+        hashes = arrays.placed_hashes(last_limbs, n_whole + 1)
+        longer = np.flatnonzero(lengths >= 8)
+        counts = n_whole[longer]
+        limb_starts = np.repeat(self.offsets[longer], counts) + 8 * arrays.ranges(0, counts)
+        hashes[longer] += arrays.sequence_hashes(octets[limb_starts], arrays.offsets_of(counts))
+        return hashes
 
     def classes(self, classify: Callable[[str], int]) -> np.ndarray:
         """For each byte, the class (0 to 255) of the character that it is part of."""
@@ -122,7 +123,7 @@ class Texts:
         edges = np.flatnonzero(is_edge)
         wanted = np.flatnonzero(classes[edges[:-1]])
         starts, ends = edges[wanted], edges[wanted + 1]
-        spelled = Texts(self.data[classes.astype(bool)], arrays.offsets_of(ends - starts))
+        spelled = Texts(self.data.compress(classes.astype(bool)), arrays.offsets_of(ends - starts))
         return Words(spelled, starts, ends, np.searchsorted(starts, self.offsets))
 
     def words(self) -> "Words":
