@@ -1,7 +1,8 @@
 """Look at how Spark runs a query."""
 
 import io
-from collections.abc import Iterator, Mapping
+import uuid
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager, redirect_stdout
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,25 @@ def plan_of(frame: DataFrame, mode: str = "simple") -> str:
     return text.getvalue()
 
 
+def peak_task_memory(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The most bytes that any one task of an action used for sorting, grouping and joining."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    core, tracker = context._jsc.sc(), context.statusTracker()
+    core.listenerBus().waitUntilEmpty()
+    peaks = []
+    for job in tracker.getJobIdsForGroup(group):
+        for stage in tracker.getJobInfo(job).stageIds:
+            tasks = core.statusStore().taskList(stage, 0, 10_000).iterator()
+            while tasks.hasNext():
+                peaks.append(tasks.next().taskMetrics().get().peakExecutionMemory())
+    return max(peaks)
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""

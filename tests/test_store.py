@@ -10,14 +10,14 @@ from pyspark.sql.types import StructType
 
 from oncoloom import cli
 from oncoloom.operators import load_audit
-from oncoloom.sources import leases
+from oncoloom.sources import leases, parquet
 from oncoloom.sources.dataset import Dataset
 from oncoloom.sources.folders import Folder
 from oncoloom.sources.parquet import VersionedTable
 from oncoloom.sources.store import CuratedStore
 from tests.support.builders import call, frame, sample
 from tests.support.compare import assert_rows, rows_of
-from tests.support.physical import settings
+from tests.support.physical import peak_task_memory, settings
 
 
 def gene_ranges(folder):
@@ -88,6 +88,32 @@ def test_a_folder_above_the_target_is_merged_into_several_files_once(spark, tmp_
     assert_rows(table.read().select("pos"), [(pos,) for pos in range(60)])
 
 
+@pytest.mark.parametrize("batch", ["", "a b+=/5%", "__HIVE_DEFAULT_PARTITION__"])
+def test_a_folder_sorted_in_ranges_ends_as_one_ordered_file(spark, tmp_path, monkeypatch, batch):
+    monkeypatch.setattr(parquet, "SORT_ROWS", 10)
+    table = CuratedStore(spark, str(tmp_path)).variants
+    for day in range(2):
+        calls = [call(pos=n, batch_id=batch, gene=f"G{n % 7}") for n in range(day, 50, 2)]
+        table.append(frame(spark, "variants", [*calls, call(pos=day)]))
+    before = rows_of(table.read())
+    assert table.compact() == 4 and n_files(table) == 2 and table.compact() == 0
+    assert_rows(table.read(), before)
+    merged = [pq.ParquetFile(path).read() for path in tmp_path.glob("*/_merged/*/*/part-*")]
+    genes = max((rows["gene"].to_pylist() for rows in merged), key=len)
+    assert genes == sorted(f"G{n % 7}" for n in range(50))
+
+
+def test_the_memory_of_a_compacting_task_does_not_follow_the_folder(spark, tmp_path):
+    def peak(n_rows):
+        table = CuratedStore(spark, str(tmp_path / str(n_rows))).variants
+        for day in range(2):
+            calls = spark.range(day, n_rows, 2)
+            table.append(calls.selectExpr("'b1' batch_id", "id pos", "string(id % 97) gene"))
+        return peak_task_memory(spark, table.compact)
+
+    assert peak(800_000) < 1.5 * peak(200_000)
+
+
 def test_versioned_table_reads_a_bounded_history(spark, tmp_path):
     schema = StructType.fromDDL("key long, value long")
     table = VersionedTable(spark, str(tmp_path), schema, ["key"], max_writes=2).create()
