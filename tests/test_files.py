@@ -51,6 +51,17 @@ def test_a_wrong_notice_neither_cuts_a_file_short_nor_stops_the_others(spark, tm
         read_lines(files, Sizes.of(files)).collect()
 
 
+def test_tasks_follow_the_bytes_to_read_and_not_the_number_of_files(spark):
+    files = spark.createDataFrame([("b1", "S1.vcf", 9)], ["dir_path", "file_name", "size_bytes"])
+
+    def n_tasks(n_files, total_bytes):
+        return read_lines(files, Sizes(n_files, total_bytes, 1 << 20)).rdd.getNumPartitions()
+
+    assert n_tasks(500_000, 1 << 30) == n_tasks(50_000, 1 << 30)
+    assert n_tasks(50_000, 1 << 20) >= spark.sparkContext.defaultParallelism
+    assert n_tasks(500_000, 64 << 30) == 512
+
+
 def test_scan_keeps_data_lines_and_takes_the_run_from_the_path(spark, tmp_path):
     # Made-up content with a byte-order mark and a byte that is not UTF-8.
     content = b"\xef\xbb\xbf##fileformat=VCFv4.2\na\tb\n\n#late\n \n\xff\n"
