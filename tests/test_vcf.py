@@ -2,6 +2,7 @@
 
 import pytest
 
+from oncoloom.functions import numbers
 from oncoloom.operators import vcf
 from tests.support.builders import file_lines, frame, record
 from tests.support.compare import assert_rows
@@ -52,3 +53,13 @@ def test_a_fault_costs_its_line_and_a_fatal_one_its_file(spark, line, fault):
     assert_rows(vcf.rejected_lines(lines), [("lab/b1", "S1.somatic.vcf", 2, *fault)])
     runs = vcf.from_accepted(lines, vcf.decode).select("sample_id", "batch_id")
     assert_rows(runs, [("S2", "b1")] if fault[1] else [("S1", "b1"), ("S2", "b1")])
+
+
+def test_plain_decimals_skip_the_full_pattern_and_nothing_else_does(spark, monkeypatch):
+    plain = {"7": 7.0, "007.50": 7.5, ".5": 0.5, "5.": 5.0}
+    others = {"-1": -1.0, " 2": 2.0, "1e2": 100.0, "1f": None, "1.2.3": None, ".": None, "": None}
+    texts = spark.createDataFrame([(text,) for text in plain | others], "text string")
+    assert dict(texts.select("text", numbers.parse_number("text")).collect()) == plain | others
+    monkeypatch.setattr(numbers, "_NUMBER", "(matches nothing)")
+    without_pattern = dict(texts.select("text", numbers.parse_number("text")).collect())
+    assert without_pattern == plain | dict.fromkeys(others)
