@@ -22,7 +22,7 @@ from oncoloom.schema import FILE_KEY, schema_of
 from oncoloom.sources.landing import Landing
 from oncoloom.sources.parquet import VersionedTable
 from oncoloom.sources.store import CuratedStore
-from oncoloom.workspace import materialize
+from oncoloom.workspace import materialize, run_together
 
 _LEDGER = schema_of(
     dir_path=StringType(), file_name=StringType(), size_bytes=LongType(), status=StringType()
@@ -90,8 +90,12 @@ def ingest_on_arrival(
             delivery = delivery.with_loose_dates()
         _, file_log = delivery.load_and_report(store, itemize)
         reports = _reports(delivery, earlier) | {"files": file_log}
-        logbook.alert(logbook.record(f"stream-{stream_id}-{portion_no:09d}", **reports))
-        ledger.update(_outcomes(delivery), portion_no)
+        load_id = f"stream-{stream_id}-{portion_no:09d}"
+        run_together(
+            portion.sparkSession,
+            lambda: logbook.alert(logbook.record(load_id, **reports)),
+            lambda: ledger.update(_outcomes(delivery), portion_no),
+        )
 
     writer = notices.writeStream.foreachBatch(load_portion)
     return writer.option("checkpointLocation", f"{state_path}/checkpoint")

@@ -12,6 +12,7 @@ from oncoloom.jobs.ingest import Delivery
 from oncoloom.operators import relational
 from oncoloom.plans.sql import SQL_FOLDER, Statements
 from oncoloom.sources.dataset import Dataset
+from oncoloom.sources.landing import LandingTables
 from tests.support.compare import assert_matches_sql, assert_rows
 from tests.support.physical import plan_of, settings
 
@@ -83,6 +84,26 @@ def test_no_shuffle_carries_raw_lines_when_nothing_is_small(spark, odd_dataset,
             assert shuffled and not re.search(r"\b(line|cells)#", " ".join(shuffled))
 
 
+def test_a_large_portion_of_the_files_is_read_without_decoding_the_rest(spark, monkeypatch):
+    def few_names(table):
+        return "file_name" not in table.columns or table.count() < 100
+
+    monkeypatch.setattr(relational, "is_small", few_names)
+    lines = spark.range(900).selectExpr("'b1' dir_path", "string(id) file_name", "id line_no")
+    n_decoded = spark.sparkContext.accumulator(0)
+
+    def decode(batches):
+        for batch in batches:
+            n_decoded.add(batch.num_rows)
+            yield batch
+
+    read = LandingTables(spark.range(0), lines).read_vcfs(
+        lines.where("line_no % 3 = 0"), lambda rows: rows.mapInArrow(decode, rows.schema)
+    )
+    assert sorted(row.line_no for row in read.collect()) == list(range(0, 900, 3))
+    assert n_decoded.value == 300
+
+
 def test_gene_filter_and_column_choice_reach_the_scan(spark, generated_dataset):
     plan = plan_of(QUERIES["gene_carriers"](spark, generated_dataset), "formatted")
     assert "EqualTo(gene,KRAS), EqualTo(filter,PASS)" in plan
